@@ -1,4 +1,4 @@
-"""The queries by name: every public function from ``(spark, data_dir)`` to a DataFrame."""
+"""Streaming jobs and queries by name. A query is a public function from ``(spark, data_dir)`` to a DataFrame."""
 
 import functools
 import importlib
@@ -9,9 +9,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import models, plans, streaming
+from sensorframe.streaming.aggregates import HourlyVibration, LatestState, LiveFeatures
+from sensorframe.streaming.alerts import RunningZScore, SilenceAlerts
+from sensorframe.streaming.events import JointSpikes, OverheatSpells
+from sensorframe.streaming.ingest import LakeIngest, VibrationDedupe
+from sensorframe.streaming.job import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "lake_ingest": LakeIngest,
+    "dedupe_vibration": VibrationDedupe,
+    "feature_upsert": LiveFeatures,
+    "hourly_vibration": HourlyVibration,
+    "latest_machine_state": LatestState,
+    "running_zscore": RunningZScore,
+    "silence_alerts": SilenceAlerts,
+    "overheat_spells": OverheatSpells,
+    "joint_spikes": JointSpikes,
+}
+
 
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):

@@ -92,11 +92,6 @@ def on_dates(time: ColumnOrName, first: dt.date, last: dt.date) -> Column:
     return (time >= midnight(first)) & (time < midnight(last + dt.timedelta(days=1)))
 
 
-def hour_label(time: ColumnOrName) -> Column:
-    """The UTC hour as it appears in file names, like ``0700``."""
-    return F.lpad((hour_of_day(time) * 100).cast("string"), 4, "0")
-
-
 def iso_text(time: ColumnOrName) -> Column:
     """The instant in UTC, cut to whole seconds, like ``2026-03-01T07:05:00Z``."""
     wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(time)

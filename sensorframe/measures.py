@@ -5,6 +5,8 @@ from dataclasses import dataclass
 LOG = "log"
 VIBRATION = "vibration"
 
+FEED_TABLES = {LOG: "sensor_log", VIBRATION: "vibration_feed"}
+
 # Seconds between two readings of a healthy machine.
 SAMPLING_SECONDS = {LOG: 60, VIBRATION: 10}
 

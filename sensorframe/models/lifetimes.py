@@ -14,7 +14,8 @@ from sensorframe.sources.register import breakdowns, machines_with
 from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_table
 
-_TOLERANCE = 1e-11
+# A Newton step squares the relative error, so one this small leaves about 1e-12.
+_LAST_STEP = 1e-6
 _MAX_PASSES = 100
 
 
@@ -48,13 +49,13 @@ def _newton_step(spans: DataFrame) -> DataFrame:
     shape, centre, lower, upper = F.col("shape"), F.col("centre"), F.col("lower"), F.col("upper")
     residual = centre - 1 / shape - F.col("mean_log")
     newton = shape - residual / (F.col("square") - centre * centre + 1 / (shape * shape))
-    return sums.withColumns(
-        {"lower": F.when(residual < 0, shape).otherwise(lower), "upper": F.when(residual > 0, shape).otherwise(upper)}
-    ).withColumns(
-        {
-            "next_shape": F.when(newton.between(lower, upper), newton).otherwise(F.sqrt(lower * upper)),
-            "scale_hours": F.col("longest") * F.pow(F.col("mass") / F.col("complete_spans"), 1 / shape),
-        }
+    next_shape = F.col("next_shape")
+    next_mass = F.col("mass") * F.exp((next_shape - shape) * centre)
+    return (
+        sums.withColumn("lower", F.when(residual < 0, shape).otherwise(lower))
+        .withColumn("upper", F.when(residual > 0, shape).otherwise(upper))
+        .withColumn("next_shape", F.when(newton.between(lower, upper), newton).otherwise(F.sqrt(lower * upper)))
+        .withColumn("scale_hours", F.col("longest") * (next_mass / F.col("complete_spans")) ** (1 / next_shape))
     )
 
 
@@ -83,10 +84,10 @@ def fit_weibull(spans: DataFrame) -> DataFrame:
             "upper": F.lit(math.inf),
         }
     )
-    has_settled = F.abs(F.col("next_shape") - F.col("shape")) <= _TOLERANCE * F.col("shape")
+    has_settled = F.abs(F.col("next_shape") - F.col("shape")) <= _LAST_STEP * F.col("shape")
     fits = iterate_per_key(spans, guesses, ["kind"], "weight", _newton_step, has_settled, _MAX_PASSES)
     counts = kinds.select("kind", "complete_spans", "censored_spans")
-    return counts.join(fits.select("kind", "shape", "scale_hours"), "kind", "left")
+    return counts.join(fits.select("kind", F.col("next_shape").alias("shape"), "scale_hours"), "kind", "left")
 
 
 def breakdown_life_curve(spark: SparkSession, data_dir: str, horizon: dt.date = dt.date(2026, 3, 4)) -> DataFrame:

@@ -5,6 +5,8 @@ scatter. K-means learns a codebook of such traces without labels. A trace is nov
 every shape that many traces share, so the familiar run-up to a breakdown scores low and a new kind of fault high.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,6 @@ from sensorframe.functions.times import HOUR, slot_number
 from sensorframe.measures import MEASURES, Measure
 from sensorframe.models.condition import in_band_units, plausible
 from sensorframe.operators.ranks import with_overall_rank
-from sensorframe.operators.records import compute_once
 from sensorframe.operators.resample import resample, with_window_end
 from sensorframe.schemas import EVENT_TIME, FEATURE_KEY, MACHINE, WINDOW_START
 from sensorframe.sources.feeds import all_readings
@@ -63,34 +64,23 @@ def learn_usual_shapes(
 
 def rank_by_novelty(traces: DataFrame, shapes: list[list[float]]) -> DataFrame:
     """Each trace's nearest shape, its distance, the sensor that differs most, and its rank; 1 is the strangest."""
-
-    def total(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-    def squared_differences(shape: Column) -> Column:
-        return F.zip_with("trace", shape, lambda seen, usual: (seen - usual) * (seen - usual))
-
-    codebook = F.from_json(F.lit(str(shapes)), "array<array<double>>")
-    measured = compute_once(traces, "distances", F.transform(codebook, lambda shape: total(squared_differences(shape))))
-    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-    shares = [
-        F.struct(
-            total(F.slice("differences", number * _NUMBERS_PER_MEASURE + 1, _NUMBERS_PER_MEASURE)).alias("share"),
-            F.lit(measure.name).alias("measure"),
+    codebook = np.array(shapes)
+    names = np.array([measure.name for measure in MEASURES])
+
+    @F.pandas_udf("nearest_shape int, leading_measure string, novelty_score double")
+    def compare(batch: pd.Series) -> pd.DataFrame:
+        seen = np.stack(batch.to_list())
+        nearest = np.argmin([np.square(seen - shape).sum(axis=1) for shape in codebook], axis=0)
+        by_measure = np.square(seen - codebook[nearest]).reshape(len(seen), len(names), -1).sum(axis=2)
+        return pd.DataFrame(
+            {
+                "nearest_shape": nearest,
+                "leading_measure": names[by_measure.argmax(axis=1)],
+                "novelty_score": np.sqrt(by_measure.sum(axis=1)),
+            }
         )
-        for number, measure in enumerate(MEASURES)
-    ]
-    scored = (
-        with_window_end(measured)
-        .withColumn("nearest_shape", nearest)
-        .withColumn("differences", squared_differences(F.get(codebook, "nearest_shape")))
-        .select(
-            *FEATURE_KEY,
-            "nearest_shape",
-            F.greatest(*shares)["measure"].alias("leading_measure"),
-            F.sqrt(F.array_min("distances")).alias("novelty_score"),
-        )
-    )
+
+    scored = with_window_end(traces).withColumn("match", compare("trace")).select(*FEATURE_KEY, "match.*")
     ordered = materialize(scored).withColumn("familiarity", -F.col("novelty_score"))
     return with_overall_rank(ordered, ["familiarity", MACHINE, WINDOW_START], "novelty_rank").drop("familiarity")
 

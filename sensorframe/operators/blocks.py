@@ -42,4 +42,5 @@ def with_next_time(
         .withColumn(name, F.lead(name).over(Window.partitionBy(*keys).orderBy(BLOCK)))
     )
     in_block = F.lead(time).over(Window.partitionBy(*keys, BLOCK).orderBy(time))
-    return blocked.join(following, [*keys, BLOCK]).withColumn(name, F.coalesce(in_block, F.col(name))).drop(BLOCK)
+    joined = blocked.join(following, [*keys, BLOCK], "left")
+    return joined.withColumn(name, F.coalesce(in_block, F.col(name))).drop(BLOCK)

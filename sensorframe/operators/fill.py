@@ -34,8 +34,8 @@ def carry_forward_in_blocks(
     inherited = F.struct(*(F.last(column, ignorenulls=True).over(earlier).alias(column) for column in columns))
     opening = closing.select(*keys, BLOCK, inherited.alias("_opening"))
     return (
-        carry_forward(blocked, [*keys, BLOCK], time, columns)
-        .join(opening.hint("merge"), [*keys, BLOCK])
+        carry_forward(blocked, [BLOCK, *keys], time, columns)
+        .join(opening.hint("merge"), [BLOCK, *keys], "left")
         .withColumns({column: F.coalesce(F.col(column), F.col("_opening")[column]) for column in columns})
         .select(rows.columns)
     )

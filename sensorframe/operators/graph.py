@@ -1,34 +1,27 @@
 """Groups of entities that are linked to each other."""
 
-import itertools
-import posixpath
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.sources.scratch import materialize, temporary_folder
+from sensorframe.operators.lookup import join_group_aggregates
+from sensorframe.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From a two-column edge list: each ``node`` with its group's smallest node as ``component``, which gets no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), which flatten even long chains in a polylogarithmic number of passes and never add edges. Each pass is
-    written to shared scratch space, which cuts the lineage and gives the next pass true table sizes.
+    (2014), which flatten even long chains in a polylogarithmic number of passes and never add edges.
     """
-    spark = edges.sparkSession
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
-    with temporary_folder(spark, "components") as folder:
-        for number in itertools.count():
-            path = posixpath.join(folder, f"pass-{number}")
-            links.distinct().write.parquet(path)
-            links = spark.read.schema(links.schema).parquet(path)
-            if _only_stars(links):
-                return materialize(links.withColumnRenamed("neighbour", "component"))
-            links = _small_star(_large_star(links))
+    while True:
+        links = materialize(links.distinct())
+        if _only_stars(links):
+            return links.withColumnRenamed("neighbour", "component")
+        links = _small_star(_large_star(links))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -36,9 +29,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
-    """Add the smallest of each node and its neighbours. Unlike a window, a join lets Spark split a hub's edges."""
-    smallest = links.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("smallest"))
-    return links.join(smallest, "node")
+    """Add the smallest of each node and its neighbours."""
+    return join_group_aggregates(links, ["node"], {"smallest": F.least(F.min("neighbour"), F.col("node"))})
 
 
 def _large_star(links: DataFrame) -> DataFrame:

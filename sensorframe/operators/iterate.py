@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from sensorframe.operators.lookup import Lookup
 from sensorframe.operators.records import stack
+from sensorframe.sources.scratch import materialize
 
 
 def iterate_per_key(
@@ -21,13 +22,14 @@ def iterate_per_key(
 
     `estimates` has one row per key, with its number of rows in `weight`. `improve` gets the rows joined with their
     estimate and aggregates them into the next. `is_final` must not be null. Finished keys drop out of later passes,
-    and every pass is checkpointed. `rows` is read once per pass, so it should be stored.
+    and every pass is stored. `rows` is read once per pass, so it should be stored too.
     """
     finished = []
-    for _ in range(max_passes + 2):
-        current = Lookup(estimates, keys, weight)
-        finished.append(current.table.where(is_final))
-        if current.size == 0:
+    for _ in range(max_passes + 1):
+        estimates = materialize(estimates)
+        finished.append(estimates.where(is_final))
+        pending = Lookup(estimates.where(~is_final), keys, weight)
+        if pending.size == 0:
             return stack(finished)
-        estimates = improve(current.attach_to(rows).where(~is_final))
+        estimates = improve(pending.attach_to(rows))
     raise RuntimeError(f"Some estimates weren't final after {max_passes} passes")

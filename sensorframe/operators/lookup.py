@@ -1,10 +1,14 @@
-"""Joins of many rows with a table of one row per key, such as readings with their machine's statistics."""
+"""Joins of many rows with a table of one row per key, such as readings with their machine's statistics.
 
-from collections.abc import Sequence
+A window over the key would do the same, but in one task per key, and one key may have a third of all rows.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.functions.columns import named
 from sensorframe.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -17,22 +21,41 @@ class Lookup:
     fit, and the rest are joined by a shuffle in which no key can hold more than a sliver of the rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str, budget_bytes: int | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str, budget_bytes: int = BROADCAST_BYTES):
         """`weight` names the column that says how many rows of the other side each key has."""
-        self.table = materialize(table)
+        self._table = table
         self._keys = list(keys)
         self._weight = weight
         row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self.size, widest, self._total = self.table.agg(F.count("*"), F.max(row_bytes), F.sum(weight)).first()
-        self._capacity = (budget_bytes or BROADCAST_BYTES) // (widest or 1)
+        self.size, widest, self._total = table.agg(F.count("*"), F.max(row_bytes), F.sum(weight)).first()
+        self._capacity = budget_bytes // (widest or 1)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The inner join of the rows with the table."""
         if self.size <= self._capacity:
-            return rows.join(F.broadcast(self.table), self._keys)
+            return rows.join(F.broadcast(self._table), self._keys)
         # Fewer than `capacity` keys can each weigh more than that share of the total.
-        heavy = self.table.where(F.col(self._weight) > self._total / max(self._capacity, 1))
+        heavy = self._table.where(F.col(self._weight) > self._total / max(self._capacity, 1))
         light_rows = rows.join(F.broadcast(heavy.select(self._keys)), self._keys, "left_anti")
         return rows.join(F.broadcast(heavy), self._keys).unionByName(
-            light_rows.join(self.table.hint("shuffle_hash"), self._keys)
+            light_rows.join(self._table.hint("shuffle_hash"), self._keys)
         )
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over the rows with the same non-null keys, through a `Lookup`. The rows are read twice.
+
+    This suits groups of many rows, which then mostly stay where they were read.
+    """
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named(aggregates)))
+    return Lookup(groups, keys, "_rows").attach_to(rows).drop("_rows")
+
+
+def join_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """`with_group_aggregates` as a lazy shuffle join, for when most groups are tiny and a few may be huge.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Without the rebalance,
+    the join would reuse the partitioning of the aggregation, and could not be split.
+    """
+    groups = rows.groupBy(*keys).agg(*named(aggregates))
+    return rows.join(groups.hint("rebalance").hint("merge"), list(keys))

@@ -1,49 +1,63 @@
-"""Exact running totals and order statistics of groups that may be too large for one task."""
+"""Exact running totals and order statistics of groups that may be too large for one task.
+
+All of these read their input more than once, so it should be stored.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorframe.operators.groups import TASK_ROWS, largest_group
 from sensorframe.sources.scratch import materialize
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_before``, the sum over the key's earlier rows, and ``<column>_total``, the sum over all of them.
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Add three sums of each column over the rows with the same non-null keys.
 
-    Keys are non-null, and keys and `order` together are unique. The rows are cut into ranges of equal size, whatever
-    their keys and values, so a large group spreads over many tasks. Each range is summed on its own and then offset
-    by the group's earlier ranges. The ranges are stored, since their sampled bounds could differ if computed again.
+    ``<column>_before`` sums the earlier rows and needs a unique order. ``<column>_so_far`` sums up to the row and all
+    that tie with it. ``<column>_total`` sums all rows. Groups are split over tasks if one has more than `task_rows`.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-
-    def sum_before(column: str, window) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    across = Window.partitionBy(*keys).orderBy("_range")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*(F.sum(column).alias(column) for column in columns))
-        .select(
-            *keys,
-            "_range",
-            *(sum_before(column, across).alias(f"{column}_before") for column in columns),
-            *(F.sum(column).over(whole).alias(f"{column}_total") for column in columns),
-        )
-    )
-    within = Window.partitionBy(*keys, "_range").orderBy(*order)
-    return (
-        ranged.join(offsets.hint("shuffle_hash"), [*keys, "_range"])
-        .withColumns({f"{column}_before": F.col(f"{column}_before") + sum_before(column, within) for column in columns})
-        .drop("_range")
+    add_totals = _totals_by_group if largest_group(rows, keys) <= task_rows else _totals_by_range
+    return add_totals(rows, keys, order, columns)
+
+
+def _totals_by_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
+        "so_far": in_order,
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns(
+        {f"{column}_{name}": F.zeroifnull(F.sum(column).over(frames[name])) for column in columns for name in frames}
     )
 
 
+def _totals_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Cut the rows into ranges of equal size, sum each on its own, and offset it by its group's earlier ranges.
+
+    The ranges are stored, since their sampled bounds could differ if they were computed again.
+    """
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    piece = [*keys, "_range"]
+    sums = ranged.groupBy(piece).agg(*(F.sum(column).alias(column) for column in columns))
+    offsets = _totals_by_group(sums, keys, ["_range"], columns).select(*piece, F.struct("*").alias("_piece"))
+    totals = {}
+    for column in columns:
+        offset = F.col(f"_piece.{column}_before")
+        totals |= {name: offset + F.col(name) for name in (f"{column}_before", f"{column}_so_far")}
+        totals[f"{column}_total"] = F.col(f"_piece.{column}_total")
+    pieces = _totals_by_group(ranged, piece, order, columns)
+    return pieces.join(offsets.hint("merge"), piece).withColumns(totals).select(*rows.columns, *totals)
+
+
 def with_overall_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 1, in a unique ascending order of the whole table."""
-    counted = running_totals(rows.withColumns({"_all": F.lit(0), "_rows": F.lit(1)}), ["_all"], order, ["_rows"])
-    return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))
+    counted = _totals_by_range(rows.withColumns({"_all": F.lit(0), "_rows": F.lit(1)}), ["_all"], order, ["_rows"])
+    return counted.select(*rows.columns, F.col("_rows_so_far").alias(name))
 
 
 def order_statistics(
@@ -51,13 +65,13 @@ def order_statistics(
 ) -> DataFrame:
     """Per key, ``value_count`` and the values at named positions of the ascending order, counted from 1.
 
-    `counts` has one row per key and distinct value, with its number of copies in `weight`. Each position is a
-    function of the key's number of values.
+    Each row of `counts` is a value with its number of copies in `weight`. Each position is a function of the key's
+    number of values.
     """
-    before, total = F.col(f"{weight}_before"), F.col(f"{weight}_total")
+    total = F.col(f"{weight}_total")
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when((before < position) & (position <= before + F.col(weight)), F.col(value)))
+        return F.min(F.when(F.col(f"{weight}_so_far") >= position, F.col(value)))
 
     return (
         running_totals(counts, keys, [value], [weight])

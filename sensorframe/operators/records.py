@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from sensorframe.functions.columns import ColumnOrName, named
-from sensorframe.functions.times import from_utc_wall_clock, hour_label, iso_text, parse_instant, utc_date
+from sensorframe.functions.times import from_utc_wall_clock, iso_text, parse_instant
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -56,9 +56,12 @@ def nest(rows: DataFrame, structs: Mapping[str, Mapping[str, ColumnOrName]]) ->
 
 
 def with_time_keys(rows: DataFrame, time: str) -> DataFrame:
-    """Add the UTC texts that place a row in the lake: ``date_key``, ``hour_label`` and ``iso_text``."""
-    return rows.withColumns(
-        {"date_key": utc_date(time).cast("string"), "hour_label": hour_label(time), "iso_text": iso_text(time)}
+    """Add the UTC texts that place a row in the lake: ``date_key``, ``hour_label`` like ``0700``, and ``iso_text``."""
+    return rows.withColumn("iso_text", iso_text(time)).select(
+        *rows.columns,
+        F.substring_index("iso_text", "T", 1).alias("date_key"),
+        F.concat(F.substring("iso_text", -len("07:05:00Z"), 2), F.lit("00")).alias("hour_label"),
+        "iso_text",
     )
 
 

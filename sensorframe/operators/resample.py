@@ -32,7 +32,9 @@ def resample(
     Tasks aggregate before the shuffle, so a key with most of the rows costs one row per task and window. Afterwards a
     key has no more rows than the calendar has windows, which makes per-key window functions safe.
     """
-    return assign_windows(rows, time, seconds).groupBy(*keys, WINDOW_START).agg(*named(aggregates))
+    # An aggregation that has to sort compares the first eight bytes of its first key, which machine ids often share.
+    windows = assign_windows(rows, time, seconds).groupBy(WINDOW_START, *keys).agg(*named(aggregates))
+    return windows.select(*keys, WINDOW_START, *aggregates)
 
 
 def daily_slot_counts(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:

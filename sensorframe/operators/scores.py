@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.moments import pooled_deviation, pooled_mean
 from sensorframe.functions.numbers import ANOMALY_THRESHOLD, snap_to_zero, z_score
+from sensorframe.operators.lookup import with_group_aggregates
 from sensorframe.sources.scratch import materialize
 
 
@@ -41,27 +42,24 @@ def with_peer_baselines(rows: DataFrame, keys: Sequence[str], column: str) -> Da
     Taking off a share that dwarfs the rest would leave only rounding noise, so the group's least and greatest values
     are kept out of the sums and added per row.
     """
-    rows, value = materialize(rows), F.col(column)
-    outline = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, 0.5, 100).alias("_anchor"), F.min(value).alias("_low"), F.max(value).alias("_high")
-    )
-    distance = value - F.col("_anchor")
+    value = F.col(column)
+    outline = {"_anchor": F.percentile_approx(value, 0.5, 100), "_low": F.min(value), "_high": F.max(value)}
     is_low, is_high = value == F.col("_low"), value == F.col("_high")
-    inner = F.when(is_low | is_high, 0.0).otherwise(distance)
-    outlined = materialize(rows.join(outline, list(keys)))
-    sums = outlined.groupBy(*keys).agg(
-        (F.count("*") - 1).alias("peer_count"),
-        F.count_if(is_low).alias("_low_count"),
-        F.count_if(is_high).alias("_high_count"),
-        *(F.sum(inner**power).alias(f"_inner_{power}") for power in (1, 2)),
-    )
+    inner = F.when(is_low | is_high, 0.0).otherwise(value - F.col("_anchor"))
+    sums = {
+        "peer_count": F.count("*") - 1,
+        "_low_count": F.count_if(is_low),
+        "_high_count": F.count_if(is_high),
+        **{f"_inner_{power}": F.sum(inner**power) for power in (1, 2)},
+    }
 
     def peer_sum(power: int) -> Column:
         low = (F.col("_low_count") - is_low.cast("int")) * (F.col("_low") - F.col("_anchor")) ** power
         high = (F.col("_high_count") - is_high.cast("int")) * (F.col("_high") - F.col("_anchor")) ** power
         return F.col(f"_inner_{power}") - inner**power + low + high
 
-    return outlined.join(sums, list(keys)).select(
+    outlined = with_group_aggregates(materialize(rows), keys, outline)
+    return with_group_aggregates(outlined, keys, sums).select(
         *rows.columns,
         "peer_count",
         pooled_mean("_anchor", "peer_count", peer_sum(1)).alias("peer_mean"),

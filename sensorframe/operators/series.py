@@ -1,23 +1,18 @@
 """Operators on ordered series that Spark SQL can't express efficiently, run with NumPy on Arrow batches."""
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from sensorframe.functions.numbers import EPSILON
 from sensorframe.functions.times import MICROS_PER_SECOND, slot_number
 from sensorframe.operators.blocks import BLOCK, BLOCK_SECONDS, in_blocks
-
-# Tasks receive these functions by value, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+from sensorframe.operators.groups import map_groups, per_row
 
 
 def rolling_median(
@@ -36,15 +31,16 @@ def rolling_median(
     radius = radius_seconds * MICROS_PER_SECOND
     stride = block_seconds * MICROS_PER_SECOND + 4 * radius
 
-    def medians(starts: np.ndarray, micros: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def add_medians(table: pa.Table, starts: np.ndarray) -> pa.Table:
         # Laid end to end on one axis, too far apart to see each other, all blocks are served by a single pass.
-        lengths = np.diff(starts, append=len(values))
-        axis = micros + np.repeat(np.arange(len(starts)) * stride - micros[starts], lengths)
+        micros = table[time].cast(pa.int64()).to_numpy()
+        axis = micros + per_row(np.arange(len(starts)) * stride - micros[starts], starts, len(table))
         frames = _Frames(start=axis.searchsorted(axis - radius), end=axis.searchsorted(axis + radius, "right"))
-        return pd.Series(values).rolling(frames, min_periods=1).median().to_numpy()
+        return table.append_column(output, pa.array(table[value].to_pandas().rolling(frames, min_periods=1).median()))
 
-    blocked = in_blocks(rows, time, block_seconds, look_back=radius_seconds, look_ahead=radius_seconds)
-    smoothed = _map_series(blocked, [BLOCK, *keys], time, value, medians, output, DoubleType())
+    blocked = in_blocks(rows.select(*keys, time, value), time, block_seconds, radius_seconds, radius_seconds)
+    schema = StructType([*blocked.schema, StructField(output, DoubleType())])
+    smoothed = map_groups(blocked, [BLOCK, *keys], time, add_medians, schema)
     return smoothed.where(slot_number(time, block_seconds) == F.col(BLOCK)).drop(BLOCK)
 
 
@@ -57,11 +53,12 @@ def level_segments(
     gain exceeds `min_gain` and both sides keep `min_length` rows.
     """
 
-    def segments(starts: np.ndarray, _: np.ndarray, values: np.ndarray) -> np.ndarray:
-        series = np.split(values, starts[1:])
-        return np.concatenate([_segment_numbers(one, min_length, min_gain) for one in series])
+    def add_segments(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        numbers = [_segment_numbers(one, min_length, min_gain) for one in np.split(table[value].to_numpy(), starts[1:])]
+        return table.append_column(output, pa.array(np.concatenate(numbers)))
 
-    return _map_series(rows, keys, time, value, segments, output, LongType())
+    series = rows.select(*keys, time, value)
+    return map_groups(series, keys, time, add_segments, StructType([*series.schema, StructField(output, LongType())]))
 
 
 class _Frames(pd.api.indexers.BaseIndexer):
@@ -83,40 +80,7 @@ def _segment_numbers(values: np.ndarray, min_length: int, min_gain: float) -> np
         left_sums = np.cumsum(values[start:end] - values[start:end].mean())[left_sizes - 1]
         gains = left_sums**2 * size / (left_sizes * (size - left_sizes))
         if gains.max() > min_gain:
-            cut = start + left_sizes[np.argmax(gains >= gains.max() - 1e-9)]
+            cut = start + left_sizes[np.argmax(gains >= gains.max() - EPSILON)]
             opens[cut] = 1
             pending += [(start, cut), (cut, end)]
     return opens.cumsum()
-
-
-def _map_series(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, kernel: Kernel, output: str, output_type: DataType
-) -> DataFrame:
-    """Add a column computed by ``kernel(first row of each series, times in microseconds, values)``.
-
-    Each call gets many whole series in time order, which spares the overhead of a Python call per key.
-    """
-
-    def apply(table: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
-        result = kernel(starts, table[time].cast(pa.int64()).to_numpy(), table[value].to_numpy())
-        return table.append_column(output, pa.array(result)).to_batches()
-
-    def apply_to_whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch])
-            starts = _series_starts(table, keys)
-            unfinished = table.slice(starts[-1]).to_batches()
-            if len(starts) > 1:
-                yield from apply(table.slice(0, starts[-1]), starts[:-1])
-        if unfinished:
-            yield from apply(pa.Table.from_batches(unfinished), np.array([0]))
-
-    ordered = rows.select(*keys, time, value).repartition(*keys).sortWithinPartitions(*keys, time)
-    return ordered.mapInArrow(apply_to_whole_series, StructType([*ordered.schema, StructField(output, output_type)]))
-
-
-def _series_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    columns = [table[key].to_numpy() for key in keys]
-    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.concatenate([[0], np.flatnonzero(changes) + 1])

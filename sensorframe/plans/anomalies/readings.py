@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.moments import pooled_deviation, pooled_mean
-from sensorframe.functions.numbers import ANOMALY_THRESHOLD, snap_to_zero, z_score
+from sensorframe.functions.numbers import ANOMALY_THRESHOLD, z_score
 from sensorframe.measures import VIB
-from sensorframe.operators.iterate import iterate_per_key
-from sensorframe.operators.lookup import Lookup
+from sensorframe.operators.clipping import sigma_clip
+from sensorframe.operators.lookup import Lookup, with_group_aggregates
 from sensorframe.plans.quality.sensors import QUANTILE_ACCURACY
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.feeds import readings_of
@@ -18,13 +17,9 @@ from sensorframe.sources.tables import read_table
 
 def find_outliers(vibration: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The distinct readings whose z-score over all of their machine's readings is above the threshold."""
-    rows = readings_of(vibration, VIB)
-    norms = rows.groupBy(MACHINE).agg(
-        F.count("*").alias("weight"), F.avg(VIB.column).alias("mean"), F.stddev_samp(VIB.column).alias("deviation")
-    )
+    norms = {"mean": F.avg(VIB.column), "deviation": F.stddev_samp(VIB.column)}
     return (
-        Lookup(norms, [MACHINE], "weight")
-        .attach_to(rows)
+        with_group_aggregates(readings_of(vibration, VIB), [MACHINE], norms)
         .withColumn("z_score", z_score(VIB.column, "mean", "deviation"))
         .where(F.col("z_score") > threshold)
         .groupBy(MACHINE, EVENT_TIME, VIB.column, "z_score")
@@ -41,11 +36,11 @@ def count_breaches(vibration: DataFrame, equipment: DataFrame, quantile: float =
     """Per machine, how many readings lie above ``limit_hz``, a sketched quantile of all readings of its kind."""
     rows = readings_of(vibration, VIB)
     counts = rows.groupBy(MACHINE).agg(F.count("*").alias("value_count"))
-    kinds = Lookup(counts.join(machines_with(equipment, "kind"), MACHINE), [MACHINE], "value_count")
-    limit = F.percentile_approx(VIB.column, quantile, QUANTILE_ACCURACY)
-    kind_limits = kinds.attach_to(rows).groupBy("kind").agg(limit.alias("limit_hz"))
+    machines = materialize(counts.join(machines_with(equipment, "kind"), MACHINE))
+    limit = F.percentile_approx(VIB.column, quantile, QUANTILE_ACCURACY).alias("limit_hz")
+    limits = Lookup(machines, [MACHINE], "value_count").attach_to(rows).groupBy("kind").agg(limit)
     return (
-        Lookup(kinds.table.join(kind_limits, "kind"), [MACHINE], "value_count")
+        Lookup(machines.join(materialize(limits), "kind"), [MACHINE], "value_count")
         .attach_to(rows)
         .groupBy(MACHINE, "kind", "value_count", "limit_hz")
         .agg(F.count_if(F.col(VIB.column) > F.col("limit_hz")).alias("breach_count"))
@@ -57,44 +52,7 @@ def approx_percentile_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_breaches(read_table(spark, data_dir, "vibration_feed"), read_table(spark, data_dir, "equipment"))
 
 
-def clip_baselines(vibration: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Each machine's mean and deviation after repeatedly dropping the values more than `sigmas` deviations off.
-
-    What is kept is always a range of values, so a pass is one aggregation over the counts of distinct values.
-    """
-    value, copies = F.col(VIB.column), F.col("count")
-    mean, deviation = F.col("baseline_mean"), F.col("baseline_stddev")
-    counts = materialize(readings_of(vibration, VIB).groupBy(MACHINE, VIB.column).count())
-
-    def summarise(kept: DataFrame) -> DataFrame:
-        distance = value - mean
-        count, distances, squares = F.sum(copies), F.sum(copies * distance), F.sum(copies * distance * distance)
-        all_equal = (count > 1) & (F.count("*") == 1)
-        spread = F.when(all_equal, 0.0).otherwise(pooled_deviation(count, distances, squares))
-        return kept.groupBy(MACHINE).agg(
-            F.coalesce(F.first("value_count"), count).alias("value_count"),
-            count.alias("kept_count"),
-            (F.first("round_count") + 1).alias("round_count"),
-            pooled_mean(F.first(mean), count, distances).alias("baseline_mean"),
-            snap_to_zero(spread).alias("baseline_stddev"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-            F.count("*").alias("weight"),
-        )
-
-    def clip(rows: DataFrame) -> DataFrame:
-        still_kept = value.between(F.col("least"), F.col("greatest"))
-        return summarise(rows.where(still_kept & (F.abs(value - mean) <= sigmas * deviation)))
-
-    unclipped = {"value_count": F.lit(None).cast("long"), "round_count": F.lit(-1), "baseline_mean": F.lit(VIB.nominal)}
-    reach = F.greatest(F.col("greatest") - mean, mean - F.col("least"))
-    is_final = (F.zeroifnull(deviation) == 0) | (reach <= sigmas * deviation) | (F.col("round_count") == max_passes)
-    baselines = iterate_per_key(
-        counts, summarise(counts.withColumns(unclipped)), [MACHINE], "weight", clip, is_final, max_passes
-    )
-    return baselines.drop("least", "greatest", "weight")
-
-
-def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipped_baselines(spark: SparkSession, data_dir: str, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each machine's healthy vibration level, found by discarding the outliers that inflate its statistics."""
-    return clip_baselines(read_table(spark, data_dir, "vibration_feed"))
+    rows = readings_of(read_table(spark, data_dir, "vibration_feed"), VIB)
+    return sigma_clip(rows, [MACHINE], VIB.column, sigmas, max_passes)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.times import HOUR, slot_number
 from sensorframe.operators.graph import connected_components
+from sensorframe.operators.lookup import join_group_aggregates
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.schemas import MACHINE, WINDOW_START
 from sensorframe.sources.register import machines_with
@@ -32,9 +33,9 @@ def _shared_hours(features: DataFrame, equipment: DataFrame) -> DataFrame:
         .select(MACHINE, slot_number(WINDOW_START, HOUR).alias("hour"))
         .join(machines_with(equipment, "site_id"), MACHINE)
     )
-    shared = flagged.groupBy("site_id", "hour").count().where(F.col("count") > 1)
     return (
-        flagged.join(shared, ["site_id", "hour"], "left_semi")
+        join_group_aggregates(flagged, ["site_id", "hour"], {"machines": F.count("*")})
+        .where(F.col("machines") > 1)
         .groupBy("site_id", MACHINE)
         .agg(F.sort_array(F.collect_list("hour")).alias("hours"))
         .where(F.size("hours") > 1)
@@ -59,10 +60,9 @@ def _reach_among_short(patterns: DataFrame) -> DataFrame:
         .where(F.bit_count("mask") > 1)
         .withColumn("subset", F.filter("hours", lambda _, position: F.bit_get("mask", position) == 1))
     )
-    containing = subsets.groupBy("site_id", "subset").agg(F.sum("machines").alias("containing"))
+    counted = join_group_aggregates(subsets, ["site_id", "subset"], {"containing": F.sum("machines")})
     size = F.size("subset")
-    term = F.col("containing") * (size - 1) * (1 - 2 * (size % 2))
-    return subsets.join(containing.hint("merge"), ["site_id", "subset"]).select("pattern", term.alias("reach"))
+    return counted.select("pattern", (F.col("containing") * (size - 1) * (1 - 2 * (size % 2))).alias("reach"))
 
 
 def _reach_involving_long(two_hours: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def group_by_common_anomalies(
         .withColumn("is_short", F.size("hours") <= short_pattern_hours)
     )
     two_hours = _by_two_hours(patterns)
-    hubs = two_hours.groupBy(_TWO_HOURS).agg(F.min("pattern").alias("hub"))
-    components = connected_components(two_hours.join(hubs.hint("merge"), _TWO_HOURS).select("pattern", "hub"))
+    stars = join_group_aggregates(two_hours, _TWO_HOURS, {"hub": F.min("pattern")})
+    components = connected_components(stars.select("pattern", "hub"))
     reach = _reach_among_short(patterns).unionByName(_reach_involving_long(two_hours))
     links = reach.groupBy("pattern").agg((F.sum("reach") - 1).alias("link_count")).where(F.col("link_count") > 0)
     linked = materialize(
@@ -95,10 +95,8 @@ def group_by_common_anomalies(
         .join(components.withColumnRenamed("node", "pattern"), "pattern", "left")
         .withColumn("group_id", F.coalesce("component", "pattern"))
     )
-    sizes = linked.groupBy("group_id").agg(F.sum("machines").alias("group_size"))
-    return machines.join(linked.join(sizes, "group_id"), ["site_id", "hours"]).select(
-        MACHINE, "site_id", "group_id", "group_size", "link_count"
-    )
+    sized = join_group_aggregates(linked, ["group_id"], {"group_size": F.sum("machines")})
+    return machines.join(sized, ["site_id", "hours"]).select(MACHINE, "site_id", "group_id", "group_size", "link_count")
 
 
 def co_anomaly_groups(spark: SparkSession, data_dir: str) -> DataFrame:

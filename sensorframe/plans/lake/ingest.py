@@ -17,7 +17,7 @@ FILE_COLUMNS = ("file_id", "folder_date", "file_name")
 
 def parse_files(files: DataFrame, feed: str) -> DataFrame:
     """Parse the lines of a feed's files once, for both the table and the quarantine. Only bad lines keep their text."""
-    parsed = parse_lines(split_lines(files.select(*FILE_COLUMNS, "content")), feed)
+    parsed = parse_lines(split_lines(files.select(*FILE_COLUMNS, "content")), feed).drop("record")
     is_bad = F.isnotnull("problem")
     return materialize(parsed.withColumns({name: F.when(is_bad, F.col(name)) for name in ("file_name", "line")}))
 

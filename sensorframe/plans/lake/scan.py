@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, TEMP, VIBRATION
-from sensorframe.operators.records import flatten, parse_time, stack
+from sensorframe.operators.records import flatten, stack
 from sensorframe.schemas import EVENT_TIME, MACHINE
-from sensorframe.sources.lake import DateRange, land_deliveries, read_lake_readings, read_lake_records
+from sensorframe.sources.lake import DateRange, land_deliveries, parse_lake, read_lake_readings
 from sensorframe.sources.scratch import new_folder
 from sensorframe.sources.tables import read_table
 
@@ -45,19 +45,21 @@ def scan_partitioned_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _addressed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    records = read_lake_records(spark, landed_lake(spark, data_dir), feed)
-    return parse_time(records.where(F.isnotnull(MACHINE)), "timestamp", invalid="drop")
+def good_records(spark: SparkSession, lake: str, feed: str) -> DataFrame:
+    """The records of a feed's good lines in their raw shape and with their raw values, but with the time parsed."""
+    good = parse_lake(spark, lake, feed).where(F.isnull("problem"))
+    timed = good.withColumn("record", F.col("record").withField("timestamp", F.col(EVENT_TIME)))
+    return timed.select("record.*", "folder_date")
 
 
 def scan_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's nested log records that fit the declared schema and have a machine and a time, with raw values."""
-    return _addressed_records(spark, data_dir, LOG)
+    return good_records(spark, landed_lake(spark, data_dir), LOG)
 
 
 def scan_csv_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's vibration records that fit the declared schema and have a machine and a time, with raw values."""
-    return _addressed_records(spark, data_dir, VIBRATION)
+    return good_records(spark, landed_lake(spark, data_dir), VIBRATION)
 
 
 def flatten_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

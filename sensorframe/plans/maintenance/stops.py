@@ -24,6 +24,7 @@ from sensorframe.operators.records import unpivot_groups
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.feeds import readings_of
 from sensorframe.sources.register import BREAKDOWN, stops
+from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_table
 
 
@@ -84,7 +85,7 @@ def compare_around_stops(vibration: DataFrame, orders: DataFrame, span_seconds:
     starts = {"before": {"since": shift_time("started_at", -span_seconds)}, "after": {"since": "ended_at"}}
     sides = unpivot_groups(finished, ["order_id", MACHINE], "side", starts)
     spans = sides.select(MACHINE, "since").distinct().withColumn("until", shift_time("since", span_seconds))
-    counts = (
+    counts = materialize(
         in_blocks(readings_of(vibration, VIB), EVENT_TIME)
         .join(across_blocks(spans, "since", "until"), [MACHINE, BLOCK])
         .where((F.col(EVENT_TIME) >= F.col("since")) & (F.col(EVENT_TIME) < F.col("until")))

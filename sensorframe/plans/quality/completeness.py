@@ -51,30 +51,32 @@ def feed_completeness(
 def find_gaps(log: DataFrame, vibration: DataFrame, missed_steps: int = 10) -> DataFrame:
     """The silences of a feed longer than so many sampling steps, and whether the other feed was heard meanwhile.
 
-    Both feeds are reduced to their first and last time in slots no longer than any reported gap. If the other feed has
-    a row inside a gap, one of those times is inside it too, since a slot can't reach over both ends of the gap.
+    Both feeds are reduced to their first and last time in slots no longer than any reported gap. Such a span can't
+    reach over both ends of a gap, so the other feed has a row inside the gap if one of its spans overlaps it.
     """
     spans = slot_spans(
         all_readings(log, vibration), [MACHINE, "feed"], EVENT_TIME, missed_steps * min(SAMPLING_SECONDS.values())
     )
-    times = spans.select(MACHINE, "feed", F.explode(F.array_distinct(F.array(SPAN_START, SPAN_END))).alias("gap_end"))
-    earlier = Window.partitionBy(MACHINE).orderBy(F.unix_micros("gap_end")).rangeBetween(Window.unboundedPreceding, -1)
-    last_log, last_vibration = (
-        F.max(F.when(F.col("feed") == feed, F.col("gap_end"))).over(earlier) for feed in (LOG, VIBRATION)
-    )
+    earlier = Window.partitionBy(MACHINE).orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    heard = {feed: F.max(F.when(F.col("feed") == feed, F.col(SPAN_END))).over(earlier) for feed in (LOG, VIBRATION)}
 
-    def by_feed(if_log, if_vibration) -> Column:
+    def by_feed(if_log: Column | int, if_vibration: Column | int) -> Column:
         return F.when(F.col("feed") == LOG, if_log).otherwise(if_vibration)
 
-    gap_start = by_feed(last_log, last_vibration)
-    return times.select(
-        MACHINE,
-        "feed",
-        gap_start.alias("gap_start"),
-        "gap_end",
-        seconds_between(gap_start, "gap_end").alias("gap_seconds"),
-        F.coalesce(by_feed(last_vibration, last_log) > gap_start, F.lit(False)).alias("other_feed_alive"),
-    ).where(F.col("gap_seconds") > missed_steps * by_feed(SAMPLING_SECONDS[LOG], SAMPLING_SECONDS[VIBRATION]))
+    gap_start = by_feed(F.col(LOG), F.col(VIBRATION))
+    return (
+        spans.withColumn("micros", F.unix_micros(SPAN_START))
+        .withColumns(heard)
+        .select(
+            MACHINE,
+            "feed",
+            gap_start.alias("gap_start"),
+            F.col(SPAN_START).alias("gap_end"),
+            seconds_between(gap_start, SPAN_START).alias("gap_seconds"),
+            F.coalesce(by_feed(F.col(VIBRATION), F.col(LOG)) > gap_start, F.lit(False)).alias("other_feed_alive"),
+        )
+        .where(F.col("gap_seconds") > missed_steps * by_feed(SAMPLING_SECONDS[LOG], SAMPLING_SECONDS[VIBRATION]))
+    )
 
 
 def transmission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sensorframe.functions.times import hours_between, midnight, slot_number
 from sensorframe.measures import SAMPLING_SECONDS, TEMP, VIB, VIBRATION
 from sensorframe.operators.faults import with_faults
 from sensorframe.operators.grid import expand_to_grid
-from sensorframe.operators.lookup import Lookup
+from sensorframe.operators.lookup import with_group_aggregates
 from sensorframe.operators.records import stack, unpivot_groups
 from sensorframe.plans.features.hourly import hourly_mean
 from sensorframe.schemas import EVENT_TIME, MACHINE, WINDOW_START
@@ -70,14 +70,11 @@ def count_caught_spikes(
             F.count_if(flagged & is_planted).alias("caught"), F.count_if(flagged & ~is_planted).alias("false_alarms")
         )
 
-    baselines = healthy.groupBy(MACHINE).agg(
-        F.count("*").alias("weight"),
-        *(F.avg(series(percent)).alias(f"mean_{percent}") for percent in percents),
-        *(F.stddev_samp(series(percent)).alias(f"deviation_{percent}") for percent in percents),
-    )
+    means = {f"mean_{percent}": F.avg(series(percent)) for percent in percents}
+    deviations = {f"deviation_{percent}": F.stddev_samp(series(percent)) for percent in percents}
     counts = {"value_count": F.count("*"), "planted": F.count_if(is_planted)}
     outcomes = {f"outcome_{percent}": outcome(percent) for percent in percents}
-    wide = Lookup(baselines, [MACHINE], "weight").attach_to(healthy).groupBy(MACHINE).agg(*named(counts | outcomes))
+    wide = with_group_aggregates(healthy, [MACHINE], means | deviations).groupBy(MACHINE).agg(*named(counts | outcomes))
     sizes = {percent: {"outcome": f"outcome_{percent}"} for percent in percents}
     trials = unpivot_groups(wide, [MACHINE, *counts], "spike_percent", sizes)
     return trials.select(MACHINE, "spike_percent", *counts, "outcome.*")

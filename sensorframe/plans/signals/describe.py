@@ -15,6 +15,7 @@ from sensorframe.operators.resample import assign_windows, resample
 from sensorframe.plans.features.hourly import AVERAGES, window_means
 from sensorframe.schemas import EVENT_TIME, MACHINE, WINDOW_START
 from sensorframe.sources.feeds import instant_means, readings_of
+from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_feeds, read_table
 
 
@@ -83,14 +84,10 @@ def distribution_shifts(vibration: DataFrame) -> DataFrame:
         "today": {"event_date": "date", "current": "count", "previous": none},
         "yesterday": {"event_date": F.date_add("date", 1), "current": none, "previous": "count"},
     }
-    steps = (
-        unpivot_groups(counts, [MACHINE, VIB.column], "role", roles)
-        .groupBy(*keys, VIB.column)
-        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
-    )
+    steps = unpivot_groups(materialize(counts), [MACHINE, VIB.column], "role", roles).drop("role")
 
     def share(day: str) -> Column:
-        return F.try_divide(F.col(f"{day}_before") + F.col(day), F.col(f"{day}_total"))
+        return F.try_divide(f"{day}_so_far", f"{day}_total")
 
     return (
         running_totals(steps, keys, [VIB.column], ["current", "previous"])

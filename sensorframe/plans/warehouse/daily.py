@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import dates_between, midnight, on_dates
+from sensorframe.measures import TEMP
+from sensorframe.operators.fill import carry_forward
+from sensorframe.operators.resample import resample
+from sensorframe.operators.scores import with_flags, with_z_scores
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.warehouse.load import Warehouse, scratch_warehouse
-from sensorframe.schemas import FEATURE_KEY, MACHINE, WINDOW_START
+from sensorframe.schemas import EVENT_TIME, FEATURE_KEY, MACHINE, WINDOW_START
+from sensorframe.sources.feeds import all_readings
 from sensorframe.sources.scratch import materialize, new_folder
 from sensorframe.sources.tables import read_feeds, report_frame
 from sensorframe.sources.versioned import VersionedTable
@@ -83,23 +88,28 @@ def backfill_date_range(
     return target.read().join(marks, list(FEATURE_KEY), "left").fillna(False, ["was_backfilled"])
 
 
-def changed_flags(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The hours in both feature tables whose anomaly flags differ, with the temperature and score behind each."""
-    shown = {"temp": "avg_temp", "score": "z_score_temp", "flag": "is_temp_anomaly"}
+def revised_flags(log: DataFrame, vibration: DataFrame, since: dt.date) -> DataFrame:
+    """The hours known when a UTC date began whose flag has changed, with the temperature and score then and now.
 
-    def version(features: DataFrame, name: str) -> DataFrame:
-        return features.select(MACHINE, WINDOW_START, F.struct(*shown.values()).alias(name))
-
-    columns = [F.col(age)[field].alias(f"{age}_{name}") for name, field in shown.items() for age in ("old", "new")]
+    Both versions of an hour are computed side by side, from one pass over the feeds.
+    """
+    had_arrived, was_known = F.col("arrived_at") < midnight(since), F.col("was_known")
+    aggregates = {
+        "was_known": F.bool_or(had_arrived),
+        "old_temp": F.avg(F.when(had_arrived, F.col(TEMP.column))),
+        "new_temp": F.avg(TEMP.column),
+    }
+    hours = resample(all_readings(log, vibration, "arrived_at"), [MACHINE], EVENT_TIME, aggregates)
     return (
-        version(old, "old")
-        .join(version(new, "new"), [MACHINE, WINDOW_START])
-        .select(MACHINE, WINDOW_START, *columns)
-        .where(~F.equal_null("old_flag", "new_flag"))
+        carry_forward(hours, [MACHINE], WINDOW_START, ["old_temp", "new_temp"])
+        .withColumn("old_temp", F.when(was_known, F.col("old_temp")))
+        .transform(with_z_scores, [MACHINE], {"old_score": "old_temp", "new_score": "new_temp"})
+        .transform(with_flags, {"old_flag": "old_score", "new_flag": "new_score"})
+        .where(was_known & ~F.equal_null("old_flag", "new_flag"))
+        .drop("was_known")
     )
 
 
 def anomaly_flag_revisions(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 3, 2)) -> DataFrame:
     """Past hours whose anomaly flag was changed by data that arrived from a date on."""
-    log, vibration = read_feeds(spark, data_dir)
-    return changed_flags(features_known_on(log, vibration, since), build_features(log, vibration))
+    return revised_flags(*read_feeds(spark, data_dir), since)

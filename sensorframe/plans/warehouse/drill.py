@@ -1,70 +1,69 @@
 """A recovery drill: every stage of the daily job is stopped once in the middle of its write."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_or_zero
 from sensorframe.functions.numbers import finite
-from sensorframe.plans.warehouse.load import scratch_warehouse
-from sensorframe.plans.warehouse.refresh import Refresh, lake_features
+from sensorframe.plans.warehouse.load import Warehouse, scratch_warehouse
+from sensorframe.plans.warehouse.refresh import STAGES, Attempt, Refresh
 from sensorframe.schemas import MACHINE
-from sensorframe.sources.datasets import read_curated, write_curated
+from sensorframe.sources.datasets import read_curated
 from sensorframe.sources.lake import temporary_lake
 from sensorframe.sources.scratch import temporary_folder
 from sensorframe.sources.tables import read_table, report_frame
+from sensorframe.sources.versioned import unchecked
 
 STOP_MESSAGE = "Stopped by the recovery drill"
 
 
-class StopOnce:
-    """A step that makes the first write of its rows fail, by adding a last task that raises an error."""
-
-    def __init__(self):
-        self._armed = True
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        if not self._armed:
-            return rows
-        self._armed = False
-        failure = F.raise_error(F.lit(STOP_MESSAGE)).cast("string").alias(MACHINE)
-        return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(failure), allowMissingColumns=True)
-
+def stop_while_writing(rows: DataFrame) -> DataFrame:
+    """A check that fails a write after it has begun, in a task that is scheduled after those that write the rows."""
+    failure = F.raise_error(F.lit(STOP_MESSAGE)).cast("string").alias(MACHINE)
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(failure), allowMissingColumns=True)
 
-@dataclasses.dataclass
-class RecoveryDrill(Refresh):
-    """A `Refresh` that suffers the stops, and notes in `attempts` what a reader of the target finds after each."""
 
-    attempts: list[dict] = dataclasses.field(default_factory=list)
+def recovery_drill(spark: SparkSession, lake: str, curated_path: str, warehouse_root: str, run_id: str) -> DataFrame:
+    """Run the daily job with each stage stopped once, and report what a reader of the target finds after each attempt.
 
-    def __post_init__(self):
-        super().__post_init__()
-        self._stop_transform = StopOnce()
-        self.warehouse.staging.before_write = StopOnce()
-        self.warehouse.target.before_write = StopOnce()
-
-    def transform(self) -> None:
-        write_curated(self._stop_transform(lake_features(self.warehouse.spark, self.lake)), self.curated_path)
+    Every attempt starts afresh, as a restarted process would, and knows only what the earlier ones stored.
+    """
+    reports = []
+    for check in [stop_while_writing, unchecked] * len(STAGES):
+        refresh = Refresh(lake, curated_path, Warehouse(spark, warehouse_root, check=check), run_id)
+        attempt = refresh.attempt_next_stage()
+        if attempt is None:
+            raise ValueError(f"Run {run_id} had begun before the drill")
+        if attempt.error and STOP_MESSAGE not in str(attempt.error):
+            raise attempt.error
+        reports.append(_report(refresh, attempt))
+    return report_frame(
+        spark,
+        reports,
+        "stage_name string, attempt int, succeeded boolean, output_rows long, "
+        "target_rows long, target_anomalies long, target_temp_sum double",
+    )
 
-    def after_attempt(self, name: str, attempt: int, error: Exception | None) -> None:
-        target = self.warehouse.target.read().agg(
-            F.count("*").alias("target_rows"),
-            F.count_if("is_temp_anomaly").alias("target_anomalies"),
-            sum_or_zero(finite("avg_temp")).alias("target_temp_sum"),
-        )
-        outcome = {
-            "stage_name": name,
-            "attempt": attempt,
-            "succeeded": error is None,
-            "output_rows": self._output(name).count() if error is None else None,
-        }
-        self.attempts.append(outcome | target.first().asDict())
 
-    def _output(self, name: str) -> DataFrame:
-        if name == "transform":
-            return read_curated(self.warehouse.spark, self.curated_path)
-        return (self.warehouse.staging if name == "stage" else self.warehouse.target).read()
+def _report(refresh: Refresh, attempt: Attempt) -> dict:
+    warehouse = refresh.warehouse
+    outputs = {
+        "transform": lambda: read_curated(warehouse.spark, refresh.curated_path),
+        "stage": warehouse.staging.read,
+        "merge": warehouse.target.read,
+    }
+    target = warehouse.target.read().agg(
+        F.count("*").alias("target_rows"),
+        F.count_if("is_temp_anomaly").alias("target_anomalies"),
+        sum_or_zero(finite("avg_temp")).alias("target_temp_sum"),
+    )
+    return {
+        "stage_name": attempt.stage,
+        "attempt": attempt.number,
+        "succeeded": attempt.error is None,
+        "output_rows": None if attempt.error else outputs[attempt.stage]().count(),
+        **target.first().asDict(),
+    }
 
 
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +72,4 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         temporary_lake(read_table(spark, data_dir, "lake_files")) as lake,
         temporary_folder(spark, "curated") as curated_path,
     ):
-        drill = RecoveryDrill(lake, curated_path, scratch_warehouse(spark, data_dir), run_id="drill")
-        drill.run(retry_delay_seconds=0)
-    return report_frame(
-        spark,
-        drill.attempts,
-        "stage_name string, attempt int, succeeded boolean, output_rows long, "
-        "target_rows long, target_anomalies long, target_temp_sum double",
-    )
+        return recovery_drill(spark, lake, curated_path, scratch_warehouse(spark, data_dir).root, run_id="drill")

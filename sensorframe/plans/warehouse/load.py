@@ -16,7 +16,7 @@ from sensorframe.schemas import FEATURE_COLUMNS, FEATURE_KEY, WINDOW_START
 from sensorframe.sources.datasets import read_curated_features, write_curated
 from sensorframe.sources.scratch import new_folder, temporary_folder
 from sensorframe.sources.tables import read_table, report_frame
-from sensorframe.sources.versioned import VersionedTable
+from sensorframe.sources.versioned import Check, VersionedTable, unchecked
 
 logger = logging.getLogger(__name__)
 
@@ -37,23 +37,32 @@ class LoadReport:
     target_rows: int
 
 
-def feature_table(spark: SparkSession, path: str) -> VersionedTable:
+def feature_table(spark: SparkSession, path: str, check: Check = unchecked) -> VersionedTable:
     """A stored table of hourly rows, partitioned by the UTC date of their hour."""
-    return VersionedTable(spark, path, date=utc_date(WINDOW_START))
+    return VersionedTable(spark, path, utc_date(WINDOW_START), check)
 
 
 class Warehouse:
-    """The target table of features and its staging table, stored under one root."""
+    """The target table of features and its staging table, stored under one root.
+
+    `check` is applied to feature rows whenever they are written, and may fail the write.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, target_table: str = TARGET_TABLE, staging_table: str = STAGING_TABLE
+        self,
+        spark: SparkSession,
+        root: str,
+        target_table: str = TARGET_TABLE,
+        staging_table: str = STAGING_TABLE,
+        check: Check = unchecked,
     ):
         if target_table == staging_table:
             raise ValueError("The staging table can't be the target table")
         self.spark = spark
         self.root = root
-        self.target = feature_table(spark, posixpath.join(root, target_table))
-        self.staging = VersionedTable(spark, posixpath.join(root, staging_table))
+        self.check = check
+        self.target = feature_table(spark, posixpath.join(root, target_table), check)
+        self.staging = VersionedTable(spark, posixpath.join(root, staging_table), check=check)
 
     def load(self, curated_path: str) -> LoadReport:
         """Stage the curated dataset and merge it. Loading it twice equals loading it once."""

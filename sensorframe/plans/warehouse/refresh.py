@@ -5,7 +5,7 @@ import json
 import logging
 import re
 import time
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,8 @@ from sensorframe.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+STAGES = ("transform", "stage", "merge")
+
 # A failed stage is tried once more, five minutes later.
 RETRIES = 1
 RETRY_DELAY_SECONDS = 300
@@ -35,62 +37,76 @@ def transform(spark: SparkSession, lake: str, curated_path: str) -> None:
     write_curated(lake_features(spark, lake), curated_path)
 
 
-@dataclasses.dataclass
+class RetriesExhausted(RuntimeError):
+    """A stage has had all of its attempts without finishing."""
+
+
+class Attempt(NamedTuple):
+    stage: str
+    number: int
+    error: Exception | None = None
+
+
+@dataclasses.dataclass(frozen=True)
 class Refresh:
-    """One run of the daily job, in the stages ``transform``, ``stage`` and ``merge``.
+    """One run of the daily job, in three `STAGES`. The target changes only when the last one completes.
 
-    Each finished stage is recorded in the warehouse under `run_id`. Running the same id again, also from another
-    process, resumes at the first unfinished stage. The target changes only when the merge completes.
+    Each attempt is recorded in the warehouse under `run_id` before it starts, and each stage when it has finished.
+    Running the same id again, also from a new process after a crash, resumes at the first unfinished stage with the
+    attempts that it has left.
     """
 
     lake: str
     curated_path: str
     warehouse: Warehouse
     run_id: str
+    retries: int = RETRIES
 
     def __post_init__(self):
         if not re.fullmatch(r"\w[\w.-]*", self.run_id):
             raise ValueError(f"A run id takes letters, digits, dots and dashes, unlike {self.run_id!r}")
 
-    def run(self, retries: int = RETRIES, retry_delay_seconds: float = RETRY_DELAY_SECONDS) -> LoadReport:
-        """Run the unfinished stages and report the load. A stage that fails after its retries fails the run."""
-        for name, stage in {"transform": self.transform, "stage": self.stage, "merge": self.merge}.items():
-            if not self._record(name).exists():
-                self._complete(name, stage, retries, retry_delay_seconds)
-        return LoadReport(**json.loads(self._record("merge").read_text()))
-
-    def transform(self) -> None:
-        transform(self.warehouse.spark, self.lake, self.curated_path)
-
-    def stage(self) -> None:
-        self.warehouse.stage(read_curated_features(self.warehouse.spark, self.curated_path))
-
-    def merge(self) -> dict:
-        return dataclasses.asdict(self.warehouse.merge())
-
-    def after_attempt(self, name: str, attempt: int, error: Exception | None) -> None:
-        """Called when an attempt at a stage has ended, for monitoring."""
-        if error is None:
-            logger.info("Run %s: %s finished on attempt %d", self.run_id, name, attempt)
+    def run(self, retry_delay_seconds: float = RETRY_DELAY_SECONDS) -> LoadReport:
+        """Finish the run and report its load."""
+        while attempt := self.attempt_next_stage():
+            if attempt.error is None:
+                continue
+            if attempt.number > self.retries:
+                raise RetriesExhausted(f"Run {self.run_id} gave up on {attempt.stage}") from attempt.error
+            logger.warning("Run %s will retry %s", self.run_id, attempt.stage, exc_info=attempt.error)
+            time.sleep(retry_delay_seconds)
+        return LoadReport(**json.loads((self._records("merge") / "finished").read_text()))
+
+    def attempt_next_stage(self) -> Attempt | None:
+        """Try the first unfinished stage once; None if all are finished."""
+        stage = next((stage for stage in STAGES if not (self._records(stage) / "finished").exists()), None)
+        if stage is None:
+            return None
+        records = self._records(stage)
+        number = 1 + sum(name.startswith("attempt-") for name in records.names())
+        if number > 1 + self.retries:
+            raise RetriesExhausted(f"Run {self.run_id} has no attempt left for {stage}")
+        (records / f"attempt-{number}").create_text(self.warehouse.spark.sparkContext.applicationId)
+        logger.info("Run %s: %s, attempt %d", self.run_id, stage, number)
+        try:
+            outcome = self._perform(stage)
+        except Exception as error:
+            return Attempt(stage, number, error)
+        (records / "finished").create_text(json.dumps(outcome))
+        return Attempt(stage, number)
+
+    def _perform(self, stage: str) -> dict | None:
+        spark = self.warehouse.spark
+        if stage == "merge":
+            return dataclasses.asdict(self.warehouse.merge())
+        if stage == "stage":
+            self.warehouse.stage(read_curated_features(spark, self.curated_path))
         else:
-            logger.warning("Run %s: %s failed on attempt %d: %s", self.run_id, name, attempt, error)
-
-    def _complete(self, name: str, stage: Callable[[], dict | None], retries: int, delay_seconds: float) -> None:
-        for attempt in range(1, retries + 2):
-            try:
-                outcome = stage()
-            except Exception as error:
-                self.after_attempt(name, attempt, error)
-                if attempt > retries:
-                    raise
-                time.sleep(delay_seconds)
-            else:
-                self._record(name).create_text(json.dumps(outcome))
-                self.after_attempt(name, attempt, None)
-                return
-
-    def _record(self, name: str) -> Location:
-        return Location(self.warehouse.spark, self.warehouse.target.root, "_runs", self.run_id, f"{name}.json")
+            write_curated(self.warehouse.check(lake_features(spark, self.lake)), self.curated_path)
+        return None
+
+    def _records(self, stage: str) -> Location:
+        return Location(self.warehouse.spark, self.warehouse.target.root, "_runs", self.run_id, stage)
 
 
 def lake_to_curated_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,23 +16,31 @@ from sensorframe.sources.versioned import VersionedTable
 _SNAPSHOT_KEY = ["run_date", *FEATURE_KEY]
 
 
-def screen_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The distinct rows, each with the ``reason`` why it can't be loaded, or null.
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Each whole key of each snapshot, with its number of ``rows`` and, if that is 1, the values of that row."""
+    return (
+        rows.where(has_whole_key(FEATURE_KEY))
+        .groupBy(_SNAPSHOT_KEY)
+        .agg(F.count("*").alias("rows"), *(F.any_value(column).alias(column) for column in FEATURE_VALUES))
+    )
 
-    A row is unfit if a part of its key is null, or if its snapshot has a different row with the same key.
-    """
-    rows = snapshots.select("run_date", *FEATURE_COLUMNS).distinct()
-    whole = has_whole_key(FEATURE_KEY)
-    conflicts = rows.where(whole).groupBy(_SNAPSHOT_KEY).count().where(F.col("count") > 1)
-    reason = F.when(~whole, "null key").when(F.isnotnull("count"), "conflicting rows")
-    return rows.join(conflicts, _SNAPSHOT_KEY, "left").select(*rows.columns, reason.alias("reason"))
+
+def _distinct_rows(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("run_date", *FEATURE_COLUMNS).distinct()
 
 
 def upsert_newest(snapshots: DataFrame, target: VersionedTable, quarantine_path: str) -> None:
-    """Write the unfit rows to quarantine, then upsert each key's newest fit row with its date as ``source_run``."""
-    screened = materialize(screen_snapshots(snapshots))
-    replace_parquet(screened.where(F.isnotnull("reason")).hint("rebalance"), quarantine_path)
-    newest = keep_greatest(screened.where(F.isnull("reason")), FEATURE_KEY, ["run_date", *FEATURE_VALUES])
+    """Write the unfit rows to quarantine, then upsert each key's newest fit row with its date as ``source_run``.
+
+    A row is unfit if a part of its key is null, or if its snapshot has a different row with the same key.
+    """
+    keys = materialize(_one_per_key(_distinct_rows(snapshots)))
+    conflicting = snapshots.join(keys.where(F.col("rows") > 1), _SNAPSHOT_KEY, "left_semi")
+    whole = has_whole_key(FEATURE_KEY)
+    unfit = _distinct_rows(conflicting.unionByName(snapshots.where(~whole)))
+    reason = F.when(whole, "conflicting rows").otherwise("null key")
+    replace_parquet(unfit.withColumn("reason", reason), quarantine_path)
+    newest = keep_greatest(keys.where(F.col("rows") == 1), FEATURE_KEY, ["run_date", *FEATURE_VALUES])
     target.upsert(newest.select(*FEATURE_COLUMNS, F.col("run_date").alias("source_run")), FEATURE_KEY)
 
 
@@ -46,11 +54,6 @@ def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_changes(snapshots: DataFrame, target: DataFrame) -> DataFrame:
     """What each snapshot alone would do to each of its keys in the target, and which columns an update would change."""
-    offered = (
-        snapshots.where(has_whole_key(FEATURE_KEY))
-        .groupBy(_SNAPSHOT_KEY)
-        .agg(F.count("*").alias("copies"), *(F.any_value(column).alias(column) for column in FEATURE_VALUES))
-    )
     stored = target.select(*FEATURE_KEY, F.struct(*FEATURE_VALUES).alias("stored"))
 
     def name_if_changed(column: str) -> Column:
@@ -58,13 +61,14 @@ def preview_changes(snapshots: DataFrame, target: DataFrame) -> DataFrame:
 
     changes = F.concat_ws(",", *map(name_if_changed, FEATURE_VALUES))
     outcome = (
-        F.when(F.col("copies") > 1, "conflict")
+        F.when(F.col("rows") > 1, "conflict")
         .when(F.isnull("stored"), "insert")
         .when(changes == "", "unchanged")
         .otherwise("update")
     )
     return (
-        offered.join(stored, list(FEATURE_KEY), "left")
+        _one_per_key(snapshots)
+        .join(stored, list(FEATURE_KEY), "left")
         .withColumn("outcome", outcome)
         .select(*_SNAPSHOT_KEY, "outcome", F.when(F.col("outcome") == "update", changes).alias("changed_columns"))
     )
@@ -82,8 +86,8 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*FEATURE_KEY).orderBy("run_date")
     values = F.struct(*FEATURE_VALUES)
     return (
-        screen_snapshots(snapshots)
-        .where(F.isnull("reason"))
+        _one_per_key(_distinct_rows(snapshots))
+        .where(F.col("rows") == 1)
         .withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
         .where("opens")
         .select(

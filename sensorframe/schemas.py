@@ -1,6 +1,16 @@
-"""Declared shapes of the raw records and of the feature table, and the column names that jobs share."""
+"""Declared shapes of the raw records, the input tables and the curated dataset, and the names that jobs share."""
 
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from sensorframe.measures import LOG_MEASURES, MEASURES
 
@@ -9,8 +19,18 @@ EVENT_TIME = "event_time"
 WINDOW_START = "window_start"
 WINDOW_END = "window_end"
 
-FEATURE_KEY = (MACHINE, WINDOW_START, WINDOW_END)
-FEATURE_VALUES = (*(measure.average for measure in MEASURES), "z_score_temp", "is_temp_anomaly")
+_METADATA = {"firmware": StringType(), "protocol": StringType()}
+_METRICS = {measure.field: DoubleType() for measure in LOG_MEASURES}
+_DELIVERY = {"folder_date": DateType(), "arrived_at": TimestampType()}
+_FEATURE_KEY = {MACHINE: StringType(), WINDOW_START: TimestampType(), WINDOW_END: TimestampType()}
+_FEATURE_VALUES = {
+    **{measure.average: DoubleType() for measure in MEASURES},
+    "z_score_temp": DoubleType(),
+    "is_temp_anomaly": BooleanType(),
+}
+
+FEATURE_KEY = tuple(_FEATURE_KEY)
+FEATURE_VALUES = tuple(_FEATURE_VALUES)
 FEATURE_COLUMNS = (*FEATURE_KEY, *FEATURE_VALUES)
 
 
@@ -20,19 +40,32 @@ def record(**fields: DataType) -> StructType:
 
 
 LOG_RECORD = record(
-    timestamp=StringType(),
-    equipment_id=StringType(),
-    metadata=record(firmware=StringType(), protocol=StringType()),
-    metrics=record(**{measure.field: DoubleType() for measure in LOG_MEASURES}),
+    timestamp=StringType(), equipment_id=StringType(), metadata=record(**_METADATA), metrics=record(**_METRICS)
 )
 LOG_STRUCTS = ("metadata", "metrics")
 
 VIBRATION_RECORD = record(timestamp=StringType(), equipment_id=StringType(), vibration_hz=DoubleType())
 
 CURATED = record(
-    equipment_id=StringType(),
-    time_window=record(start=TimestampType(), end=TimestampType()),
-    **{measure.average: DoubleType() for measure in MEASURES},
-    z_score_temp=DoubleType(),
-    is_temp_anomaly=BooleanType(),
+    equipment_id=StringType(), time_window=record(start=TimestampType(), end=TimestampType()), **_FEATURE_VALUES
 )
+
+TABLES = {
+    "sensor_log": record(timestamp=StringType(), equipment_id=StringType(), **_METADATA, **_METRICS, **_DELIVERY),
+    "vibration_feed": record(
+        timestamp=TimestampType(), equipment_id=StringType(), vibration_hz=DoubleType(), **_DELIVERY
+    ),
+    "lake_files": record(file_id=LongType(), file_name=StringType(), content=StringType(), **_DELIVERY),
+    "feature_target": record(**_FEATURE_KEY, **_FEATURE_VALUES),
+    "curated_snapshots": record(run_date=DateType(), **_FEATURE_KEY, **_FEATURE_VALUES),
+    "equipment": record(equipment_id=StringType(), kind=StringType(), site_id=LongType(), commissioned_on=DateType()),
+    "maintenance_orders": record(
+        order_id=LongType(),
+        equipment_id=StringType(),
+        order_type=StringType(),
+        cause=StringType(),
+        started_at=TimestampType(),
+        ended_at=TimestampType(),
+        remark=StringType(),
+    ),
+}

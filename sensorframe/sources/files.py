@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if it doesn't exist."""
         if not self.exists():
@@ -71,3 +74,8 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._remove()
+
+    def discard_on_exit(self) -> None:
+        """Make the folder now, and remove it when the application ends."""
+        self.make_folder()
+        self._system.deleteOnExit(self._path)

@@ -38,10 +38,11 @@ _RENAME_THREADS = 16
 def read_lake_records(
     spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None, infer_schema: bool = False, **options
 ) -> DataFrame:
-    """A feed's records in their raw shape, with ``folder_date``. Lines that don't fit the schema are left out.
+    """A feed's raw records, with ``folder_date``, as Spark's own JSON or CSV source reads them with the options given.
 
-    Inferring the schema instead of using the declared one finds new fields, at the price of a second pass. Further
-    options go to Spark's JSON or CSV reader.
+    This is the fastest way to read trusted files. Lines that don't fit the schema are left out, but the source
+    overlooks some damage that `parse_lake` reports, such as a second record on a line. Inferring the schema instead of
+    using the declared one finds new fields, at the price of a second pass.
     """
     options = {"mode": "DROPMALFORMED", **_FORMAT_OPTIONS[feed], **options}
     reader = spark.read.format(EXTENSIONS[feed]).options(**options)
@@ -51,12 +52,16 @@ def read_lake_records(
     return records.dropna(how="all", subset=[name for name in records.columns if name != "folder_date"])
 
 
-def read_lake_readings(spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None) -> DataFrame:
-    """The typed readings of a feed's good lines, with ``folder_date``. Bad lines and stray files are passed over."""
+def parse_lake(spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None) -> DataFrame:
+    """A feed's lines, good and bad, as `parse_lines` judges them, with ``folder_date``."""
     schema = record(line=StringType())
     reader = spark.read.format("text").schema(schema).option("lineSep", "\n")
-    lines = _read_folders(spark, reader, schema, lake, feed, dates)
-    return good_readings(parse_lines(lines, feed), feed, "folder_date")
+    return parse_lines(_read_folders(spark, reader, schema, lake, feed, dates), feed)
+
+
+def read_lake_readings(spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None) -> DataFrame:
+    """The typed readings of a feed's good lines, with ``folder_date``. Bad lines and stray files are passed over."""
+    return good_readings(parse_lake(spark, lake, feed, dates), feed, "folder_date")
 
 
 def _read_folders(

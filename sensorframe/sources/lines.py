@@ -1,7 +1,7 @@
 """Parsing of raw lines with the declared schemas.
 
 Both parsers take a frame with a ``line`` column and keep its other columns. They drop lines that are no record at
-all, and add the typed reading and ``problem``, which says why a line is bad and is null for a good one.
+all, and add the raw ``record``, the typed reading and ``problem``, which says why a line is bad or is null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unp
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
 
 # Java would also read hexadecimal numbers and suffixes, as in "1f".
-_NUMBER = r"\A *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Inf(inity)?) *\z"
+_NUMBER = r"\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d+)?|NaN|Inf(?:inity)?) *+\z"
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def parse_vibration_lines(lines: DataFrame) -> DataFrame:
     parsed = compute_once(records, "record", F.from_csv("line", as_text.toDDL(), _CSV_OPTIONS))
     text = F.col("record")[VIB.field]
     malformed = F.isnotnull("record.unparsed") | ~text.rlike(_NUMBER)
-    return _judge(parsed, malformed, {VIB.column: finite(text.try_cast(VIBRATION_RECORD[VIB.field].dataType))})
+    value = text.try_cast(VIBRATION_RECORD[VIB.field].dataType)
+    typed = F.col("record").dropFields("unparsed").withField(VIB.field, value)
+    return _judge(parsed, malformed, {"record": typed, VIB.column: finite(value)})
 
 
 def _judge(parsed: DataFrame, malformed: Column, values: dict[str, Column]) -> DataFrame:
@@ -92,7 +94,7 @@ def _judge(parsed: DataFrame, malformed: Column, values: dict[str, Column]) -> D
         .when(F.isnull(EVENT_TIME), "invalid timestamp")
     )
     timed = compute_once(parsed, EVENT_TIME, parse_instant("record.timestamp"))
-    return timed.withColumns({MACHINE: machine, **values, "problem": problem}).drop("record")
+    return timed.withColumns({MACHINE: machine, **values, "problem": problem})
 
 
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Scratch space in the shared folder named by ``spark.checkpoint.dir``, which outlives any executor."""
+"""Scratch space in the shared folder named by ``spark.checkpoint.dir``, which outlives any executor.
+
+An application takes one new folder there, and that folder is removed when the application ends.
+"""
 
-import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,41 +14,63 @@ from sensorframe.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-@functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="sensorframe-", ignore_cleanup_errors=True)
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one falls back on the temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _process_folder().name
+    return tempfile.gettempdir()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    if scope := _scope_folder.get():
+        return scope
+    root = shared_root(spark)
+    if root not in _application_folders:
+        folder = OwnFolder(spark, root, "sensorframe")
+        folder.discard_on_exit()
+        _application_folders[root] = folder.path
+    return _application_folders[root]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in scratch space, for results that are read after the job has returned."""
-    return OwnFolder(spark, shared_root(spark), label).path
+    return OwnFolder(spark, _current_folder(spark), label).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """An unused path under `parent`, or in scratch space, that is removed when the block ends or fails."""
-    folder = OwnFolder(spark, parent or shared_root(spark), label)
+    folder = OwnFolder(spark, parent or _current_folder(spark), label)
     try:
         yield folder.path
     finally:
         folder.discard()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once, keep them in the checkpoint folder and cut their lineage."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(frame.sparkSession))
-    return frame.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space taken inside the block when it ends or fails. Long-lived applications need this."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in scratch space, which cuts their lineage.
+
+    Unlike a checkpoint, the table is compressed, lets later steps skip columns and tells the planner its true size.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

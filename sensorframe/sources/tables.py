@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``, read with its declared schema."""
 
 import dataclasses
 import posixpath
@@ -8,13 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorframe.schemas import TABLES
+from sensorframe.sources.files import Location
+
 
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -22,6 +25,15 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "sensor_log"), read_table(spark, data_dir, "vibration_feed")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """A table as a stream of its present and future files. Options, like ``maxBytesPerTrigger``, go to the source."""
+    path = table_path(data_dir, name)
+    if Location(spark, path).is_file():
+        # The file source takes folders and patterns, but not the path of a single file.
+        path = posixpath.join(data_dir, "{" + posixpath.basename(path) + "}")
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+
+
 def report_frame(spark: SparkSession, reports: Sequence, schema: str) -> DataFrame:
     """The reports of a job's runs, dataclasses or dicts, as a DataFrame of the fields that `schema` names."""
     fields = StructType.fromDDL(schema)

@@ -22,6 +22,12 @@ from pyspark.sql.types import StructType
 from sensorframe.operators.upsert import unseen_rows, upsert
 from sensorframe.sources.files import Location, OwnFolder
 
+Check = Callable[[DataFrame], DataFrame]
+
+
+def unchecked(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Batch(NamedTuple):
     """Names a change, so that a table can tell when it is offered again. A source's numbers only go up."""
@@ -47,15 +53,15 @@ class VersionedTable:
     With `date`, a non-null date expression, rows are partitioned by it and changes rewrite only the dates that they
     touch. Every change takes an optional `Batch`, and does nothing if the table already holds that batch.
 
-    `before_write` is applied to the rows inside the tasks that write them. It may be set to a last check: if it
-    fails the job, the change isn't published.
+    `check` is the last step of the rows before they are written. If it fails the job, say with `assert_true`, the
+    change isn't published.
     """
 
-    def __init__(self, spark: SparkSession, root: str, date: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, date: Column | None = None, check: Check = unchecked):
         self.spark = spark
         self.root = root
-        self.before_write: Callable[[DataFrame], DataFrame] = lambda rows: rows
         self._date = date
+        self._check = check
         self._manifests = Location(spark, root, "_versions")
 
     def exists(self) -> bool:
@@ -124,6 +130,10 @@ class VersionedTable:
         """Store what `reduce` makes of the rows together with the stored rows of the same dates."""
         self._rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), batch)
 
+    def compact(self, dates: Collection[dt.date] | None = None) -> None:
+        """Rewrite the table, or some dates, into few files. Every append adds files, so streams need this at times."""
+        self.replace(self.read(dates), dates)
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that only older versions refer to. Nothing removes them; a retention job may."""
         if keep_versions < 1:
@@ -134,15 +144,17 @@ class VersionedTable:
         return [posixpath.join(self.root, folder) for folder in sorted(unused)]
 
     def _rewrite(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
+        if self._current().holds(batch):
+            return
         dates = self.dates_of(rows) if self.exists() else None
         self.replace(change(self.read_or_empty(rows, dates)), dates, batch)
 
     def _write(self, rows: DataFrame, data: OwnFolder) -> list[str]:
         if self._date is None:
-            self.before_write(rows).write.parquet(data.path)
+            self._check(rows).write.parquet(data.path)
             return [data.name]
         dated = rows.withColumn("date", self._date).hint("rebalance", "date")
-        self.before_write(dated).write.partitionBy("date").parquet(data.path)
+        self._check(dated).write.partitionBy("date").parquet(data.path)
         return [f"{data.name}/{name}" for name in data.names() if name.startswith("date=")]
 
     def _manifest_names(self) -> list[str]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import HOUR, floor_time, shift_time, utc_date
-from sensorframe.measures import VIB
+from sensorframe.measures import MEASURES, VIB
+from sensorframe.operators.lookup import with_group_aggregates
 from sensorframe.operators.resample import resample
 from sensorframe.operators.upsert import keep_greatest
 from sensorframe.plans.features.incremental import add_readings
@@ -34,9 +35,9 @@ class LiveFeatures(StreamJob):
         return self.features.read().select(*FEATURE_COLUMNS)
 
 
-def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The scored feature table kept current from both live feeds, instead of being rebuilt once a day."""
-    return LiveFeatures.replay_tables(spark, data_dir)
+    return LiveFeatures.catch_up(spark, data_dir, root)
 
 
 class HourlyVibration(StreamJob):
@@ -78,9 +79,9 @@ class HourlyVibration(StreamJob):
         return self.hours.read().select(MACHINE, WINDOW_START, "on_time_rows", "late_rows", mean)
 
 
-def stream_hourly_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_vibration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live vibration averaged per machine and hour with two hours' grace, setting later readings aside."""
-    return HourlyVibration.replay_tables(spark, data_dir)
+    return HourlyVibration.catch_up(spark, data_dir, root)
 
 
 class LatestState(StreamJob):
@@ -93,19 +94,23 @@ class LatestState(StreamJob):
         self.state = self.table("state")
 
     def prepare(self, log: DataFrame, vibration: DataFrame) -> DataFrame:
-        return one_row_per_value(all_readings(log, vibration, "arrived_at"), [MACHINE, EVENT_TIME, "arrived_at"])
+        return all_readings(log, vibration, "arrived_at").drop("feed")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         def newest(values: DataFrame) -> DataFrame:
             return keep_greatest(values, [MACHINE, "measure"], [EVENT_TIME, "arrived_at", "value"])
 
-        self.state.fold(rows, newest, batch)
+        # Breaking ties takes a sort, so it gets only the rows at which a machine last sent some measure.
+        last_times = F.array(*(F.max(F.when(F.isnotnull(measure.column), F.col(EVENT_TIME))) for measure in MEASURES))
+        timed = with_group_aggregates(rows, [MACHINE], {"last_times": last_times})
+        candidates = timed.where(F.array_contains("last_times", F.col(EVENT_TIME)))
+        self.state.fold(one_row_per_value(candidates, [MACHINE, EVENT_TIME, "arrived_at"]), newest, batch)
 
     def result(self) -> DataFrame:
         latest_value = F.col("value").alias("latest_value")
         return self.state.read().select(MACHINE, "measure", latest_value, EVENT_TIME, "arrived_at")
 
 
-def stream_latest_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_machine_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A live table of every machine's latest good value of each measure."""
-    return LatestState.replay_tables(spark, data_dir)
+    return LatestState.catch_up(spark, data_dir, root)

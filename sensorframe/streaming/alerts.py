@@ -8,6 +8,7 @@ from sensorframe.functions.moments import anchored_sums, part_summary, pooled_de
 from sensorframe.functions.numbers import ANOMALY_THRESHOLD, z_score
 from sensorframe.functions.times import HOUR, shift_time, utc_date
 from sensorframe.measures import TEMP
+from sensorframe.operators.lookup import join_group_aggregates
 from sensorframe.operators.ranks import running_totals
 from sensorframe.operators.spans import SPAN_END, SPAN_START, slot_spans
 from sensorframe.schemas import EVENT_TIME, MACHINE
@@ -72,11 +73,9 @@ class RunningZScore(StreamJob):
     @staticmethod
     def _anchored(parts: DataFrame) -> DataFrame:
         """One row per delivery, summed around the mean of the machine's earliest part, which is in every baseline."""
-        machines = parts.groupBy(MACHINE).agg(
-            F.min(F.struct("arrived_at", "part_mean"))["part_mean"].alias("anchor"), F.max("arrived_at").alias("latest")
-        )
+        ends = {"anchor": F.min(F.struct("arrived_at", "part_mean"))["part_mean"], "latest": F.max("arrived_at")}
         return (
-            parts.join(machines, MACHINE)
+            join_group_aggregates(parts, [MACHINE], ends)
             .withColumns(anchored_sums("anchor"))
             .repartition(MACHINE, "arrived_at")
             .groupBy(MACHINE, "arrived_at", "anchor", "latest")
@@ -112,9 +111,9 @@ class RunningZScore(StreamJob):
         )
 
 
-def stream_running_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_zscore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alerts on incoming temperatures that are abnormal given only what had arrived from that machine before."""
-    return RunningZScore.replay_tables(spark, data_dir)
+    return RunningZScore.catch_up(spark, data_dir, root)
 
 
 class SilenceAlerts(StreamJob):
@@ -160,6 +159,6 @@ class SilenceAlerts(StreamJob):
         return self.alerts.read()
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alerts on machines that delivered nothing for three hours, with when they came back."""
-    return SilenceAlerts.replay_tables(spark, data_dir)
+    return SilenceAlerts.catch_up(spark, data_dir, root)

@@ -47,9 +47,9 @@ class OverheatSpells(StreamJob):
         return lasting.withColumnsRenamed({SPAN_START: "spell_start", SPAN_END: "spell_end"})
 
 
-def stream_overheat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overheat_spells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lasting overheating on the live log, ignoring lone spikes."""
-    return OverheatSpells.replay_tables(spark, data_dir)
+    return OverheatSpells.catch_up(spark, data_dir, root)
 
 
 class JointSpikes(StreamJob):
@@ -97,6 +97,6 @@ class JointSpikes(StreamJob):
         return self.pairs.read()
 
 
-def stream_joint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_joint_spikes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Temperature and vibration spiking together on one machine, found however late either side arrives."""
-    return JointSpikes.replay_tables(spark, data_dir)
+    return JointSpikes.catch_up(spark, data_dir, root)

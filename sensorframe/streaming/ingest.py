@@ -60,9 +60,9 @@ class LakeIngest(StreamJob):
         return resample(values, ["feed", MACHINE], EVENT_TIME, summary)
 
 
-def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lake_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raw JSON and CSV files ingested as they land, honouring files that are delivered again."""
-    return LakeIngest.replay_tables(spark, data_dir)
+    return LakeIngest.catch_up(spark, data_dir, root)
 
 
 class VibrationDedupe(StreamJob):
@@ -84,6 +84,6 @@ class VibrationDedupe(StreamJob):
         return self.readings.read()
 
 
-def stream_dedupe_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_vibration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each live vibration reading passed on exactly once, without its retransmissions."""
-    return VibrationDedupe.replay_tables(spark, data_dir)
+    return VibrationDedupe.catch_up(spark, data_dir, root)

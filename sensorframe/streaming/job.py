@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting, resuming, and replaying history in order of arrival."""
+"""What all streaming jobs share: their tables, starting and resuming."""
 
 import abc
 import posixpath
@@ -6,19 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from sensorframe.functions.times import DAY, shift_time, slot_number
-from sensorframe.sources.files import Location
-from sensorframe.sources.scratch import new_folder, temporary_folder
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.scratch import new_folder, scratch_scope
+from sensorframe.sources.tables import stream_table
 from sensorframe.sources.versioned import Batch, VersionedTable
 
-WEEK = 7 * DAY
-
-# The epoch fell on a Thursday; this shift makes weekly periods begin on Mondays.
-_MONDAY_TO_EPOCH = 3 * DAY
-
 
 class StreamJob(abc.ABC):
     """A job whose tables and checkpoint lie under one root. Starting it on the same root resumes it.
@@ -54,52 +46,24 @@ class StreamJob(abc.ABC):
         """Process what has arrived and stop, or go on at an interval such as ``"5 minutes"``."""
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", posixpath.join(self.root, "_checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def replay(self, *histories: DataFrame, period_seconds: int = WEEK) -> DataFrame:
-        """Run a new job on recorded rows as they arrived, and return its result.
-
-        The rows are cut by ``arrived_at`` into one delivery per period. Each is moved into an inbox, and the job is
-        started from its checkpoint and stops again, as it would on a schedule.
-        """
-        period = slot_number(shift_time("arrived_at", _MONDAY_TO_EPOCH), period_seconds)
-        with temporary_folder(self.spark, "replay") as folder:
-            inboxes = [_Inbox(rows, period, posixpath.join(folder, str(at))) for at, rows in enumerate(histories)]
-            for number in sorted({number for inbox in inboxes for number in inbox.periods}) or [None]:
-                self.start(*(inbox.deliver(number) for inbox in inboxes)).awaitTermination()
-        return self.result()
+    def follow(self, data_dir: str, every: str | None = None, **source_options) -> StreamingQuery:
+        """`start` on the files of the input tables in a folder."""
+        streams = [stream_table(self.spark, data_dir, name, **source_options) for name in self.inputs]
+        return self.start(*streams, every=every)
 
     @classmethod
-    def replay_tables(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """`replay` the input tables of a folder into scratch space."""
-        job = cls(spark, new_folder(spark, "stream"))
-        return job.replay(*(read_table(spark, data_dir, name) for name in cls.inputs))
-
-
-class _Inbox:
-    """A folder that recorded rows are moved into, one period at a time."""
-
-    def __init__(self, rows: DataFrame, period: Column, folder: str):
-        self._rows = rows
-        self._waiting = Location(rows.sparkSession, folder, "waiting")
-        self._delivered = Location(rows.sparkSession, folder, "delivered")
-        rows.withColumn("period", period).write.partitionBy("period").parquet(self._waiting.path)
-        self.periods = {int(name.removeprefix("period=")) for name in self._waiting.names() if "=" in name}
-        self._delivered.make_folder()
-        if not self.periods:
-            rows.write.parquet((self._delivered / "empty").path)
-
-    def deliver(self, period: int | None) -> DataFrame:
-        """Move the period's rows in, if there are any, and return the inbox as a stream."""
-        if period in self.periods:
-            (self._waiting / f"period={period}").move_to(self._delivered / str(period))
-        return parquet_stream(self._rows.sparkSession, self._delivered.path, self._rows.schema)
-
-
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    def catch_up(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        """Process the files that the job under `root` hasn't seen, and return its result. Without one, start afresh."""
+        job = cls(spark, root or new_folder(spark, "stream"))
+        job.follow(data_dir).awaitTermination()
+        return job.result()
+
+    def _process(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, Batch("stream", number))

@@ -4,18 +4,19 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from sensorframe.definitions import sql_definition
+from sensorframe.schemas import TABLES
 from sensorframe.sources.tables import table_path
-from tests.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -24,6 +25,15 @@ def defined_rows(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(name))
 
 
+def select(data_dir: str, definition: str, columns: str, clauses: str = "") -> list[tuple]:
+    """The sorted rows of ``SELECT columns FROM definition clauses``."""
+    return _tuples(run_sql(data_dir, f"SELECT {columns} FROM ({sql_definition(definition)}) {clauses} ORDER BY ALL"))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _flat_and_sorted(table: pa.Table) -> pa.Table:
     for field in table.schema:
         if pa.types.is_struct(field.type):
@@ -58,5 +68,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as tuples, sorted with nulls first. Times are aware of their zone."""
-    chosen = frame.select(*columns or frame.columns)
-    return [tuple(row.values()) for row in chosen.orderBy(chosen.columns).toArrow().to_pylist()]
+    rows = _tuples(frame.select(*columns or frame.columns).toArrow())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_close_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """`rows_of` the frame must be the expected ones, with doubles within a relative and absolute 1e-9."""
+
+    def loose(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+    assert rows_of(frame) == [tuple(map(loose, row)) for row in expected]

@@ -9,35 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_TEXT, _NUMBER, _ID, _DATE, _TIME = pa.string(), pa.float64(), pa.int64(), pa.date32(), pa.timestamp("us", "UTC")
-_DELIVERY = {"folder_date": _DATE, "arrived_at": _TIME}
-_FEATURES = {
-    "equipment_id": _TEXT,
-    "window_start": _TIME,
-    "window_end": _TIME,
-    **dict.fromkeys(["avg_temp", "avg_psi", "avg_rpm", "avg_vib", "z_score_temp"], _NUMBER),
-    "is_temp_anomaly": pa.bool_(),
-}
-
-SCHEMAS = {
-    "sensor_log": {
-        **dict.fromkeys(["timestamp", "equipment_id", "firmware", "protocol"], _TEXT),
-        **dict.fromkeys(["engine_temp_c", "hydraulic_psi", "rpm"], _NUMBER),
-        **_DELIVERY,
-    },
-    "vibration_feed": {"timestamp": _TIME, "equipment_id": _TEXT, "vibration_hz": _NUMBER, **_DELIVERY},
-    "lake_files": {"file_id": _ID, "folder_date": _DATE, "file_name": _TEXT, "arrived_at": _TIME, "content": _TEXT},
-    "feature_target": _FEATURES,
-    "curated_snapshots": {"run_date": _DATE, **_FEATURES},
-    "equipment": {"equipment_id": _TEXT, "kind": _TEXT, "site_id": _ID, "commissioned_on": _DATE},
-    "maintenance_orders": {
-        "order_id": _ID,
-        **dict.fromkeys(["equipment_id", "order_type", "cause"], _TEXT),
-        "started_at": _TIME,
-        "ended_at": _TIME,
-        "remark": _TEXT,
-    },
-}
+from sensorframe.schemas import TABLES
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
 
@@ -93,25 +65,26 @@ def order_row(order_id: int, machine, start, end=None, order_type="breakdown", c
     }
 
 
-def _arrow(name: str, rows) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[name]))
+def arrow_table(name: str, rows) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
 
 def table(spark: SparkSession, name: str, rows=()) -> DataFrame:
     """One input table as a DataFrame."""
-    return spark.createDataFrame(_arrow(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows))
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """Tuples as a DataFrame of any shape."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def write_tables(folder: Path, **rows) -> str:
     """Write all input tables, empty unless rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(_arrow(name, rows.pop(name, ())), folder / f"{name}.parquet")
+    for name in TABLES:
+        pq.write_table(arrow_table(name, rows.pop(name, ())), folder / f"{name}.parquet")
     assert not rows, f"Unknown tables: {list(rows)}"
     return str(folder)
