@@ -1,5 +1,8 @@
 """Comparison of a Spark result with expected rows, in any order."""
 
+import contextlib
+import io
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -79,3 +82,12 @@ def assert_close_rows(frame: DataFrame, expected: list[tuple]) -> None:
         return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
     assert rows_of(frame) == [tuple(map(loose, row)) for row in expected]
+
+
+def plan_of(frame: DataFrame, executed: bool = False) -> str:
+    """The physical plan as text: as first planned, or as adaptive execution left it."""
+    if executed:
+        frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue().partition("== Initial Plan ==")[0]
