@@ -17,14 +17,13 @@ from sensorframe.functions.times import (
     utc_date,
 )
 from sensorframe.measures import VIB
-from sensorframe.operators.blocks import BLOCK, across_blocks, in_blocks
+from sensorframe.operators.blocks import BLOCK, across_blocks
 from sensorframe.operators.grid import expand_to_dates
-from sensorframe.operators.ranks import exact_medians
+from sensorframe.operators.range_medians import range_medians
 from sensorframe.operators.records import unpivot_groups
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.feeds import readings_of
 from sensorframe.sources.register import BREAKDOWN, stops
-from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_table
 
 
@@ -77,31 +76,24 @@ def machine_downtime(
 
 
 def compare_around_stops(vibration: DataFrame, orders: DataFrame, span_seconds: int = 6 * HOUR) -> DataFrame:
-    """For each finished order, the count and exact median of the machine's readings just before and just after it.
-
-    Orders that share a span share its median, and readings meet only the spans that touch their own hour.
-    """
+    """For each finished order, the count and exact median of the machine's readings just before and just after it."""
     finished = stops(orders).where(F.col("ended_at") >= F.col("started_at"))
-    starts = {"before": {"since": shift_time("started_at", -span_seconds)}, "after": {"since": "ended_at"}}
-    sides = unpivot_groups(finished, ["order_id", MACHINE], "side", starts)
-    spans = sides.select(MACHINE, "since").distinct().withColumn("until", shift_time("since", span_seconds))
-    counts = materialize(
-        in_blocks(readings_of(vibration, VIB), EVENT_TIME)
-        .join(across_blocks(spans, "since", "until"), [MACHINE, BLOCK])
-        .where((F.col(EVENT_TIME) >= F.col("since")) & (F.col(EVENT_TIME) < F.col("until")))
-        .groupBy(MACHINE, "since", VIB.column)
-        .count()
-    )
+    spans = {
+        "before": {"since": shift_time("started_at", -span_seconds), "until": "started_at"},
+        "after": {"since": "ended_at", "until": shift_time("ended_at", span_seconds)},
+    }
+    sides = unpivot_groups(finished, ["order_id", MACHINE], "side", spans)
+    medians = range_medians(readings_of(vibration, VIB), sides, [MACHINE], EVENT_TIME, VIB.column)
 
     def of(side: str, column: str) -> Column:
         return F.when(F.col("side") == side, F.col(column))
 
     return (
-        sides.join(exact_medians(counts, [MACHINE, "since"], VIB.column, "count"), [MACHINE, "since"], "left")
+        sides.join(medians, [MACHINE, "since", "until"], "left")
         .groupBy("order_id", MACHINE)
         .agg(
-            *(sum_or_zero(of(side, "value_count")).alias(f"{side}_count") for side in starts),
-            *(F.max(of(side, "median")).alias(f"{side}_median") for side in starts),
+            *(sum_or_zero(of(side, "value_count")).alias(f"{side}_count") for side in spans),
+            *(F.max(of(side, "median")).alias(f"{side}_median") for side in spans),
         )
     )
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import named
-from sensorframe.measures import MEASURES, Measure
+from sensorframe.measures import Measure
 from sensorframe.operators.records import unpivot_groups
 from sensorframe.operators.runs import value_runs
 from sensorframe.schemas import EVENT_TIME, MACHINE
-from sensorframe.sources.feeds import all_readings, machine_rows, one_row_per_value, per_feed
+from sensorframe.sources.feeds import machine_rows, one_row_per_value, per_feed, readings
 from sensorframe.sources.tables import read_feeds
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -47,8 +47,13 @@ def sensor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_stuck_runs(log: DataFrame, vibration: DataFrame, min_instants: int = 10) -> DataFrame:
     """Runs of consecutive instants at which a sensor's greatest value was exactly the same."""
-    values = one_row_per_value(all_readings(log, vibration), [MACHINE, EVENT_TIME], MEASURES)
-    instants = values.groupBy(MACHINE, "measure", EVENT_TIME).agg(F.max("value").alias("stuck_value"))
+
+    def greatest_values(rows: DataFrame, _, measures: Sequence[Measure]) -> DataFrame:
+        greatest = {measure.column: F.max(measure.column) for measure in measures}
+        wide = readings(rows).groupBy(MACHINE, EVENT_TIME).agg(*named(greatest))
+        return one_row_per_value(wide, [MACHINE, EVENT_TIME], measures)
+
+    instants = per_feed(log, vibration, greatest_values).withColumnRenamed("value", "stuck_value")
     return value_runs(instants, [MACHINE, "measure"], EVENT_TIME, "stuck_value", min_instants).select(
         MACHINE, "measure", "run_start", "run_end", F.col("run_length").alias("instant_count"), "stuck_value"
     )

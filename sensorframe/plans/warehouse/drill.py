@@ -10,7 +10,7 @@ from sensorframe.plans.warehouse.refresh import STAGES, Attempt, Refresh
 from sensorframe.schemas import MACHINE
 from sensorframe.sources.datasets import read_curated
 from sensorframe.sources.lake import temporary_lake
-from sensorframe.sources.scratch import temporary_folder
+from sensorframe.sources.scratch import new_folder, scratch_scope
 from sensorframe.sources.tables import read_table, report_frame
 from sensorframe.sources.versioned import unchecked
 
@@ -68,8 +68,6 @@ def _report(refresh: Refresh, attempt: Attempt) -> dict:
 
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt of a daily job whose stages are all stopped once, with the target as it stood right afterwards."""
-    with (
-        temporary_lake(read_table(spark, data_dir, "lake_files")) as lake,
-        temporary_folder(spark, "curated") as curated_path,
-    ):
-        return recovery_drill(spark, lake, curated_path, scratch_warehouse(spark, data_dir).root, run_id="drill")
+    with scratch_scope(spark), temporary_lake(read_table(spark, data_dir, "lake_files")) as lake:
+        warehouse = scratch_warehouse(spark, data_dir)
+        return recovery_drill(spark, lake, new_folder(spark, "curated"), warehouse.root, run_id="drill")

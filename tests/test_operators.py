@@ -20,6 +20,7 @@ from sensorframe.operators.grid import expand_to_grid
 from sensorframe.operators.groups import TASK_ROWS
 from sensorframe.operators.iterate import iterate_per_key
 from sensorframe.operators.lookup import Lookup
+from sensorframe.operators.range_medians import range_medians
 from sensorframe.operators.ranks import exact_medians, running_totals, with_overall_rank
 from sensorframe.operators.records import parse_time
 from sensorframe.operators.runs import value_runs
@@ -180,6 +181,23 @@ def test_medians_of_counted_values(spark):
     assert rows_of(medians) == [("even", 4, 2.5), ("odd", 3, 2.0), ("one", 1, 5.0)]
 
 
+@pytest.mark.parametrize("max_overlap", [0, 20, 1000], ids=["searched", "mixed", "joined"])
+def test_medians_of_overlapping_ranges(spark, max_overlap):
+    draw = random.Random(14)
+    series = random_series(14, [value / 4 for value in range(-200, 200)])
+    series["hot"] += draw.sample(series["hot"], 300)
+    ranges = {("hot", at(-2), at(-1)), ("hot", at(1), at(0)), ("single", at(0), at(1)), ("unknown", at(0), at(1))}
+    for key, count in [("hot", 80), ("short", 10)]:
+        ranges |= {(key, *sorted(time for time, _ in draw.choices(series[key], k=2))) for _ in range(count)}
+    expected = [
+        (key, since, until, len(values), statistics.median(values))
+        for key, since, until in sorted(ranges)
+        if (values := [value for time, value in series.get(key, []) if since <= time < until])
+    ]
+    asked = frame(spark, "key string, since timestamp, until timestamp", [*ranges] * 2)
+    assert rows_of(range_medians(as_frame(spark, series), asked, KEY, "time", "value", max_overlap)) == expected
+
+
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 10])
 def test_sigma_clipping_within_and_across_tasks(spark, task_rows):
     draw = random.Random(12)
