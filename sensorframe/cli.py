@@ -32,6 +32,7 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "root of the warehouse tables"},
     "target-table": {"default": TARGET_TABLE, "help": "default: %(default)s"},
     "staging-table": {"default": STAGING_TABLE, "help": "default: %(default)s"},
+    "view": {"help": "catalog view to point at the target table afterwards, for SQL users"},
     "feed": {"required": True, "choices": list(FEED_TABLES)},
     "output": {"required": True, "help": "folder to write to"},
     "run-id": {"required": True, "help": "names the run, such as its date; the same id resumes it"},
@@ -41,7 +42,7 @@ _OPTIONS = {
     "first": _DATE,
     "last": _DATE,
 }
-_WAREHOUSE = ("warehouse", "target-table", "staging-table")
+_WAREHOUSE = ("warehouse", "target-table", "staging-table", "view")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -167,7 +168,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sensorframe").setLevel(logging.INFO)
-    report = args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    report = args.run(spark, args)
+    if getattr(args, "view", None) and (target := _warehouse(spark, args).target).exists():
+        target.publish_view(args.view)
     if report is not None:
         print(json.dumps(dataclasses.asdict(report), default=str))
     return REFUSED_LOAD if isinstance(report, LoadReport) and not report.accepted else 0

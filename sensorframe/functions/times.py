@@ -17,7 +17,7 @@ DAY = 86400
 MICROS_PER_SECOND = 1_000_000
 
 # Spark's cast alone would also take bare dates, outer spaces and times without a zone.
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?+(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def midnight(day: dt.date) -> dt.datetime:
@@ -95,7 +95,9 @@ def on_dates(time: ColumnOrName, first: dt.date, last: dt.date) -> Column:
 def iso_text(time: ColumnOrName) -> Column:
     """The instant in UTC, cut to whole seconds, like ``2026-03-01T07:05:00Z``."""
     wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(time)
-    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+    in_any_zone = F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+    # The planner settles this choice, and `date_format` is twice as fast where it is right.
+    return F.when(F.current_timezone() == "UTC", F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(in_any_zone)
 
 
 def from_utc_wall_clock(time: ColumnOrName) -> Column:

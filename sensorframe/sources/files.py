@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, self.path, name)
 
+    def uri(self) -> str:
+        """The absolute address, which means the same in any session."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

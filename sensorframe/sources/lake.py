@@ -27,6 +27,7 @@ from sensorframe.sources.scratch import temporary_folder
 DateRange = tuple[dt.date, dt.date]
 
 _DATE_FOLDER = re.compile(r"date=\d{4}-\d\d-\d\d")
+_LINES = record(line=StringType())
 _RECORDS = {LOG: LOG_RECORD, VIBRATION: VIBRATION_RECORD}
 _FORMAT_OPTIONS = {
     LOG: {"ignoreNullFields": False},
@@ -54,9 +55,8 @@ def read_lake_records(
 
 def parse_lake(spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None) -> DataFrame:
     """A feed's lines, good and bad, as `parse_lines` judges them, with ``folder_date``."""
-    schema = record(line=StringType())
-    reader = spark.read.format("text").schema(schema).option("lineSep", "\n")
-    return parse_lines(_read_folders(spark, reader, schema, lake, feed, dates), feed)
+    reader = spark.read.format("text").schema(_LINES).option("lineSep", "\n")
+    return parse_lines(_read_folders(spark, reader, _LINES, lake, feed, dates), feed)
 
 
 def read_lake_readings(spark: SparkSession, lake: str, feed: str, dates: DateRange | None = None) -> DataFrame:
@@ -64,6 +64,13 @@ def read_lake_readings(spark: SparkSession, lake: str, feed: str, dates: DateRan
     return good_readings(parse_lake(spark, lake, feed, dates), feed, "folder_date")
 
 
+def stream_lake_readings(spark: SparkSession, lake: str, feed: str) -> DataFrame:
+    """The typed readings of a feed's good lines as its files land. A file that is overwritten isn't read again."""
+    reader = spark.readStream.format("text").schema(_LINES).option("lineSep", "\n")
+    lines = reader.load(posixpath.join(lake, f"{{date=*,{feed}/date=*}}"), pathGlobFilter=f"*.{EXTENSIONS[feed]}")
+    return good_readings(parse_lines(lines, feed), feed)
+
+
 def _read_folders(
     spark: SparkSession, reader: DataFrameReader, schema: StructType, lake: str, feed: str, dates: DateRange | None
 ) -> DataFrame:

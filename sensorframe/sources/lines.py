@@ -4,6 +4,8 @@ Both parsers take a frame with a ``line`` column and keep its other columns. The
 all, and add the raw ``record``, the typed reading and ``problem``, which says why a line is bad or is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, VariantType
@@ -38,7 +40,8 @@ def non_blank(lines: DataFrame) -> DataFrame:
     """The lines that hold more than white space, without the carriage return of a CRLF ending."""
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-    return lines.where(line.rlike(r"[^ \t\r]")).withColumn("line", bare)
+    starts_visibly = line >= "!"
+    return lines.where(starts_visibly | line.rlike(r"[^ \t\r]")).withColumn("line", bare)
 
 
 def with_json_object(lines: DataFrame, text: Column, object_type: DataType) -> DataFrame:
@@ -74,16 +77,27 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return _judge(parsed, F.isnull("record") | quoted, values)
 
 
+def _with_csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``fields``: the named texts, null if empty, and ``unparsed``, which is null if the line has just these.
+
+    Only lines with quotes need the CSV parser. Splitting the others at their commas takes a fraction of the time.
+    """
+    line, parts = F.col("line"), F.col("parts")
+    texts = [F.nullif(F.get(parts, position), F.lit("")).alias(name) for position, name in enumerate(names)]
+    plain = F.struct(*texts, F.when(F.size(parts) != len(names), line).alias("unparsed"))
+    quoted = F.from_csv(line, record(**dict.fromkeys([*names, "unparsed"], StringType())).toDDL(), _CSV_OPTIONS)
+    split = compute_once(lines, "parts", F.split(line, ","))
+    return compute_once(split, "fields", F.when(line.contains('"'), quoted).otherwise(plain)).drop("parts")
+
+
 def parse_vibration_lines(lines: DataFrame) -> DataFrame:
     """Parse CSV lines of the vibration feed. Headers are ignored wherever they stand."""
-    as_text = record(**dict.fromkeys([*VIBRATION_RECORD.names, "unparsed"], StringType()))
-    records = non_blank(lines).where(F.col("line") != CSV_HEADER)
-    parsed = compute_once(records, "record", F.from_csv("line", as_text.toDDL(), _CSV_OPTIONS))
-    text = F.col("record")[VIB.field]
-    malformed = F.isnotnull("record.unparsed") | ~text.rlike(_NUMBER)
-    value = text.try_cast(VIBRATION_RECORD[VIB.field].dataType)
-    typed = F.col("record").dropFields("unparsed").withField(VIB.field, value)
-    return _judge(parsed, malformed, {"record": typed, VIB.column: finite(value)})
+    records = non_blank(lines.where(~F.col("line").isin(CSV_HEADER, f"{CSV_HEADER}\r")))
+    fields = F.col("fields")
+    typed = F.struct(*(fields[field.name].try_cast(field.dataType).alias(field.name) for field in VIBRATION_RECORD))
+    parsed = compute_once(_with_csv_fields(records, VIBRATION_RECORD.names), "record", typed)
+    malformed = fields["unparsed"].isNotNull() | ~fields[VIB.field].rlike(_NUMBER)
+    return _judge(parsed, malformed, {VIB.column: finite(F.col("record")[VIB.field])}).drop("fields")
 
 
 def _judge(parsed: DataFrame, malformed: Column, values: dict[str, Column]) -> DataFrame:

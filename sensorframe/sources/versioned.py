@@ -134,6 +134,18 @@ class VersionedTable:
         """Rewrite the table, or some dates, into few files. Every append adds files, so streams need this at times."""
         self.replace(self.read(dates), dates)
 
+    def publish_view(self, name: str) -> None:
+        """Create or replace a view in the session's catalog through which SQL users read the current version."""
+        version, fields = self._current(), self.read().schema
+        if version.folders:
+            columns = ", ".join(f"`{field.name}`" for field in fields)
+            root = Location(self.spark, self.root).uri()
+            query = f"SELECT {columns} FROM parquet.`{root}/{{{','.join(version.folders)}}}`"
+        else:
+            nulls = ", ".join(f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in fields)
+            query = f"SELECT {nulls} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that only older versions refer to. Nothing removes them; a retention job may."""
         if keep_versions < 1:

@@ -33,10 +33,11 @@ def test_every_query_is_listed_with_its_purpose(run):
 def test_delivered_files_are_landed_and_refreshed(spark, run, awkward_fleet, tmp_path):
     places = {name: tmp_path / name for name in ("lake", "curated", "warehouse")}
     assert run("land", data=awkward_fleet, lake=places["lake"]) == (0, "")
-    status, output = run("refresh", run_id="2026-03-04", target_table="features", **places)
+    status, output = run("refresh", run_id="2026-03-04", target_table="features", view="refreshed", **places)
     expected = defined_rows(awkward_fleet, "lake_to_curated_features")
     assert (status, json.loads(output)["rows_inserted"]) == (0, expected.num_rows)
     assert_same_rows(Warehouse(spark, str(places["warehouse"]), "features").target.read(), expected)
+    assert_same_rows(spark.table("refreshed"), expected)
 
 
 def test_exported_feeds_transform_to_the_same_features(spark, run, small_fleet, tmp_path):

@@ -47,7 +47,10 @@ def test_strict_parsing_passes_nulls_and_names_the_bad_text(spark):
         frame(spark, "x string", [("no clock",)]).select(strict).collect()
 
 
-def test_hours_dates_and_texts_are_in_utc(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns", "Asia/Kolkata"])
+def test_hours_dates_and_texts_are_in_utc(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
+
     def of_odd_times(expression) -> list:
         return evaluate(spark, expression, "timestamp", ODD_TIMES)
 

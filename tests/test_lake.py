@@ -13,9 +13,10 @@ from sensorframe.plans.lake.export import export_feed, flatten_sensor_log
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.warehouse.refresh import lake_features
 from sensorframe.sources import deliveries
-from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records
+from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records, stream_lake_readings
 from sensorframe.sources.lines import CSV_HEADER
-from tests.compare import rows_of
+from sensorframe.streaming.aggregates import LiveFeatures
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import at, file_row, log_row, table, vibration_row
 
 FIRST, SECOND = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
@@ -56,6 +57,17 @@ def test_features_come_from_the_good_lines_of_both_formats(spark, lake):
     ]
 
 
+def test_features_follow_the_files_that_land_in_either_layout(spark, lake, tmp_path):
+    def follow():
+        job = LiveFeatures(spark, str(tmp_path / "live"))
+        job.start(*(stream_lake_readings(spark, lake, feed) for feed in (LOG, VIBRATION))).awaitTermination()
+        return job.result()
+
+    assert follow().count() == 2
+    export_feed(table(spark, "vibration_feed", [vibration_row("A", at(5), 60.0)]), VIBRATION, lake)
+    assert_same_rows(follow(), lake_features(spark, lake))
+
+
 @pytest.mark.parametrize("read", [read_lake_readings, read_lake_records])
 def test_only_the_feeds_files_of_the_dates_asked_for_are_listed(spark, lake, read):
     log = read(spark, lake, LOG, (SECOND, SECOND))

@@ -12,7 +12,7 @@ from sensorframe.sources.datasets import IncompleteDataset, read_curated, replac
 from sensorframe.sources.files import Location
 from sensorframe.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from sensorframe.sources.versioned import Batch, VersionedTable
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import feature_row, frame, table
 
 FIRST, SECOND, THIRD = (dt.date(2026, 3, day) for day in (1, 2, 3))
@@ -100,6 +100,15 @@ def test_a_batch_is_applied_once_per_source(spark, stored):
     assert rows_of(stored.read([THIRD]), "key", "value") == [("one", 5), ("other", 0)]
 
 
+def test_a_view_shows_the_version_that_was_published(spark, stored):
+    stored.upsert(days(spark, (SECOND, "a", 5)), KEY)
+    stored.publish_view("published")
+    stored.replace(days(spark))
+    assert rows_of(spark.table("published")) == [(FIRST, "a", 1), (SECOND, "a", 5)]
+    stored.publish_view("published")
+    assert_same_rows(spark.table("published"), days(spark))
+
+
 def test_compaction_keeps_rows_and_batches_in_fewer_files(spark, stored):
     stored.append(days(spark, (FIRST, "b", 3)), Batch("stream"))
     before = rows_of(stored.read())
