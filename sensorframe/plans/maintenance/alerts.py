@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.functions.columns import sum_or_zero
 from sensorframe.functions.times import HOUR, floor_time, hours_between, shift_time
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.schemas import MACHINE, WINDOW_END, WINDOW_START
-from sensorframe.sources.register import breakdowns
+from sensorframe.sources.register import breakdowns, machines_with
 from sensorframe.sources.tables import read_feeds, read_table
 
 WARNING_HOURS = 6
@@ -24,8 +25,8 @@ def with_breakdown_ahead(hours: DataFrame, orders: DataFrame, within_hours: int
     return marked.fillna(False, ["broke_down"])
 
 
-def warning_lead_times(features: DataFrame, orders: DataFrame, look_back_hours: int = 24) -> DataFrame:
-    """For each breakdown, the flagged hours that ended in the day before it, and how long before it the first did.
+def with_warnings(stops: DataFrame, features: DataFrame, look_back_hours: int = 24) -> DataFrame:
+    """Add ``warning_hours``, the flagged hours that ended shortly before each stop, and ``first_warning``.
 
     Warnings are counted once per machine and clock hour, so repeated orders don't multiply them.
     """
@@ -35,20 +36,53 @@ def warning_lead_times(features: DataFrame, orders: DataFrame, look_back_hours:
         .groupBy(MACHINE, shift_time(WINDOW_END, F.col("offset") * HOUR).alias("hour"))
         .agg(F.count("*").alias("warning_hours"), F.min(WINDOW_END).alias("first_warning"))
     )
+    hourly = stops.withColumn("hour", floor_time("started_at", HOUR))
+    return hourly.join(warnings, [MACHINE, "hour"], "left").fillna(0, ["warning_hours"]).drop("hour")
+
+
+def breakdown_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether temperature anomalies preceded each breakdown, and by how long."""
+    stops = breakdowns(read_table(spark, data_dir, "maintenance_orders"))
     return (
-        breakdowns(orders)
-        .withColumn("hour", floor_time("started_at", HOUR))
-        .join(warnings, [MACHINE, "hour"], "left")
-        .fillna(0, ["warning_hours"])
+        with_warnings(stops, build_features(*read_feeds(spark, data_dir)))
         .select("order_id", MACHINE, "started_at", "warning_hours", "first_warning")
         .withColumn("lead_hours", hours_between("first_warning", "started_at"))
     )
 
 
-def breakdown_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether temperature anomalies preceded each breakdown, and by how long."""
-    features = build_features(*read_feeds(spark, data_dir))
-    return warning_lead_times(features, read_table(spark, data_dir, "maintenance_orders"))
+def cost_by_cause(features: DataFrame, orders: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per kind of machine and cause: the breakdowns, their repair hours, and how much of both had a warning.
+
+    Orders with the same machine and start are one breakdown, with the latest known cause and the latest end. Open
+    orders, and those that end before they start, count as breakdowns but add no hours.
+    """
+    events = (
+        breakdowns(orders)
+        .groupBy(MACHINE, "started_at")
+        .agg(
+            F.max_by("cause", F.when(F.isnotnull("cause"), F.col("order_id"))).alias("cause"),
+            F.max(F.when(F.col("ended_at") >= F.col("started_at"), F.col("ended_at"))).alias("ended_at"),
+        )
+    )
+    hours, was_warned = hours_between("started_at", "ended_at"), F.col("warning_hours") > 0
+    return (
+        with_warnings(events, features)
+        .join(machines_with(equipment, "kind"), MACHINE, "left")
+        .groupBy("kind", "cause")
+        .agg(
+            F.count("*").alias("breakdown_count"),
+            F.count_if(was_warned).alias("warned_count"),
+            sum_or_zero(hours).alias("repair_hours"),
+            sum_or_zero(F.when(was_warned, hours)).alias("warned_repair_hours"),
+            F.avg(hours).alias("mean_repair_hours"),
+        )
+    )
+
+
+def breakdown_cost_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which causes cost the most repair time, and how much of it acting on temperature anomalies could address."""
+    orders, equipment = (read_table(spark, data_dir, name) for name in ("maintenance_orders", "equipment"))
+    return cost_by_cause(build_features(*read_feeds(spark, data_dir)), orders, equipment)
 
 
 def sweep_thresholds(features: DataFrame, orders: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:

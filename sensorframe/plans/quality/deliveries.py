@@ -1,16 +1,16 @@
-"""How rows are delivered: how late, how often, and by which logger firmware."""
+"""How rows are delivered: how late, how often, and by which logger clock and firmware."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_or_zero
-from sensorframe.functions.times import HOUR, seconds_between, utc_date
+from sensorframe.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
 from sensorframe.measures import LOG_MEASURES
 from sensorframe.operators.ranks import order_statistics
 from sensorframe.operators.runs import value_runs
 from sensorframe.operators.upsert import keep_greatest
 from sensorframe.schemas import EVENT_TIME, MACHINE
-from sensorframe.sources.feeds import per_feed, readings, typed_rows
+from sensorframe.sources.feeds import all_readings, per_feed, readings, typed_rows
 from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_feeds, read_table
 
@@ -42,6 +42,34 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(*read_feeds(spark, data_dir))
 
 
+def find_clock_faults(
+    log: DataFrame, vibration: DataFrame, ahead_seconds: int = 5 * MINUTE, reset_seconds: int = 365 * DAY
+) -> DataFrame:
+    """Per machine and feed, the rows stamped too far ``ahead`` of their arrival, or so far back as to be ``reset``.
+
+    A row is sent after it is measured, so the clock was off by at least ``least_offset_hours``, which is negative for
+    a reset. The true offset is greater by the shortest delay of those rows.
+    """
+    offset = seconds_between("arrived_at", EVENT_TIME)
+    return (
+        all_readings(log, vibration, "arrived_at")
+        .withColumn("fault", F.when(offset > ahead_seconds, "ahead").when(offset < -reset_seconds, "reset"))
+        .where(F.isnotnull("fault"))
+        .groupBy(MACHINE, "feed", "fault")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            (F.max(offset) / HOUR).alias("least_offset_hours"),
+        )
+    )
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loggers whose clock needs setting, since their readings land in the wrong hours of the feature table."""
+    return find_clock_faults(*read_feeds(spark, data_dir))
+
+
 def latest_corrections(log: DataFrame) -> DataFrame:
     """One reading per machine and instant: the one that arrived last, or of those the greatest, with its ``copies``."""
     order = ["arrived_at", *(measure.column for measure in LOG_MEASURES)]

@@ -190,7 +190,8 @@ def _orders(draw: random.Random) -> list[dict]:
 def awkward_tables() -> dict[str, list[dict]]:
     draw = random.Random(7)
     log, vibration = _feeds(draw)
-    others = [("STEADY", "crusher", 2), ("SILENT", "Drill", 2), ("m2", None, None), ("", None, 1), ("SS", "drill", None)]
+    others = [("STEADY", "crusher", 2), ("SILENT", "Drill", 2), ("m2", None, None), ("", None, 1)]
+    others.append(("SS", "drill", None))
     return {
         "sensor_log": log,
         "vibration_feed": vibration,

@@ -36,9 +36,8 @@ def is_quantile(estimate: float, quantile: float, ordered: list[float]) -> bool:
 
 
 def test_sketched_quantiles_are_within_their_rank_error(spark, data_dir):
-    groups = select(
-        data_dir, "measure_rows", "equipment_id, measure, list(value ORDER BY value)", "WHERE value NOTNULL GROUP BY ALL"
-    )
+    columns = "equipment_id, measure, list(value ORDER BY value)"
+    groups = select(data_dir, "measure_rows", columns, "WHERE value NOTNULL GROUP BY ALL")
     profiles = rows_of(approx_measure_quantiles(spark, data_dir))
     assert [row[:3] for row in profiles] == [(machine, measure, len(values)) for machine, measure, values in groups]
     for row, (*_, values) in zip(profiles, groups):
@@ -96,7 +95,8 @@ def test_faults_have_their_rates_and_sizes(spark, data_dir):
 def test_faults_depend_on_the_seed_but_not_on_the_partitioning(spark, awkward_fleet):
     faults = inject_faults(spark, awkward_fleet)
     shuffled = faults.drop("fault", "faulty_hz").repartition(5)
-    assert_same_rows(with_faults(shuffled, "base_hz", "faulty_hz", ["equipment_id", "event_time"], VIB.tolerance), faults)
+    redrawn = with_faults(shuffled, "base_hz", "faulty_hz", ["equipment_id", "event_time"], VIB.tolerance)
+    assert_same_rows(redrawn, faults)
     assert faults.intersect(inject_faults(spark, awkward_fleet, seed=1)).count() < faults.count() / 100
 
 
@@ -190,7 +190,8 @@ def test_life_curves(spark, data_dir):
     for kind, rows in itertools.groupby(machines, lambda row: row[0]):
         complete, censored = [], []
         for *_, starts in rows:
-            hours = [(end - start).total_seconds() / 3600 for start, end in itertools.pairwise([*sorted(starts), at(72)])]
+            spans = itertools.pairwise([*sorted(starts), at(72)])
+            hours = [(end - start).total_seconds() / 3600 for start, end in spans]
             complete += hours[:-1]
             censored += hours[-1:]
         expected.append((kind, len(complete), len(censored), *by_hand.weibull(complete, censored)))

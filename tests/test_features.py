@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorframe.measures import TEMP, VIB
 from sensorframe.operators.resample import align

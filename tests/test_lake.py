@@ -135,7 +135,8 @@ def test_exported_json_keeps_its_nulls_and_csv_has_one_header(spark, tmp_path):
     log = [log_row(None, "2026-03-02T01:00:00.9+08:00", math.inf, firmware=None, protocol=None)]
     export_feed(table(spark, "sensor_log", log), LOG, str(tmp_path))
     export_feed(table(spark, "vibration_feed", [vibration_row("a ", at(24), math.nan)] * 2), VIBRATION, str(tmp_path))
-    [(json_path, json_text)], [(csv_path, csv_text)] = texts(tmp_path, "*.json").items(), texts(tmp_path, "*.csv").items()
+    [(json_path, json_text)] = texts(tmp_path, "*.json").items()
+    [(csv_path, csv_text)] = texts(tmp_path, "*.csv").items()
     assert (json_path.parent.name, csv_path.parent.name) == ("date=2026-03-01", "date=2026-03-02")
     assert json.loads(json_text) == {
         "timestamp": "2026-03-01T17:00:00Z",

@@ -66,10 +66,8 @@ def two_futures(tmp_path_factory) -> list[str]:
     ],
 )
 def test_hourly_estimates_ignore_the_future(spark, two_futures, query, last_hour, estimates):
-    one, other = (
-        query(spark, folder).where(F.col("window_start") <= last_hour).select("equipment_id", "window_start", *estimates)
-        for folder in two_futures
-    )
+    is_early, columns = F.col("window_start") <= last_hour, ["equipment_id", "window_start", *estimates]
+    one, other = (query(spark, folder).where(is_early).select(columns) for folder in two_futures)
     assert not one.isEmpty()
     assert_same_rows(one, other, tolerance=1e-6)
 

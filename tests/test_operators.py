@@ -2,7 +2,6 @@
 
 import datetime as dt
 import itertools
-import math
 import random
 import statistics
 from collections import Counter

@@ -51,7 +51,7 @@ def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0))
+    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.expr("if(id % 50 = 0, id, 0)"))
     assert "skew=true" in plan_of(join_group_aggregates(rows, ["key"], {"size": F.count("*")}), executed=True)
 
 
