@@ -2,7 +2,7 @@
 
 Each machine-hour becomes a trace: for every sensor, its course over six ten-minute steps and how much its readings
 scatter. K-means learns a codebook of such traces without labels. A trace is novel to the degree that it is far from
-every shape that many traces share, so the familiar run-up to a breakdown scores low and a new kind of fault high.
+every shape that many traces share, so a large swing that is routine scores low, and a small one that is rare high.
 """
 
 import numpy as np

@@ -54,8 +54,8 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapp
 def join_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """`with_group_aggregates` as a lazy shuffle join, for when most groups are tiny and a few may be huge.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Without the rebalance,
-    the join would reuse the partitioning of the aggregation, and could not be split.
+    Adaptive execution splits a skewed join only if both sides are shuffled for it. Without the repartition, the join
+    would reuse the partitioning of the aggregation, and could not be split.
     """
     groups = rows.groupBy(*keys).agg(*named(aggregates))
-    return rows.join(groups.hint("rebalance").hint("merge"), list(keys))
+    return rows.join(groups.repartition(F.xxhash64(*keys)).hint("merge"), list(keys))

@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Keeps per-machine sketches in a hash table instead of sorting the input once a task has seen 128 machines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads and micro-batches repeat the same plans, with more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

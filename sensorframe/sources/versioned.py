@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorframe.operators.upsert import unseen_rows, upsert
+from sensorframe.operators.upsert import upsert
 from sensorframe.sources.files import Location, OwnFolder
 
 Check = Callable[[DataFrame], DataFrame]
@@ -118,10 +118,6 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.replace(rows, dates=(), batch=batch)
 
-    def append_unseen(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Append the distinct rows that aren't stored yet."""
-        self.append(unseen_rows(rows, self.read_touched_by(rows)), batch)
-
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Replace stored rows by those with the same key and add the others. The key must determine the date."""
         self._rewrite(rows, lambda stored: upsert(stored, rows, keys), batch)

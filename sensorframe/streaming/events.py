@@ -36,12 +36,17 @@ class OverheatSpells(StreamJob):
         per_slot = {"hot_readings": F.count("*"), "peak_temp": F.max(TEMP.column)}
         combined = {"hot_readings": F.sum("hot_readings"), "peak_temp": F.max("peak_temp")}
         fresh = materialize(slot_spans(rows, [MACHINE], EVENT_TIME, self.gap_seconds, per_slot))
-        # A spell that ended more than the gap before all new readings can't change.
-        earliest = fresh.agg(utc_date(shift_time(F.min(SPAN_START), -self.gap_seconds))).first()[0] or dt.date.max
-        dates = [date for date in self.spells.dates() if date >= earliest]
+        dates = self._dates_within_reach(fresh) if self.spells.exists() else []
         spans = self.spells.read_or_empty(fresh, dates).unionByName(fresh)
         self.spells.replace(merge_spans(spans, [MACHINE], self.gap_seconds, combined), dates, batch)
 
+    def _dates_within_reach(self, fresh: DataFrame) -> list[dt.date]:
+        """The partitions with a spell that a new span could join. A new span is shorter than the gap."""
+        touched = F.lit(self.spells.dates_of(fresh)).cast("array<date>")
+        first = utc_date(shift_time(SPAN_START, -self.gap_seconds))
+        last = utc_date(shift_time(SPAN_END, 2 * self.gap_seconds))
+        return self.spells.dates_of(self.spells.read().where(F.exists(touched, lambda day: day.between(first, last))))
+
     def result(self) -> DataFrame:
         lasting = self.spells.read().where(seconds_between(SPAN_START, SPAN_END) >= self.min_seconds)
         return lasting.withColumnsRenamed({SPAN_START: "spell_start", SPAN_END: "spell_end"})

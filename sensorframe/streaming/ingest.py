@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.times import utc_date
+from sensorframe.functions.times import HOUR, floor_time, utc_date
 from sensorframe.measures import LOG, VIB, VIBRATION
 from sensorframe.operators.records import stack
 from sensorframe.operators.resample import resample
+from sensorframe.operators.upsert import unseen_rows
 from sensorframe.plans.lake.ingest import FILE_COLUMNS, parse_files
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.deliveries import FILE_KEY, feed_of_file, files_of, latest_ids, on_all_cores
@@ -78,7 +79,15 @@ class VibrationDedupe(StreamJob):
         return readings(vibration).select(MACHINE, EVENT_TIME, VIB.column)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.readings.append_unseen(rows, batch)
+        seen = self._stored_in_same_hours(rows) if self.readings.exists() else rows.limit(0)
+        self.readings.append(unseen_rows(rows, seen), batch)
+
+    def _stored_in_same_hours(self, rows: DataFrame) -> DataFrame:
+        """A few late rows touch whole days, of which only their own machines' hours are worth shuffling."""
+        hour = floor_time(EVENT_TIME, HOUR)
+        hours = materialize(rows.select(MACHINE, hour.alias(EVENT_TIME)).distinct())
+        stored = self.readings.read_touched_by(hours).withColumn("hour", hour)
+        return stored.join(hours.toDF(MACHINE, "hour"), [MACHINE, "hour"], "left_semi").drop("hour")
 
     def result(self) -> DataFrame:
         return self.readings.read()

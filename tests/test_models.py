@@ -14,7 +14,7 @@ from sensorframe.models.novelty import novel_pattern_detection
 from sensorframe.models.temperature import temperature_forecast
 from sensorframe.models.useful_life import QUANTILES, remaining_useful_life, with_observed_life
 from tests import by_hand
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, select
 from tests.tables import at, feature_row, log_row, machine_row, order_row, table, vibration_row, write_tables
 
 CUT = midnight(DEFAULT_CUT)
@@ -121,6 +121,14 @@ def test_observed_life_counts_only_the_hours_that_a_machine_ran(spark):
     ]
 
 
+def test_novel_hours_often_come_before_breakdowns_that_the_model_never_saw(spark, large_fleet):
+    ranked = rows_of(novel_pattern_detection(spark, large_fleet), "novelty_rank", "equipment_id", "window_start")
+    last_hour = "date_trunc('hour', started_at - INTERVAL 30 MINUTE)"
+    run_ups = set(select(large_fleet, "breakdowns", f"equipment_id, {last_hour}"))
+    is_run_up = [row[1:] in run_ups for row in ranked]
+    assert np.mean(is_run_up[:200]) > 5 * np.mean(is_run_up)
+
+
 def test_a_swing_within_the_normal_band_is_the_most_novel_trace(spark, tmp_path):
     draw, vibration = random.Random(1), []
     for machine in "ABCDEFGHIJKLMNOP":
