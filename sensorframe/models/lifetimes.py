@@ -38,7 +38,7 @@ def _newton_step(spans: DataFrame) -> DataFrame:
     """
     log_length = F.log(F.col("hours") / F.col("longest"))
     power = F.col("spans") * F.exp(F.col("next_shape") * log_length)
-    carried = ["weight", "complete_spans", "longest", "mean_log", "lower", "upper"]
+    carried = ["complete_spans", "longest", "mean_log", "lower", "upper"]
     sums = spans.groupBy("kind").agg(
         *(F.first(name).alias(name) for name in carried),
         F.first("next_shape").alias("shape"),
@@ -70,7 +70,6 @@ def fit_weibull(spans: DataFrame) -> DataFrame:
         complete.alias("complete_spans"),
         (F.sum("spans") - complete).alias("censored_spans"),
         F.count_if(F.col("complete") > 0).alias("complete_lengths"),
-        F.count("*").alias("weight"),
         F.max("hours").alias("longest"),
         (F.try_divide(F.sum(F.col("complete") * F.log("hours")), complete) - F.log(F.max("hours"))).alias("mean_log"),
     )
@@ -85,7 +84,7 @@ def fit_weibull(spans: DataFrame) -> DataFrame:
         }
     )
     has_settled = F.abs(F.col("next_shape") - F.col("shape")) <= _LAST_STEP * F.col("shape")
-    fits = iterate_per_key(spans, guesses, ["kind"], "weight", _newton_step, has_settled, _MAX_PASSES)
+    fits = iterate_per_key(spans, guesses, ["kind"], _newton_step, has_settled, _MAX_PASSES)
     counts = kinds.select("kind", "complete_spans", "censored_spans")
     return counts.join(fits.select("kind", F.col("next_shape").alias("shape"), "scale_hours"), "kind", "left")
 

@@ -68,7 +68,7 @@ def mahalanobis_scores(
         residuals.append(F.col(AVERAGES[j]) - sum_of([F.col(f"mean_{j}"), *explained]))
     distance = sum_of(F.try_divide(residual * residual, f"cov_{i}_{i}") for i, residual in enumerate(residuals))
     scored = (
-        Lookup(materialize(_fit_kinds(points, min_points)), ["kind"], "points")
+        Lookup(materialize(_fit_kinds(points, min_points)), ["kind"])
         .attach_to(points)
         .select(MACHINE, WINDOW_START, "kind", F.when(F.col("is_usable"), distance).alias("squared_distance"))
     )

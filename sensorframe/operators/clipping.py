@@ -82,7 +82,6 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float, ma
             snap_to_zero(spread).alias("baseline_stddev"),
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
-            F.count("*").alias("weight"),
         )
 
     def clip(rows: DataFrame) -> DataFrame:
@@ -93,5 +92,5 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float, ma
     unclipped = summarise(with_group_aggregates(counts, keys, overall).withColumn("round_count", F.lit(0)))
     reach = F.greatest(F.col("greatest") - mean, mean - F.col("least"))
     is_final = (F.zeroifnull(deviation) == 0) | (reach <= sigmas * deviation) | (F.col("round_count") == max_passes)
-    baselines = iterate_per_key(counts, unclipped, keys, "weight", clip, is_final, max_passes)
+    baselines = iterate_per_key(counts, unclipped, keys, clip, is_final, max_passes)
     return baselines.select(*keys, *_BASELINE.names)

@@ -13,22 +13,21 @@ def iterate_per_key(
     rows: DataFrame,
     estimates: DataFrame,
     keys: Sequence[str],
-    weight: str,
     improve: Callable[[DataFrame], DataFrame],
     is_final: Column,
     max_passes: int,
 ) -> DataFrame:
     """Improve each key's estimate until it is final, and return the final ones.
 
-    `estimates` has one row per key, with its number of rows in `weight`. `improve` gets the rows joined with their
-    estimate and aggregates them into the next. `is_final` must not be null. Finished keys drop out of later passes,
-    and every pass is stored. `rows` is read once per pass, so it should be stored too.
+    `estimates` has one row per key. `improve` gets the rows joined with their estimate and aggregates them into the
+    next. `is_final` must not be null. Finished keys drop out of later passes, and every pass is stored. `rows` is read
+    in every pass, so it should be stored too.
     """
     finished = []
     for _ in range(max_passes + 1):
         estimates = materialize(estimates)
         finished.append(estimates.where(is_final))
-        pending = Lookup(estimates.where(~is_final), keys, weight)
+        pending = Lookup(estimates.where(~is_final), keys)
         if pending.size == 0:
             return stack(finished)
         estimates = improve(pending.attach_to(rows))

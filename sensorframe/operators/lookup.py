@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.functions.columns import named
+from sensorframe.functions.columns import named, sum_or_zero
 from sensorframe.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -17,38 +17,41 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 class Lookup:
     """A stored table of one row per key, measured once so that it can be joined safely.
 
-    If it fits the broadcast budget, joins shuffle nothing. Otherwise only its heaviest keys are broadcast, as many as
-    fit, and the rest are joined by a shuffle in which no key can hold more than a sliver of the rows.
+    If it fits the broadcast budget, joins shuffle nothing. Otherwise only the keys with the most rows are broadcast, as
+    many as fit, and the rest are joined by a shuffle in which no key can hold more than a sliver of the rows. Spark's
+    own skew handling goes by compressed size, and so overlooks a key whose many rows are all alike.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str, budget_bytes: int = BROADCAST_BYTES):
-        """`weight` names the column that says how many rows of the other side each key has."""
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._table = table
         self._keys = list(keys)
-        self._weight = weight
         row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self.size, widest, self._total = table.agg(F.count("*"), F.max(row_bytes), F.sum(weight)).first()
-        self._capacity = budget_bytes // (widest or 1)
+        self.size, self._bytes, self._widest = table.agg(F.count("*"), sum_or_zero(row_bytes), F.max(row_bytes)).first()
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The inner join of the rows with the table."""
-        if self.size <= self._capacity:
+        if self._bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self._table), self._keys)
-        # Fewer than `capacity` keys can each weigh more than that share of the total.
-        heavy = self._table.where(F.col(self._weight) > self._total / max(self._capacity, 1))
+        heavy = materialize(self._table.join(self._heavy_keys(rows), self._keys, "left_semi"))
         light_rows = rows.join(F.broadcast(heavy.select(self._keys)), self._keys, "left_anti")
         return rows.join(F.broadcast(heavy), self._keys).unionByName(
             light_rows.join(self._table.hint("shuffle_hash"), self._keys)
         )
 
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys with more than one n-th of the rows each, of which there must be fewer than n."""
+        capacity = BROADCAST_BYTES // self._widest
+        counts = materialize(rows.groupBy(self._keys).agg(F.count("*").alias("_rows")))
+        total = counts.agg(sum_or_zero("_rows")).first()[0]
+        return counts.where(F.col("_rows") > total / max(capacity, 1))
+
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Add aggregates over the rows with the same non-null keys, through a `Lookup`. The rows are read twice.
+    """Add aggregates over the rows with the same non-null keys, through a `Lookup`. The rows are read again for it.
 
     This suits groups of many rows, which then mostly stay where they were read.
     """
-    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named(aggregates)))
-    return Lookup(groups, keys, "_rows").attach_to(rows).drop("_rows")
+    return Lookup(materialize(rows.groupBy(*keys).agg(*named(aggregates))), keys).attach_to(rows)
 
 
 def join_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

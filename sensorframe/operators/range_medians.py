@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.operators.blocks import BLOCK, across_blocks, in_blocks
+from sensorframe.operators.lookup import Lookup
 from sensorframe.operators.ranks import exact_medians, running_totals
 from sensorframe.operators.records import stack, unpivot_groups
 from sensorframe.sources.scratch import materialize
@@ -37,9 +38,11 @@ def range_medians(
 
 
 def _by_joining(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    blocks = across_blocks(ranges, *_RANGE).groupBy(*keys, BLOCK).agg(F.collect_list(F.struct(_RANGE)).alias("ranges"))
     counts = (
-        in_blocks(rows, "time")
-        .join(materialize(across_blocks(ranges, *_RANGE)), [*keys, BLOCK])
+        Lookup(materialize(blocks), [*keys, BLOCK])
+        .attach_to(in_blocks(rows, "time"))
+        .select(*rows.columns, F.inline("ranges"))
         .where((F.col("time") >= F.col("since")) & (F.col("time") < F.col("until")))
         .groupBy(*keys, *_RANGE, "value")
         .count()

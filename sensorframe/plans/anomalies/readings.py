@@ -11,7 +11,6 @@ from sensorframe.plans.quality.sensors import QUANTILE_ACCURACY
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.feeds import readings_of
 from sensorframe.sources.register import machines_with
-from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_table
 
 
@@ -34,16 +33,16 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_breaches(vibration: DataFrame, equipment: DataFrame, quantile: float = 0.98) -> DataFrame:
     """Per machine, how many readings lie above ``limit_hz``, a sketched quantile of all readings of its kind."""
-    rows = readings_of(vibration, VIB)
-    counts = rows.groupBy(MACHINE).agg(F.count("*").alias("value_count"))
-    machines = materialize(counts.join(machines_with(equipment, "kind"), MACHINE))
-    limit = F.percentile_approx(VIB.column, quantile, QUANTILE_ACCURACY).alias("limit_hz")
-    limits = Lookup(machines, [MACHINE], "value_count").attach_to(rows).groupBy("kind").agg(limit)
+    rows = Lookup(machines_with(equipment, "kind"), [MACHINE]).attach_to(readings_of(vibration, VIB))
+    limit = F.percentile_approx(VIB.column, quantile, QUANTILE_ACCURACY)
     return (
-        Lookup(machines.join(materialize(limits), "kind"), [MACHINE], "value_count")
-        .attach_to(rows)
-        .groupBy(MACHINE, "kind", "value_count", "limit_hz")
-        .agg(F.count_if(F.col(VIB.column) > F.col("limit_hz")).alias("breach_count"))
+        with_group_aggregates(rows, ["kind"], {"limit_hz": limit})
+        .groupBy(MACHINE, "kind")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.first("limit_hz").alias("limit_hz"),
+            F.count_if(F.col(VIB.column) > F.col("limit_hz")).alias("breach_count"),
+        )
     )
 
 

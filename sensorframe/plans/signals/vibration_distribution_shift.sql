@@ -8,10 +8,9 @@ shares AS (
     SELECT
         equipment_id,
         event_date,
-        count(*) FILTER (is_today) OVER whole AS value_count,
-        count(*) FILTER (NOT is_today) OVER whole AS previous_count,
-        count(*) FILTER (is_today) OVER up_to / value_count
-            - count(*) FILTER (NOT is_today) OVER up_to / previous_count AS difference
+        (sum(is_today::INT) OVER whole)::BIGINT AS value_count,
+        count(*) OVER whole - value_count AS previous_count,
+        sum(is_today::INT) OVER up_to / value_count - sum(1 - is_today::INT) OVER up_to / previous_count AS difference
     FROM both_days
     WINDOW whole AS (PARTITION BY equipment_id, event_date), up_to AS (whole ORDER BY vibration_hz)
 )

@@ -8,7 +8,7 @@ from sensorframe.functions.moments import anchored_sums, part_summary, pooled_de
 from sensorframe.functions.numbers import ANOMALY_THRESHOLD, z_score
 from sensorframe.functions.times import HOUR, shift_time, utc_date
 from sensorframe.measures import TEMP
-from sensorframe.operators.lookup import join_group_aggregates
+from sensorframe.operators.lookup import Lookup, join_group_aggregates
 from sensorframe.operators.ranks import running_totals
 from sensorframe.operators.spans import SPAN_END, SPAN_START, slot_spans
 from sensorframe.schemas import EVENT_TIME, MACHINE
@@ -58,13 +58,14 @@ class RunningZScore(StreamJob):
         known = self.summaries.read_or_empty(fresh)
         _advance_clock(known, fresh, "arrived_at", "arrived_at")
         deliveries = materialize(self._anchored(known.unionByName(fresh)))
-        alerts = (
-            rows.join(self._baselines(deliveries), [MACHINE, "arrived_at"])
+        alerts = materialize(
+            Lookup(materialize(self._baselines(deliveries)), [MACHINE, "arrived_at"])
+            .attach_to(rows)
             .select(*rows.columns, "baseline_count", z_score(TEMP.column, "mean", "deviation").alias("z_score"))
             .where(F.col("z_score") > self.threshold)
+            .distinct()
         )
-        distinct = materialize(alerts).distinct()
-        self.alerts.append(distinct.join(self.alerts.read_touched_by(distinct), rows.columns, "left_anti"), batch)
+        self.alerts.append(alerts.join(self.alerts.read_touched_by(alerts), rows.columns, "left_anti"), batch)
         self.summaries.replace(self._condensed(deliveries), batch=batch)
 
     def result(self) -> DataFrame:

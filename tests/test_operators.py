@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 import random
 import statistics
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -217,10 +216,10 @@ def test_an_iteration_that_never_settles_fails(spark):
     rows = frame(spark, "key string", [("a",)])
 
     def count(joined):
-        return joined.groupBy("key").agg(F.count("*").alias("weight"))
+        return joined.groupBy("key").count()
 
     with pytest.raises(RuntimeError, match="after 1 passes"):
-        iterate_per_key(rows, count(rows), KEY, "weight", count, F.col("weight") > 1, max_passes=1)
+        iterate_per_key(rows, count(rows), KEY, count, F.col("count") > 1, max_passes=1)
 
 
 def test_a_huge_value_leaves_its_peers_deviation_exact(spark):
@@ -236,12 +235,12 @@ def test_a_huge_value_leaves_its_peers_deviation_exact(spark):
 
 
 @pytest.mark.parametrize("budget_bytes", [1, 200, 1_000_000])
-def test_a_lookup_gives_the_same_rows_within_and_beyond_its_budget(spark, budget_bytes):
-    keys = [0] * 100 + list(range(200)) + [None]
-    weights = Counter(key for key in keys if key is not None and key != 7)
-    lookup = Lookup(frame(spark, "key int, weight long", weights.items()), KEY, "weight", budget_bytes)
-    joined = lookup.attach_to(frame(spark, "key int", [(key,) for key in keys]))
-    assert rows_of(joined) == [(key, weights[key]) for key in sorted(weights.elements())]
+def test_a_lookup_gives_the_same_rows_within_and_beyond_its_budget(spark, monkeypatch, budget_bytes):
+    monkeypatch.setattr("sensorframe.operators.lookup.BROADCAST_BYTES", budget_bytes)
+    keys, squares = [0] * 100 + list(range(200)), {key: key * key for key in range(300) if key != 7}
+    lookup = Lookup(frame(spark, "key int, square long", squares.items()), KEY)
+    joined = lookup.attach_to(frame(spark, "key int", [(key,) for key in [*keys, None]]))
+    assert rows_of(joined) == [(key, squares[key]) for key in keys if key in squares]
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.catalog import all_queries
 from sensorframe.operators.lookup import Lookup, join_group_aggregates
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.fleet.common_causes import group_by_common_anomalies
@@ -14,10 +15,15 @@ from sensorframe.plans.quality.completeness import feed_completeness
 from sensorframe.plans.signals.repair import despike, fill_log, forward_fill_readings
 from sensorframe.plans.signals.timeline import with_engine_state
 from sensorframe.sources.tables import read_feeds
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_rows, defined_rows, plan_of, rows_of
 from tests.tables import at, feature_row, log_row, machine_row, table, vibration_row
 
 
+@pytest.fixture
+def small_broadcasts(monkeypatch):
+    monkeypatch.setattr("sensorframe.operators.lookup.BROADCAST_BYTES", 500)
+
+
 def test_features_shuffle_only_hourly_rows_and_read_only_their_columns(spark, small_fleet):
     plan = plan_of(build_features(*read_feeds(spark, small_fleet)))
     steps = re.findall(r"\b(Exchange|HashAggregate|Sort|\w*Join|\w*Python\w*)\b", plan)
@@ -55,14 +61,21 @@ def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, config
     assert "skew=true" in plan_of(join_group_aggregates(rows, ["key"], {"size": F.count("*")}), executed=True)
 
 
-def test_a_lookup_beyond_its_budget_shuffles_no_row_of_a_hot_key(spark, many_tasks):
+def test_a_lookup_beyond_its_budget_shuffles_no_row_of_a_hot_key(spark, many_tasks, small_broadcasts):
     rows = spark.range(9000, numPartitions=9).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
-    joined = Lookup(rows.groupBy("key").count(), ["key"], "count", budget_bytes=1000).attach_to(rows)
+    joined = Lookup(rows.groupBy("key").count(), ["key"]).attach_to(rows)
     hot_rows_by_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
     assert len(rows_of(hot_rows_by_task)) == 9
     assert "ShuffledHashJoin" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "name", ["maintenance_effect", "peer_group_scores", "stream_latest_machine_state", "stream_running_zscore"]
+)
+def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(spark, awkward_fleet, small_broadcasts, name):
+    assert_same_rows(all_queries()[name](spark, awkward_fleet), defined_rows(awkward_fleet, name))
+
+
 def groups_of(spark, flagged_hours: dict[str, set[int]], **options):
     hours = [feature_row(name, hour, is_temp_anomaly=True) for name, own in flagged_hours.items() for hour in own]
     equipment = table(spark, "equipment", map(machine_row, flagged_hours))
