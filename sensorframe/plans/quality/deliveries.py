@@ -47,8 +47,8 @@ def find_clock_faults(
 ) -> DataFrame:
     """Per machine and feed, the rows stamped too far ``ahead`` of their arrival, or so far back as to be ``reset``.
 
-    A row is sent after it is measured, so the clock was off by at least ``least_offset_hours``, which is negative for
-    a reset. The true offset is greater by the shortest delay of those rows.
+    ``least_offset_hours`` is the clock's time minus the true time, if the quickest of those rows arrived at once. The
+    real offset is greater by that row's delay.
     """
     offset = seconds_between("arrived_at", EVENT_TIME)
     return (

@@ -41,7 +41,7 @@ def upsert_newest(snapshots: DataFrame, target: VersionedTable, quarantine_path:
     reason = F.when(whole, "conflicting rows").otherwise("null key")
     replace_parquet(unfit.withColumn("reason", reason), quarantine_path)
     newest = keep_greatest(keys.where(F.col("rows") == 1), FEATURE_KEY, ["run_date", *FEATURE_VALUES])
-    target.upsert(newest.select(*FEATURE_COLUMNS, F.col("run_date").alias("source_run")), FEATURE_KEY)
+    target.upsert(materialize(newest.select(*FEATURE_COLUMNS, F.col("run_date").alias("source_run"))), FEATURE_KEY)
 
 
 def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.warehouse.load import Warehouse, each_snapshot, scratch_warehouse
 from sensorframe.schemas import FEATURE_KEY
 from sensorframe.sources.datasets import read_curated, read_curated_features, write_curated
-from sensorframe.sources.scratch import new_folder
+from sensorframe.sources.scratch import materialize, new_folder
 from sensorframe.sources.tables import read_feeds, read_table
 
 
@@ -41,5 +41,5 @@ def sink_staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after the features of both whole feeds were upserted into it."""
     target = scratch_warehouse(spark, data_dir).target
-    target.upsert(build_features(*read_feeds(spark, data_dir)), FEATURE_KEY)
+    target.upsert(materialize(build_features(*read_feeds(spark, data_dir))), FEATURE_KEY)
     return target.read()

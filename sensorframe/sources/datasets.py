@@ -36,7 +36,8 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: str | None = None)
 def write_curated(features: DataFrame, path: str) -> None:
     """Replace the curated dataset with feature rows, storing each hour as a ``time_window`` struct."""
     window = F.struct(F.col(WINDOW_START).alias("start"), F.col(WINDOW_END).alias("end"))
-    replacing_writer(features.select(MACHINE, window.alias("time_window"), *FEATURE_VALUES), path).parquet(path)
+    writer = replacing_writer(features.select(MACHINE, window.alias("time_window"), *FEATURE_VALUES), path)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

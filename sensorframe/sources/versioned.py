@@ -12,6 +12,7 @@ import dataclasses
 import datetime as dt
 import json
 import posixpath
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -51,7 +52,8 @@ class VersionedTable:
     """A table stored under `root`, created by its first change.
 
     With `date`, a non-null date expression, rows are partitioned by it and changes rewrite only the dates that they
-    touch. Every change takes an optional `Batch`, and does nothing if the table already holds that batch.
+    touch. Every change takes an optional `Batch`, and does nothing if the table already holds that batch. Upserts and
+    folds read their rows more than once, so costly ones should be stored first.
 
     `check` is the last step of the rows before they are written. If it fails the job, say with `assert_true`, the
     change isn't published.
@@ -62,7 +64,7 @@ class VersionedTable:
         self.root = root
         self._date = date
         self._check = check
-        self._manifests = Location(spark, root, "_versions")
+        self._latest: _Version | None = None
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -89,8 +91,7 @@ class VersionedTable:
 
     def dates(self) -> list[dt.date]:
         """The stored partitions, in order."""
-        texts = {folder.partition("/date=")[2] for folder in self._current().folders}
-        return sorted(dt.date.fromisoformat(text) for text in texts if text)
+        return sorted(set(map(_date_of, self._current().folders)) - {None})
 
     def dates_of(self, rows: DataFrame) -> list[dt.date] | None:
         """The partitions that the rows belong to, at most one per calendar day; None if the table has none."""
@@ -104,7 +105,7 @@ class VersionedTable:
         if base.holds(batch):
             return
         data = OwnFolder(self.spark, self.root, "data")
-        manifest = self._manifests / f"{base.number + 1:010d}.json"
+        manifest = self._manifest(base.number + 1)
         try:
             folders = [folder for folder in base.folders if not _covers(dates, folder)] + self._write(rows, data)
             batches = base.batches | ({batch.source: batch.number} if batch else {})
@@ -126,9 +127,12 @@ class VersionedTable:
         """Store what `reduce` makes of the rows together with the stored rows of the same dates."""
         self._rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), batch)
 
-    def compact(self, dates: Collection[dt.date] | None = None) -> None:
-        """Rewrite the table, or some dates, into few files. Every append adds files, so streams need this at times."""
-        self.replace(self.read(dates), dates)
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have spread over more than so many folders."""
+        counts = Counter(map(_date_of, self._current().folders))
+        if scattered := [date for date, count in counts.items() if count > max_folders]:
+            dates = None if self._date is None else scattered
+            self.replace(self.read(dates), dates)
 
     def publish_view(self, name: str) -> None:
         """Create or replace a view in the session's catalog through which SQL users read the current version."""
@@ -146,7 +150,7 @@ class VersionedTable:
         """Folders that only older versions refer to. Nothing removes them; a retention job may."""
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
-        versions = [self._load(name) for name in self._manifest_names()]
+        versions = [self._load(number) for number in self._version_numbers()]
         in_use = {folder for version in versions[-keep_versions:] for folder in version.folders}
         unused = {folder for version in versions for folder in version.folders} - in_use
         return [posixpath.join(self.root, folder) for folder in sorted(unused)]
@@ -165,16 +169,30 @@ class VersionedTable:
         self._check(dated).write.partitionBy("date").parquet(data.path)
         return [f"{data.name}/{name}" for name in data.names() if name.startswith("date=")]
 
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._manifests.names() if name.endswith(".json")]
+    def _manifest(self, number: int) -> Location:
+        return Location(self.spark, self.root, "_versions", f"{number:010d}.json")
 
-    def _load(self, name: str) -> _Version:
-        return _Version(**json.loads((self._manifests / name).read_text()))
+    def _version_numbers(self) -> list[int]:
+        names = Location(self.spark, self.root, "_versions").names()
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._manifest(number).read_text()))
 
     def _current(self) -> _Version:
-        names = self._manifest_names()
-        return self._load(names[-1]) if names else _Version()
+        """A stream makes thousands of versions, so they are listed once and later ones are looked for by number."""
+        if self._latest is None:
+            numbers = self._version_numbers()
+            self._latest = self._load(numbers[-1]) if numbers else _Version()
+        while self._manifest(self._latest.number + 1).exists():
+            self._latest = self._load(self._latest.number + 1)
+        return self._latest
+
+
+def _date_of(folder: str) -> dt.date | None:
+    text = folder.partition("/date=")[2]
+    return dt.date.fromisoformat(text) if text else None
 
 
 def _covers(dates: Collection[dt.date] | None, folder: str) -> bool:
-    return dates is None or any(folder.endswith(f"/date={date}") for date in dates)
+    return dates is None or _date_of(folder) in dates

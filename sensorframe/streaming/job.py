@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorframe.sources.files import Location
 from sensorframe.sources.scratch import new_folder, scratch_scope
 from sensorframe.sources.tables import stream_table
 from sensorframe.sources.versioned import Batch, VersionedTable
 
+# A partition that has collected the folders of more micro-batches than this is rewritten into one.
+MAX_FOLDERS = 64
+
 
 class StreamJob(abc.ABC):
     """A job whose tables and checkpoint lie under one root. Starting it on the same root resumes it.
@@ -26,6 +30,7 @@ class StreamJob(abc.ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.tables: list[VersionedTable] = []
 
     @abc.abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -40,14 +45,19 @@ class StreamJob(abc.ABC):
         """What the job has stored so far."""
 
     def table(self, name: str, date: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, posixpath.join(self.root, name), date)
+        """Declare one of the job's tables."""
+        self.tables.append(VersionedTable(self.spark, posixpath.join(self.root, name), date))
+        return self.tables[-1]
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"5 minutes"``."""
+        checkpoint = Location(self.spark, self.root, "_checkpoint")
+        if not checkpoint.exists() and any(table.exists() for table in self.tables):
+            raise FileNotFoundError(f"Without {checkpoint.path} there is no telling which input the tables hold")
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", posixpath.join(self.root, "_checkpoint"))
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
@@ -67,3 +77,5 @@ class StreamJob(abc.ABC):
     def _process(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.apply(rows, Batch("stream", number))
+        for table in self.tables:
+            table.compact(MAX_FOLDERS)

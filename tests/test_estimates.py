@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from sensorframe.definitions import sql_definition
 from sensorframe.measures import VIB
 from sensorframe.models.duty import FIRST_CENTRES, cluster_duty
 from sensorframe.models.lifetimes import breakdown_life_curve, fit_weibull
@@ -20,7 +21,7 @@ from sensorframe.plans.quality.sensors import QUANTILES, approx_measure_quantile
 from sensorframe.plans.quality.trials import inject_faults
 from sensorframe.sources.tables import read_table
 from tests import by_hand
-from tests.compare import assert_close_rows, assert_same_rows, rows_of, select
+from tests.compare import assert_close_rows, assert_same_rows, rows_of, run_sql, select
 from tests.tables import at, frame, log_row, table
 
 
@@ -78,8 +79,9 @@ def test_site_activity_is_within_five_percent(spark, data_dir):
 
 def test_faults_have_their_rates_and_sizes(spark, data_dir):
     faults = inject_faults(spark, data_dir)
-    instants = select(data_dir, "vibration_readings", "equipment_id, event_time, max(vibration_hz)", "GROUP BY ALL")
-    assert rows_of(faults, "equipment_id", "event_time", "base_hz") == instants
+    columns = "equipment_id, event_time, max(vibration_hz) AS base_hz"
+    instants = run_sql(data_dir, f"SELECT {columns} FROM ({sql_definition('vibration_readings')}) GROUP BY ALL")
+    assert_same_rows(faults.select(instants.column_names), instants)
 
     rows = dict(iter(faults.toPandas().groupby("fault")))
     for fault, rate in {"dropout": 0.01, "spike": 0.0198, "jitter": 0.9702}.items():

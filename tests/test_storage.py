@@ -111,8 +111,9 @@ def test_a_view_shows_the_version_that_was_published(spark, stored):
 
 def test_compaction_keeps_rows_and_batches_in_fewer_files(spark, stored):
     stored.append(days(spark, (FIRST, "b", 3)), Batch("stream"))
-    before = rows_of(stored.read())
-    stored.compact([FIRST])
+    before, untouched = rows_of(stored.read()), stored.read([SECOND]).inputFiles()
+    stored.compact()
     assert rows_of(stored.read()) == before
+    assert stored.read([SECOND]).inputFiles() == untouched
     assert len(stored.read([FIRST]).inputFiles()) == 1
     assert stored.holds(Batch("stream"))

@@ -15,7 +15,7 @@ from sensorframe.sources.tables import table_path
 from sensorframe.streaming.aggregates import HourlyVibration
 from sensorframe.streaming.alerts import RunningZScore, SilenceAlerts
 from sensorframe.streaming.events import JointSpikes, OverheatSpells
-from sensorframe.streaming.ingest import LakeIngest
+from sensorframe.streaming.ingest import LakeIngest, VibrationDedupe
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import arrow_table, at, file_row, log_row, vibration_row
@@ -84,6 +84,22 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_fleet, tmp_pat
             assert_same_rows(run.result(), defined_rows(awkward_fleet, f"stream_{name}"))
 
 
+def test_a_stream_merges_the_files_that_it_appends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorframe.streaming.job.MAX_FOLDERS", 2)
+    inbox = Inbox(spark, VibrationDedupe, tmp_path)
+    results = [inbox.deliver([vibration_row("A", at(hour), 50.0)]).catch_up() for hour in range(3)]
+    assert [len(result.inputFiles()) for result in results] == [1, 2, 1]
+    assert rows_of(results[-1]) == [("A", at(hour), 50.0) for hour in range(3)]
+
+
+def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    inbox = Inbox(spark, VibrationDedupe, tmp_path)
+    inbox.deliver([vibration_row("A", at(0), 50.0)]).catch_up()
+    Path(inbox.job.root, "_checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        inbox.catch_up()
+
+
 def test_a_silence_is_stored_before_the_machine_returns(spark, tmp_path):
     def heard(*arrivals):
         log = [log_row(machine, None, arrived_at=time) for machine, time in arrivals]
