@@ -29,6 +29,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of the input tables"},
     "lake": {"required": True, "help": "root of the raw lake"},
     "curated": {"required": True, "help": "folder of the curated dataset"},
+    "cache": {"help": "folder in which to keep hourly totals, so that only changed date folders are parsed"},
     "warehouse": {"required": True, "help": "root of the warehouse tables"},
     "target-table": {"default": TARGET_TABLE, "help": "default: %(default)s"},
     "staging-table": {"default": STAGING_TABLE, "help": "default: %(default)s"},
@@ -51,7 +52,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _transform(spark, args):
     """Replace the curated dataset with the hourly features of the raw lake."""
-    transform(spark, args.lake, args.curated)
+    transform(spark, args.lake, args.curated, args.cache)
 
 
 def _load(spark, args):
@@ -61,7 +62,8 @@ def _load(spark, args):
 
 def _refresh(spark, args):
     """The daily job: transform, then load, retrying a failed stage and skipping finished ones."""
-    return Refresh(args.lake, args.curated, _warehouse(spark, args), args.run_id, args.retries).run(args.retry_delay)
+    refresh = Refresh(args.lake, args.curated, _warehouse(spark, args), args.run_id, args.retries, args.cache)
+    return refresh.run(args.retry_delay)
 
 
 def _daily(spark, args):
@@ -129,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    command(_refresh, "lake", "curated", *_WAREHOUSE, "run-id", "retries", "retry-delay")
-    command(_transform, "lake", "curated")
+    command(_refresh, "lake", "curated", "cache", *_WAREHOUSE, "run-id", "retries", "retry-delay")
+    command(_transform, "lake", "curated", "cache")
     command(_load, "curated", *_WAREHOUSE)
     command(_daily, "data", *_WAREHOUSE, "run-date")
     command(_backfill, "data", *_WAREHOUSE, "first", "last")

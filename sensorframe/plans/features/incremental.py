@@ -6,7 +6,7 @@ their proper weight, and old raw rows are never read again.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import midnight
@@ -22,20 +22,16 @@ from sensorframe.sources.versioned import Batch, VersionedTable
 _TOTALS = [f"{measure.name}_{total}" for measure in MEASURES for total in ("sum", "count")]
 
 
-def _hourly_totals(readings: DataFrame, batch: Batch) -> DataFrame:
+def hourly_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """The sum and count of each measure in `all_readings`, per machine, hour and any further keys."""
     sums = {f"{measure.name}_sum": F.sum(measure.column) for measure in MEASURES}
     counts = {f"{measure.name}_count": F.count(measure.column) for measure in MEASURES}
-    number = F.lit(batch.number).cast("long")
-    totals = resample(readings, [MACHINE], EVENT_TIME, sums | counts)
-    return totals.withColumns({"first_batch": number, "last_batch": number})
+    return resample(readings, [MACHINE, *keys], EVENT_TIME, sums | counts)
 
 
-def _features_from_totals(totals: DataFrame) -> DataFrame:
-    combined = totals.groupBy(MACHINE, WINDOW_START).agg(
-        *(F.sum(total).alias(total) for total in _TOTALS),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    )
+def features_from_totals(totals: DataFrame, *aggregates: Column) -> DataFrame:
+    """The feature rows of any number of `hourly_totals` per machine and hour, with their sum and further aggregates."""
+    combined = totals.groupBy(MACHINE, WINDOW_START).agg(*(F.sum(total).alias(total) for total in _TOTALS), *aggregates)
     means = {measure.average: F.try_divide(f"{measure.name}_sum", f"{measure.name}_count") for measure in MEASURES}
     return score_means(combined.withColumns(means))
 
@@ -47,14 +43,16 @@ def add_readings(table: VersionedTable, readings: DataFrame, batch: Batch) -> No
     """
     if table.holds(batch):
         return
-    fresh = _hourly_totals(readings, batch)
+    number = F.lit(batch.number).cast("long")
+    fresh = hourly_totals(readings).withColumns({"first_batch": number, "last_batch": number})
+    batches = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
     if not table.exists():
-        table.replace(_features_from_totals(fresh), batch=batch)
+        table.replace(features_from_totals(fresh, *batches), batch=batch)
         return
     fresh, stored = materialize(fresh), table.read()
     touched = fresh.select(MACHINE).distinct()
     history = stored.join(touched, MACHINE, "left_semi").select(fresh.columns)
-    rescored = _features_from_totals(history.unionByName(fresh))
+    rescored = features_from_totals(history.unionByName(fresh), *batches)
     table.replace(stored.join(touched, MACHINE, "left_anti").unionByName(rescored), batch=batch)
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.plans.features.hourly import build_features
+from sensorframe.plans.features.incremental import features_from_totals
+from sensorframe.plans.lake.totals import cached_totals
 from sensorframe.plans.warehouse.load import LoadReport, Warehouse, scratch_warehouse
+from sensorframe.schemas import FEATURE_COLUMNS
 from sensorframe.sources.datasets import read_curated_features, write_curated
 from sensorframe.sources.files import Location
 from sensorframe.sources.lake import read_lake_readings, temporary_lake
@@ -27,14 +30,19 @@ RETRIES = 1
 RETRY_DELAY_SECONDS = 300
 
 
-def lake_features(spark: SparkSession, lake: str) -> DataFrame:
-    """The feature table of a whole lake. Scores depend on each machine's full history, so no folder is skipped."""
+def lake_features(spark: SparkSession, lake: str, cache_path: str | None = None) -> DataFrame:
+    """The feature table of a whole lake, as scores depend on each machine's full history.
+
+    With a cache, the result is the same, but only the date folders that changed since its last use are parsed.
+    """
+    if cache_path:
+        return features_from_totals(cached_totals(spark, lake, cache_path)).select(*FEATURE_COLUMNS)
     return build_features(read_lake_readings(spark, lake, LOG), read_lake_readings(spark, lake, VIBRATION))
 
 
-def transform(spark: SparkSession, lake: str, curated_path: str) -> None:
+def transform(spark: SparkSession, lake: str, curated_path: str, cache_path: str | None = None) -> None:
     """Replace the curated dataset with the features of the lake."""
-    write_curated(lake_features(spark, lake), curated_path)
+    write_curated(lake_features(spark, lake, cache_path), curated_path)
 
 
 class RetriesExhausted(RuntimeError):
@@ -61,6 +69,7 @@ class Refresh:
     warehouse: Warehouse
     run_id: str
     retries: int = RETRIES
+    cache_path: str | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"\w[\w.-]*", self.run_id):
@@ -102,7 +111,7 @@ class Refresh:
         if stage == "stage":
             self.warehouse.stage(read_curated_features(spark, self.curated_path))
         else:
-            write_curated(self.warehouse.check(lake_features(spark, self.lake)), self.curated_path)
+            write_curated(self.warehouse.check(lake_features(spark, self.lake, self.cache_path)), self.curated_path)
         return None
 
     def _records(self, stage: str) -> Location:

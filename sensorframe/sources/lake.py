@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.operators.records import stack
@@ -71,6 +71,14 @@ def stream_lake_readings(spark: SparkSession, lake: str, feed: str) -> DataFrame
     return good_readings(parse_lines(lines, feed), feed)
 
 
+def folder_fingerprints(spark: SparkSession, lake: str) -> dict[dt.date, int]:
+    """For each date with a file of either feed, a hash of its files' paths, sizes and times. No file is opened."""
+    status = record(path=StringType(), length=LongType(), modificationTime=TimestampType())
+    reader = spark.read.format("binaryFile")
+    files = stack(_read_folders(spark, reader, status, lake, feed, None) for feed in EXTENSIONS)
+    return dict(files.groupBy("folder_date").agg(F.bit_xor(F.xxhash64(*status.names))).collect())
+
+
 def _read_folders(
     spark: SparkSession, reader: DataFrameReader, schema: StructType, lake: str, feed: str, dates: DateRange | None
 ) -> DataFrame:

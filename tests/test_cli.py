@@ -31,7 +31,7 @@ def test_every_query_is_listed_with_its_purpose(run):
 
 
 def test_delivered_files_are_landed_and_refreshed(spark, run, awkward_fleet, tmp_path):
-    places = {name: tmp_path / name for name in ("lake", "curated", "warehouse")}
+    places = {name: tmp_path / name for name in ("lake", "curated", "cache", "warehouse")}
     assert run("land", data=awkward_fleet, lake=places["lake"]) == (0, "")
     status, output = run("refresh", run_id="2026-03-04", target_table="features", view="refreshed", **places)
     expected = defined_rows(awkward_fleet, "lake_to_curated_features")

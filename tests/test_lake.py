@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 import math
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.plans.lake.export import export_feed, flatten_sensor_log
@@ -16,7 +18,7 @@ from sensorframe.sources import deliveries
 from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records, stream_lake_readings
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.streaming.aggregates import LiveFeatures
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.tables import at, file_row, log_row, table, vibration_row
 
 FIRST, SECOND = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
@@ -57,6 +59,30 @@ def test_features_come_from_the_good_lines_of_both_formats(spark, lake):
     ]
 
 
+def test_a_cache_gives_the_same_features_from_the_changed_folders_alone(spark, lake, tmp_path):
+    def rewritten_dates() -> list[str]:
+        earlier = set(cache.glob("data-*/date=*"))
+        assert_same_rows(lake_features(spark, lake, str(cache)), lake_features(spark, lake))
+        return sorted(folder.name for folder in set(cache.glob("data-*/date=*")) - earlier)
+
+    cache, second_day = tmp_path / "cache", Path(lake, "date=2026-03-02", "A_log_0000.json")
+    assert rewritten_dates() == ["date=2026-03-01", "date=2026-03-02"]
+    assert rewritten_dates() == []
+    second_day.write_text(log_line(at(0, 120), 70.0))
+    assert rewritten_dates() == ["date=2026-03-02"]
+    second_day.unlink()
+    assert rewritten_dates() == []
+
+
+def test_a_lake_without_files_has_no_features(spark, tmp_path):
+    assert rows_of(lake_features(spark, str(tmp_path), str(tmp_path / "cache"))) == []
+
+
+def test_a_filter_on_the_folder_date_prunes_the_scan(spark, lake):
+    plan = plan_of(read_lake_readings(spark, lake, LOG).where(F.col("folder_date").isin([SECOND])))
+    assert re.search(r"PartitionFilters: \[[^]]*2026-03-02", plan)
+
+
 def test_features_follow_the_files_that_land_in_either_layout(spark, lake, tmp_path):
     def follow():
         job = LiveFeatures(spark, str(tmp_path / "live"))
