@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_of
-from sensorframe.functions.times import hours_between, midnight, utc_date
+from sensorframe.functions.times import DAY, HOUR, hours_between, midnight, utc_date
 from sensorframe.models.condition import CONDITION, DEFAULT_CUT, clamp, machine_condition, with_features, with_prior
 from sensorframe.operators.resample import resample
 from sensorframe.schemas import FEATURE_KEY, MACHINE, WINDOW_END, WINDOW_START
@@ -27,14 +27,24 @@ from sensorframe.sources.tables import read_feeds, read_table
 STRETCHES = list(itertools.pairwise((0.0, 2.0, 8.0, math.inf)))
 QUANTILES = {"remaining_low": 0.1, "remaining_hours": 0.5, "remaining_high": 0.9}
 
-_FEATURES = [*CONDITION, "age_decades", *(f"is_{kind}" for kind in KINDS)]
+_FEATURES = [*CONDITION, "age_decades", "log_duty", *(f"is_{kind}" for kind in KINDS)]
 _SHORTEST_LIFE_HOURS = 0.1
 
 
 def describe_hours(log: DataFrame, vibration: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Each running hour with ``features``: the machine's condition, age and kind."""
+    """Each running hour with ``features``: the machine's condition, age and kind, and the share of hours that it ran.
+
+    That share is taken since its first hour of the past week, rounded up to whole days.
+    """
+    past_week = Window.partitionBy(MACHINE).orderBy(F.unix_seconds(WINDOW_START)).rangeBetween(HOUR - 7 * DAY, 0)
+    days = F.ceil(hours_between(F.min(WINDOW_START).over(past_week), WINDOW_END) / 24)
+    duty = F.count("*").over(past_week) / (24 * days)
     age = clamp(F.date_diff(utc_date(WINDOW_START), "commissioned_on") / 3652.5, 0.0, 5.0)
-    traits = {"age_decades": age, **{f"is_{kind}": (F.col("kind") == kind).cast("double") for kind in KINDS}}
+    traits = {
+        "age_decades": age,
+        "log_duty": F.log(duty),
+        **{f"is_{kind}": (F.col("kind") == kind).cast("double") for kind in KINDS},
+    }
     hours = machine_condition(log, vibration).join(equipment, MACHINE, "left").withColumns(traits)
     return with_features(hours.fillna(0.0, list(traits)), _FEATURES).select(*FEATURE_KEY, "features")
 

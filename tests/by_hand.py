@@ -62,6 +62,13 @@ def weibull(complete: list[float], censored: list[float]) -> tuple[float | None,
     return float(shape), float(longest * (np.sum(spans**shape) / len(complete)) ** (1 / shape))
 
 
+def share_ended_by(limit: float, lengths, has_ended) -> float:
+    """The Kaplan-Meier estimate of the share of lives that end by the limit, when some were cut short."""
+    lengths, has_ended = np.asarray(lengths), np.asarray(has_ended, dtype=bool)
+    ends, counts = np.unique(lengths[has_ended & (lengths <= limit)], return_counts=True)
+    return 1 - np.prod([1 - count / (lengths >= end).sum() for end, count in zip(ends, counts)])
+
+
 def area_under_roc(scores, outcomes) -> float:
     """The chance that a positive case scores above a negative one, with ties counting half."""
     scores, outcomes = np.asarray(scores), np.asarray(outcomes, dtype=bool)

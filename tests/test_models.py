@@ -106,6 +106,8 @@ def test_remaining_life_ranks_and_brackets_what_was_observed(spark, large_fleet)
     assert by_hand.area_under_roc(-settled.remaining_hours, settled.observed_hours <= 3) >= 0.75
     settled = hours.query("broke_down or observed_hours >= remaining_low")
     assert (settled.observed_hours < settled.remaining_low).mean() == pytest.approx(0.1, abs=0.06)
+    below_median = by_hand.share_ended_by(1.0, hours.observed_hours / hours.remaining_hours, hours.broke_down)
+    assert below_median == pytest.approx(0.5, abs=0.1)
 
 
 def test_observed_life_counts_only_the_hours_that_a_machine_ran(spark):
