@@ -35,7 +35,8 @@ class Inbox:
         for name, rows in zip(self.job.inputs, rows_of_each_input, strict=True):
             folder = Path(table_path(self._folder, name))
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, rows), folder / f"{next(self._numbers)}.parquet")
+            pq.write_table(arrow_table(name, rows), folder / ".incoming")
+            (folder / ".incoming").rename(folder / f"{next(self._numbers)}.parquet")
         return self
 
     def catch_up(self):
@@ -84,6 +85,19 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_fleet, tmp_pat
             assert_same_rows(run.result(), defined_rows(awkward_fleet, f"stream_{name}"))
 
 
+def test_a_job_on_an_interval_picks_up_new_files(spark, tmp_path):
+    inbox = Inbox(spark, HourlyVibration, tmp_path).deliver([])
+    query = inbox.job.follow(str(tmp_path), every="1 second")
+    try:
+        query.processAllAvailable()
+        for hz, mean in [(40.0, 40.0), (60.0, 50.0)]:
+            inbox.deliver([vibration_row("A", at(0), hz)])
+            query.processAllAvailable()
+            assert rows_of(inbox.job.result(), "avg_vib") == [(mean,)]
+    finally:
+        query.stop()
+
+
 def test_a_stream_merges_the_files_that_it_appends(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("sensorframe.streaming.job.MAX_FOLDERS", 2)
     inbox = Inbox(spark, VibrationDedupe, tmp_path)
