@@ -14,6 +14,15 @@ from sensorframe.sources.scratch import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcasting if it fits the budget. A larger one is shuffled."""
+    return F.broadcast(table) if table.agg(sum_or_zero(_row_bytes())).first()[0] <= BROADCAST_BYTES else table
+
+
 class Lookup:
     """A stored table of one row per key, measured once so that it can be joined safely.
 
@@ -25,7 +34,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._table = table
         self._keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        row_bytes = _row_bytes()
         self.size, self._bytes, self._widest = table.agg(F.count("*"), sum_or_zero(row_bytes), F.max(row_bytes)).first()
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
