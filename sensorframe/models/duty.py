@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import all_of
 from sensorframe.measures import PSI, RPM
-from sensorframe.models.condition import in_band_units
+from sensorframe.models.levels import in_band_units
 from sensorframe.operators.resample import resample
 from sensorframe.schemas import EVENT_TIME, MACHINE, WINDOW_START
 from sensorframe.sources.feeds import readings

@@ -1,46 +1,49 @@
 """Stretches of raw traces that are unlike anything the fleet usually shows.
 
-Each machine-hour becomes a trace: for every sensor, its course over six ten-minute steps and how much its readings
-scatter. K-means learns a codebook of such traces without labels. A trace is novel to the degree that it is far from
-every shape that many traces share, so a large swing that is routine scores low, and a small one that is rare high.
+Each machine-hour becomes a trace: for every sensor, its course over six ten-minute steps, how much its readings
+scatter, and its shares of spikes, zeros and gaps. K-means learns a codebook of such traces without labels. A trace is
+novel to the degree that it is far from every shape that many traces share, so a large swing that is routine scores low,
+and a small one that is rare high.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.times import HOUR, slot_number
+from sensorframe.functions.times import slot_number
 from sensorframe.measures import MEASURES, Measure
-from sensorframe.models.condition import in_band_units, plausible
+from sensorframe.models.levels import (
+    FAULTS,
+    STEP_SECONDS,
+    STEPS_PER_HOUR,
+    fault_share,
+    in_band_units,
+    mean_level,
+    softened,
+    step_levels,
+)
 from sensorframe.operators.ranks import with_overall_rank
 from sensorframe.operators.resample import resample, with_window_end
-from sensorframe.schemas import EVENT_TIME, FEATURE_KEY, MACHINE, WINDOW_START
+from sensorframe.schemas import FEATURE_KEY, MACHINE, WINDOW_START
 from sensorframe.sources.feeds import all_readings
 from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_feeds
 
-STEPS = 6
-
-_STEP_SECONDS = HOUR // STEPS
-_NUMBERS_PER_MEASURE = STEPS + 1
+_NUMBERS_PER_MEASURE = STEPS_PER_HOUR + 1 + len(FAULTS)
 
 
 def hourly_traces(log: DataFrame, vibration: DataFrame) -> DataFrame:
-    """Each machine-hour's ``trace``, in band units. A missing step takes the hour's mean, a missing sensor 0."""
-    per_step = {}
-    for measure in MEASURES:
-        value = in_band_units(measure, plausible(measure))
-        per_step |= {measure.name: F.avg(value), f"{measure.name}_scatter": F.stddev_samp(value)}
-    steps = resample(all_readings(log, vibration), [MACHINE], EVENT_TIME, per_step, _STEP_SECONDS)
-    numbered = steps.withColumn("step", F.pmod(slot_number(WINDOW_START, _STEP_SECONDS), F.lit(STEPS)))
+    """Each machine-hour's ``trace`` in softened band units. A missing step is the hour's mean, a missing sensor 0."""
+    steps = step_levels(all_readings(log, vibration), MEASURES)
+    numbered = steps.withColumn("step", F.pmod(slot_number(WINDOW_START, STEP_SECONDS), F.lit(STEPS_PER_HOUR)))
 
     def numbers(measure: Measure) -> list[Column]:
-        course = [F.avg(F.when(F.col("step") == step, F.col(measure.name))) for step in range(STEPS)]
-        filled = [F.coalesce(level, F.avg(measure.name), F.lit(0.0)) for level in course]
-        return [*filled, F.zeroifnull(F.avg(f"{measure.name}_scatter"))]
+        own = F.col(measure.name)
+        course = [F.avg(F.when(F.col("step") == step, own["mean"])) for step in range(STEPS_PER_HOUR)]
+        filled = [in_band_units(measure, F.coalesce(level, mean_level(measure))) for level in course]
+        shape = [softened(F.zeroifnull(number)) for number in (*filled, F.avg(own["scatter"]) / measure.tolerance)]
+        return [*shape, *(fault_share(measure, fault) for fault in FAULTS)]
 
     trace = F.array(*(number for measure in MEASURES for number in numbers(measure)))
     return resample(numbered, [MACHINE], WINDOW_START, {"trace": trace})
@@ -64,23 +67,29 @@ def learn_usual_shapes(
 
 def rank_by_novelty(traces: DataFrame, shapes: list[list[float]]) -> DataFrame:
     """Each trace's nearest shape, its distance, the sensor that differs most, and its rank; 1 is the strangest."""
-    codebook = np.array(shapes)
-    names = np.array([measure.name for measure in MEASURES])
-
-    @F.pandas_udf("nearest_shape int, leading_measure string, novelty_score double")
-    def compare(batch: pd.Series) -> pd.DataFrame:
-        seen = np.stack(batch.to_list())
-        nearest = np.argmin([np.square(seen - shape).sum(axis=1) for shape in codebook], axis=0)
-        by_measure = np.square(seen - codebook[nearest]).reshape(len(seen), len(names), -1).sum(axis=2)
-        return pd.DataFrame(
-            {
-                "nearest_shape": nearest,
-                "leading_measure": names[by_measure.argmax(axis=1)],
-                "novelty_score": np.sqrt(by_measure.sum(axis=1)),
-            }
-        )
 
-    scored = with_window_end(traces).withColumn("match", compare("trace")).select(*FEATURE_KEY, "match.*")
+    def squares(shape: Column) -> Column:
+        return F.zip_with("trace", shape, lambda own, usual: (own - usual) * (own - usual))
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    codebook = F.lit(shapes)
+    starts = range(1, len(shapes[0]), _NUMBERS_PER_MEASURE)
+    leading = F.array_position("by_measure", F.array_max("by_measure")) - 1
+    scored = (
+        with_window_end(traces)
+        .withColumn("distances", F.transform(codebook, lambda shape: total(squares(shape))))
+        .withColumn("nearest_shape", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+        .withColumn("squares", squares(codebook[F.col("nearest_shape")]))
+        .withColumn("by_measure", F.array(*(total(F.slice("squares", at, _NUMBERS_PER_MEASURE)) for at in starts)))
+        .select(
+            *FEATURE_KEY,
+            "nearest_shape",
+            F.lit([measure.name for measure in MEASURES])[leading].alias("leading_measure"),
+            F.sqrt(F.array_min("distances")).alias("novelty_score"),
+        )
+    )
     ordered = materialize(scored).withColumn("familiarity", -F.col("novelty_score"))
     return with_overall_rank(ordered, ["familiarity", MACHINE, WINDOW_START], "novelty_rank").drop("familiarity")
 

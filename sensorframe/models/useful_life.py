@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_of
+from sensorframe.functions.numbers import EPSILON
 from sensorframe.functions.times import DAY, HOUR, hours_between, midnight, utc_date
 from sensorframe.models.condition import CONDITION, DEFAULT_CUT, clamp, machine_condition, with_features, with_prior
 from sensorframe.operators.resample import resample
@@ -96,7 +97,7 @@ def _hours_until(probability: float) -> Column:
     left = F.lit(-math.log1p(-probability))
     spent = []
     for number, (start, end) in enumerate(STRETCHES):
-        rate = F.col(f"rate_{number}")
+        rate = F.greatest(f"rate_{number}", F.lit(EPSILON))
         spent.append(clamp(left / rate, 0.0, end - start))
         left = left - rate * (end - start)
     return sum_of(spent)

@@ -1,9 +1,13 @@
 """Learned models: accuracy on held-out days, and no peeking at the future."""
 
+import datetime as dt
 import math
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +17,20 @@ from sensorframe.models.condition import DEFAULT_CUT
 from sensorframe.models.novelty import novel_pattern_detection
 from sensorframe.models.temperature import temperature_forecast
 from sensorframe.models.useful_life import QUANTILES, remaining_useful_life, with_observed_life
+from sensorframe.sources.tables import table_path
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of, select
-from tests.tables import at, feature_row, log_row, machine_row, order_row, table, vibration_row, write_tables
+from tests.tables import (
+    arrow_table,
+    at,
+    feature_row,
+    log_row,
+    machine_row,
+    order_row,
+    table,
+    vibration_row,
+    write_tables,
+)
 
 CUT = midnight(DEFAULT_CUT)
 LATER = at(36)
@@ -142,3 +157,76 @@ def test_a_swing_within_the_normal_band_is_the_most_novel_trace(spark, tmp_path)
     ranks = rows_of(ranked, "novelty_rank", "equipment_id", "window_start", "leading_measure")
     assert ranks[0] == (1, "C", at(17), "vib")
     assert [row[0] for row in ranks] == list(range(1, 16 * 48 + 1))
+
+
+# By machine: the feed, field and value of a made-up fault that lasts from `FAULT_START` for three hours.
+LASTING_FAULTS = {
+    "HOT": ("sensor_log", "engine_temp_c", 200.0),
+    "HOTTER": ("sensor_log", "engine_temp_c", 260.0),
+    "SHAKING": ("vibration_feed", "vibration_hz", 150.0),
+    "STILL": ("vibration_feed", "vibration_hz", 0.0),
+}
+FAULT_START = at(34)
+
+
+@pytest.fixture(scope="module")
+def faulty_fleet(fleet, tmp_path_factory) -> str:
+    """The fleet with further, calm machines: one for each lasting fault, one with lone spikes and one without."""
+    tables = {name: pq.read_table(table_path(fleet, name)).to_pylist() for name in ("equipment", "maintenance_orders")}
+    added = {"sensor_log": [], "vibration_feed": []}
+    for machine in [*LASTING_FAULTS, "SPIKY", "CALM"]:
+        for minute in range(28 * 60, 40 * 60, 5):
+            time, factor = at(0, 60 * minute), 3 if machine == "SPIKY" and minute % 60 == 20 else 1
+            rows = {
+                "sensor_log": log_row(machine, time, 85.0 * factor, 3000.0, 1800.0),
+                "vibration_feed": vibration_row(machine, time, 50.0 * factor),
+            }
+            if machine in LASTING_FAULTS and FAULT_START <= time < at(37):
+                feed, field, value = LASTING_FAULTS[machine]
+                rows[feed][field] = value
+            for feed, row in rows.items():
+                added[feed].append(row)
+    folder = write_tables(tmp_path_factory.mktemp("faulty"), **tables)
+    for feed, rows in added.items():
+        extra = arrow_table(feed, rows)
+        given = pq.read_table(table_path(fleet, feed), columns=extra.column_names).cast(extra.schema)
+        pq.write_table(pa.concat_tables([given, extra]), table_path(folder, feed))
+    return folder
+
+
+def during_the_faults(hours, column: str) -> dict[str, float]:
+    return dict(rows_of(hours.where(F.col("window_start") == at(35)), "equipment_id", column))
+
+
+def test_lasting_extremes_are_the_most_novel_hours_and_lone_spikes_are_not(spark, faulty_fleet):
+    ranked = rows_of(novel_pattern_detection(spark, faulty_fleet), "novelty_rank", "equipment_id", "window_start")
+    top = {row[1:] for row in ranked[: len(ranked) // 100]}
+    assert top >= {(machine, at(hour)) for machine in LASTING_FAULTS for hour in (34, 35, 36)}
+    assert not any(machine == "SPIKY" for machine, _ in top)
+
+
+def test_lasting_heat_raises_the_risk_and_lone_spikes_do_not(spark, faulty_fleet):
+    risk = during_the_faults(breakdown_risk_model(spark, faulty_fleet), "risk")
+    assert risk["HOTTER"] > risk["HOT"] > 0.5 > max(risk["SPIKY"], risk["CALM"])
+
+
+def test_lasting_heat_is_forecast_to_last_and_lone_spikes_are_not(spark, faulty_fleet):
+    forecast = during_the_faults(temperature_forecast(spark, faulty_fleet), "forecast_temp")
+    assert forecast["HOTTER"] > forecast["HOT"] > 150
+    assert forecast["SPIKY"] < 105 and forecast["CALM"] < 90
+
+
+def test_all_three_bounds_of_remaining_life_hold_on_months_that_shaped_no_feature(spark, large_fleet, tmp_path):
+    archives = {
+        "sensor_log": "sensor_log_archive",
+        "vibration_feed": "vibration_archive",
+        "maintenance_orders": "maintenance_archive",
+        "equipment": "equipment",
+    }
+    for name, archive in archives.items():
+        Path(table_path(str(tmp_path), name)).symlink_to(table_path(large_fleet, archive))
+    hours = remaining_useful_life(spark, str(tmp_path), cut=dt.date(2026, 1, 10)).toArrow().to_pandas()
+    ended = {
+        bound: by_hand.share_ended_by(1.0, hours.observed_hours / hours[bound], hours.broke_down) for bound in QUANTILES
+    }
+    assert ended == pytest.approx(QUANTILES, abs=0.08)
