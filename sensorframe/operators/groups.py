@@ -5,16 +5,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorframe import operators
-
-# Tasks receive the operators' functions by value, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(operators)
-
 # A group of this many narrow rows takes a task about a second and some tens of megabytes.
 TASK_ROWS = 1_000_000
 

@@ -1,11 +1,8 @@
 """Machines of one site that turn abnormal together, which points to a shared cause rather than a machine fault.
 
 Two machines are linked if both were flagged in at least two of the same hours. A heat wave at a large site links
-nearly all of its machines, so the links themselves are never listed:
-
-- machines with the same flagged hours are one *pattern*, named after its smallest machine;
-- the patterns that contain two given hours are all linked, and a star of edges connects them as well as a clique;
-- links are counted from how many machines contain each subset of a pattern's hours.
+nearly all of its machines, so the links themselves are never listed. Machines with the same flagged hours are one
+*pattern*, and a site's patterns are compared in tiles, each pair of which is reduced to counts and spanning edges.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +11,14 @@ from pyspark.sql import functions as F
 from sensorframe.functions.times import HOUR, slot_number
 from sensorframe.operators.graph import connected_components
 from sensorframe.operators.lookup import join_group_aggregates
+from sensorframe.operators.overlaps import TILE_SIZE, overlapping_sets
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.schemas import MACHINE, WINDOW_START
 from sensorframe.sources.register import machines_with
 from sensorframe.sources.scratch import materialize
 from sensorframe.sources.tables import read_feeds, read_table
 
-# The subsets of a pattern double with every hour. Longer patterns look their partners up instead.
-SHORT_PATTERN_HOURS = 10
-
-_TWO_HOURS = ["site_id", "earlier", "later"]
+MIN_SHARED_HOURS = 2
 
 
 def _shared_hours(features: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -38,65 +33,26 @@ def _shared_hours(features: DataFrame, equipment: DataFrame) -> DataFrame:
         .where(F.col("machines") > 1)
         .groupBy("site_id", MACHINE)
         .agg(F.sort_array(F.collect_list("hour")).alias("hours"))
-        .where(F.size("hours") > 1)
+        .where(F.size("hours") >= MIN_SHARED_HOURS)
     )
 
 
-def _by_two_hours(patterns: DataFrame) -> DataFrame:
-    """One row for every two hours of a pattern."""
-    rest = F.slice("hours", F.col("position") + 2, F.size("hours"))
-    earlier = patterns.select("*", F.posexplode("hours").alias("position", "earlier"))
-    return earlier.withColumn("later", F.explode(rest)).drop("hours", "position")
-
-
-def _reach_among_short(patterns: DataFrame) -> DataFrame:
-    """Terms that add up, for each short pattern, to the machines of short patterns sharing two hours with it.
-
-    By inclusion and exclusion, the subsets of size k count with the factor (k - 1) * (-1)^k.
-    """
-    subsets = (
-        patterns.where("is_short")
-        .withColumn("mask", F.explode(F.sequence(F.lit(3), F.pow(F.lit(2), F.size("hours")).cast("int") - 1)))
-        .where(F.bit_count("mask") > 1)
-        .withColumn("subset", F.filter("hours", lambda _, position: F.bit_get("mask", position) == 1))
-    )
-    counted = join_group_aggregates(subsets, ["site_id", "subset"], {"containing": F.sum("machines")})
-    size = F.size("subset")
-    return counted.select("pattern", (F.col("containing") * (size - 1) * (1 - 2 * (size % 2))).alias("reach"))
-
-
-def _reach_involving_long(two_hours: DataFrame) -> DataFrame:
-    """The machines that each pattern reaches through links with a long pattern at either end."""
-    others = two_hours.select(*_TWO_HOURS, F.struct("pattern", "machines", "is_short").alias("other"))
-    long = two_hours.where(~F.col("is_short"))
-    links = long.join(others.hint("merge"), _TWO_HOURS).select("pattern", "machines", "other").distinct()
-    outward = F.struct("pattern", F.col("other.machines").alias("reach"))
-    inward = F.struct("other.pattern", F.when(F.col("other.is_short"), F.col("machines")).otherwise(0).alias("reach"))
-    return links.select(F.inline(F.array(outward, inward)))
-
-
-def group_by_common_anomalies(
-    features: DataFrame, equipment: DataFrame, short_pattern_hours: int = SHORT_PATTERN_HOURS
-) -> DataFrame:
+def group_by_common_anomalies(features: DataFrame, equipment: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each linked machine with its group, named after the group's smallest machine, and its number of direct links."""
-    machines = materialize(_shared_hours(features, equipment))
-    patterns = materialize(
-        machines.groupBy("site_id", "hours")
-        .agg(F.min(MACHINE).alias("pattern"), F.count("*").alias("machines"))
-        .withColumn("is_short", F.size("hours") <= short_pattern_hours)
-    )
-    two_hours = _by_two_hours(patterns)
-    stars = join_group_aggregates(two_hours, _TWO_HOURS, {"hub": F.min("pattern")})
-    components = connected_components(stars.select("pattern", "hub"))
-    reach = _reach_among_short(patterns).unionByName(_reach_involving_long(two_hours))
-    links = reach.groupBy("pattern").agg((F.sum("reach") - 1).alias("link_count")).where(F.col("link_count") > 0)
+    machines = materialize(_shared_hours(features, equipment).withColumnRenamed("hours", "elements"))
+    pattern = ["site_id", "elements"]
+    patterns = materialize(machines.groupBy(pattern).agg(F.min(MACHINE).alias("name"), F.count("*").alias("weight")))
+    overlaps = materialize(overlapping_sets(patterns, ["site_id"], MIN_SHARED_HOURS, tile_size))
+    components = connected_components(overlaps.select("name", "hub")).withColumnRenamed("node", "name")
     linked = materialize(
-        patterns.join(links, "pattern")
-        .join(components.withColumnRenamed("node", "pattern"), "pattern", "left")
-        .withColumn("group_id", F.coalesce("component", "pattern"))
+        patterns.join(overlaps.groupBy("name").agg(F.sum("reach").alias("reach")), "name", "left")
+        .withColumn("link_count", F.zeroifnull("reach") + F.col("weight") - 1)
+        .where(F.col("link_count") > 0)
+        .join(components, "name", "left")
+        .withColumn("group_id", F.coalesce("component", "name"))
     )
-    sized = join_group_aggregates(linked, ["group_id"], {"group_size": F.sum("machines")})
-    return machines.join(sized, ["site_id", "hours"]).select(MACHINE, "site_id", "group_id", "group_size", "link_count")
+    sized = join_group_aggregates(linked, ["group_id"], {"group_size": F.sum("weight")})
+    return machines.join(sized, pattern).select(MACHINE, "site_id", "group_id", "group_size", "link_count")
 
 
 def co_anomaly_groups(spark: SparkSession, data_dir: str) -> DataFrame:

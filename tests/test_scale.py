@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.catalog import all_queries
 from sensorframe.operators.lookup import Lookup, join_group_aggregates
+from sensorframe.operators.overlaps import overlapping_sets
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.fleet.common_causes import group_by_common_anomalies
 from sensorframe.plans.quality.completeness import feed_completeness
@@ -16,7 +17,7 @@ from sensorframe.plans.signals.repair import despike, fill_log, forward_fill_rea
 from sensorframe.plans.signals.timeline import with_engine_state
 from sensorframe.sources.tables import read_feeds
 from tests.compare import assert_same_rows, defined_rows, plan_of, rows_of
-from tests.tables import at, feature_row, log_row, machine_row, table, vibration_row
+from tests.tables import at, feature_row, frame, log_row, machine_row, table, vibration_row
 
 
 @pytest.fixture
@@ -88,10 +89,21 @@ def test_a_site_wide_heat_wave_is_grouped_without_listing_its_links(spark):
     assert rows_of(groups, "group_id", "group_size", "link_count") == [("M00000", 10_000, 9_999)] * 10_000
 
 
-def test_links_of_short_and_long_patterns_are_counted_exactly(spark):
+def test_links_are_counted_exactly_across_tiles(spark):
     draw = random.Random(2)
     flagged = {f"M{number:02d}": set(draw.sample(range(40), draw.randint(1, 8))) for number in range(60)}
     flagged |= {f"{name} twin": flagged[name] for name in list(flagged)[:10]}
     links = {name: sum(len(own & other) > 1 for other in flagged.values()) - 1 for name, own in flagged.items()}
-    counted = rows_of(groups_of(spark, flagged, short_pattern_hours=4), "equipment_id", "link_count")
+    counted = rows_of(groups_of(spark, flagged, tile_size=8), "equipment_id", "link_count")
     assert counted == sorted(item for item in links.items() if item[1] > 0)
+
+
+def test_months_of_a_large_site_give_a_few_rows_per_machine_rather_than_one_per_link(spark):
+    draw = random.Random(3)
+    flagged = {f"M{number:03d}": set(draw.sample(range(90 * 24), 108)) for number in range(800)}
+    rows = [(1, name, sorted(hours), 1) for name, hours in flagged.items()]
+    sets = frame(spark, "site int, name string, elements array<long>, weight long", rows)
+    overlaps = overlapping_sets(sets, ["site"], 2, tile_size=256).toArrow().to_pandas()
+    links = {name: sum(len(own & other) > 1 for other in flagged.values()) - 1 for name, own in flagged.items()}
+    assert overlaps.groupby("name").reach.sum().to_dict() == links
+    assert len(overlaps) <= 4 * len(flagged) < sum(links.values()) / 100
