@@ -2,70 +2,26 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from sensorframe.functions.moments import pooled_deviation, pooled_mean
-from sensorframe.functions.numbers import EPSILON, snap_to_zero
-from sensorframe.operators.groups import TASK_ROWS, largest_group, map_groups, per_row
+from sensorframe.functions.numbers import snap_to_zero
 from sensorframe.operators.iterate import iterate_per_key
 from sensorframe.operators.lookup import with_group_aggregates
-from sensorframe.schemas import record
 from sensorframe.sources.scratch import materialize
 
-_BASELINE = record(
-    value_count=LongType(),
-    kept_count=LongType(),
-    round_count=IntegerType(),
-    baseline_mean=DoubleType(),
-    baseline_stddev=DoubleType(),
-)
 
-
-def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], value: str, sigmas: float, max_passes: int, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], column: str, sigmas: float, max_passes: int) -> DataFrame:
     """Per key, the mean and sample deviation after repeatedly dropping the values more than `sigmas` deviations off.
 
     The result has ``value_count``, ``kept_count``, ``round_count`` (the passes that dropped something),
     ``baseline_mean`` and ``baseline_stddev``. Keys and values must be non-null.
 
-    Passes run over the counts of distinct values, of which a sensor has few however often it reports. If no key has
-    more than `task_rows`, each task does all passes for its keys; otherwise every pass is a distributed aggregation.
+    Each pass is an aggregation over the counts of distinct values, of which a sensor has few however often it reports.
+    What a key has kept is always a range of values, so its estimate need only remember the range's ends.
     """
-    counts = materialize(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("copies")))
-    clip = _clip_within_tasks if largest_group(counts, keys) <= task_rows else _clip_across_tasks
-    return clip(counts, keys, sigmas, max_passes)
-
-
-def _clip_within_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    schema = StructType([*counts.select(*keys).schema, *_BASELINE])
-
-    def clip(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        values, copies = table["value"].to_numpy(), table["copies"].to_numpy()
-        kept, passes = copies, np.zeros(len(starts), dtype=np.int32)
-        for number in range(max_passes + 1):
-            count = np.add.reduceat(kept, starts)
-            mean = np.add.reduceat(kept * values, starts) / count
-            distances = np.where(kept > 0, np.abs(values - per_row(mean, starts, len(table))), 0.0)
-            deviation = np.sqrt(np.add.reduceat(kept * distances**2, starts) / np.maximum(count - 1, 1))
-            deviation[deviation < EPSILON] = 0.0
-            dropped = distances > per_row(np.where(deviation > 0, sigmas * deviation, np.inf), starts, len(table))
-            if number == max_passes or not dropped.any():
-                break
-            kept = np.where(dropped, 0, kept)
-            passes += np.logical_or.reduceat(dropped, starts)
-        baselines = [np.add.reduceat(copies, starts), count, passes, mean, pa.array(deviation, mask=count < 2)]
-        return pa.table([*table.select(keys).take(starts).columns, *baselines], schema.names)
-
-    return map_groups(counts, keys, "value", clip, schema)
-
-
-def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    """What a key has kept is always a range of values, so its estimate need only remember the range's ends."""
+    counts = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies")))
     value, copies = F.col("value"), F.col("copies")
     mean, deviation = F.col("baseline_mean"), F.col("baseline_stddev")
 
@@ -93,4 +49,4 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float, ma
     reach = F.greatest(F.col("greatest") - mean, mean - F.col("least"))
     is_final = (F.zeroifnull(deviation) == 0) | (reach <= sigmas * deviation) | (F.col("round_count") == max_passes)
     baselines = iterate_per_key(counts, unclipped, keys, clip, is_final, max_passes)
-    return baselines.select(*keys, *_BASELINE.names)
+    return baselines.select(*keys, "value_count", "kept_count", "round_count", "baseline_mean", "baseline_stddev")

@@ -196,8 +196,7 @@ def test_medians_of_overlapping_ranges(spark, max_overlap):
     assert rows_of(range_medians(as_frame(spark, series), asked, KEY, "time", "value", max_overlap)) == expected
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 10])
-def test_sigma_clipping_within_and_across_tasks(spark, task_rows):
+def test_sigma_clipping(spark):
     draw = random.Random(12)
     groups = {
         "constant": [47.3] * 40,
@@ -209,7 +208,7 @@ def test_sigma_clipping_within_and_across_tasks(spark, task_rows):
     rows = frame(spark, "key string, hz double", [(key, value) for key, values in groups.items() for value in values])
     expected = [(key, *by_hand.sigma_clip(values, max_passes=4)) for key, values in groups.items()]
     assert {row[3] for row in expected} >= {0, 1, 4}
-    assert_close_rows(sigma_clip(rows, KEY, "hz", 3.0, 4, task_rows), expected)
+    assert_close_rows(sigma_clip(rows, KEY, "hz", 3.0, 4), expected)
 
 
 def test_an_iteration_that_never_settles_fails(spark):
