@@ -26,6 +26,7 @@ typed AS (
 SELECT
     *,
     CASE WHEN isfinite(raw) THEN raw END AS vibration_hz,
-    len(fields) = 3 AND event_time IS NOT NULL AND equipment_id IS NOT NULL
+    regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),){3}')
+        AND event_time IS NOT NULL AND equipment_id IS NOT NULL
         AND (fields[3] IS NULL OR raw IS NOT NULL) AS is_good
 FROM typed

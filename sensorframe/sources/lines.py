@@ -4,11 +4,12 @@ Both parsers take a frame with a ``line`` column and keep its other columns. The
 all, and add the raw ``record``, the typed reading and ``problem``, which says why a line is bad or is null.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, VariantType
 
 from sensorframe.functions.columns import any_of
 from sensorframe.functions.numbers import finite, is_finite
@@ -25,7 +26,13 @@ READING_COLUMNS = {
 }
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spellings of infinity that only Spark's JSON parser takes.
+_FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
+_RANDOM_NAME = secrets.token_hex(8)
+
+# A field is wholly quoted, with quotes inside doubled, or else doesn't begin with a quote.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 # Java would also read hexadecimal numbers and suffixes, as in "1f".
 _NUMBER = r"\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d+)?|NaN|Inf(?:inity)?) *+\z"
@@ -47,15 +54,22 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def with_json_object(lines: DataFrame, text: Column, object_type: DataType) -> DataFrame:
     """Add ``record``: the text parsed with that type, or null unless it is exactly one JSON object that fits it.
 
-    `from_json` ignores whatever follows the first value. Inside an envelope, trailing text is a syntax error or
-    keeps the envelope from closing.
+    `from_json` ignores whatever follows the first value. So the text is parsed as the first of two objects in a list,
+    and must lead the parser to the second. No line can imitate that one or reopen the list, as both bear a random
+    name. The type must be a map, or have a ``timestamp`` text to hold the name.
     """
-    envelope_type = record(objects=ArrayType(object_type), closed=BooleanType(), unparsed=StringType())
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    envelope = F.col("record")
-    whole = envelope["unparsed"].isNull() & envelope["closed"] & (F.size(envelope["objects"]) == 1)
-    parsed = compute_once(lines, "record", F.from_json(wrapped, envelope_type, _JSON_OPTIONS))
-    return parsed.withColumn("record", F.when(whole, F.get(envelope["objects"], 0)))
+    envelope_type = record(**{_RANDOM_NAME: ArrayType(object_type)}, unparsed=StringType())
+    wrapped = F.concat(F.lit(f'{{"{_RANDOM_NAME}":['), text, F.lit(f',{{"timestamp":"{_RANDOM_NAME}"}}]}}'))
+    is_foreign = text.contains("I") & _has_foreign_infinity(text)
+    is_foreign &= _has_foreign_infinity(F.regexp_replace(text, _JSON_STRING, ""))
+    objects = F.col("record")[_RANDOM_NAME]
+    whole = F.isnull("record.unparsed") & (F.get(objects, 1)["timestamp"] == _RANDOM_NAME)
+    parsed = compute_once(lines, "record", F.from_json(F.when(~is_foreign, wrapped), envelope_type, _JSON_OPTIONS))
+    return parsed.withColumn("record", F.when(whole, F.get(objects, 0)))
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    return any_of(map(text.contains, _FOREIGN_INFINITIES))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -78,16 +92,22 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``fields``: the named texts, null if empty, and ``unparsed``, which is null if the line has just these.
+    """Add ``fields``: the named texts, null if empty. It is null unless the line has just these, properly quoted.
 
-    Only lines with quotes need the CSV parser. Splitting the others at their commas takes a fraction of the time.
+    Only lines with quotes are matched against a pattern. Splitting the others takes a fraction of the time.
     """
     line, parts = F.col("line"), F.col("parts")
+    pattern = r"\A" + ",".join([_CSV_FIELD] * len(names)) + r"\z"
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    matched = F.array(*(unquoted(F.regexp_extract(line, pattern, group + 1)) for group in range(len(names))))
+    split = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(pattern), matched)
     texts = [F.nullif(F.get(parts, position), F.lit("")).alias(name) for position, name in enumerate(names)]
-    plain = F.struct(*texts, F.when(F.size(parts) != len(names), line).alias("unparsed"))
-    quoted = F.from_csv(line, record(**dict.fromkeys([*names, "unparsed"], StringType())).toDDL(), _CSV_OPTIONS)
-    split = compute_once(lines, "parts", F.split(line, ","))
-    return compute_once(split, "fields", F.when(line.contains('"'), quoted).otherwise(plain)).drop("parts")
+    fields = F.when(F.size(parts) == len(names), F.struct(*texts))
+    return compute_once(compute_once(lines, "parts", split), "fields", fields).drop("parts")
 
 
 def parse_vibration_lines(lines: DataFrame) -> DataFrame:
@@ -96,7 +116,7 @@ def parse_vibration_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     typed = F.struct(*(fields[field.name].try_cast(field.dataType).alias(field.name) for field in VIBRATION_RECORD))
     parsed = compute_once(_with_csv_fields(records, VIBRATION_RECORD.names), "record", typed)
-    malformed = fields["unparsed"].isNotNull() | ~fields[VIB.field].rlike(_NUMBER)
+    malformed = fields.isNull() | ~fields[VIB.field].rlike(_NUMBER)
     return _judge(parsed, malformed, {VIB.column: finite(F.col("record")[VIB.field])}).drop("fields")
 
 

@@ -55,6 +55,9 @@ ODD_JSON_LINES = [
     f"{{{_STAMP}}}{{{_STAMP}}}",
     f"{{{_STAMP}}},{{{_STAMP}}}",
     f"{{{_STAMP}}}]}}",
+    f'{{{_STAMP}}}],"x":[1',
+    f'{{{_STAMP}}}],"closed":true}} junk',
+    f'{{{_STAMP}}}],"objects":[{{{_STAMP}}}',
     f'{{{_STAMP}, "metrics": {{"rpm": 18',
     f"  {{{_STAMP}}}  ",
     f'{{{_STAMP}, "metrics": null, "metadata": null, "unparsed": "x"}}',
@@ -85,6 +88,8 @@ ODD_CSV_LINES = [
     "2026-03-02T00:00:07Z,,50",
     '2026-03-02T00:00:08Z,"",50',
     "2026-03-02T00:00:09.75-03:00, m1 ,-5e1",
+    '2026-03-02T00:00:11Z,M1,"50',
+    '2026-03-02T00:00:12Z,"M1"x,50',
     '"2026-03-02T00:00:10Z","a,""b""","50.5"',
 ]
 

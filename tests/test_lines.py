@@ -1,5 +1,6 @@
 """The line parsers against Python's own, on made-up records that are damaged at random."""
 
+import csv
 import datetime as dt
 import json
 import math
@@ -20,6 +21,7 @@ JSON_LINE = (
     '"metrics": {"engine_temp_c": 85.5, "hydraulic_psi": NaN, "rpm": 1800}, "tags": [1, {"a": true}]}'
 )
 CSV_LINE = "2026-03-01T07:05:10.5+01:30,Ö-1,50.25"
+QUOTED_CSV_LINE = '"2026-03-01T07:05:10Z","Ö,""1""","50.25"'
 
 
 def damaged(line: str, alphabet: str, count: int) -> list[str]:
@@ -54,7 +56,7 @@ def read_json(line: str) -> tuple:
 
 
 def read_csv(line: str) -> tuple:
-    time, machine, value = line.split(",")
+    [[time, machine, value]] = csv.reader([line], strict=True)
     if not machine:
         raise ValueError(line)
     return instant(time), machine, measure(float(value)) if value else None
@@ -65,7 +67,7 @@ def readable(lines: list[str], read) -> list[tuple]:
     for number, line in enumerate(lines):
         try:
             rows.append((number, *read(line)))
-        except (KeyError, TypeError, ValueError):
+        except (csv.Error, KeyError, TypeError, ValueError):
             continue
     assert 0 < len(rows) < len(lines)
     return rows
@@ -85,6 +87,18 @@ def test_damaged_csv_lines(spark):
     assert rows_of(parsed(spark, lines, VIBRATION)) == readable(lines, read_csv)
 
 
+def test_damaged_quoted_csv_lines(spark):
+    lines = damaged(QUOTED_CSV_LINE, '""",\\ .01', 20_000)
+    assert rows_of(parsed(spark, lines, VIBRATION)) == readable(lines, read_csv)
+
+
+def test_text_after_a_json_object_and_foreign_infinities_make_a_line_bad(spark):
+    lines = [JSON_LINE + tail for tail in ("", '],"x":[1', '],"closed":true} junk', f'],"objects":[{JSON_LINE}')]
+    lines += [JSON_LINE.replace("1800", number) for number in ("+INF", "-INF", "+Infinity", "-Infinity")]
+    lines += [JSON_LINE.replace("true", "+INF"), JSON_LINE.replace("v1", r"\"+INF")]
+    assert rows_of(parsed(spark, lines, LOG).drop("firmware", "protocol")) == readable(lines, read_json)
+
+
 def test_fields_of_damaged_json_lines(spark):
     types = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 
