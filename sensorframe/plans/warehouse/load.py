@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_or_zero
 from sensorframe.functions.times import utc_date
-from sensorframe.operators.upsert import has_whole_key
-from sensorframe.schemas import FEATURE_COLUMNS, FEATURE_KEY, WINDOW_START
+from sensorframe.operators.upsert import has_whole_key, upsert
+from sensorframe.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_VALUES, MACHINE, WINDOW_END, WINDOW_START
 from sensorframe.sources.datasets import read_curated_features, write_curated
 from sensorframe.sources.scratch import new_folder, temporary_folder
 from sensorframe.sources.tables import read_table, report_frame
@@ -38,8 +38,8 @@ class LoadReport:
 
 
 def feature_table(spark: SparkSession, path: str, check: Check = unchecked) -> VersionedTable:
-    """A stored table of hourly rows, partitioned by the UTC date of their hour."""
-    return VersionedTable(spark, path, utc_date(WINDOW_START), check)
+    """A stored table of hourly rows, partitioned by the UTC date of their hour, whose manifest counts them."""
+    return VersionedTable(spark, path, utc_date(WINDOW_START), check, summary=F.count("*"))
 
 
 class Warehouse:
@@ -80,11 +80,11 @@ class Warehouse:
         the second would leave it to chance which row wins.
         """
         staged = self.staging.read()
-        rows_staged, null_key_rows, repeated_keys = _check_keys(staged)
+        rows_staged, null_key_rows, repeated_keys, dates = _check_keys(staged)
         accepted = not null_key_rows and not repeated_keys
         before = after = self.target_rows()
         if accepted:
-            self.target.upsert(staged, FEATURE_KEY)
+            self.target.replace(upsert(self.target.read_or_empty(staged, dates), staged, FEATURE_KEY), dates)
             after = self.target_rows()
         inserted = after - before
         updated = rows_staged - inserted if accepted else 0
@@ -93,19 +93,28 @@ class Warehouse:
         return report
 
     def target_rows(self) -> int:
-        return self.target.read().count() if self.target.exists() else 0
+        return sum(count for _, count in self.target.summaries())
 
+    def publish_names(self) -> None:
+        """Let SQL users read both tables by their names, with the hour as a ``time_window`` struct.
 
-def _check_keys(rows: DataFrame) -> tuple[int, int, int]:
-    """The numbers of rows, of rows with a null key part, and of whole keys that come more than once."""
+        The names show the latest load from then on, whichever job or process makes it.
+        """
+        window = f"named_struct('start', {WINDOW_START}, 'end', {WINDOW_END}) AS time_window"
+        for table in (self.target, self.staging):
+            table.publish_view(posixpath.basename(table.root), [MACHINE, window, *FEATURE_VALUES])
+
+
+def _check_keys(rows: DataFrame) -> tuple[int, int, int, list[dt.date]]:
+    """The numbers of rows, of rows with a null key part and of whole keys that come twice or more, and their dates."""
     copies, whole = F.col("count"), has_whole_key(FEATURE_KEY)
-    keys = rows.groupBy(*FEATURE_KEY).count()
-    return keys.agg(sum_or_zero(copies), sum_or_zero(F.when(~whole, copies)), F.count_if(whole & (copies > 1))).first()
+    counts = [sum_or_zero(copies), sum_or_zero(F.when(~whole, copies)), F.count_if(whole & (copies > 1))]
+    return rows.groupBy(*FEATURE_KEY).count().agg(*counts, F.collect_set(utc_date(WINDOW_START))).first()
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, data_dir: str, *table_names: str) -> Warehouse:
     """A warehouse in scratch space whose target starts as the ``feature_target`` table."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), *table_names)
     warehouse.target.replace(read_table(spark, data_dir, "feature_target").select(*FEATURE_COLUMNS))
     return warehouse
 

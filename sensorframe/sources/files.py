@@ -79,6 +79,9 @@ class OwnFolder(Location):
     def discard(self) -> None:
         self._remove()
 
+    def discard_entry(self, name: str) -> None:
+        (self / name)._remove()
+
     def discard_on_exit(self) -> None:
         """Make the folder now, and remove it when the application ends."""
         self.make_folder()

@@ -6,13 +6,18 @@ table. Until then readers see the old table, and a failed change leaves no trace
 
     <root>/data-<random>/date=2026-03-01/part-*.parquet
     <root>/_versions/0000000002.json
+    <root>/_views/<name in the catalog>
+
+A run removes the folders that it wrote itself once they are no part of the last few versions. It never removes what
+another run wrote; `unused_folders` lists that for a retention job.
 """
 
 import dataclasses
 import datetime as dt
 import json
 import posixpath
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -24,6 +29,14 @@ from sensorframe.operators.upsert import upsert
 from sensorframe.sources.files import Location, OwnFolder
 
 Check = Callable[[DataFrame], DataFrame]
+# Takes the rows of some dates, with those dates, and returns the rows that are still needed.
+Pruning = Callable[[DataFrame, list[dt.date] | None], DataFrame]
+
+# A frame that was read from a table stays readable until this many further changes have been published.
+KEEP_VERSIONS = 3
+
+# By table, the outputs of this run's changes with the folders that are left of each.
+_written_by_this_run: defaultdict[str, dict[OwnFolder, set[str]]] = defaultdict(dict)
 
 
 def unchecked(rows: DataFrame) -> DataFrame:
@@ -43,6 +56,7 @@ class _Version:
     schema: dict | None = None
     folders: Sequence[str] = ()
     batches: dict[str, int] = dataclasses.field(default_factory=dict)
+    summaries: dict[str, int] = dataclasses.field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
@@ -56,30 +70,42 @@ class VersionedTable:
     folds read their rows more than once, so costly ones should be stored first.
 
     `check` is the last step of the rows before they are written. If it fails the job, say with `assert_true`, the
-    change isn't published.
+    change isn't published. `summary` is an integer aggregate, such as a count, that the manifest of a partitioned table
+    records for each folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, date: Column | None = None, check: Check = unchecked):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        date: Column | None = None,
+        check: Check = unchecked,
+        summary: Column | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._date = date
         self._check = check
+        self._summary = summary
         self._latest: _Version | None = None
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._current().number
 
     def holds(self, batch: Batch) -> bool:
         return self._current().holds(batch)
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
-        """The current rows, or those of some dates. Later changes don't affect the returned frame."""
+        """The current rows, or those of some dates. The frame goes on showing this version while it is kept."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table at {self.root}")
         folders = [folder for folder in version.folders if _covers(dates, folder)]
-        reader = self.spark.read.schema(StructType.fromJson(version.schema)).option("recursiveFileLookup", True)
-        return reader.parquet(*(posixpath.join(self.root, folder) for folder in folders))
+        return self._read_folders(StructType.fromJson(version.schema), folders)
 
     def read_or_empty(self, like: DataFrame, dates: Collection[dt.date] | None = None) -> DataFrame:
         """`read`, or no rows with the columns of `like` if the table doesn't exist yet."""
@@ -99,6 +125,13 @@ class VersionedTable:
             return None
         return rows.agg(F.collect_set(self._date)).first()[0]
 
+    def summaries(self) -> list[tuple[dt.date, int]]:
+        """Each folder's date and `summary`. Only folders that were written without one are read for it."""
+        version = self._current()
+        missing = [folder for folder in version.folders if folder not in version.summaries]
+        found = self._summarise(StructType.fromJson(version.schema), missing) if missing else {}
+        return [(_date_of(folder), value) for folder, value in (version.summaries | found).items()]
+
     def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None, batch: Batch | None = None) -> None:
         """Store the rows in place of the whole table, or in place of some dates; rows of other dates are added."""
         base = self._current()
@@ -107,14 +140,22 @@ class VersionedTable:
         data = OwnFolder(self.spark, self.root, "data")
         manifest = self._manifest(base.number + 1)
         try:
-            folders = [folder for folder in base.folders if not _covers(dates, folder)] + self._write(rows, data)
+            kept, added = [folder for folder in base.folders if not _covers(dates, folder)], self._write(rows, data)
+            summaries = {folder: base.summaries[folder] for folder in kept if folder in base.summaries}
+            if self._summary is not None and added:
+                summaries |= self._summarise(rows.schema, added)
             batches = base.batches | ({batch.source: batch.number} if batch else {})
-            version = _Version(base.number + 1, rows.schema.jsonValue(), folders, batches)
+            version = _Version(base.number + 1, rows.schema.jsonValue(), kept + added, batches, summaries)
             manifest.create_text(json.dumps(dataclasses.asdict(version)))
         except Exception:
             if not manifest.exists() or data.name not in manifest.read_text():
                 data.discard()
             raise
+        for name in self._views().names():
+            if not name.startswith("."):
+                self._point_view(name, json.loads((self._views() / name).read_text()))
+        _written_by_this_run[self.root][data] = set(added)
+        self._expire()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.replace(rows, dates=(), batch=batch)
@@ -127,33 +168,76 @@ class VersionedTable:
         """Store what `reduce` makes of the rows together with the stored rows of the same dates."""
         self._rewrite(rows, lambda stored: reduce(stored.unionByName(rows)), batch)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each partition that appends have spread over more than so many folders."""
+    def compact(self, max_folders: int = 1, still_needed: Pruning | None = None) -> None:
+        """Rewrite each partition that appends have spread over more than so many folders, keeping the needed rows."""
         counts = Counter(map(_date_of, self._current().folders))
         if scattered := [date for date, count in counts.items() if count > max_folders]:
             dates = None if self._date is None else scattered
-            self.replace(self.read(dates), dates)
-
-    def publish_view(self, name: str) -> None:
-        """Create or replace a view in the session's catalog through which SQL users read the current version."""
-        version, fields = self._current(), self.read().schema
-        if version.folders:
-            columns = ", ".join(f"`{field.name}`" for field in fields)
-            root = Location(self.spark, self.root).uri()
-            query = f"SELECT {columns} FROM parquet.`{root}/{{{','.join(version.folders)}}}`"
-        else:
-            nulls = ", ".join(f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in fields)
-            query = f"SELECT {nulls} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions refer to. Nothing removes them; a retention job may."""
+            rows = self.read(dates)
+            self.replace(still_needed(rows, dates) if still_needed else rows, dates)
+
+    def publish_view(self, name: str, columns: Sequence[str] = ()) -> None:
+        """Give SQL users a view of the table in the session's catalog, of all columns or of the given SQL expressions.
+
+        The view is recorded with the table, and every later change points it at the new version, whoever makes it. If
+        the table doesn't exist yet, the view appears with it.
+        """
+        if not re.fullmatch(r"\w+(\.\w+)*", name):
+            raise ValueError(f"A view's name takes letters, digits, underscores and dots, unlike {name!r}")
+        definition = self._views() / name
+        if not definition.exists():
+            definition.create_text(json.dumps(columns))
+        elif definition.read_text() != json.dumps(columns):
+            raise FileExistsError(f"The view {name} was published with other columns")
+        if self.exists():
+            self._point_view(name, columns)
+
+    def unused_folders(self, keep_versions: int = KEEP_VERSIONS) -> list[str]:
+        """The remaining folders that only older versions refer to, which a retention job may remove."""
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         versions = [self._load(number) for number in self._version_numbers()]
         in_use = {folder for version in versions[-keep_versions:] for folder in version.folders}
         unused = {folder for version in versions for folder in version.folders} - in_use
-        return [posixpath.join(self.root, folder) for folder in sorted(unused)]
+        locations = [Location(self.spark, self.root, folder) for folder in sorted(unused)]
+        return [location.path for location in locations if location.exists()]
+
+    def _views(self) -> Location:
+        return Location(self.spark, self.root, "_views")
+
+    def _point_view(self, name: str, columns: Sequence[str]) -> None:
+        version = self._current()
+        fields = StructType.fromJson(version.schema)
+        if version.folders:
+            source = f"parquet.`{Location(self.spark, self.root).uri()}/{{{','.join(version.folders)}}}`"
+        else:
+            nulls = ", ".join(f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in fields)
+            source = f"(SELECT {nulls} LIMIT 0)"
+        shown = ", ".join(columns or [f"`{field.name}`" for field in fields])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM {source}")
+
+    def _expire(self) -> None:
+        """Remove what this run wrote and no kept version uses. Manifests can only spare a folder, never name one."""
+        kept = range(max(self.version() - KEEP_VERSIONS, 0) + 1, self.version() + 1)
+        in_use = {folder for number in kept for folder in self._load(number).folders}
+        own = _written_by_this_run[self.root]
+        for data, folders in list(own.items()):
+            if not folders & in_use:
+                data.discard()
+                del own[data]
+                continue
+            for folder in folders - in_use:
+                data.discard_entry(posixpath.basename(folder))
+            folders &= in_use
+
+    def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(posixpath.join(self.root, folder) for folder in folders))
+
+    def _summarise(self, schema: StructType, folders: Sequence[str]) -> dict[str, int]:
+        files = self._read_folders(schema, folders)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        return dict(files.withColumn("_folder", folder).groupBy("_folder").agg(self._summary).collect())
 
     def _rewrite(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
         if self._current().holds(batch):

@@ -1,8 +1,11 @@
 """Scratch space, replaced datasets and tables that change all or nothing."""
 
 import datetime as dt
+import shutil
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorframe.sources.datasets import IncompleteDataset, read_curated, replace_parquet, write_curated
 from sensorframe.sources.files import Location
 from sensorframe.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
-from sensorframe.sources.versioned import Batch, VersionedTable
+from sensorframe.sources.versioned import KEEP_VERSIONS, Batch, VersionedTable
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import feature_row, frame, table
 
@@ -100,15 +103,36 @@ def test_a_batch_is_applied_once_per_source(spark, stored):
     assert rows_of(stored.read([THIRD]), "key", "value") == [("one", 5), ("other", 0)]
 
 
-def test_a_view_shows_the_version_that_was_published(spark, stored):
-    stored.upsert(days(spark, (SECOND, "a", 5)), KEY)
+def test_a_view_follows_every_change_whoever_makes_it(spark, stored):
     stored.publish_view("published")
-    stored.replace(days(spark))
+    VersionedTable(spark, stored.root, F.col("day")).upsert(days(spark, (SECOND, "a", 5)), KEY)
     assert rows_of(spark.table("published")) == [(FIRST, "a", 1), (SECOND, "a", 5)]
-    stored.publish_view("published")
+    stored.replace(days(spark))
     assert_same_rows(spark.table("published"), days(spark))
 
 
+def test_a_run_expires_its_own_old_versions_but_spares_readers_and_other_runs(spark, stored, monkeypatch):
+    def second_days() -> set[Path]:
+        return set(Path(stored.root).glob("data-*/date=2026-03-02"))
+
+    of_earlier_run = second_days()
+    monkeypatch.setattr("sensorframe.sources.versioned._written_by_this_run", defaultdict(dict))
+    readers = []
+    for value in range(6):
+        stored.upsert(days(spark, (SECOND, "a", value), *[(THIRD, "b", 9)] * (value == 0)), KEY)
+        readers.append(stored.read())
+    assert len(second_days()) == KEEP_VERSIONS + 1
+    assert set(map(Path, stored.unused_folders())) == of_earlier_run
+    assert rows_of(readers[-KEEP_VERSIONS], "value") == [(1,), (6 - KEEP_VERSIONS,), (9,)]
+
+
+def test_summaries_come_from_the_manifest_once_it_has_them(spark, stored):
+    counted = VersionedTable(spark, stored.root, F.col("day"), summary=F.count("*"))
+    counted.upsert(days(spark, (SECOND, "b", 3)), KEY)
+    shutil.rmtree(Path(urlparse(counted.read([SECOND]).inputFiles()[0]).path).parent)
+    assert sorted(counted.summaries()) == [(FIRST, 1), (SECOND, 2)]
+
+
 def test_compaction_keeps_rows_and_batches_in_fewer_files(spark, stored):
     stored.append(days(spark, (FIRST, "b", 3)), Batch("stream"))
     before, untouched = rows_of(stored.read()), stored.read([SECOND]).inputFiles()
