@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from sensorframe.catalog import STREAM_JOBS, Query, all_queries
 from sensorframe.measures import FEED_TABLES
 from sensorframe.plans.lake.export import export_feed
+from sensorframe.plans.lake.inferred import ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.warehouse.daily import backfill, refresh_on
 from sensorframe.plans.warehouse.load import STAGING_TABLE, TARGET_TABLE, LoadReport, Warehouse
@@ -33,7 +34,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "root of the warehouse tables"},
     "target-table": {"default": TARGET_TABLE, "help": "default: %(default)s"},
     "staging-table": {"default": STAGING_TABLE, "help": "default: %(default)s"},
-    "view": {"help": "catalog view to point at the target table afterwards, for SQL users"},
+    "publish": {"action": "store_true", "help": "let SQL users read both tables by their names from now on"},
+    "view": {"help": "a further name for SQL users, which shows the target table with flat window columns"},
     "feed": {"required": True, "choices": list(FEED_TABLES)},
     "output": {"required": True, "help": "folder to write to"},
     "run-id": {"required": True, "help": "names the run, such as its date; the same id resumes it"},
@@ -43,11 +45,16 @@ _OPTIONS = {
     "first": _DATE,
     "last": _DATE,
 }
-_WAREHOUSE = ("warehouse", "target-table", "staging-table", "view")
+_WAREHOUSE = ("warehouse", "target-table", "staging-table", "publish", "view")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.target_table, args.staging_table)
+    warehouse = Warehouse(spark, args.warehouse, args.target_table, args.staging_table)
+    if args.publish:
+        warehouse.publish_names()
+    if args.view:
+        warehouse.target.publish_view(args.view)
+    return warehouse
 
 
 def _transform(spark, args):
@@ -86,6 +93,11 @@ def _ingest(spark, args):
     ingest_feed(read_table(spark, args.data, "lake_files"), args.feed, args.output)
 
 
+def _infer(spark, args):
+    """Turn a feed of the raw lake into a Parquet table with whatever fields and types its files hold."""
+    ingest_inferred(spark, args.lake, args.feed, args.output)
+
+
 def _export(spark, args):
     """Replace a feed's files in a raw lake with the rows of its table."""
     export_feed(read_table(spark, args.data, FEED_TABLES[args.feed]), args.feed, args.lake)
@@ -138,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "data", *_WAREHOUSE, "first", "last")
     command(_land, "data", "lake")
     command(_ingest, "data", "feed", "output")
+    command(_infer, "lake", "feed", "output")
     command(_export, "data", "feed", "lake")
 
     stream = command(_stream, "data", "output")
@@ -172,8 +185,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("sensorframe").setLevel(logging.INFO)
     spark = build_session(args.master)
     report = args.run(spark, args)
-    if getattr(args, "view", None) and (target := _warehouse(spark, args).target).exists():
-        target.publish_view(args.view)
     if report is not None:
         print(json.dumps(dataclasses.asdict(report), default=str))
     return REFUSED_LOAD if isinstance(report, LoadReport) and not report.accepted else 0

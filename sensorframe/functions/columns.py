@@ -14,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form in which Spark takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """The columns under the names that they are keyed by."""
     return [as_column(column).alias(name) for name, column in columns.items()]

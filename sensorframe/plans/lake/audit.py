@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from sensorframe.measures import LOG
 from sensorframe.operators.records import compute_once, stack
 from sensorframe.schemas import LOG_RECORD, LOG_STRUCTS
 from sensorframe.sources.deliveries import EXTENSIONS, current_files, feed_of_file, files_of, latest_ids, on_all_cores
+from sensorframe.sources.json_members import OBJECT, json_type, last_of_each_key, marked, unmarked
 from sensorframe.sources.lines import non_blank, parse_lines, split_lines, with_json_object
 from sensorframe.sources.tables import read_table
 
@@ -16,8 +16,6 @@ DECLARED_PATHS = [
     *(f"{struct}.{name}" for struct in LOG_STRUCTS for name in LOG_RECORD[struct].dataType.names),
 ]
 
-_OBJECT = MapType(StringType(), StringType())
-
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's feed, status, size and numbers of good and bad lines. Stray files aren't parsed."""
@@ -51,55 +49,34 @@ def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "lake_files"))
 
 
-def _json_type(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(" "), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
 def _member(entry: Column, *more: Column) -> Column:
-    return F.struct(entry["key"].alias("key"), _json_type(entry["value"]).alias("json_type"), *more)
+    return F.struct(entry["key"].alias("key"), json_type(entry["value"]).alias("json_type"), *more)
 
 
 def _member_with_children(entry: Column) -> Column:
-    nested = F.map_entries(F.from_json(F.when(entry["value"].startswith("{"), entry["value"]), _OBJECT))
+    nested = F.map_entries(F.from_json(F.when(entry["value"].startswith("{"), entry["value"]), OBJECT))
     return _member(entry, F.transform(nested, lambda child: _member(child)).alias("children"))
 
 
 def _line_shapes(lines: DataFrame) -> DataFrame:
-    """Count the lines of each date by their keys and types, two levels deep.
-
-    Parsed as a map of text, the string "5" and the number 5 would look alike. A space is therefore put after every
-    quote: it means nothing outside a string, and makes every string and key, but no other value, begin with one.
-    """
-    marked = F.replace("line", F.lit('"'), F.lit('" '))
-    objects = with_json_object(non_blank(lines), marked, _OBJECT).where(F.isnotnull("record"))
+    """Count the lines of each date by their keys and types, two levels deep."""
+    objects = with_json_object(non_blank(lines), marked("line"), OBJECT).where(F.isnotnull("record"))
     shapes = compute_once(objects, "members", F.transform(F.map_entries("record"), _member_with_children))
     return shapes.groupBy("folder_date", "members").agg(F.count("*").alias("line_count"))
 
 
-def _last_of_each_key(members: Column) -> Column:
-    keys = members["key"]
-    return F.filter(members, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member["key"]))
-
-
 def _typed_paths(member: Column) -> Column:
     def path(*members: Column) -> Column:
-        keys = (F.replace(F.substr(each["key"], F.lit(2)), F.lit('" '), F.lit('"')) for each in members)
+        keys = (unmarked(each["key"]) for each in members)
         return F.struct(F.concat_ws(".", *keys).alias("field_path"), members[-1]["json_type"].alias("json_type"))
 
-    below = F.transform(_last_of_each_key(member["children"]), lambda child: path(member, child))
+    below = F.transform(last_of_each_key(member["children"]), lambda child: path(member, child))
     return F.concat(F.array(path(member)), F.coalesce(below, F.array()))
 
 
 def count_json_fields(lines: DataFrame) -> DataFrame:
     """Per ``folder_date``, how many lines have each field with each JSON type, and whether the log declares it."""
-    paths = F.array_distinct(F.flatten(F.transform(_last_of_each_key(F.col("members")), _typed_paths)))
+    paths = F.array_distinct(F.flatten(F.transform(last_of_each_key(F.col("members")), _typed_paths)))
     return (
         _line_shapes(lines)
         .select("folder_date", "line_count", F.inline(paths))
@@ -111,5 +88,5 @@ def count_json_fields(lines: DataFrame) -> DataFrame:
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the raw JSON logs hold each day, to catch schema drift."""
-    files = current_files(files_of(read_table(spark, data_dir, "lake_files"), LOG))
+    files = on_all_cores(current_files(files_of(read_table(spark, data_dir, "lake_files"), LOG)))
     return count_json_fields(split_lines(files.select("folder_date", "content")))

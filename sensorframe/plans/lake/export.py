@@ -43,7 +43,7 @@ def export_feed(rows: DataFrame, feed: str, lake: str) -> DataFrame:
     """Replace a feed's files in the lake with its timed rows, and return the records as read back."""
     write_lake_records({LOG: log_records, VIBRATION: vibration_records}[feed](rows), lake, feed)
     # A quoted CSV field may hold a line break.
-    return read_lake_records(rows.sparkSession, lake, feed, mode="FAILFAST", multiLine=feed == VIBRATION)
+    return read_lake_records(rows.sparkSession, lake, feed, multiLine=feed == VIBRATION)
 
 
 def export_logs_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,36 @@
 """From many small delivered files to one typed Parquet table per feed."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.sources.datasets import replace_parquet
-from sensorframe.sources.deliveries import current_files, files_of
-from sensorframe.sources.lines import bad_lines, good_readings, parse_lines, split_lines
-from sensorframe.sources.scratch import materialize, new_folder
+from sensorframe.sources.deliveries import current_files, files_of, on_all_cores
+from sensorframe.sources.lines import READING_COLUMNS, parse_lines, split_lines
+from sensorframe.sources.scratch import new_folder
 from sensorframe.sources.tables import read_table
 
 FILE_COLUMNS = ("file_id", "folder_date", "file_name")
 
 
 def parse_files(files: DataFrame, feed: str) -> DataFrame:
-    """Parse the lines of a feed's files once, for both the table and the quarantine. Only bad lines keep their text."""
+    """The parsed lines of a feed's files. Only good lines have a reading, and only bad ones a text and file name."""
     parsed = parse_lines(split_lines(files.select(*FILE_COLUMNS, "content")), feed).drop("record")
     is_bad = F.isnotnull("problem")
-    return materialize(parsed.withColumns({name: F.when(is_bad, F.col(name)) for name in ("file_name", "line")}))
+    texts = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line")}
+    return parsed.withColumns(texts | {name: F.when(~is_bad, F.col(name)) for name in READING_COLUMNS[feed]})
 
 
 def ingest_feed(files: DataFrame, feed: str, output: str) -> DataFrame:
-    """Replace ``<output>/readings`` with the good lines of a feed's current files, and return them as stored.
+    """Replace `output` with the lines of a feed's current files in one write, and return the readings as stored.
 
-    The table is partitioned by ``folder_date``. Bad lines go to ``<output>/quarantine`` with their file and problem.
+    Good lines go to the table ``<output>/kind=readings``, and bad ones with their file and problem to
+    ``<output>/kind=quarantine``. Both are partitioned by ``folder_date``.
     """
-    parsed = parse_files(current_files(files_of(files, feed)), feed)
-    replace_parquet(bad_lines(parsed, *FILE_COLUMNS).hint("rebalance"), posixpath.join(output, "quarantine"))
-    readings = good_readings(parsed, feed, "folder_date")
-    return replace_parquet(readings, posixpath.join(output, "readings"), partition_by="folder_date")
+    parsed = parse_files(on_all_cores(current_files(files_of(files, feed))), feed)
+    kind = F.when(F.isnull("problem"), "readings").otherwise("quarantine")
+    stored = replace_parquet(parsed.withColumn("kind", kind), output, "kind", "folder_date")
+    return stored.where(F.col("kind") == "readings").select("folder_date", *READING_COLUMNS[feed])
 
 
 def ingest_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from sensorframe.sources.scratch import new_folder
 from sensorframe.sources.tables import read_table
 
 
-def landed_lake(spark: SparkSession, data_dir: str) -> str:
-    """Land the table of delivered files in scratch space, and return where."""
-    lake = new_folder(spark, "lake")
-    land_deliveries(read_table(spark, data_dir, "lake_files"), lake)
+def landed_lake(spark: SparkSession, data_dir: str, dates: DateRange | None = None) -> str:
+    """Land the delivered files, or those of a range of date folders, in scratch space, and return where."""
+    lake, files = new_folder(spark, "lake"), read_table(spark, data_dir, "lake_files")
+    land_deliveries(files.where(F.col("folder_date").between(*dates)) if dates else files, lake)
     return lake
 
 
@@ -34,7 +34,7 @@ def scan_lake_date_range(
     spark: SparkSession, data_dir: str, first: dt.date = dt.date(2026, 3, 2), last: dt.date = dt.date(2026, 3, 3)
 ) -> DataFrame:
     """What each machine delivered to a range of date folders, leaving the other folders unread."""
-    return summarise_lake(spark, landed_lake(spark, data_dir), (first, last))
+    return summarise_lake(spark, landed_lake(spark, data_dir, (first, last)), (first, last))
 
 
 def scan_partitioned_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Plain file datasets that a job replaces whole, such as the curated Parquet folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.functions.columns import quoted
 from sensorframe.schemas import CURATED, FEATURE_VALUES, MACHINE, WINDOW_END, WINDOW_START
 from sensorframe.sources.files import Location
 
@@ -11,26 +14,26 @@ class IncompleteDataset(RuntimeError):
     """A dataset is missing, or the job that wrote it didn't finish."""
 
 
-def replacing_writer(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the dataset at `path`.
 
     Spark empties a folder that it overwrites, so one that holds anything but earlier output of this shape is refused.
     Partitioned output is rebalanced, which splits busy partitions over many tasks and keeps files from being tiny.
     """
-    own = ("_", ".", f"{partition_by}=" if partition_by else "part-")
+    own = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
     foreign = [name for name in Location(rows.sparkSession, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"Refusing to replace {path}: it also holds {foreign[0]}")
-    if partition_by is None:
+    if not partition_by:
         return rows.write.mode("overwrite")
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     return writer.option("partitionOverwriteMode", "static").mode("overwrite")
 
 
-def replace_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet dataset and return it as stored."""
-    replacing_writer(rows, path, partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    replacing_writer(rows, path, *partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_curated(features: DataFrame, path: str) -> None:
@@ -40,6 +43,11 @@ def write_curated(features: DataFrame, path: str) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
+def curated_identity(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the dataset is replaced, as Spark names each write's files anew."""
+    return hashlib.sha256("/".join(Location(spark, path).names()).encode()).hexdigest()
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated dataset as stored. Output of a job that didn't finish is never read."""
     if not Location(spark, path, "_SUCCESS").exists():

@@ -40,7 +40,7 @@ def with_replaced_flag(files: DataFrame) -> DataFrame:
     replaced = materialize(files.select("file_id").join(latest_ids(files), "file_id", "left_anti"))
     strategy = "broadcast" if replaced.count() <= BROADCAST_IDS else "shuffle_hash"
     marks = replaced.withColumn("is_replaced", F.lit(True)).hint(strategy)
-    return on_all_cores(files).join(marks, "file_id", "left").fillna(False, ["is_replaced"])
+    return files.join(marks, "file_id", "left").fillna(False, ["is_replaced"])
 
 
 def current_files(files: DataFrame) -> DataFrame:

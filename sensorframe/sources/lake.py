@@ -41,11 +41,11 @@ def read_lake_records(
 ) -> DataFrame:
     """A feed's raw records, with ``folder_date``, as Spark's own JSON or CSV source reads them with the options given.
 
-    This is the fastest way to read trusted files. Lines that don't fit the schema are left out, but the source
-    overlooks some damage that `parse_lake` reports, such as a second record on a line. Inferring the schema instead of
-    using the declared one finds new fields, at the price of a second pass.
+    This is the fastest way to read trusted files. A line that doesn't fit the schema fails the job, unless `mode` says
+    otherwise, but the source overlooks some damage that `parse_lake` reports, such as a second record on a line.
+    Inferring the schema instead of using the declared one finds new fields, at the price of a second pass.
     """
-    options = {"mode": "DROPMALFORMED", **_FORMAT_OPTIONS[feed], **options}
+    options = {"mode": "FAILFAST", **_FORMAT_OPTIONS[feed], **options}
     reader = spark.read.format(EXTENSIONS[feed]).options(**options)
     reader = reader.option("inferSchema", True) if infer_schema else reader.schema(_RECORDS[feed])
     records = _read_folders(spark, reader, _RECORDS[feed], lake, feed, dates)
@@ -111,7 +111,8 @@ def land_deliveries(files: DataFrame, lake: str) -> None:
     """Lay the text of the current delivered files out as a new lake whose date folders hold both formats.
 
     Files of one date and format are bundled into large ones, as a lake of hourly files per machine would take longer
-    to list and open than to parse. Spark writes the bundles; they are then renamed to get their extension.
+    to list and open than to parse. Spark writes the bundles, as many as their bytes call for; they are then renamed to
+    get their extension.
     """
     spark = files.sparkSession
     root = Location(spark, lake)
@@ -121,7 +122,7 @@ def land_deliveries(files: DataFrame, lake: str) -> None:
         feed_of_file().alias("feed"), F.col("folder_date").alias("date"), "content"
     )
     with temporary_folder(spark, "_landing", parent=lake) as landing, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        texts.write.partitionBy("feed", "date").option("compression", "none").text(landing)
+        texts.hint("rebalance", "feed", "date").write.partitionBy("feed", "date").text(landing, compression="none")
         moves = []
         for feed, extension in EXTENSIONS.items():
             written = Location(spark, landing, f"feed={feed}")

@@ -64,7 +64,15 @@ def test_a_backfill_completes_an_early_daily_run(spark, run, small_fleet, tmp_pa
 def test_a_feed_is_ingested(spark, run, small_fleet, tmp_path):
     assert run("ingest", data=small_fleet, feed="vibration", output=tmp_path) == (0, "")
     expected = defined_rows(small_fleet, "ingest_csv_vibration")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "readings")).select(expected.column_names), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "kind=readings")).select(expected.column_names), expected)
+
+
+def test_a_feed_of_the_lake_is_ingested_with_inferred_types(spark, run, small_fleet, tmp_path):
+    run("land", data=small_fleet, lake=tmp_path / "lake")
+    assert run("infer", lake=tmp_path / "lake", feed="log", output=tmp_path / "log") == (0, "")
+    stored = spark.read.parquet(str(tmp_path / "log"))
+    assert ("metrics.rpm", "double") in stored.dtypes
+    assert stored.count() == defined_rows(small_fleet, "ingest_json_logs").num_rows
 
 
 def test_a_stream_that_is_started_again_repeats_nothing(spark, run, small_fleet, tmp_path):

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.plans.lake.export import export_feed, flatten_sensor_log
+from sensorframe.plans.lake.inferred import hourly_field_means, inferred_schema_ingest, ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.warehouse.refresh import lake_features
 from sensorframe.sources import deliveries
 from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records, stream_lake_readings
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.streaming.aggregates import LiveFeatures
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, defined_rows, plan_of, rows_of
 from tests.tables import at, file_row, log_row, table, vibration_row
 
 FIRST, SECOND = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
@@ -109,7 +110,8 @@ def test_a_missing_lake_is_an_error_rather_than_an_empty_one(spark, tmp_path):
 
 def test_declared_and_inferred_schemas(spark, lake):
     def types(feed: str, column: str, infer_schema: bool) -> str:
-        return read_lake_records(spark, lake, feed, infer_schema=infer_schema).select(column).dtypes[0][1]
+        records = read_lake_records(spark, lake, feed, infer_schema=infer_schema, mode="DROPMALFORMED")
+        return records.select(column).dtypes[0][1]
 
     assert types(LOG, "metrics.hydraulic_psi", infer_schema=False) == "double"
     assert types(LOG, "metrics.hydraulic_psi", infer_schema=True) == "string"
@@ -117,6 +119,50 @@ def test_declared_and_inferred_schemas(spark, lake):
     assert rows_of(inferred) == [(at(0), "A", 50.5, FIRST), (at(0, 10), "A", None, FIRST)]
 
 
+def test_the_plain_reader_loses_no_line_unasked(spark, lake):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        read_lake_records(spark, lake, LOG).collect()
+
+
+def test_new_fields_are_stored_with_inferred_types_and_averaged(spark, lake, tmp_path):
+    news = [
+        '"oil": {"tank": {"litres": 4}}, "OIL": 1, "mixed": 1, "blank": "", "on": true, "both": {"x": 7}, "a`b": NaN',
+        '"oil": {"tank": {"litres": 9, "litres": 6.0}}, "mixed": "2", "blank": 3, "tags": [1, "a"], "both": 5',
+        '"event_time": 1e3, "Equipment_ID": "say \\"hi\\"", "on": null',
+    ]
+    lines = [f"{log_line(at(24), None)[:-1]}, {fields}}}" for fields in news]
+    Path(lake, "date=2026-03-02", "A_log_0100.json").write_text("\n".join([*lines, '{"only_on_a_bad_line": 1}']))
+    stored = ingest_inferred(spark, lake, LOG, str(tmp_path / "table"))
+    types = {field.metadata.get("field_path"): field.dataType.simpleString() for field in stored.schema}
+    assert [types.get(path) for path in ("on", "mixed", "blank", "a`b", "oil", "only_on_a_bad_line")] == [
+        *("boolean", "string", "string", "double"),
+        *(None, None),
+    ]
+    assert rows_of(stored.agg(*map(F.max, ["tags", "both", "Equipment_ID_"]))) == [('[1,"a"]', "{}", 'say "hi"')]
+    assert rows_of(hourly_field_means(stored), "field_path", "window_start", "value_count", "avg_value") == [
+        ("OIL", at(24), 1, 1.0),
+        ("both.x", at(24), 1, 7.0),
+        ("event_time", at(24), 1, 1000.0),
+        ("metrics.engine_temp_c", at(0), 2, 85.0),
+        ("metrics.rpm", at(0), 2, 1800.5),
+        ("metrics.rpm", at(24), 4, 1800.5),
+        ("oil.tank.litres", at(24), 2, 5.0),
+    ]
+
+
+def test_inferred_means_of_the_declared_fields_equal_those_of_the_declared_ingest(spark, fleet):
+    declared = {LOG: "metrics.engine_temp_c", VIBRATION: "vibration_hz"}
+    means = inferred_schema_ingest(spark, fleet).where(F.col("field_path").isin(*declared.values()))
+    expected = defined_rows(fleet, "stream_lake_ingest").drop_columns("reading_count").drop_null()
+    assert_same_rows(means.select(expected.column_names), expected)
+
+
+def test_landing_makes_as_many_files_as_the_bytes_need(spark, tmp_path):
+    files = table(spark, "lake_files", [file_row(number, f"{number}.json", "log") for number in range(50)])
+    land_deliveries(files.repartition(8), str(tmp_path))
+    assert len(texts(tmp_path, "[!.]*.json")) == 1
+
+
 def test_landing_bundles_the_current_files_by_date_and_format(spark, tmp_path):
     files = [
         file_row(1, "a.json", "replaced"),
@@ -152,8 +198,8 @@ def test_bad_lines_go_to_quarantine_with_their_file_and_problem(spark, tmp_path)
     files = [file_row(1, "a.json", "\r\n".join([log_line(at(0), math.nan), "", *bad.values()]))]
     readings = ingest_feed(table(spark, "lake_files", files), LOG, str(tmp_path))
     assert rows_of(readings) == [(FIRST, at(0), "A", "v1", "CAN", None, None, 1800.5)]
-    assert (tmp_path / "readings" / "folder_date=2026-03-01").is_dir()
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert (tmp_path / "kind=readings" / "folder_date=2026-03-01").is_dir()
+    quarantine = spark.read.parquet(str(tmp_path / "kind=quarantine"))
     assert rows_of(quarantine, "file_name", "problem", "line") == [("a.json", *case) for case in bad.items()]
 
 
