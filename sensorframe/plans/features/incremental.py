@@ -1,59 +1,17 @@
-"""A stored feature table that is brought up to date from new readings alone.
-
-Beside its features, each row keeps the sums and counts behind its means. Late readings then enter their hour with
-their proper weight, and old raw rows are never read again.
-"""
+"""The feature table brought up to date from new readings alone. Old raw rows are never read again."""
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import midnight
-from sensorframe.measures import MEASURES
-from sensorframe.operators.resample import resample
-from sensorframe.plans.features.hourly import score_means
-from sensorframe.schemas import EVENT_TIME, FEATURE_COLUMNS, MACHINE, WINDOW_START
+from sensorframe.plans.features.store import FeatureStore
+from sensorframe.schemas import FEATURE_COLUMNS
 from sensorframe.sources.feeds import all_readings
-from sensorframe.sources.scratch import materialize, new_folder
+from sensorframe.sources.scratch import new_folder
 from sensorframe.sources.tables import read_feeds
-from sensorframe.sources.versioned import Batch, VersionedTable
-
-_TOTALS = [f"{measure.name}_{total}" for measure in MEASURES for total in ("sum", "count")]
-
-
-def hourly_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """The sum and count of each measure in `all_readings`, per machine, hour and any further keys."""
-    sums = {f"{measure.name}_sum": F.sum(measure.column) for measure in MEASURES}
-    counts = {f"{measure.name}_count": F.count(measure.column) for measure in MEASURES}
-    return resample(readings, [MACHINE, *keys], EVENT_TIME, sums | counts)
-
-
-def features_from_totals(totals: DataFrame, *aggregates: Column) -> DataFrame:
-    """The feature rows of any number of `hourly_totals` per machine and hour, with their sum and further aggregates."""
-    combined = totals.groupBy(MACHINE, WINDOW_START).agg(*(F.sum(total).alias(total) for total in _TOTALS), *aggregates)
-    means = {measure.average: F.try_divide(f"{measure.name}_sum", f"{measure.name}_count") for measure in MEASURES}
-    return score_means(combined.withColumns(means))
-
-
-def add_readings(table: VersionedTable, readings: DataFrame, batch: Batch) -> None:
-    """Upsert the features of every machine that a batch of `all_readings` touches. A repeated batch is ignored.
-
-    One new hour moves a machine's mean, so all hours of such a machine are filled and scored again.
-    """
-    if table.holds(batch):
-        return
-    number = F.lit(batch.number).cast("long")
-    fresh = hourly_totals(readings).withColumns({"first_batch": number, "last_batch": number})
-    batches = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
-    if not table.exists():
-        table.replace(features_from_totals(fresh, *batches), batch=batch)
-        return
-    fresh, stored = materialize(fresh), table.read()
-    touched = fresh.select(MACHINE).distinct()
-    history = stored.join(touched, MACHINE, "left_semi").select(fresh.columns)
-    rescored = features_from_totals(history.unionByName(fresh), *batches)
-    table.replace(stored.join(touched, MACHINE, "left_anti").unionByName(rescored), batch=batch)
+from sensorframe.sources.versioned import Batch
 
 
 def incremental_feature_refresh(
@@ -63,10 +21,10 @@ def incremental_feature_refresh(
 
     ``hour_status`` says whether an hour's rows all came in the first run, all in the second, or in both.
     """
-    table = VersionedTable(spark, new_folder(spark, "features"))
+    table = FeatureStore(spark, new_folder(spark, "features"))
     log, vibration = read_feeds(spark, data_dir)
     early = F.col("arrived_at") < midnight(second_run_from)
     for number, arrived in enumerate((early, ~early)):
-        add_readings(table, all_readings(log.where(arrived), vibration.where(arrived)), Batch("refresh", number))
+        table.add(all_readings(log.where(arrived), vibration.where(arrived)), Batch("refresh", number))
     status = F.when(F.col("last_batch") == 0, "old").when(F.col("first_batch") == 1, "new").otherwise("amended")
     return table.read().select(*FEATURE_COLUMNS, status.alias("hour_status"))

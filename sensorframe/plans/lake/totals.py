@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.plans.features.incremental import hourly_totals
+from sensorframe.plans.features.totals import hourly_totals
 from sensorframe.sources.feeds import all_readings
 from sensorframe.sources.lake import folder_fingerprints, read_lake_readings
 from sensorframe.sources.versioned import VersionedTable

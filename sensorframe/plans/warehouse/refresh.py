@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.plans.features.hourly import build_features
-from sensorframe.plans.features.incremental import features_from_totals
+from sensorframe.plans.features.hourly import build_features, score_means
+from sensorframe.plans.features.totals import means_from_totals
 from sensorframe.plans.lake.totals import cached_totals
 from sensorframe.plans.warehouse.load import LoadReport, Warehouse, scratch_warehouse
 from sensorframe.schemas import FEATURE_COLUMNS
-from sensorframe.sources.datasets import read_curated_features, write_curated
+from sensorframe.sources.datasets import curated_identity, read_curated_features, write_curated
 from sensorframe.sources.files import Location
 from sensorframe.sources.lake import read_lake_readings, temporary_lake
 from sensorframe.sources.scratch import new_folder, temporary_folder
@@ -36,7 +36,7 @@ def lake_features(spark: SparkSession, lake: str, cache_path: str | None = None)
     With a cache, the result is the same, but only the date folders that changed since its last use are parsed.
     """
     if cache_path:
-        return features_from_totals(cached_totals(spark, lake, cache_path)).select(*FEATURE_COLUMNS)
+        return score_means(means_from_totals(cached_totals(spark, lake, cache_path))).select(*FEATURE_COLUMNS)
     return build_features(read_lake_readings(spark, lake, LOG), read_lake_readings(spark, lake, VIBRATION))
 
 
@@ -61,7 +61,8 @@ class Refresh:
 
     Each attempt is recorded in the warehouse under `run_id` before it starts, and each stage when it has finished.
     Running the same id again, also from a new process after a crash, resumes at the first unfinished stage with the
-    attempts that it has left.
+    attempts that it has left. A finished stage also records what it wrote. If another load has replaced that before
+    the next stage could take it, the stage is done again, which costs no retry.
     """
 
     lake: str
@@ -80,20 +81,20 @@ class Refresh:
         while attempt := self.attempt_next_stage():
             if attempt.error is None:
                 continue
-            if attempt.number > self.retries:
+            if self._failures(attempt.stage) > self.retries:
                 raise RetriesExhausted(f"Run {self.run_id} gave up on {attempt.stage}") from attempt.error
             logger.warning("Run %s will retry %s", self.run_id, attempt.stage, exc_info=attempt.error)
             time.sleep(retry_delay_seconds)
-        return LoadReport(**json.loads((self._records("merge") / "finished").read_text()))
+        return LoadReport(**self._outcome("merge"))
 
     def attempt_next_stage(self) -> Attempt | None:
-        """Try the first unfinished stage once; None if all are finished."""
-        stage = next((stage for stage in STAGES if not (self._records(stage) / "finished").exists()), None)
+        """Try the stage after the last one whose output still stands, once; None if the run is finished."""
+        stage = self._next_stage()
         if stage is None:
             return None
         records = self._records(stage)
-        number = 1 + sum(name.startswith("attempt-") for name in records.names())
-        if number > 1 + self.retries:
+        number = 1 + len(self._numbers(stage, "attempt-"))
+        if self._failures(stage) > self.retries:
             raise RetriesExhausted(f"Run {self.run_id} has no attempt left for {stage}")
         (records / f"attempt-{number}").create_text(self.warehouse.spark.sparkContext.applicationId)
         logger.info("Run %s: %s, attempt %d", self.run_id, stage, number)
@@ -101,18 +102,38 @@ class Refresh:
             outcome = self._perform(stage)
         except Exception as error:
             return Attempt(stage, number, error)
-        (records / "finished").create_text(json.dumps(outcome))
+        (records / f"finished-{number}").create_text(json.dumps(outcome))
         return Attempt(stage, number)
 
-    def _perform(self, stage: str) -> dict | None:
+    def _next_stage(self) -> str | None:
+        if self._outcome("merge") is not None:
+            return None
+        if self._outcome("stage") == self.warehouse.staging.version():
+            return "merge"
+        if self._outcome("transform") == curated_identity(self.warehouse.spark, self.curated_path):
+            return "stage"
+        return "transform"
+
+    def _perform(self, stage: str) -> dict | int | str:
         spark = self.warehouse.spark
         if stage == "merge":
             return dataclasses.asdict(self.warehouse.merge())
         if stage == "stage":
             self.warehouse.stage(read_curated_features(spark, self.curated_path))
-        else:
-            write_curated(self.warehouse.check(lake_features(spark, self.lake, self.cache_path)), self.curated_path)
-        return None
+            return self.warehouse.staging.version()
+        write_curated(self.warehouse.check(lake_features(spark, self.lake, self.cache_path)), self.curated_path)
+        return curated_identity(spark, self.curated_path)
+
+    def _outcome(self, stage: str) -> dict | int | str | None:
+        """What `_perform` returned when the stage last finished."""
+        numbers = self._numbers(stage, "finished-")
+        return json.loads((self._records(stage) / f"finished-{max(numbers)}").read_text()) if numbers else None
+
+    def _failures(self, stage: str) -> int:
+        return len(self._numbers(stage, "attempt-")) - len(self._numbers(stage, "finished-"))
+
+    def _numbers(self, stage: str, kind: str) -> list[int]:
+        return [int(name.removeprefix(kind)) for name in self._records(stage).names() if name.startswith(kind)]
 
     def _records(self, stage: str) -> Location:
         return Location(self.warehouse.spark, self.warehouse.target.root, "_runs", self.run_id, stage)

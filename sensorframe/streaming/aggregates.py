@@ -8,7 +8,7 @@ from sensorframe.measures import MEASURES, VIB
 from sensorframe.operators.lookup import with_group_aggregates
 from sensorframe.operators.resample import resample
 from sensorframe.operators.upsert import keep_greatest
-from sensorframe.plans.features.incremental import add_readings
+from sensorframe.plans.features.store import FeatureStore
 from sensorframe.schemas import EVENT_TIME, FEATURE_COLUMNS, MACHINE, WINDOW_START
 from sensorframe.sources.feeds import all_readings, one_row_per_value, readings
 from sensorframe.sources.scratch import materialize
@@ -23,13 +23,14 @@ class LiveFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.features = self.table("features")
+        self.features = FeatureStore(spark, root)
+        self.tables += [self.features.hours, self.features.days]
 
     def prepare(self, log: DataFrame, vibration: DataFrame) -> DataFrame:
         return all_readings(log, vibration).drop("feed")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        add_readings(self.features, rows, batch)
+        self.features.add(rows, batch)
 
     def result(self) -> DataFrame:
         return self.features.read().select(*FEATURE_COLUMNS)

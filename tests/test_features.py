@@ -7,11 +7,11 @@ import pytest
 from sensorframe.measures import TEMP, VIB
 from sensorframe.operators.resample import align
 from sensorframe.plans.features.hourly import build_features, equipment_features, side_by_side
-from sensorframe.plans.features.incremental import add_readings
+from sensorframe.plans.features.store import MAX_VERSIONS, FeatureStore
 from sensorframe.schemas import CURATED, FEATURE_COLUMNS
 from sensorframe.sources.feeds import all_readings
 from sensorframe.sources.tables import read_feeds
-from sensorframe.sources.versioned import Batch, VersionedTable
+from sensorframe.sources.versioned import KEEP_VERSIONS, Batch
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import at, frame, log_row, table, vibration_row
 
@@ -99,7 +99,28 @@ def test_a_rerun_replaces_the_curated_dataset(spark, small_fleet, awkward_fleet,
 def test_an_incremental_run_that_is_repeated_counts_once(spark, tmp_path):
     first = [log_row("A", at(0), 80.0), log_row("A", at(1)), log_row("B", at(0), 70.0)]
     late = [log_row("A", at(0.5), 90.0), log_row("A", at(2), 95.0)]
-    stored = VersionedTable(spark, str(tmp_path))
+    stored = FeatureStore(spark, str(tmp_path))
     for number, log in [(0, first), (1, late), (1, late), (0, first)]:
-        add_readings(stored, all_readings(*feeds(spark, log)), Batch("daily", number))
+        stored.add(all_readings(*feeds(spark, log)), Batch("daily", number))
     assert_same_rows(stored.read().select(*FEATURE_COLUMNS), build_features(*feeds(spark, first + late)))
+
+
+def test_a_batch_writes_only_its_machine_days_and_old_versions_do_not_pile_up(spark, tmp_path):
+    def hours_on_disk() -> int:
+        return spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "hours")).count()
+
+    # After the first day, every hour takes the temperature with which that day closed.
+    log = [log_row(machine, at(hour), 80.0 + hour if hour < 5 else None) for machine in "ABCD" for hour in range(72)]
+    stored = FeatureStore(spark, str(tmp_path))
+    stored.add(all_readings(*feeds(spark, log)), Batch("live", 0))
+    sizes = []
+    for number in range(1, 21):
+        log.append(log_row("A", at(number), 90.0 + number))
+        stored.add(all_readings(*feeds(spark, log[-1:])), Batch("live", number))
+        sizes.append(hours_on_disk() - 4 * 72)
+    assert sizes[0] == 24 and max(sizes) <= (4 + MAX_VERSIONS + KEEP_VERSIONS) * 24
+    assert len(list(tmp_path.glob("days/data-*/date=2026-03-01"))) == KEEP_VERSIONS
+    expected = build_features(*feeds(spark, log))
+    assert_same_rows(stored.read().select(*FEATURE_COLUMNS), expected)
+    last_day = stored.read([at(48).date()]).select(*FEATURE_COLUMNS)
+    assert_same_rows(last_day, expected.where(expected.window_start >= at(48)))

@@ -114,6 +114,30 @@ def test_a_finished_run_writes_nothing_and_a_new_one_changes_nothing(warehouse,
     assert rows_of(warehouse.target.read()) == loaded
 
 
+@pytest.mark.parametrize(("stages_done", "replaces_curated"), [(1, True), (2, True), (2, False)])
+def test_a_run_that_is_resumed_after_another_load_merges_its_own_rows(
+    spark, warehouse, refresh, tmp_path, stages_done, replaces_curated
+):
+    for _ in range(stages_done):
+        refresh().attempt_next_stage()
+    other_curated = str(tmp_path / ("curated" if replaces_curated else "other"))
+    write_curated(features(spark, [("C", 0, 60.0), ("C", 1, 61.0)]), other_curated)
+    warehouse.load(other_curated)
+    assert refresh(retries=0).attempt_next_stage() == ("transform" if replaces_curated else "stage", 2, None)
+    assert refresh(retries=0).run() == LoadReport(1, 0, 0, True, 0, 1, 6)
+    assert ("B", 0, None) in temperatures(warehouse.target.read())
+
+
+def test_published_names_show_the_latest_load_of_any_job(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "named", "named_staging").publish_names()
+    other_job = Warehouse(spark, str(tmp_path), "named", "named_staging")
+    for rows in ([("A", 0, 80.0)], [("B", 1, 81.0)], [(None, 2, 82.0)]):
+        other_job.stage(features(spark, rows))
+        other_job.merge()
+    assert rows_of(spark.sql("SELECT equipment_id, time_window.end FROM named")) == [("A", at(1)), ("B", at(2))]
+    assert rows_of(spark.sql("SELECT equipment_id, time_window.start FROM named_staging")) == [(None, at(2))]
+
+
 def test_names_that_would_collide_or_escape_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="staging"):
         Warehouse(spark, str(tmp_path), "same", "same")
