@@ -1,4 +1,6 @@
-"""Streams that alert on what was known when a row arrived. They need their input in ``arrived_at`` order."""
+"""Streams that alert on what was known when a row arrived. Their files may come in any order."""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,33 +12,27 @@ from sensorframe.functions.times import HOUR, shift_time, utc_date
 from sensorframe.measures import TEMP
 from sensorframe.operators.lookup import Lookup, join_group_aggregates
 from sensorframe.operators.ranks import running_totals
-from sensorframe.operators.spans import SPAN_END, SPAN_START, slot_spans
+from sensorframe.operators.records import stack
+from sensorframe.operators.spans import SPAN_END, SPAN_START, merge_spans, slot_spans
 from sensorframe.schemas import EVENT_TIME, MACHINE
 from sensorframe.sources.feeds import machine_rows, readings_of
 from sensorframe.sources.scratch import materialize
-from sensorframe.sources.versioned import Batch
+from sensorframe.sources.versioned import Batch, VersionedTable
 from sensorframe.streaming.job import StreamJob
 
 _SUMS = ["part_count", "distance_sum", "square_sum"]
 
 
-def _advance_clock(known: DataFrame, fresh: DataFrame, first: str, last: str) -> tuple[int | None, int | None]:
-    """The latest arrival, in epoch microseconds, before and after a micro-batch; `first` and `last` bound a row's.
-
-    A batch that goes back in time fails the job, which is better than storing alerts that can't be taken back.
-    """
-    before = known.agg(F.unix_micros(F.max(last))).first()[0]
-    earliest, latest = fresh.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
-    if None not in (before, earliest) and earliest < before:
-        raise ValueError("This job needs its input in arrived_at order, but a micro-batch goes back in time")
-    return before, before if latest is None else latest
+def _dates_from(table: VersionedTable, first: dt.date) -> list[dt.date]:
+    return [date for date in table.dates() if date >= first]
 
 
 class RunningZScore(StreamJob):
     """Appends an alert for each temperature that is abnormal given the machine's readings that arrived before it.
 
     Per machine it remembers two summaries: one of its latest delivery, more of which may be in the next micro-batch,
-    and one of everything earlier.
+    and one of everything earlier. That is all it reads while its input comes in order of arrival. If a machine's rows
+    were overtaken by later ones, that machine alone is scored again from their arrival on, from the stored readings.
     """
 
     inputs = ("sensor_log",)
@@ -47,26 +43,58 @@ class RunningZScore(StreamJob):
         self.threshold = threshold
         self.alerts = self.table("alerts", utc_date("arrived_at"))
         self.summaries = self.table("summaries")
+        self.readings = self.table("readings", utc_date("arrived_at"))
+        self.deliveries = self.table("deliveries", utc_date("arrived_at"))
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return readings_of(log, TEMP).select(MACHINE, EVENT_TIME, "arrived_at", TEMP.column)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self.summaries.holds(batch):
-            return
         fresh = materialize(rows.groupBy(MACHINE, "arrived_at").agg(*named(part_summary(TEMP.column))))
+        if not self.summaries.holds(batch):
+            self._score(rows, fresh, batch)
+        self.readings.append(rows, batch)
+        self.deliveries.append(fresh, batch)
+
+    def _score(self, rows: DataFrame, fresh: DataFrame, batch: Batch) -> None:
         known = self.summaries.read_or_empty(fresh)
-        _advance_clock(known, fresh, "arrived_at", "arrived_at")
+        overtaken, first_date = self._overtaken(known, fresh) if self.summaries.exists() else (None, None)
+
+        def since_overtaken(stored: DataFrame, how: str) -> DataFrame:
+            is_later = (F.col(MACHINE) == F.col("machine")) & (F.col("arrived_at") >= F.col("since"))
+            return stored.join(overtaken.toDF("machine", "since"), is_later, how)
+
+        if first_date:
+            in_full = self.deliveries.read().join(overtaken, MACHINE, "left_semi")
+            known = known.join(overtaken, MACHINE, "left_anti").unionByName(in_full)
+            stored = self.readings.read(_dates_from(self.readings, first_date))
+            rows = rows.unionByName(since_overtaken(stored, "left_semi"))
         deliveries = materialize(self._anchored(known.unionByName(fresh)))
-        alerts = materialize(
+        alerts = materialize(self._alerts(rows, deliveries))
+        standing, dates = self.alerts.read_touched_by(alerts), []
+        kept = alerts.limit(0)
+        if first_date:
+            dates = _dates_from(self.alerts, first_date)
+            standing, kept = (since_overtaken(old, "left_anti") for old in (standing, self.alerts.read(dates)))
+        self.alerts.replace(kept.unionByName(alerts.join(standing, rows.columns, "left_anti")), dates, batch)
+        self.summaries.replace(self._condensed(deliveries), batch=batch)
+
+    @staticmethod
+    def _overtaken(known: DataFrame, fresh: DataFrame) -> tuple[DataFrame, dt.date | None]:
+        """The machines with new rows that arrived before known ones, ``since`` when, and the first date of all that."""
+        earliest = fresh.groupBy(MACHINE).agg(F.min("arrived_at").alias("since"))
+        latest = known.groupBy(MACHINE).agg(F.max("arrived_at").alias("latest"))
+        machines = materialize(earliest.join(latest, MACHINE).where(F.col("since") < F.col("latest")).drop("latest"))
+        return machines, machines.agg(utc_date(F.min("since"))).first()[0]
+
+    def _alerts(self, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+        return (
             Lookup(materialize(self._baselines(deliveries)), [MACHINE, "arrived_at"])
             .attach_to(rows)
             .select(*rows.columns, "baseline_count", z_score(TEMP.column, "mean", "deviation").alias("z_score"))
             .where(F.col("z_score") > self.threshold)
             .distinct()
         )
-        self.alerts.append(alerts.join(self.alerts.read_touched_by(alerts), rows.columns, "left_anti"), batch)
-        self.summaries.replace(self._condensed(deliveries), batch=batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -120,7 +148,9 @@ def stream_running_zscore(spark: SparkSession, data_dir: str, root: str | None =
 class SilenceAlerts(StreamJob):
     """Stores an alert as soon as a machine has delivered nothing for too long, and completes it when it comes back.
 
-    The clock is the latest arrival from any machine, so a replay gives the same alerts as a live run.
+    The clock is the latest arrival from any machine, so a replay gives the same alerts as a live run. A machine was in
+    contact from its first to its last arrival, but for its stored silences. New arrivals are merged into those spans,
+    so their order doesn't matter. Silences are partitioned by their end, and dates before a new arrival aren't read.
     """
 
     inputs = ("sensor_log",)
@@ -128,33 +158,36 @@ class SilenceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, silence_seconds: int = 3 * HOUR):
         super().__init__(spark, root)
         self.silence_seconds = silence_seconds
-        self.alerts = self.table("alerts", utc_date("last_heard"))
-        self.last_contacts = self.table("last_contacts")
+        self.alerts = self.table("alerts", F.coalesce(utc_date("resumed_at"), F.lit(dt.date.max)))
+        self.machines = self.table("machines")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return machine_rows(log).select(MACHINE, "arrived_at")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self.last_contacts.holds(batch):
-            return
         fresh = materialize(slot_spans(rows, [MACHINE], "arrived_at", self.silence_seconds))
-        known = self.last_contacts.read_or_empty(fresh)
-        before, now = (
-            F.timestamp_micros(F.lit(micros).cast("long"))
-            for micros in _advance_clock(known, fresh, SPAN_START, SPAN_END)
-        )
-        contacts = known.unionByName(fresh)
-        silences = contacts.select(
+        known = self.machines.read_or_empty(fresh)
+        ends = stack([fresh, known.drop(SPAN_START)]).agg(utc_date(F.min(SPAN_START)), F.unix_micros(F.max(SPAN_END)))
+        first_date, clock = ends.first()
+        dates = _dates_from(self.alerts, first_date or dt.date.max)
+        contacts = stack([fresh, self._contacts(known, dates)]) if self.alerts.exists() else fresh
+        silences = merge_spans(contacts, [MACHINE], self.silence_seconds).select(
             MACHINE,
             F.col(SPAN_END).alias("last_heard"),
             shift_time(SPAN_END, self.silence_seconds).alias("alert_at"),
             F.lead(SPAN_START).over(Window.partitionBy(MACHINE).orderBy(SPAN_END)).alias("resumed_at"),
         )
-        is_due = F.col("alert_at") < F.coalesce("resumed_at", now)
-        is_news = F.isnotnull("resumed_at") | before.isNull() | (F.col("alert_at") >= before)
-        self.alerts.upsert(materialize(silences.where(is_due & is_news)), [MACHINE, "last_heard"], batch)
-        latest = [F.max(SPAN_END).alias(name) for name in (SPAN_START, SPAN_END)]
-        self.last_contacts.replace(contacts.groupBy(MACHINE).agg(*latest), batch=batch)
+        is_due = F.col("alert_at") < F.coalesce("resumed_at", F.timestamp_micros(F.lit(clock).cast("long")))
+        self.alerts.replace(silences.where(is_due), dates, batch)
+        extent = {SPAN_START: F.min(SPAN_START), SPAN_END: F.max(SPAN_END)}
+        self.machines.replace(known.unionByName(fresh).groupBy(MACHINE).agg(*named(extent)), batch=batch)
+
+    def _contacts(self, machines: DataFrame, dates: list[dt.date]) -> DataFrame:
+        """Each machine's whole span of arrivals, cut at the silences that ended on the given dates."""
+        silences = self.alerts.read(dates).where(F.isnotnull("resumed_at")).withColumnRenamed("last_heard", SPAN_END)
+        machine = Window.partitionBy(MACHINE)
+        start = F.coalesce(F.lag("resumed_at").over(machine.orderBy(SPAN_END)), F.min(SPAN_START).over(machine))
+        return stack([machines, silences]).select(MACHINE, start.alias(SPAN_START), SPAN_END)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import MINUTE, seconds_between, shift_time, utc_date
-from sensorframe.measures import TEMP, VIB, Measure
+from sensorframe.measures import TEMP, VIB
 from sensorframe.operators.asof import band_join
+from sensorframe.operators.blocks import BLOCK, in_blocks
 from sensorframe.operators.records import stack
 from sensorframe.operators.spans import SPAN_END, SPAN_START, merge_spans, slot_spans
 from sensorframe.operators.upsert import unseen_rows
@@ -17,6 +18,14 @@ from sensorframe.sources.scratch import materialize
 from sensorframe.sources.versioned import Batch
 from sensorframe.streaming.job import StreamJob
 
+_EPOCH = dt.date(1970, 1, 1).toordinal()
+
+
+def _dates_near(rows: DataFrame, start: str, end: str, seconds: int) -> list[dt.date]:
+    """The UTC dates within so many seconds of any row's stretch of time."""
+    dates = F.explode(F.sequence(utc_date(shift_time(start, -seconds)), utc_date(shift_time(end, seconds))))
+    return rows.select(dates.alias("date")).agg(F.collect_set("date")).first()[0]
+
 
 class OverheatSpells(StreamJob):
     """Keeps chains of readings above the normal band. Short ones are stored too, as late readings may extend them."""
@@ -27,7 +36,7 @@ class OverheatSpells(StreamJob):
         super().__init__(spark, root)
         self.gap_seconds = gap_seconds
         self.min_seconds = min_seconds
-        self.spells = self.table("spells", utc_date(SPAN_END))
+        self.spells = self.table("spells", utc_date(SPAN_END), summary=F.min(F.unix_date(utc_date(SPAN_START))))
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return readings_of(log, TEMP).where(F.col(TEMP.column) > TEMP.high).select(MACHINE, EVENT_TIME, TEMP.column)
@@ -41,11 +50,10 @@ class OverheatSpells(StreamJob):
         self.spells.replace(merge_spans(spans, [MACHINE], self.gap_seconds, combined), dates, batch)
 
     def _dates_within_reach(self, fresh: DataFrame) -> list[dt.date]:
-        """The partitions with a spell that a new span could join. A new span is shorter than the gap."""
-        touched = F.lit(self.spells.dates_of(fresh)).cast("array<date>")
-        first = utc_date(shift_time(SPAN_START, -self.gap_seconds))
-        last = utc_date(shift_time(SPAN_END, 2 * self.gap_seconds))
-        return self.spells.dates_of(self.spells.read().where(F.exists(touched, lambda day: day.between(first, last))))
+        """The partitions that may hold a spell that a new span joins, judged by the manifest alone."""
+        near = _dates_near(fresh, SPAN_START, SPAN_END, self.gap_seconds)
+        covered = [(dt.date.fromordinal(_EPOCH + first), last) for last, first in self.spells.summaries()]
+        return [last for first, last in covered if any(first <= date <= last for date in near)]
 
     def result(self) -> DataFrame:
         lasting = self.spells.read().where(seconds_between(SPAN_START, SPAN_END) >= self.min_seconds)
@@ -78,25 +86,27 @@ class JointSpikes(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         offered = materialize(rows.distinct())
-        reach = dt.timedelta(days=1, seconds=self.within_seconds)
-        touched = self.spikes.dates_of(offered)
-        nearby = [date for date in self.spikes.dates() if any(abs(date - other) <= reach for other in touched)]
-        known = self.spikes.read_or_empty(offered, nearby)
+        known = materialize(self._stored_near(offered)) if self.spikes.exists() else offered.limit(0)
         new = materialize(unseen_rows(offered, known))
-        spikes = stack([new.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+        pairs = self._pairs(new, new.unionByName(known)).unionByName(self._pairs(known, new))
+        self.pairs.append(pairs, batch)
+        self.spikes.append(new, batch)
 
-        def side(measure: Measure, name: str) -> DataFrame:
-            names = {EVENT_TIME: f"{name}_time", "is_new": f"{name}_is_new"}
-            return spikes.where(F.col("measure") == measure.name).drop("measure").withColumnsRenamed(names)
+    def _stored_near(self, offered: DataFrame) -> DataFrame:
+        """The stored spikes of the same machines in the hours that an offered one can reach."""
+        reach = self.within_seconds
+        stored = in_blocks(self.spikes.read(_dates_near(offered, EVENT_TIME, EVENT_TIME, reach)), EVENT_TIME)
+        hours = in_blocks(offered, EVENT_TIME, look_back=reach, look_ahead=reach).select(MACHINE, BLOCK).distinct()
+        return stored.join(hours, [MACHINE, BLOCK], "left_semi").drop(BLOCK)
 
+    def _pairs(self, for_temp: DataFrame, for_vibration: DataFrame) -> DataFrame:
         times = ("temp_time", "vibration_time")
-        pairs = (
-            band_join(side(TEMP, "temp"), side(VIB, "vibration"), [MACHINE], *times, self.within_seconds)
-            .where(F.col("temp_is_new") | F.col("vibration_is_new"))
-            .select(MACHINE, *times, seconds_between(*times).alias("offset_seconds"))
+        sides = (
+            spikes.where(F.col("measure") == measure.name).select(MACHINE, F.col(EVENT_TIME).alias(time))
+            for spikes, measure, time in zip((for_temp, for_vibration), (TEMP, VIB), times)
         )
-        self.pairs.append(pairs, batch)
-        self.spikes.append(new, batch)
+        pairs = band_join(*sides, [MACHINE], *times, self.within_seconds)
+        return pairs.select(MACHINE, *times, seconds_between(*times).alias("offset_seconds"))
 
     def result(self) -> DataFrame:
         return self.pairs.read()

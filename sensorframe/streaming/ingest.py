@@ -1,5 +1,7 @@
 """Streams that store readings: from delivered files, and from a feed that repeats itself."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,10 @@ from sensorframe.streaming.job import StreamJob
 
 
 class LakeIngest(StreamJob):
-    """Keeps a table of parsed readings per feed, in which a file replaces any with its name and a lower id."""
+    """Keeps a table of parsed readings per feed, in which a file replaces any with its name and a lower id.
+
+    Readings are only ever appended. Those of a replaced file are hidden at once, and dropped by the next compaction.
+    """
 
     inputs = ("lake_files",)
 
@@ -40,21 +45,29 @@ class LakeIngest(StreamJob):
         accepted = materialize(offered.join(known, FILE_KEY, "left").where(is_newer))
         files = on_all_cores(rows).join(accepted.select("file_id"), "file_id", "left_semi")
 
-        parsed = {feed: parse_files(files_of(files, feed), feed) for feed in self.readings}
+        parsed = {feed: materialize(parse_files(files_of(files, feed), feed)) for feed in self.readings}
         for feed, table in self.readings.items():
-            fresh = good_readings(parsed[feed], feed, "file_id", "folder_date")
-            replaced = files_of(accepted, feed).select("folder_date", F.col("replaced_id").alias("file_id")).dropna()
-            dates = table.dates_of(replaced)
-            kept = table.read_or_empty(fresh, dates).join(replaced.select("file_id"), "file_id", "left_anti")
-            table.replace(kept.unionByName(fresh), dates, batch)
+            table.append(good_readings(parsed[feed], feed, "file_id", "folder_date"), batch)
         self.quarantine.append(stack(bad_lines(lines, *FILE_COLUMNS) for lines in parsed.values()), batch)
         self.current_files.upsert(accepted.select(offered.columns), FILE_KEY, batch)
 
+    def compact(self, max_folders: int) -> None:
+        for table in self.readings.values():
+            table.compact(max_folders, self._of_current_files)
+        super().compact(max_folders)
+
+    def current_readings(self, feed: str, dates: list[dt.date] | None = None) -> DataFrame:
+        """A feed's readings, of all or some date folders."""
+        return self._of_current_files(self.readings[feed].read(dates), dates)
+
+    def _of_current_files(self, stored: DataFrame, dates: list[dt.date] | None) -> DataFrame:
+        return stored.join(self.current_files.read(dates).select("file_id"), "file_id", "left_semi")
+
     def result(self) -> DataFrame:
         """The stored readings counted per feed, machine and hour, with the mean of the feed's first measure."""
         values = per_feed(
-            self.readings[LOG].read(),
-            self.readings[VIBRATION].read(),
+            self.current_readings(LOG),
+            self.current_readings(VIBRATION),
             lambda rows, _, measures: rows.select(MACHINE, EVENT_TIME, F.col(measures[0].column).alias("value")),
         )
         summary = {"reading_count": F.count("*"), "avg_value": F.avg("value")}

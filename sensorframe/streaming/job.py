@@ -44,11 +44,16 @@ class StreamJob(abc.ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def table(self, name: str, date: Column | None = None) -> VersionedTable:
+    def table(self, name: str, date: Column | None = None, summary: Column | None = None) -> VersionedTable:
         """Declare one of the job's tables."""
-        self.tables.append(VersionedTable(self.spark, posixpath.join(self.root, name), date))
+        self.tables.append(VersionedTable(self.spark, posixpath.join(self.root, name), date, summary=summary))
         return self.tables[-1]
 
+    def compact(self, max_folders: int) -> None:
+        """Merge the files that micro-batches have appended."""
+        for table in self.tables:
+            table.compact(max_folders)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"5 minutes"``."""
         checkpoint = Location(self.spark, self.root, "_checkpoint")
@@ -77,5 +82,4 @@ class StreamJob(abc.ABC):
     def _process(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.apply(rows, Batch("stream", number))
-        for table in self.tables:
-            table.compact(MAX_FOLDERS)
+        self.compact(MAX_FOLDERS)

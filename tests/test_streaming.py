@@ -12,16 +12,15 @@ from sensorframe.catalog import STREAM_JOBS
 from sensorframe.sources.files import Location
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.sources.tables import table_path
-from sensorframe.streaming.aggregates import HourlyVibration
-from sensorframe.streaming.alerts import RunningZScore, SilenceAlerts
+from sensorframe.sources.versioned import VersionedTable
+from sensorframe.streaming.aggregates import HourlyVibration, LiveFeatures
+from sensorframe.streaming.alerts import SilenceAlerts
 from sensorframe.streaming.events import JointSpikes, OverheatSpells
 from sensorframe.streaming.ingest import LakeIngest, VibrationDedupe
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined_rows, rows_of
 from tests.tables import arrow_table, at, file_row, log_row, vibration_row
 
-IN_ARRIVAL_ORDER = (RunningZScore, SilenceAlerts)
-
 
 class Inbox:
     """Input tables that grow by one file at a time, with a job that is restarted after each delivery."""
@@ -43,10 +42,10 @@ class Inbox:
         return type(self.job).catch_up(self.job.spark, self._folder, self.job.root)
 
 
-def deliveries(job_class, shares: list[float]) -> list[list[list[dict]]]:
+def deliveries(job_class, shares: list[float], in_arrival_order: bool = False) -> list[list[list[dict]]]:
     """The job's awkward input, cut at those shares. Cuts fall inside hours, spells and rows that arrived together."""
     tables = [awkward_tables()[name] for name in job_class.inputs]
-    if job_class in IN_ARRIVAL_ORDER:
+    if in_arrival_order:
         tables = [sorted(rows, key=lambda row: row["arrived_at"]) for rows in tables]
     cuts = itertools.pairwise([0, *shares, 1])
     return [[rows[int(start * len(rows)) : int(end * len(rows))] for rows in tables] for start, end in cuts]
@@ -63,8 +62,7 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_fleet, tmp_pat
 
     def in_several_batches():
         inbox = Inbox(spark, job_class, tmp_path / "calm")
-        parts = deliveries(job_class, [0.3, 0.3, 0.7])
-        for part in parts if job_class in IN_ARRIVAL_ORDER else reversed(parts):
+        for part in reversed(deliveries(job_class, [0.3, 0.3, 0.7])):
             result = inbox.deliver(*part).catch_up()
         return result
 
@@ -85,6 +83,61 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_fleet, tmp_pat
             assert_same_rows(run.result(), defined_rows(awkward_fleet, f"stream_{name}"))
 
 
+@pytest.mark.parametrize("name", ["running_zscore", "silence_alerts"])
+def test_alerts_on_arrivals_are_the_same_from_an_unsorted_log_file_by_file(spark, small_fleet, tmp_path, name):
+    log = pq.read_table(table_path(small_fleet, "sensor_log")).to_pylist()
+    inbox = Inbox(spark, STREAM_JOBS[name], tmp_path)
+    for files in ([0, 1, 2, 3], [4, 5]):
+        for number in files:
+            inbox.deliver(log[number::6])
+        STREAM_JOBS[name](spark, inbox.job.root).follow(str(tmp_path), maxFilesPerTrigger=1).awaitTermination()
+    assert_same_rows(inbox.job.result(), defined_rows(small_fleet, f"stream_{name}"))
+
+
+@pytest.mark.parametrize("name", ["running_zscore", "silence_alerts"])
+def test_input_in_order_of_arrival_rewrites_no_earlier_day_of_alerts(spark, awkward_fleet, tmp_path, name):
+    inbox = Inbox(spark, STREAM_JOBS[name], tmp_path)
+    first, *later = deliveries(STREAM_JOBS[name], [0.5, 0.7], in_arrival_order=True)
+    inbox.deliver(*first).catch_up()
+    past = [date for date in inbox.job.alerts.dates() if date < first[0][-1]["arrived_at"].date()]
+    written = inbox.job.alerts.read(past).inputFiles()
+    for part in later:
+        result = inbox.deliver(*part).catch_up()
+    assert written and set(written) <= set(result.inputFiles())
+    assert_same_rows(result, defined_rows(awkward_fleet, f"stream_{name}"))
+
+
+def month_of(job_class, days: range) -> list[list[dict]]:
+    """Made-up input that gives each of the jobs something to store for two machines at noon of every day."""
+    noons = [(machine, day, at(24 * day + 12)) for machine in "AB" for day in days]
+    inputs = {
+        "sensor_log": [log_row(machine, noon, 200.0) for machine, _, noon in noons],
+        "vibration_feed": [vibration_row(machine, noon, 150.0) for machine, _, noon in noons],
+        "lake_files": [
+            file_row(number, f"{machine}.csv", f"{noon:%FT%TZ},{machine},50", day)
+            for number, (machine, day, noon) in enumerate(noons, start=100 * days.start)
+        ],
+    }
+    return [inputs[name] for name in job_class.inputs]
+
+
+@pytest.mark.parametrize("job_class", [LakeIngest, JointSpikes, OverheatSpells, LiveFeatures])
+def test_a_small_batch_reads_only_its_own_day_of_a_month(spark, tmp_path, monkeypatch, job_class):
+    inbox = Inbox(spark, job_class, tmp_path)
+    inbox.deliver(*month_of(job_class, range(30))).catch_up()
+    read, files = VersionedTable.read, []
+
+    def recording_read(table: VersionedTable, dates=None):
+        files.extend(read(table, dates).inputFiles())
+        return read(table, dates)
+
+    monkeypatch.setattr(VersionedTable, "read", recording_read)
+    inbox.deliver(*(rows[:1] for rows in month_of(job_class, range(9, 10))))
+    inbox.job.follow(str(tmp_path)).awaitTermination()
+    assert {Path(name).parent.name for name in files} == {"date=2026-03-10"}
+    assert not any("_readings" in name for name in files)
+
+
 def test_a_job_on_an_interval_picks_up_new_files(spark, tmp_path):
     inbox = Inbox(spark, HourlyVibration, tmp_path).deliver([])
     query = inbox.job.follow(str(tmp_path), every="1 second")
@@ -123,8 +176,8 @@ def test_a_silence_is_stored_before_the_machine_returns(spark, tmp_path):
     assert heard(("A", at(0)), ("B", at(3))) == []
     assert heard(("B", at(3, 1))) == [("A", at(0), at(3), None)]
     assert heard(("A", at(5))) == [("A", at(0), at(3), at(5))]
-    with pytest.raises(StreamingQueryException, match="arrived_at order"):
-        heard(("A", at(1)))
+    assert heard(("A", at(1))) == [("A", at(1), at(4), at(5))]
+    assert heard(("A", at(2)), ("A", at(-30))) == [("A", at(-30), at(-27), at(0))]
 
 
 def test_late_rows_are_set_aside(spark, tmp_path):
@@ -156,3 +209,6 @@ def test_an_empty_file_replaces_its_readings_for_good(spark, tmp_path):
     assert rows_of(inbox.deliver([file_row(3, "a.csv", "")]).catch_up()) == []
     assert rows_of(inbox.deliver([file_row(2, "a.csv", text)]).catch_up()) == []
     assert rows_of(inbox.job.quarantine.read(), "file_id", "problem") == [(1, "malformed")]
+    assert inbox.job.readings["vibration"].read().count() == 1
+    inbox.job.compact(max_folders=0)
+    assert inbox.job.readings["vibration"].read().count() == 0
