@@ -10,11 +10,13 @@ from tests.compare import assert_same_rows, defined_rows
 
 DEFINED = [name for name in all_queries() if has_definition(name)]
 UNDEFINED = [name for name in all_queries() if not has_definition(name)]
+# Runs of these would take each other's table names.
+USING_THE_CATALOG = ["named_warehouse_tables"]
 
 
 def results(spark, name: str, *folders: str):
     """The query's rows for each folder. Tiny jobs mostly wait for planning, so they run side by side."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(1 if name in USING_THE_CATALOG else None) as pool:
         return list(pool.map(lambda folder: all_queries()[name](spark, folder).toArrow(), folders))
 
 
