@@ -30,7 +30,7 @@ from sensorframe.llm.pre_tokens import ID_BYTES, EncodingCache, binary_array
 from sensorframe.llm.rows import text_or_empty
 from sensorframe.llm.tables import read_documents
 from sensorframe.llm.vocabularies import LibraryTokenizer, read_tokenizer_file, tokenizer_path
-from sensorframe.llm.workers import PerWorker, slices
+from sensorframe.llm.workers import PerWorker, slices, use_small_batches
 from sensorframe.sources.datasets import IncompleteDataset
 from sensorframe.sources.files import Location
 from sensorframe.sources.scratch import new_folder
@@ -116,6 +116,7 @@ def write_token_store(
     content = read_tokenizer_file(tokenizer_file)
     LibraryTokenizer(content).require_word_boundaries()
     cache = PerWorker(spark, lambda file: EncodingCache(LibraryTokenizer(file).encode_pre_tokens), content)
+    use_small_batches(spark)
     (store / "codes").make_folder()
     codes_uri = (store / "codes").uri()
 

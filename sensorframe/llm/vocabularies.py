@@ -1,6 +1,7 @@
 """Tokenizer files, and encoding with the library that a file belongs to."""
 
 import os
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from sensorframe.llm.pre_tokens import TEXT_START, split_pre_tokens
 
 MAX_FILE_BYTES = 64 * 1024 * 1024
 
+# Pre-tokens per call of the library, whose results take a kilobyte each.
+_GROUP = 512
 _PROBE = " It is one of the  best, isn't it ? In 2024 1 2 3\n\n de la \t naïve . . . x "
 
 
@@ -45,7 +48,8 @@ class LibraryTokenizer:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         if self._is_json:
-            return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+            calls = (self._library.encode_batch_fast(few, add_special_tokens=False) for few in batched(texts, _GROUP))
+            return [encoding.ids for encodings in calls for encoding in encodings]
         return self._library.encode(texts, num_threads=1) if texts else []
 
     def encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[list[int]]:

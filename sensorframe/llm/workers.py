@@ -14,6 +14,17 @@ from sensorframe.llm.rows import text_or_empty
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python about a slice at a time.
+
+    The default of 64 MB suits narrow rows. Of texts, each task would hold several copies that large outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
     """Consecutive runs of values, each at most `SLICE_BYTES` larger than its first value. No value is cut."""
@@ -32,6 +43,7 @@ def map_texts(text: ColumnOrName, kernel: Callable[[pa.Array], pa.Array], result
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in text_slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(text_or_empty(text))
 
 
