@@ -13,7 +13,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.pre_tokens import ID_BYTES, TEXT_START, WORD_MARK, EncodingCache, binary_array, binary_parts
+from sensorframe.llm.pre_tokens import (
+    ID_BYTES,
+    TEXT_START,
+    WORD_MARK,
+    EncodingCache,
+    binary_array,
+    binary_parts,
+    separable_marks,
+)
 from sensorframe.llm.rows import with_fields
 from sensorframe.llm.tables import read_documents
 from sensorframe.llm.viterbi import SharedPrefixViterbi
@@ -47,7 +55,7 @@ class PieceCodec:
         self._added_prefix = b" " if model.normalize("a").startswith(WORD_MARK) else b""
         scores = {piece: model.get_score(piece_id) for piece, (piece_id,) in self._ids.items()}
         self._viterbi = SharedPrefixViterbi(scores, is_bpe=not self._is_unigram())
-        self._cache = EncodingCache(self._encode_words, capacity=400_000)
+        self._cache = EncodingCache(self._encode_words, separable_marks(self._ids))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [self._model.normalize(text).replace(WORD_MARK, " ") for text in texts.to_pylist()]

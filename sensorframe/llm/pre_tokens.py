@@ -1,12 +1,14 @@
 """Pre-tokens: the stretches of a text that a subword tokenizer encodes independently of each other.
 
-A text is cut before every space that doesn't follow white space, so most pre-tokens are a space and a word. The first
-of each text begins with `TEXT_START`, since tokenizers treat that place specially. A corpus repeats its pre-tokens so
-often that nearly all can be looked up instead of encoded.
+A text is cut before every space that doesn't follow white space, and between a letter and a punctuation mark if no
+token joins the two. Most pre-tokens are thus a space and a word. The first of each text begins with `TEXT_START`, since
+tokenizers treat that place specially. A corpus repeats its pre-tokens so often that nearly all can be looked up.
 """
 
+import re
+import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +48,23 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def split_pre_tokens(texts: pa.Array) -> pa.LargeListArray:
-    """The pre-tokens of each text, as UTF-8. Even an empty text has one."""
+def separable_marks(vocabulary: Iterable[str]) -> bytes:
+    """The ASCII punctuation marks that no token has right after an ASCII letter."""
+    joined = set(re.findall("(?<=[A-Za-z]).", "\n".join(vocabulary)))
+    return "".join(mark for mark in string.punctuation if mark not in joined).encode()
+
+
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
+def split_pre_tokens(texts: pa.Array, marks: bytes = b"") -> pa.LargeListArray:
+    """The pre-tokens of each text as UTF-8, given a tokenizer's `separable_marks`. Even an empty text has one."""
     data, text_offsets = binary_parts(pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b""))
-    places = np.flatnonzero((data == ord(" ")) | (data == TEXT_START[0]))
-    after_blank = _BLANK_ENDINGS[data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")]
-    offsets = np.append(places[~after_blank | (data[places] == TEXT_START[0])], len(data))
+    places = np.flatnonzero(_among(data, TEXT_START + b" " + marks))
+    second_last, last, here = (data.take(places - back, mode="clip") for back in (2, 1, 0))
+    is_cut = np.where(here == ord(" "), ~_BLANK_ENDINGS[second_last, last], _among(last, string.ascii_letters.encode()))
+    offsets = np.append(places[is_cut | (here == TEXT_START[0])], len(data))
     return pa.LargeListArray.from_arrays(np.searchsorted(offsets, text_offsets), binary_array(data, offsets))
 
 
@@ -63,8 +76,9 @@ class EncodingCache:
 
     LONGEST_BYTES = 48
 
-    def __init__(self, encode: Encoder, capacity: int = 600_000):
+    def __init__(self, encode: Encoder, marks: bytes = b"", capacity: int = 600_000):
         self._encode = encode
+        self._marks = marks
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
@@ -80,7 +94,7 @@ class EncodingCache:
 
     def ids_of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets at which each text's ids start and end."""
-        pre_tokens = split_pre_tokens(texts)
+        pre_tokens = split_pre_tokens(texts, self._marks)
         ids, offsets = self.ids_of_pre_tokens(pre_tokens.values)
         return ids, offsets[pre_tokens.offsets.to_numpy()]
 

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.pre_tokens import EncodingCache, binary_parts, split_pre_tokens
+from sensorframe.llm.pre_tokens import binary_parts, split_pre_tokens
 from sensorframe.llm.rows import sample_about, text_or_empty
 from sensorframe.llm.tables import read_documents
 from sensorframe.llm.vocabularies import LibraryTokenizer, read_tokenizer_file, tokenizer_path
@@ -87,10 +87,11 @@ class LengthTable:
 class _TwoTierCounter:
     def __init__(self, tokenizer_file: bytes, keys: np.ndarray, lengths: np.ndarray):
         self._table = LengthTable(keys, lengths)
-        self._cache = EncodingCache(LibraryTokenizer(tokenizer_file).encode_pre_tokens)
+        self._tokenizer = LibraryTokenizer(tokenizer_file)
+        self._cache = self._tokenizer.cache()
 
     def count(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = split_pre_tokens(texts)
+        pre_tokens = split_pre_tokens(texts, self._tokenizer.marks)
         lengths = self._table.get(pre_tokens.values)
         missed = np.flatnonzero(lengths == MISSING)
         _, offsets = self._cache.ids_of_pre_tokens(pre_tokens.values.take(missed))
@@ -98,13 +99,13 @@ class _TwoTierCounter:
         return pa.array(np.add.reduceat(lengths, pre_tokens.offsets.to_numpy()[:-1]))
 
 
-def frequent_pre_tokens(documents: DataFrame, text_column: str, size: int, sample_size: int) -> pa.Array:
+def frequent_pre_tokens(documents: DataFrame, text_column: str, marks: bytes, size: int, sample_size: int) -> pa.Array:
     """Up to `size` of the commonest short pre-tokens in a sample of at most `sample_size` documents."""
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for texts in (texts for batch in batches for texts in text_slices(batch[0])):
-            pre_tokens = split_pre_tokens(texts).values
+            pre_tokens = split_pre_tokens(texts, marks).values
             short = pre_tokens.filter(pc.less(pc.binary_length(pre_tokens), KEY_BYTES))
             counts.update(short.to_numpy(zero_copy_only=False).tolist())
             if len(counts) > 4 * size:
@@ -130,8 +131,7 @@ def count_tokens(
     """
     content = read_tokenizer_file(tokenizer_file)
     tokenizer = LibraryTokenizer(content)
-    tokenizer.require_word_boundaries()
-    frequent = frequent_pre_tokens(documents, text_column, table_size, sample_size)
+    frequent = frequent_pre_tokens(documents, text_column, tokenizer.marks, table_size, sample_size)
     table = LengthTable.build(frequent, [len(ids) for ids in tokenizer.encode_pre_tokens(frequent.to_pylist())])
     counter = PerWorker(documents.sparkSession, _TwoTierCounter, content, table.keys, table.lengths)
     return documents.withColumn("n_tokens", map_texts(text_column, lambda texts: counter.get().count(texts), "long"))

@@ -113,9 +113,7 @@ def write_token_store(
     store = Location(spark, path)
     if store.names():
         raise FileExistsError(f"{path} is not empty")
-    content = read_tokenizer_file(tokenizer_file)
-    LibraryTokenizer(content).require_word_boundaries()
-    cache = PerWorker(spark, lambda file: EncodingCache(LibraryTokenizer(file).encode_pre_tokens), content)
+    cache = PerWorker(spark, lambda content: LibraryTokenizer(content).cache(), read_tokenizer_file(tokenizer_file))
     use_small_batches(spark)
     (store / "codes").make_folder()
     codes_uri = (store / "codes").uri()

@@ -1,19 +1,23 @@
 """Tokenizer files, and encoding with the library that a file belongs to."""
 
 import os
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from sensorframe.llm.pre_tokens import TEXT_START, split_pre_tokens
+from sensorframe.llm.pre_tokens import TEXT_START, WORD_MARK, EncodingCache, separable_marks, split_pre_tokens
 
 MAX_FILE_BYTES = 64 * 1024 * 1024
 
-# Pre-tokens per call of the library, whose results take a kilobyte each.
+# A call of the library costs as much as encoding a word, so each gets this many pre-tokens.
 _GROUP = 512
+# Stands for the text around a pre-token. It is one token in most vocabularies, and part of few other words.
+_FILLER = b" why"
 _PROBE = " It is one of the  best, isn't it ? In 2024 1 2 3\n\n de la \t naïve . . . x "
 
 
@@ -30,9 +34,10 @@ def read_tokenizer_file(path: str) -> bytes:
 
 
 class LibraryTokenizer:
-    """A ``tokenizers`` JSON file or a ``sentencepiece`` model, without added special tokens, truncation or padding."""
+    """A ``tokenizers`` JSON file or a ``sentencepiece`` model, without added special tokens, truncation or padding.
 
-    _ANCHOR = b"a"
+    One that is seen to merge across words is refused, since pre-tokens would give wrong ids for it.
+    """
 
     def __init__(self, content: bytes):
         self._is_json = content.lstrip().startswith(b"{")
@@ -42,24 +47,57 @@ class LibraryTokenizer:
             self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
+            vocabulary = self._library.get_vocab()
         else:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self._anchor_ids = len(self.encode([self._ANCHOR.decode()])[0])
+            vocabulary = map(self._library.id_to_piece, range(self._library.get_piece_size()))
+        if not self._splits_safely(b""):
+            raise ValueError("This tokenizer has tokens that span words")
+        marks = separable_marks(vocabulary)
+        self.marks = marks if self._splits_safely(marks) else b""
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, text: bytes) -> list[int]:
         if self._is_json:
-            calls = (self._library.encode_batch_fast(few, add_special_tokens=False) for few in batched(texts, _GROUP))
-            return [encoding.ids for encodings in calls for encoding in encodings]
-        return self._library.encode(texts, num_threads=1) if texts else []
-
-    def encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[list[int]]:
-        """The ids that each pre-token has inside its text. All but a text's first are encoded after a dummy word."""
-        first = [pre_token.startswith(TEXT_START) for pre_token in pre_tokens]
-        texts = [(data[1:] if is_first else self._ANCHOR + data).decode() for data, is_first in zip(pre_tokens, first)]
-        return [ids if is_first else ids[self._anchor_ids :] for ids, is_first in zip(self.encode(texts), first)]
-
-    def require_word_boundaries(self) -> None:
-        """Refuse a tokenizer that is seen to merge across words, for which pre-tokens would give wrong ids."""
-        by_word = self.encode_pre_tokens(split_pre_tokens(pa.array([_PROBE])).values.to_pylist())
-        if [token for ids in by_word for token in ids] != self.encode([_PROBE])[0]:
-            raise ValueError("This tokenizer has tokens that span words")
+            return self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return self._library.encode(text.decode())
+
+    def encode_pre_tokens(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
+        """The ids that each pre-token has inside its text."""
+        for group in batched(pre_tokens, _GROUP):
+            inner = [pre_token for pre_token in group if _is_inner(pre_token)]
+            known = dict(zip(inner, self._encode_together(inner)))
+            yield from (known.get(pre_token) or self._encode_alone(pre_token) for pre_token in group)
+
+    def cache(self) -> EncodingCache:
+        return EncodingCache(self.encode_pre_tokens, self.marks)
+
+    @cached_property
+    def _leading_ids(self) -> int:
+        return len(self.encode(_FILLER))
+
+    def _encode_alone(self, pre_token: bytes) -> list[int]:
+        if pre_token.startswith(TEXT_START):
+            return self.encode(pre_token.removeprefix(TEXT_START))
+        return self.encode(_FILLER + pre_token)[self._leading_ids :]
+
+    def _encode_together(self, inner: list[bytes]) -> list[list[int]]:
+        """Encode one text of the pre-tokens between fillers. Give nothing if the fillers' id doesn't delimit them."""
+        filler = self._encode_alone(_FILLER)
+        if len(filler) != 1:
+            return []
+        ids = self._encode_alone(_FILLER.join([b"", *inner, b""]))
+        places = [place for place, token in enumerate(ids) if token == filler[0]]
+        return [ids[start + 1 : stop] for start, stop in pairwise(places)] if len(places) == len(inner) + 1 else []
+
+    def _splits_safely(self, marks: bytes) -> bool:
+        probe = _PROBE + "".join(f" it{mark}s end{mark}{mark}\n" for mark in marks.decode())
+        pre_tokens = split_pre_tokens(pa.array([probe]), marks).values.to_pylist()
+        return [token for each in pre_tokens for token in self._encode_alone(each)] == self.encode(probe.encode())
+
+
+def _is_inner(pre_token: bytes) -> bool:
+    """Whether it could stand between two words, and still be a pre-token."""
+    if pre_token.startswith(TEXT_START):
+        return False
+    last = pre_token.decode()[-1]
+    return not last.isspace() and last != WORD_MARK
