@@ -21,6 +21,7 @@ from sensorframe.llm.tables import read_documents
 from sensorframe.llm.workers import map_texts
 from sensorframe.operators.graph import connected_components
 from sensorframe.operators.lookup import join_group_aggregates
+from sensorframe.operators.tiles import smallest_connected, tile_pairs
 from sensorframe.sources.scratch import materialize
 
 BITS = 64
@@ -69,27 +70,6 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tile_pairs(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
-    """Arrays ``left`` and ``right`` of about `TILE_SIZE` at most, such that any two of a bucket meet in some row."""
-    bucket = ["mask", "bits"]
-    keyed = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
-    keyed = keyed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    tiles = (
-        join_group_aggregates(keyed, bucket, {"size": F.count("*")})
-        .where(F.col("size") > 1)
-        .withColumn("n_tiles", F.ceil(F.col("size") / TILE_SIZE))
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "n_tiles"))
-        .repartition(*bucket, "tile")
-        .groupBy(*bucket, "tile")
-        .agg(F.first("n_tiles").alias("n_tiles"), F.collect_list("fingerprint").alias("members"))
-    )
-    tiles, tile, members = materialize(tiles), F.col("tile"), F.col("members")
-    later, earlier = F.sequence(tile, F.col("n_tiles") - 1), F.sequence(F.lit(0), tile)
-    left = tiles.select(*bucket, tile.alias("row"), F.explode(later).alias("column"), members.alias("left"))
-    right = tiles.select(*bucket, F.explode(earlier).alias("row"), tile.alias("column"), members.alias("right"))
-    return left.join(right.hint("merge"), [*bucket, "row", "column"]).select("left", "right")
-
-
 def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
     """Rows of two fingerprints, at most one for each, that connect just what the close pairs of two tiles connect."""
     distances = np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64))
@@ -97,13 +77,7 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> n
     if not len(in_left):
         return np.empty((0, 2), np.int64)
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other, roots = places[in_left], places[len(left) + in_right], np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
+    roots = smallest_connected(len(nodes), places[in_left], places[len(left) + in_right])
     return np.column_stack([nodes, nodes[roots]])[nodes != nodes[roots]]
 
 
@@ -116,7 +90,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
             links = np.unique(np.concatenate([_spanning_links(*pair, max_distance) for pair in tiles]), axis=0)
             yield pa.record_batch({"one": links[:, 0], "other": links[:, 1]})
 
-    pairs = _tile_pairs(fingerprints, block_masks(fingerprints.count(), max_distance))
+    masks = F.lit(block_masks(fingerprints.count(), max_distance)).cast("array<long>")
+    keyed = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    keyed = keyed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    pairs = tile_pairs(keyed, ["mask", "bits"], "fingerprint", TILE_SIZE).select("left", "right")
     components = connected_components(pairs.mapInArrow(verify, "one long, other long"))
     return fingerprints.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         *fingerprints.columns, F.coalesce("component", "fingerprint").alias("group")
