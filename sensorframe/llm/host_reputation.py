@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_or_zero
+from sensorframe.functions.numbers import EPSILON
 from sensorframe.operators.lookup import Lookup
 from sensorframe.sources.scratch import materialize
 
@@ -28,6 +29,7 @@ MIN_STRENGTH = 2.0
 MAX_STRENGTH = 200.0
 DEFAULT_STRENGTH = 10.0
 
+_FULL_WEIGHT_LABELS = 20.0
 _LEVELS = ["site", "domain", "suffix", "web"]
 
 
@@ -51,20 +53,24 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def prior_strength(members: DataFrame, parent: str) -> float:
-    """The beta prior's a + b for rows of ``n`` trials and ``bad`` ones, by analysis of variance within parents."""
-    n, bad = F.col("n"), F.col("bad")
+    """The beta prior's a + b for rows of ``n`` trials and ``bad`` ones, from how much siblings' rates differ.
+
+    This is the weighted method of moments of Kleinman (1973). Weights level off, so that no one member decides it.
+    """
+    n, rate, weight = F.col("n"), F.col("bad") / F.col("n"), F.least("n", F.lit(_FULL_WEIGHT_LABELS))
+    total_weight = F.sum(weight)
     families = members.where(n > 0).groupBy(parent).agg(
-        (F.count("*") - 1).alias("between_df"),
-        (F.sum(bad * bad / n) - F.sum(bad) ** 2 / F.sum(n)).alias("between"),
-        F.sum(n - 1).alias("within_df"),
-        F.sum(bad - bad * bad / n).alias("within"),
-        (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("size"),
+        (F.sum(weight * rate * rate) - F.sum(weight * rate) ** 2 / total_weight).alias("between"),
+        (F.sum(weight / n) - F.sum(weight * weight / n) / total_weight).alias("noise_factor"),
+        (total_weight - F.sum(weight * weight) / total_weight).alias("spread_factor"),
+        F.sum(weight * rate * (1 - rate)).alias("within"),
+        F.sum(weight * (n - 1) / n).alias("within_factor"),
     )
     total = families.agg(*(sum_or_zero(name).alias(name) for name in families.columns[1:])).first()
-    if total.between_df < 1 or total.within_df < 1 or total.between + total.within < 1e-9:
+    if min(total.spread_factor, total.within_factor, total.between + total.within) < EPSILON:
         return DEFAULT_STRENGTH
-    noise = total.within / total.within_df
-    spread = (total.between - noise * total.between_df) / total.size
+    noise = total.within / total.within_factor
+    spread = (total.between - noise * total.noise_factor) / total.spread_factor
     return min(max(noise / spread, MIN_STRENGTH), MAX_STRENGTH) if spread > 0 else MAX_STRENGTH
 
 

@@ -11,6 +11,7 @@ from sensorframe.llm.host_reputation import host_reputation, site_of
 from sensorframe.llm.rows import text_or_empty
 from sensorframe.llm.tables import read_corpus_table
 from sensorframe.operators.lookup import Lookup
+from sensorframe.sources.scratch import materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -33,6 +34,8 @@ SITE_RULES = [
 ]
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_MARKUP = r"<[^<>]*+>|&#?\w++;"
+_SPACE_AND_ESCAPED = r"[\s&<>\"']++"
 
 
 def _winning_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
@@ -88,9 +91,26 @@ def judge_urls(
     )
 
 
-def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, judged by its URL. A page is bad if the label of its id says low quality or toxic."""
+def with_page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each page's ``page_id``, ``url`` and ``is_bad``, taken from the labels of the documents that have its main text.
+
+    The main text is what follows the headline in the ``article`` element, compared without markup and white space. A
+    page is bad if any such document is toxic or of low quality, and ``is_bad`` is null if no label says either way.
+    """
+
+    def content(text: Column) -> Column:
+        return F.xxhash64(F.regexp_replace(text, _SPACE_AND_ESCAPED, ""))
+
+    article = F.substring_index(F.substring_index(text_or_empty("html"), "</article>", 1), "</h1>", -1)
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = read_corpus_table(spark, data_dir, "labels")
-    outcomes = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.bool_or(is_bad).alias("is_bad"))
-    return judge_urls(read_corpus_table(spark, data_dir, "pages").join(outcomes, "page_id", "left"), SITE_RULES)
+    texts = documents.where(F.col("text").rlike(r"\S")).select("doc_id", content(F.col("text")).alias("content"))
+    labelled = texts.join(labels.select("doc_id", is_bad.alias("is_bad")), "doc_id")
+    outcomes = materialize(labelled.groupBy("content").agg(F.bool_or("is_bad").alias("is_bad")))
+    shown = pages.select("page_id", "url", content(F.regexp_replace(article, _MARKUP, "")).alias("content"))
+    return shown.join(outcomes, "content", "left").drop("content")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL and by the labelled pages of its host and that host's relatives."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return judge_urls(materialize(with_page_outcomes(*tables)), SITE_RULES)
