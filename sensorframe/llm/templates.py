@@ -12,8 +12,10 @@ NAME = "<name>"
 UNIT = "<unit>"
 PLACEHOLDERS = [NUMBER, NAME, UNIT]
 
-# A run of letters, a number with its separators, or the sign of a unit.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# Kana and Chinese characters, which are written without spaces and so count as a word each.
+_UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
+# A run of other letters, a number with its separators, the sign of a unit, or one such character.
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°{_UNSPACED}]"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
