@@ -49,11 +49,14 @@ class PieceCodec:
             else:
                 surfaces.append(piece.encode())
                 self._ids[piece] = (piece_id,)
-        if any(re.search("[^ ] ", piece) for piece in self._ids):
+        scores = {piece: model.get_score(piece_id) for piece, (piece_id,) in self._ids.items()}
+        if any(re.search("[^ ] ", piece) for piece in scores):
             raise ValueError("This model has pieces that span words")
+        # Of learned pieces, only the first merge of a BPE model has the score 0.
+        if any(score == 0 and len(piece) > 2 for piece, score in scores.items()):
+            raise ValueError("This model has user-defined symbols, which take no part in segmentation")
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._added_prefix = b" " if model.normalize("a").startswith(WORD_MARK) else b""
-        scores = {piece: model.get_score(piece_id) for piece, (piece_id,) in self._ids.items()}
         self._viterbi = SharedPrefixViterbi(scores, is_bpe=not self._is_unigram())
         self._cache = EncodingCache(self._encode_words, separable_marks(self._ids))
 
