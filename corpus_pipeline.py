@@ -1,9 +1,12 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 The stages that need no shuffle come first, so that the joins see fewer documents. Each stage's result is stored as
-Parquet in the shared scratch folder and read again by the next, so a lost executor costs only its running tasks.
+Parquet in the shared scratch folder and read again by the next, so a lost executor costs only its running tasks. A
+result is removed as soon as the next is complete.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.llm.decontamination import drop_contaminated
@@ -13,7 +16,9 @@ from sensorframe.llm.quality import drop_low_quality
 from sensorframe.llm.simhash import drop_near_duplicates
 from sensorframe.llm.tables import read_corpus_table, read_documents
 from sensorframe.llm.vocabularies import tokenizer_path
-from sensorframe.sources.scratch import materialize
+from sensorframe.session import build_session
+from sensorframe.sources.files import OwnFolder
+from sensorframe.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded documents that pass every stage, from the ``documents`` and ``benchmark`` tables in `sf_dir`."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    root, docs, previous = new_folder(spark, "pipeline"), read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        output = OwnFolder(spark, root, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(output.path), output
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder to write to")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
