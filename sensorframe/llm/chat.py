@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorframe.llm.content_parts import PARTS_TYPE, Expansion, Rendering, unescape
 from sensorframe.llm.rows import text_or_empty
+from sensorframe.operators.lookup import broadcast_if_small
+from sensorframe.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -99,12 +101,31 @@ def _spoken(content: Column) -> Column:
 def transcript_digests(segments: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of what each conversation's transcript and loss mask hold, for auditing a dataset.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. Segments are parsed where they lie,
-    but SHA-256 can't be computed in parts, so a conversation's plain text must fit in one value here.
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. Segments are parsed where they lie.
+    Only conversations of several are shuffled, as SHA-256 can't be computed in parts and needs their text in one value.
     """
+    key = F.struct("conv_id")
+    is_later = ~F.col("segment").eqNullSafe(0)
+    long = broadcast_if_small(materialize(segments.where(is_later).select(key.alias("key")).distinct()))
+    whole, parts = (_read_back(segments.join(long, key == long["key"], how)) for how in ("left_anti", "left_semi"))
+    joined = parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(_in_order(name, "order"), "").alias(name) for name in ("lines", "loss")),
+    )
+    return joined.unionByName(whole.drop("order")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = segments.withColumn("turns", parse_turns(formatted)).select(
+    return segments.withColumn("turns", parse_turns(formatted)).select(
         "conv_id",
         F.struct(F.isnull("segment"), "segment").alias("order"),
         F.size("turns").alias("n_turns"),
@@ -112,10 +133,3 @@ def transcript_digests(segments: DataFrame) -> DataFrame:
         text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
         F.length(formatted).alias("formatted_chars"),
     )
-    return read_back.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sha2(F.array_join(_in_order("lines", "order"), ""), 256).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(F.array_join(_in_order("loss", "order"), ""), 256).alias("loss_sha256"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-    )
