@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.columns import named
+from sensorframe.functions.columns import ColumnOrName, named
 from sensorframe.llm.rows import document_key, text_or_empty, unused_name
 from sensorframe.llm.tables import read_corpus_table, read_documents
 from sensorframe.llm.templates import NAME, canonicalise, is_slot
-from sensorframe.operators.lookup import broadcast_if_small
+from sensorframe.operators.lookup import broadcast_if_small, join_group_aggregates
 from sensorframe.sources.scratch import materialize
 
 
@@ -37,6 +37,9 @@ class LeakRules:
     # The Bloom filter has at most 2 ** filter_bits rows of 64 bits; 20 serves some ten million windows well.
     filter_bits: int = 20
 
+    def is_leak(self, matched_words: Column, item_words: Column) -> Column:
+        return (matched_words >= self.min_words) | (matched_words / item_words >= self.min_coverage)
+
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Both hashes of every window of each row's ``width``. The windows' words are only computed if a row survives."""
@@ -66,6 +69,31 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
+def _n_places(places: ColumnOrName) -> Column:
+    """The aggregate number of distinct places in a group's arrays of places in one item."""
+    return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(places)))))
+
+
+def _with_stock_phrases(wanted: DataFrame, rules: LeakRules) -> DataFrame:
+    """Mark as ``is_stock`` the windows that an item shares with others, if all of those together make no leak of it."""
+    shared = join_group_aggregates(wanted, ["hash"], {"is_shared": F.min("item") != F.max("item")})
+    places = F.sequence("item_place", F.col("item_place") + F.size("item_words") - 1)
+    covered = join_group_aggregates(shared, ["item"], {"n_shared": _n_places(F.when(F.col("is_shared"), places))})
+    could_leak = rules.is_leak(F.col("n_shared"), F.col("item.n_words"))
+    return covered.select(*wanted.columns, (F.col("is_shared") & ~could_leak).alias("is_stock"))
+
+
+def _matches(hits: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, for all pairs that can be a leak.
+
+    A phrase like "which of the following is the most likely" would pair each of its many documents with each of its
+    many items. So a stock window is only looked up for the pairs that some other window has brought together.
+    """
+    telling = hits.join(wanted.where(~F.col("is_stock")), "hash")
+    pairs = telling.select("key", "item").distinct()
+    return telling.unionByName(pairs.join(wanted.where("is_stock"), "item").join(hits, ["key", "hash"]))
+
+
 def _might_match(windows: DataFrame, wanted: DataFrame, filter_bits: int) -> DataFrame:
     """Apply a blocked Bloom filter: a hash's high bits pick a row, and its low bits three of that row's 64."""
     block = F.shiftrightunsigned("hash", 64 - filter_bits)
@@ -110,24 +138,20 @@ def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules, id_column: str, text_column: str) -> DataFrame:
-    wanted = materialize(_item_windows(benchmark, rules))
+    wanted = materialize(_with_stock_phrases(materialize(_item_windows(benchmark, rules)), rules))
     widths = wanted.agg(F.collect_set(F.size("item_words"))).first()[0]
     texts = canonicalise(documents, document_key(id_column, text_column), text_or_empty(text_column))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))).drop("template")
-    runs = _runs(_might_match(windows, wanted, rules.filter_bits).join(wanted, "hash"), rules)
-
-    def n_distinct(places: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(places)))))
-
-    found = runs.groupBy("key", "item").agg(*named({"n_words": n_distinct("places"), "n_same": n_distinct("verbatim")}))
+    runs = _runs(_matches(materialize(_might_match(windows, wanted, rules.filter_bits)), wanted), rules)
+    found = runs.groupBy("key", "item").agg(*named({"n_words": _n_places("places"), "n_same": _n_places("verbatim")}))
     n_words = F.col("n_words")
-    return found.select(
+    return found.where(rules.is_leak(n_words, F.col("item.n_words"))).select(
         "key",
         F.col("item.id").alias("item_id"),
         n_words.alias("matched_words"),
         (n_words / F.col("item.n_words")).alias("coverage"),
         (F.col("n_same") < n_words).alias("reparameterised"),
-    ).where((F.col("matched_words") >= rules.min_words) | (F.col("coverage") >= rules.min_coverage))
+    )
 
 
 def find_leaks(

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.llm import decontamination
 from sensorframe.llm.decontamination import LeakRules, contaminated_documents, drop_contaminated, find_leaks
 from sensorframe.llm.templates import canonicalise
 from sensorframe.sources.tables import table_path
@@ -61,6 +62,20 @@ def test_short_items_match_whole_and_lists_of_figures_only_verbatim(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (0, 5), (1, 1)]
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items_but_counts_in_a_real_leak(spark, monkeypatch):
+    opening, pairs, runs = "which of the following is the most likely cause of", [], decontamination._runs
+
+    def recording_runs(matches, rules):
+        pairs.extend(rows_of(matches.select(F.col("key.id").alias("doc_id"), "item.id").distinct()))
+        return runs(matches, rules)
+
+    monkeypatch.setattr(decontamination, "_runs", recording_runs)
+    items = [f"{opening} x{'q' * number} {prose(number, 9, 'de')}" for number in range(200)]
+    texts = [items[7], *(within_prose(opening, seed) for seed in range(200))]
+    assert rows_of(find_leaks(documents(spark, texts), benchmark(spark, items))) == [(0, 7, 20, 1.0, False)]
+    assert pairs == [(0, 7)]
+
+
 def test_scripts_without_spaces_are_matched_by_character(spark):
     item = "小明有12个苹果，他给了朋友3个，请问他现在还剩下几个苹果？"
     texts = documents(spark, [f"练习题如下{item.replace('12', '40')}答案见后", "今天天气很好，我们去公园散步。"])
