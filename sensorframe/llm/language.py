@@ -1,5 +1,6 @@
 """Language identification with a byte convolutional network, trained on a bounded sample and applied to whole texts."""
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,17 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     network: ByteNetwork | None
 
+    def to_json(self) -> str:
+        """The model as text, so that it can be trained once and applied to later corpora."""
+        weights = [weight.tolist() for weight in self.network or ()]
+        return json.dumps({"languages": self.languages, "weights": weights})
+
+    @classmethod
+    def from_json(cls, text: str) -> "LanguageModel":
+        stored = json.loads(text)
+        weights = [np.array(weight, np.float32) for weight in stored["weights"]]
+        return cls(stored["languages"], ByteNetwork(*weights) if weights else None)
+
 
 def _has_letter(text_column: str) -> Column:
     return text_or_empty(text_column).rlike(r"\p{L}")

@@ -7,7 +7,13 @@ import pytest
 
 from sensorframe.llm import language
 from sensorframe.llm.byte_network import WINDOW_BYTES, ByteNetwork, cut_windows
-from sensorframe.llm.language import document_languages, identify_language, keep_languages, train_language_model
+from sensorframe.llm.language import (
+    LanguageModel,
+    document_languages,
+    identify_language,
+    keep_languages,
+    train_language_model,
+)
 from sensorframe.sources.tables import table_path
 from tests.compare import rows_of
 from tests.llm.corpus import SYLLABLES, column, documents, prose
@@ -66,6 +72,11 @@ def test_the_whole_text_decides_and_letterless_texts_are_undetermined(spark, mod
     assert column(identified, "score")[2:] == [0.0] * 3
 
 
+def test_a_saved_model_predicts_the_same(spark, model):
+    texts, loaded = documents(spark, TEXTS[::20]), LanguageModel.from_json(model.to_json())
+    assert rows_of(identify_language(texts, loaded)) == rows_of(identify_language(texts, model))
+
+
 def test_the_filter_drops_noise_and_keeps_mixed_texts(spark, model):
     mixed = prose(900, 100, "en") + " " + prose(901, 60, "es")
     texts = documents(spark, [prose(902, 60, "de"), mixed, "xqzk vbnm wjfp kkdl " * 20, "это другой язык " * 20, "123"])
