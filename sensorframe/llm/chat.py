@@ -7,11 +7,12 @@ points from 0. Only built-in functions are used, with one shuffle.
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorframe.llm.content_parts import PARTS_TYPE, Expansion, Rendering, unescape
+from sensorframe.llm.content_parts import PARTS_TYPE, Expansion, Rendering, text_parts, unescape
 from sensorframe.llm.rows import text_or_empty
+from sensorframe.llm.tables import read_corpus_table
 from sensorframe.operators.lookup import broadcast_if_small
 from sensorframe.sources.scratch import materialize
 
@@ -133,3 +134,9 @@ def _read_back(segments: DataFrame) -> DataFrame:
         text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
         F.length(formatted).alias("formatted_chars"),
     )
+
+
+def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain-text conversations as transcripts, with a loss mask over what the assistant says."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns.withColumn("parts", text_parts("text")))

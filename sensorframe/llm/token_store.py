@@ -37,6 +37,7 @@ from sensorframe.sources.scratch import new_folder
 
 # Positions and shards meet in buckets of so many tokens.
 _BUCKET_TOKENS = 1 << 20
+_SHARDS_PER_TASK = 32
 
 
 class _Encoded(NamedTuple):
@@ -174,8 +175,9 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
                 yield rows.select(["id", "start", "n_tokens"]).append_column("token_ids", token_ids)
 
     # Index rows are tiny beside the work that they stand for, so the number of tasks follows the number of shards.
+    n_tasks = max(shards.count() // _SHARDS_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
     located = (
-        documents.repartition(max(shards.count(), 1), "shard")
+        documents.repartition(n_tasks, "shard")
         .join(shards.select("shard", "first"), "shard")
         .withColumn("start", F.col("first") + F.col("offset"))
         .sortWithinPartitions("shard", "offset")
@@ -207,9 +209,11 @@ def tokens_at(positions: DataFrame, path: str, position_column: str = "position"
     )
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """The documents written to a token store and read back, each with its place, size and the checksum of its ids."""
-    path = new_folder(spark, "tokens")
+    path = store or new_folder(spark, "tokens")
     write_token_store(read_documents(spark, data_dir), path, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return read_token_store(spark, path, packed=True).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")

@@ -6,9 +6,15 @@ import re
 
 from pyspark.sql import functions as F
 
-from sensorframe.llm.chat import format_conversations, parse_turns, text_under_loss, transcript_digests
+from sensorframe.llm.chat import (
+    conversation_transcripts,
+    format_conversations,
+    parse_turns,
+    text_under_loss,
+    transcript_digests,
+)
 from sensorframe.llm.content_parts import PARTS_TYPE, text_parts
-from sensorframe.llm.tables import CORPUS_TABLES, read_corpus_table
+from sensorframe.llm.tables import CORPUS_TABLES
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.tables import frame
@@ -101,5 +107,4 @@ def test_no_turns_give_no_conversations(spark):
 
 
 def test_formatting_takes_one_shuffle_and_no_python(spark, corpus):
-    turns = read_corpus_table(spark, corpus, "conversations").withColumn("parts", text_parts("text"))
-    assert re.findall("Exchange|Python|Pandas|Arrow", plan_of(format_conversations(turns))) == ["Exchange"]
+    assert re.findall("Exchange|Python|Pandas|Arrow", plan_of(conversation_transcripts(spark, corpus))) == ["Exchange"]
