@@ -3,6 +3,9 @@
 The stages that need no shuffle come first, so that the joins see fewer documents. Each stage's result is stored as
 Parquet in the shared scratch folder and read again by the next, so a lost executor costs only its running tasks. A
 result is removed as soon as the next is complete.
+
+Every stage reads whole texts of any length, turns an empty table into an empty one, and passes further columns through
+whatever their names or nulls. Only the last replaces columns: those named like its results.
 """
 
 import argparse
@@ -22,27 +25,33 @@ from sensorframe.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, null and empty texts among them. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't clearly in any of the languages that the corpus is labelled with."""
+    """Drop the documents that aren't in any of the corpus's labelled languages, null and empty texts among them.
+
+    Documents with a null ``lang`` are judged but not learned from. If all are such, only letterless texts go.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep one row of each group of exact and near copies: that with the least id, where null is greatest.
+
+    Repeated rows are copies too, and so are all null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item."""
+    """Drop the documents that leak a benchmark item. Null and empty texts stay, and repeated rows fare alike."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids, of which a null or empty text has none. Every row stays."""
     return encode_pieces(docs, tokenizer_path(DEFAULT_MODEL)).drop("text")
 
 
