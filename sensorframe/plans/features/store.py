@@ -48,7 +48,10 @@ class FeatureStore:
         self.days = VersionedTable(spark, posixpath.join(root, "days"), F.col("day"))
 
     def add(self, readings: DataFrame, batch: Batch) -> None:
-        """Upsert the hours of a batch of `all_readings`, reading no other dates. A repeated batch is ignored."""
+        """Upsert the hours of a batch of `all_readings`, reading no other dates.
+
+        A repeated batch is ignored. One that failed must be offered again before any other.
+        """
         if self.days.holds(batch):
             return
         number, version = F.lit(batch.number).cast("long"), F.lit(f"{batch.source}/{batch.number}")
@@ -56,21 +59,21 @@ class FeatureStore:
             {"day": utc_date(WINDOW_START), "first_batch": number, "last_batch": number}
         )
         with scratch_scope(self.days.spark):
-            dates = []
+            dates = None
             if self.days.exists():
                 fresh = materialize(totals)
                 dates = self.days.dates_of(fresh)
                 touched = self.days.read(dates).join(fresh, _DAY, "left_semi")
                 totals = fresh.unionByName(_named_by(self.hours.read(dates), touched).select(fresh.columns))
-            hours = materialize(_filled_within_days(totals).withColumn("version", version))
-            self.hours.append(hours, batch)
-            days = _summarise_days(hours)
-            self.days.replace(upsert(self.days.read_or_empty(days, dates), days, _DAY), dates, batch)
+            self.hours.append(_filled_within_days(totals).withColumn("version", version), batch)
+        days = _summarise_days(self.hours.read(dates).where(F.col("version") == version))
+        self.days.replace(upsert(self.days.read_or_empty(days, dates), days, _DAY), dates, batch)
         self.hours.compact(MAX_VERSIONS, lambda hours, dates: _named_by(hours, self.days.read(dates)))
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """The feature rows of all or some dates, with the numbers of each hour's ``first_batch`` and ``last_batch``."""
-        hours = self.hours.read(dates).join(_across_days(self.days.read()), [*_DAY, "version"])
+        # The days are read first, so that every version that they name has been written.
+        hours = _across_days(self.days.read()).join(self.hours.read(dates), [*_DAY, "version"])
         filled = hours.withColumns({name: F.coalesce(name, f"carried.{name}") for name in AVERAGES})
         scored = filled.withColumn("z_score_temp", z_score(TEMP.average, "mean", "deviation"))
         features = with_window_end(with_flags(scored, {"is_temp_anomaly": "z_score_temp"}))

@@ -31,20 +31,15 @@ def latest_ids(files: DataFrame) -> DataFrame:
     return files.groupBy(FILE_KEY).agg(F.max("file_id").alias("file_id"))
 
 
-def with_replaced_flag(files: DataFrame) -> DataFrame:
-    """Add ``is_replaced``.
+def current_files(files: DataFrame, for_parsing: bool = True) -> DataFrame:
+    """The files that no later one has replaced, spread `on_all_cores` if they are to be parsed.
 
     Which files were replaced is worked out from names and ids alone. Unless they are too many to broadcast, the
     contents stay where they were read.
     """
     replaced = materialize(files.select("file_id").join(latest_ids(files), "file_id", "left_anti"))
     strategy = "broadcast" if replaced.count() <= BROADCAST_IDS else "shuffle_hash"
-    marks = replaced.withColumn("is_replaced", F.lit(True)).hint(strategy)
-    return files.join(marks, "file_id", "left").fillna(False, ["is_replaced"])
-
-
-def current_files(files: DataFrame) -> DataFrame:
-    return with_replaced_flag(files).where(~F.col("is_replaced")).drop("is_replaced")
+    return (on_all_cores(files) if for_parsing else files).join(replaced.hint(strategy), "file_id", "left_anti")
 
 
 def on_all_cores(files: DataFrame) -> DataFrame:

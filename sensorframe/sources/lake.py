@@ -118,7 +118,7 @@ def land_deliveries(files: DataFrame, lake: str) -> None:
     root = Location(spark, lake)
     if root.names():
         raise FileExistsError(f"Refusing to land files in {lake}: it isn't empty")
-    texts = current_files(files.where(feed_of_file().isNotNull())).select(
+    texts = current_files(files.where(feed_of_file().isNotNull()), for_parsing=False).select(
         feed_of_file().alias("feed"), F.col("folder_date").alias("date"), "content"
     )
     with temporary_folder(spark, "_landing", parent=lake) as landing, ThreadPoolExecutor(_RENAME_THREADS) as pool:

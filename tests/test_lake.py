@@ -4,7 +4,9 @@ import datetime as dt
 import json
 import math
 import re
+from collections import ChainMap, defaultdict
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,7 +21,7 @@ from sensorframe.sources import deliveries
 from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records, stream_lake_readings
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.streaming.aggregates import LiveFeatures
-from tests.compare import assert_same_rows, defined_rows, plan_of, rows_of
+from tests.compare import assert_close_rows, assert_same_rows, defined_rows, plan_of, rows_of, select
 from tests.tables import at, file_row, log_row, table, vibration_row
 
 FIRST, SECOND = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
@@ -157,6 +159,25 @@ def test_inferred_means_of_the_declared_fields_equal_those_of_the_declared_inges
     assert_same_rows(means.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("tables", ["fleet", "awkward_fleet"])
+def test_inferred_means_of_the_log_equal_those_from_pythons_own_parser(spark, request, tables):
+    def paths(members: dict, prefix: str = "") -> dict:
+        found = {prefix + key: value for key, value in members.items()}
+        deeper = [paths(value, f"{path}.") for path, value in found.items() if isinstance(value, dict)]
+        return dict(ChainMap(*deeper, found))
+
+    data_dir, values, other_types = request.getfixturevalue(tables), defaultdict(list), set()
+    columns = "equipment_id, date_trunc('hour', event_time), line"
+    for machine, hour, line in select(data_dir, "json_lines", columns, "WHERE is_good AND is_current"):
+        for path, value in paths(json.loads(line)).items():
+            if type(value) not in (int, float, type(None)) or path == "equipment_id":
+                other_types.add(path)
+            elif value is not None and math.isfinite(value):
+                values[path, machine, hour].append(value)
+    expected = [(LOG, *key, len(own), fmean(own)) for key, own in values.items() if key[0] not in other_types]
+    assert_close_rows(inferred_schema_ingest(spark, data_dir).where(F.col("feed") == LOG), sorted(expected))
+
+
 def test_landing_makes_as_many_files_as_the_bytes_need(spark, tmp_path):
     files = table(spark, "lake_files", [file_row(number, f"{number}.json", "log") for number in range(50)])
     land_deliveries(files.repartition(8), str(tmp_path))
