@@ -52,40 +52,45 @@ class RunningZScore(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         fresh = materialize(rows.groupBy(MACHINE, "arrived_at").agg(*named(part_summary(TEMP.column))))
         if not self.summaries.holds(batch):
-            self._score(rows, fresh, batch)
+            known = self.summaries.read_or_empty(fresh)
+            overtaken = self._overtaken(known, fresh)
+            if overtaken.isEmpty():
+                deliveries = self._score(rows, known.unionByName(fresh), batch)
+            else:
+                in_full = self.deliveries.read().join(overtaken, MACHINE, "left_semi")
+                parts = stack([known.join(overtaken, MACHINE, "left_anti"), in_full, fresh])
+                deliveries = self._score_again(rows, parts, overtaken, batch)
+            self.summaries.replace(self._condensed(deliveries), batch=batch)
         self.readings.append(rows, batch)
         self.deliveries.append(fresh, batch)
 
-    def _score(self, rows: DataFrame, fresh: DataFrame, batch: Batch) -> None:
-        known = self.summaries.read_or_empty(fresh)
-        overtaken, first_date = self._overtaken(known, fresh) if self.summaries.exists() else (None, None)
+    def _score(self, rows: DataFrame, parts: DataFrame, batch: Batch) -> DataFrame:
+        """Append the rows' alerts, and return the summed deliveries that they were scored on."""
+        deliveries = materialize(self._anchored(parts))
+        alerts = materialize(self._alerts(rows, deliveries))
+        self.alerts.append(alerts.join(self.alerts.read_touched_by(alerts), rows.columns, "left_anti"), batch)
+        return deliveries
+
+    def _score_again(self, rows: DataFrame, parts: DataFrame, overtaken: DataFrame, batch: Batch) -> DataFrame:
+        """`_score`, but also replace the alerts that overtaken machines have had since."""
 
-        def since_overtaken(stored: DataFrame, how: str) -> DataFrame:
+        def since(stored: DataFrame, how: str) -> DataFrame:
             is_later = (F.col(MACHINE) == F.col("machine")) & (F.col("arrived_at") >= F.col("since"))
             return stored.join(overtaken.toDF("machine", "since"), is_later, how)
 
-        if first_date:
-            in_full = self.deliveries.read().join(overtaken, MACHINE, "left_semi")
-            known = known.join(overtaken, MACHINE, "left_anti").unionByName(in_full)
-            stored = self.readings.read(_dates_from(self.readings, first_date))
-            rows = rows.unionByName(since_overtaken(stored, "left_semi"))
-        deliveries = materialize(self._anchored(known.unionByName(fresh)))
-        alerts = materialize(self._alerts(rows, deliveries))
-        standing, dates = self.alerts.read_touched_by(alerts), []
-        kept = alerts.limit(0)
-        if first_date:
-            dates = _dates_from(self.alerts, first_date)
-            standing, kept = (since_overtaken(old, "left_anti") for old in (standing, self.alerts.read(dates)))
-        self.alerts.replace(kept.unionByName(alerts.join(standing, rows.columns, "left_anti")), dates, batch)
-        self.summaries.replace(self._condensed(deliveries), batch=batch)
+        dates = _dates_from(self.readings, min(self.readings.dates_of(rows)))
+        deliveries = materialize(self._anchored(parts))
+        alerts = self._alerts(rows.unionByName(since(self.readings.read(dates), "left_semi")), deliveries)
+        kept = since(self.alerts.read(dates), "left_anti")
+        self.alerts.replace(kept.unionByName(alerts.join(kept, rows.columns, "left_anti")), dates, batch)
+        return deliveries
 
     @staticmethod
-    def _overtaken(known: DataFrame, fresh: DataFrame) -> tuple[DataFrame, dt.date | None]:
-        """The machines with new rows that arrived before known ones, ``since`` when, and the first date of all that."""
+    def _overtaken(known: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The machines with new rows that arrived before known ones, and ``since`` when."""
         earliest = fresh.groupBy(MACHINE).agg(F.min("arrived_at").alias("since"))
         latest = known.groupBy(MACHINE).agg(F.max("arrived_at").alias("latest"))
-        machines = materialize(earliest.join(latest, MACHINE).where(F.col("since") < F.col("latest")).drop("latest"))
-        return machines, machines.agg(utc_date(F.min("since"))).first()[0]
+        return materialize(earliest.join(latest, MACHINE).where(F.col("since") < F.col("latest")).drop("latest"))
 
     def _alerts(self, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
         return (
