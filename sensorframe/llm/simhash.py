@@ -144,8 +144,9 @@ def drop_near_duplicates(
     linked = link_fingerprints(materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key"))), max_distance)
     key = unused_name(documents, "key")
     keepers = linked.groupBy("group").agg(F.min("key").alias(key)).select(key)
-    once = documents.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
-    return once.join(keepers, key).drop(key)
+    # With exactly the stored key's type, the join reuses the shuffle that dropped the repeated rows.
+    keyed = documents.withColumn(key, document_key(id_column, text_column).cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from sensorframe.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
-from tests.compare import rows_of
+from sensorframe.llm.tables import read_documents
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 from tests.tables import frame
 
@@ -90,6 +91,11 @@ def test_the_copies_of_one_text_are_spread_over_the_tasks(spark, many_tasks):
     assert max(rows_of(groups.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < (750,)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, corpus, many_tasks):
+    plan = plan_of(drop_near_duplicates(read_documents(spark, corpus)))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (prose(seed, 2000) for seed in range(3))
     copies = [(9, one), (4, one + " more"), (4, one + " more"), (None, one.upper())]
