@@ -58,7 +58,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._added_prefix = b" " if model.normalize("a").startswith(WORD_MARK) else b""
         self._viterbi = SharedPrefixViterbi(scores, is_bpe=not self._is_unigram())
-        self._cache = EncodingCache(self._encode_words, separable_marks(self._ids))
+        self._cache = EncodingCache(self._encode_words, separable_marks(self._ids), capacity=300_000)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [self._model.normalize(text).replace(WORD_MARK, " ") for text in texts.to_pylist()]

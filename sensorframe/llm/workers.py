@@ -1,5 +1,6 @@
 """Running Arrow kernels over a text column in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.columns import ColumnOrName
 from sensorframe.llm.rows import text_or_empty
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -60,5 +61,7 @@ class PerWorker:
     def get(self):
         local = self._broadcast.value
         if "built" not in local:
+            # Frees what an earlier job built, so that a worker never holds two sets of caches.
+            gc.collect()
             local["built"] = self._build(*local["values"])
         return local["built"]
