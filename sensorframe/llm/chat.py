@@ -2,7 +2,7 @@ r"""Conversations as training transcripts, with a loss mask and a record of thei
 
 A turn is written as ``<|im_start|>role\ncontent<|im_end|>\n``. Roles are percent-encoded and texts escaped, so nothing
 that a speaker says can forge a turn or a placeholder, and a transcript can be read back exactly. Positions count code
-points from 0. Only built-in functions are used, with one shuffle.
+points from 0. Only built-in functions are used.
 """
 
 import re
@@ -14,11 +14,29 @@ from sensorframe.llm.content_parts import PARTS_TYPE, Expansion, Rendering, text
 from sensorframe.llm.rows import text_or_empty
 from sensorframe.llm.tables import read_corpus_table
 from sensorframe.operators.lookup import broadcast_if_small
+from sensorframe.operators.ranks import running_totals
+from sensorframe.operators.records import stack
 from sensorframe.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "parts"]
+_SEGMENT = ["conv_id", "segment", "n_segments"]
+
+
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Cut each conversation into runs of `size` turns. Only longer ones are ranked, over as many tasks as they need."""
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    long = broadcast_if_small(materialize(keyed.groupBy("key").count().where(F.col("count") > size).select("key")))
+    counters = {"one": F.lit(1), "copy": F.monotonically_increasing_id()}
+    in_long = materialize(keyed.join(long, "key", "left_semi").withColumns(counters))
+    cut = running_totals(in_long, ["key"], [*_TURN_ORDER, "copy"], ["one"]).withColumns(
+        {"segment": F.floor(F.col("one_before") / size), "n_segments": F.ceil(F.col("one_total") / size)}
+    )
+    whole = keyed.join(long, "key", "left_anti").withColumns({"segment": F.lit(0), "n_segments": F.lit(1)})
+    return stack(rows.select(*_SEGMENT, *_TURN_ORDER) for rows in (whole, cut))
+
 
 def _attachments(expansion: Expansion) -> Column:
     """A turn's attachments in order, each with the ``start`` of its placeholder."""
@@ -45,23 +63,23 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; `text_parts` makes the parts of a plain text.
 
-    One row is returned for each conversation and ``segment`` of `segment_turns` turn numbers, so that no task or row
-    holds all of an endless conversation. Its segments in order make up its transcript. A row has ``n_turns``, the
+    A conversation gets ``n_segments`` rows of up to `segment_turns` turns, so that no task or row holds all of an
+    endless one. They are numbered by ``segment`` from 0, and together make up its transcript. Each has ``n_turns``, the
     ``formatted`` text, the ``loss_spans`` (start, length) of the content of `trained_roles`, the ``attachments`` (type,
     uri, start, n_tokens) in the order of their placeholders, and their sum ``attachment_tokens``.
 
     A null role, text or list of parts is empty, and texts of any length are kept whole. Rows with a null ``conv_id``
-    form one conversation. Null turns come last, in a null segment. Equal turns go by role and content, and repeated
-    rows are all kept. No rows give no rows. Other columns are ignored, whatever their names.
+    form one conversation. Null turns come last, equal turns go by role and content, and repeated rows are all kept.
+    No rows give no rows. Other columns are ignored, whatever their names.
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(PARTS_TYPE))
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    segment = ["conv_id", "segment"]
-    so_far = Window.partitionBy(segment).orderBy("turn", "role", "parts").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_SEGMENT).orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         turns.select("conv_id", "turn", text_or_empty("role").alias("role"), parts.alias("parts"))
-        .withColumn("segment", F.floor(F.col("turn") / segment_turns))
-        .repartition(*segment)
+        .withColumn("is_unnumbered", F.isnull("turn"))
+        .transform(_with_segments, segment_turns)
+        .repartition(*_SEGMENT)
         .withColumn("pieces", F.transform("parts", Rendering().visit))
         .withColumn("written", F.concat(header, F.array_join("pieces", ""), F.lit(TURN_END)))
         .withColumn("end", F.sum(F.length("written")).over(so_far))
@@ -69,7 +87,7 @@ def format_conversations(
     )
     start = F.col("content_start")
     span = F.struct(start.alias("start"), (F.col("end") - len(TURN_END) - start).alias("length"))
-    formatted = placed.groupBy(segment).agg(
+    formatted = placed.groupBy(_SEGMENT).agg(
         F.count("*").alias("n_turns"),
         F.array_join(_in_order("written", "end"), "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
@@ -105,15 +123,13 @@ def transcript_digests(segments: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. Segments are parsed where they lie.
     Only conversations of several are shuffled, as SHA-256 can't be computed in parts and needs their text in one value.
     """
-    key = F.struct("conv_id")
-    is_later = ~F.col("segment").eqNullSafe(0)
-    long = broadcast_if_small(materialize(segments.where(is_later).select(key.alias("key")).distinct()))
-    whole, parts = (_read_back(segments.join(long, key == long["key"], how)) for how in ("left_anti", "left_semi"))
+    is_whole = F.col("n_segments") == 1
+    whole, parts = _read_back(segments.where(is_whole)), _read_back(segments.where(~is_whole))
     joined = parts.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-        *(F.array_join(_in_order(name, "order"), "").alias(name) for name in ("lines", "loss")),
+        *(F.array_join(_in_order(name, "segment"), "").alias(name) for name in ("lines", "loss")),
     )
-    return joined.unionByName(whole.drop("order")).select(
+    return joined.unionByName(whole.drop("segment")).select(
         "conv_id",
         "n_turns",
         F.sha2("lines", 256).alias("turns_sha256"),
@@ -128,7 +144,7 @@ def _read_back(segments: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return segments.withColumn("turns", parse_turns(formatted)).select(
         "conv_id",
-        F.struct(F.isnull("segment"), "segment").alias("order"),
+        "segment",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),
         text_under_loss(formatted, F.col("loss_spans")).alias("loss"),

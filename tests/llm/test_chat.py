@@ -1,5 +1,6 @@
 """Chat formatting by exact round trips. All conversations and attachments are made up for the tests."""
 
+import functools
 import hashlib
 import random
 import re
@@ -15,6 +16,7 @@ from sensorframe.llm.chat import (
 )
 from sensorframe.llm.content_parts import PARTS_TYPE, text_parts
 from sensorframe.llm.tables import CORPUS_TABLES
+from sensorframe.operators.ranks import running_totals
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.tables import frame
@@ -106,5 +108,15 @@ def test_no_turns_give_no_conversations(spark):
     assert rows_of(transcript_digests(format_conversations(plain_turns(spark, [])))) == []
 
 
-def test_formatting_takes_one_shuffle_and_no_python(spark, corpus):
-    assert re.findall("Exchange|Python|Pandas|Arrow", plan_of(conversation_transcripts(spark, corpus))) == ["Exchange"]
+def test_an_endless_conversation_of_repeated_rows_is_cut_into_bounded_segments(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr("sensorframe.llm.chat.running_totals", functools.partial(running_totals, task_rows=100))
+    turns = [(5, "assistant", "again")] * 2000 + [(10**12, "user", "stop"), *[(None, "assistant", "no")] * 1000]
+    segments = format_conversations(plain_turns(spark, [(None, *turn) for turn in turns]), segment_turns=100)
+    assert rows_of(segments, "segment", "n_segments", "n_turns") == [*((n, 31, 100) for n in range(30)), (30, 31, 1)]
+    assert rows_of(transcript_digests(segments))[0][1:-1] == digests([turn[1:] for turn in turns])
+
+
+def test_ordinary_conversations_take_one_shuffle_and_no_python(spark, corpus):
+    transcripts = conversation_transcripts(spark, corpus)
+    assert plan_of(transcripts.where("n_segments = 1")).count("REPARTITION_BY_COL") == 1
+    assert not re.search("Python|Pandas|Arrow", plan_of(transcripts))
