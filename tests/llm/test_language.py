@@ -82,6 +82,7 @@ def test_the_filter_drops_noise_and_keeps_mixed_texts(spark, model):
     texts = documents(spark, [prose(902, 60, "de"), mixed, "xqzk vbnm wjfp kkdl " * 20, "это другой язык " * 20, "123"])
     assert column(keep_languages(texts, model), "doc_id") == [0, 1]
     assert column(keep_languages(texts, model, ["de"]), "doc_id") == [0]
+    assert keep_languages(documents(spark, [" ".join(prose(903, 60, lang) for lang in SYLLABLES)]), model).isEmpty()
 
 
 def test_the_sample_is_bounded_balanced_and_blind_to_copies_and_order(spark, monkeypatch):
