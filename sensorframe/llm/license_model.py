@@ -120,9 +120,13 @@ def train_license_model(
     spark, draw = examples.sparkSession, F.xxhash64("paragraph")
     sample = examples.select("family", "paragraph").dropna().distinct().orderBy(draw, "family").limit(max_examples)
     sample = materialize(_with_telling_grams(sample, "paragraph"))
-    classes = [UNKNOWN, *sorted(set(sample.agg(F.collect_set("family")).first()[0]) - {UNKNOWN})]
-    sample = sample.withColumn("label", (F.array_position(F.lit(classes), F.col("family")) - 1).cast("int"))
     is_held_out = F.pmod(draw, F.lit(folds)) == 0
+    families = set(sample.where(~is_held_out).agg(F.collect_set("family")).first()[0])
+    if not (families > {UNKNOWN} and confirming):
+        raise ValueError(f"Training needs templates, and examples both of some family and of {UNKNOWN}")
+    classes = [UNKNOWN, *sorted(families - {UNKNOWN})]
+    label = (F.array_position(F.lit(classes), F.col("family")) - 1).cast("int")
+    sample = sample.withColumn("label", label).where(label >= 0)
 
     training = sample.where(~is_held_out)
     vectorizer = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=3, vocabSize=max_features)

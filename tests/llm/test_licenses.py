@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from sensorframe.llm.license_model import train_license_model
 from sensorframe.llm.licenses import document_licenses, license_paragraphs, scan_licenses
 from tests.compare import plan_of, rows_of
@@ -71,6 +73,11 @@ def test_probabilities_are_calibrated_to_how_often_a_wording_is_a_notice(spark):
     assert family == "house" and 0.6 < probability < 0.8
 
 
+def test_training_without_examples_is_refused(spark):
+    with pytest.raises(ValueError, match="examples"):
+        train_license_model(frame(spark, "family string, paragraph string", [("mit", None)]), [("mit", "MIT License")])
+
+
 def test_the_corpus_is_scanned_with_built_in_functions_only(spark, corpus, corpus_rows):
     marks = {"MIT License": "mit", "Apache License": "apache", "GNU General": "gpl", "CC BY-NC": "cc_by_nc"}
     marks["All rights reserved"] = "proprietary"
