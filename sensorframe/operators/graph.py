@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.operators.lookup import join_group_aggregates
-from sensorframe.sources.scratch import materialize
+from sensorframe.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
+    passes = Relay(edges.sparkSession)
     while True:
-        links = materialize(links.distinct())
+        links = passes.materialize(links.distinct())
         if _only_stars(links):
             return links.withColumnRenamed("neighbour", "component")
         links = _small_star(_large_star(links))

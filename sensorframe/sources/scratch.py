@@ -71,6 +71,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, lets later steps skip columns and tells the planner its true size.
     """
-    path = new_folder(rows.sparkSession, "rows")
+    return _store(rows, new_folder(rows.sparkSession, "rows"))
+
+
+class Relay:
+    """`materialize` for a chain of steps, each of which needs only the one before. It keeps just the latest table."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = new_folder(spark, "relay")
+        self._latest: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(rows.sparkSession, self._parent, "rows")
+        stored = _store(rows, folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

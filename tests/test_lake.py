@@ -7,6 +7,7 @@ import re
 from collections import ChainMap, defaultdict
 from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,6 +17,7 @@ from sensorframe.measures import LOG, VIBRATION
 from sensorframe.plans.lake.export import export_feed, flatten_sensor_log
 from sensorframe.plans.lake.inferred import hourly_field_means, inferred_schema_ingest, ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
+from sensorframe.plans.lake.scan import scan_lake_date_range
 from sensorframe.plans.warehouse.refresh import lake_features
 from sensorframe.sources import deliveries
 from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_lake_records, stream_lake_readings
@@ -178,6 +180,11 @@ def test_inferred_means_of_the_log_equal_those_from_pythons_own_parser(spark, re
     assert_close_rows(inferred_schema_ingest(spark, data_dir).where(F.col("feed") == LOG), sorted(expected))
 
 
+def test_a_scan_of_some_dates_lands_no_others(spark, awkward_fleet):
+    lake = Path(urlparse(scan_lake_date_range(spark, awkward_fleet, SECOND, SECOND).inputFiles()[0]).path).parents[1]
+    assert [folder.name for folder in lake.glob("date=*")] == ["date=2026-03-02"]
+
+
 def test_landing_makes_as_many_files_as_the_bytes_need(spark, tmp_path):
     files = table(spark, "lake_files", [file_row(number, f"{number}.json", "log") for number in range(50)])
     land_deliveries(files.repartition(8), str(tmp_path))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.sources.datasets import IncompleteDataset, read_curated, replace_parquet, write_curated
 from sensorframe.sources.files import Location
-from sensorframe.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
+from sensorframe.sources.scratch import CHECKPOINT_SETTING, Relay, materialize, scratch_scope, shared_root
 from sensorframe.sources.versioned import KEEP_VERSIONS, Batch, VersionedTable
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import feature_row, frame, table
@@ -54,6 +54,14 @@ def test_a_scope_frees_its_own_scratch_space_even_if_it_fails(spark):
     assert all(shared_root(spark) in path for path in outside.inputFiles())
 
 
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay(spark)
+    first = relay.materialize(spark.range(3))
+    files = first.inputFiles()
+    assert rows_of(relay.materialize(first.where("id > 1"))) == [(2,)]
+    assert not any(Location(spark, path).exists() for path in files)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="precious.txt"):
