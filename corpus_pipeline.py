@@ -20,8 +20,7 @@ from sensorframe.llm.simhash import drop_near_duplicates
 from sensorframe.llm.tables import read_corpus_table, read_documents
 from sensorframe.llm.vocabularies import tokenizer_path
 from sensorframe.session import build_session
-from sensorframe.sources.files import OwnFolder
-from sensorframe.sources.scratch import new_folder, scratch_scope
+from sensorframe.sources.scratch import Relay, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,14 +65,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded documents that pass every stage, from the ``documents`` and ``benchmark`` tables in `sf_dir`."""
-    root, docs, previous = new_folder(spark, "pipeline"), read_documents(spark, sf_dir), None
-    for name, stage in STAGES:
-        output = OwnFolder(spark, root, name)
+    docs, results = read_documents(spark, sf_dir), Relay(spark)
+    for _, stage in STAGES:
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(output.path)
-        if previous:
-            previous.discard()
-        docs, previous = spark.read.parquet(output.path), output
+            docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
 
 
