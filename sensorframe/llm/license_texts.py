@@ -18,6 +18,9 @@ class Family(NamedTuple):
 # From the fewest restrictions to the most.
 TERMS = ["public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary"]
 
+# It also heads many open licences, so it makes a text proprietary only if nothing is granted beside it.
+RESERVATION = "All rights reserved."
+
 FAMILIES = {
     "public_domain": Family(
         "public_domain",
@@ -100,7 +103,7 @@ FAMILIES = {
         "proprietary",
         [],
         [
-            "All rights reserved.",
+            RESERVATION,
             "Proprietary and confidential.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
             "No part of this publication may be reproduced without the prior written permission of the publisher.",
@@ -170,6 +173,14 @@ def _near_misses() -> list[str]:
     return sorted({" ".join(part) for part in parts if part not in names and part[:1] not in names})
 
 
+def _fragments(family: str, size: int = 10) -> list[str]:
+    """Stretches of the family's longer clauses, as excerpts and rewordings keep them, that no other family has."""
+    clauses = [clause.split() for clause in FAMILIES[family].clauses]
+    parts = [" ".join(words[start : start + size]) for words in clauses for start in range(0, len(words) - size, 3)]
+    others = " ".join(text for name, text in templates() if name != family)
+    return [part for part in parts if part not in others]
+
+
 def labelled_paragraphs(variants: int = 5) -> list[tuple[str, str]]:
     """Families with paragraphs: each frame filled with each name or clause, also thinned out and among prose."""
     draws = random.Random(0)
@@ -179,6 +190,7 @@ def labelled_paragraphs(variants: int = 5) -> list[tuple[str, str]]:
     for name, family in FAMILIES.items():
         filled += [(name, frame, text) for text in family.names for frame in _NAME_FRAMES]
         filled += [(name, frame, text) for text in family.clauses for frame in _CLAUSE_FRAMES]
+        filled += [(name, "{}", text) for text in _fragments(name)]
 
     def vary(frame: str, text: str) -> str:
         thinned = " ".join(word for word in frame.split() if "{}" in word or draws.random() > 0.2)

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm.license_model import LicenseModel, standard_license_model, with_grams
-from sensorframe.llm.license_texts import FAMILIES, TERMS, UNKNOWN
+from sensorframe.llm.license_texts import FAMILIES, RESERVATION, TERMS, UNKNOWN
 from sensorframe.llm.rows import document_key, text_or_empty
 from sensorframe.llm.tables import read_documents
 
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.75
-# A line of a wrapped licence text can confirm a longer template if it has at least so many grams.
+# An excerpt can confirm a longer template if it has at least so many grams.
 FRAGMENT_GRAMS = 15
+# A line feed ends a paragraph, unless it merely wraps a sentence: after a letter or comma, and before more text.
+PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|(?=[ \t\r]*+\n))"
 
 
 def _best_template(model: LicenseModel) -> Column:
@@ -36,7 +38,7 @@ def license_paragraphs(
     model: LicenseModel,
     id_column: str = "doc_id",
     text_column: str = "text",
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """The paragraphs that the classifier gives to a licence family, numbered from 0 within their document.
 
@@ -76,20 +78,23 @@ def scan_licenses(
 ) -> DataFrame:
     """`license_paragraphs` summed up in one row per distinct id, null too.
 
-    ``families`` lists all confirmed ones. ``license`` is that with the strictest ``terms``, then the greatest
-    ``probability``; a family whose terms aren't listed counts as strictest. Without any, both are ``unknown``.
+    ``families`` lists all confirmed ones. ``license`` is the first with the strictest ``terms``, and has the given
+    ``probability``. A family whose terms aren't listed counts as strictest, and a bare `RESERVATION` yields to any
+    other notice. Without any, both are ``unknown``.
     ``n_unconfirmed`` counts the paragraphs that look like a notice but fit no template, for a person to read.
     """
     found = license_paragraphs(documents, model, id_column, text_column)
     ranks = F.map_from_arrays(F.lit(list(FAMILIES)), F.lit([TERMS.index(family.terms) for family in FAMILIES.values()]))
     rank = F.coalesce(ranks[F.col("family")], F.lit(len(TERMS))).alias("rank")
+    is_decisive = (F.col("template") != RESERVATION).alias("is_decisive")
+    precedence = F.struct(is_decisive, rank, -F.col("paragraph"), "probability", "family")
     confirmed, strictest = F.col("confirmed"), F.col("strictest")
     summed = (
         documents.select(id_column)
         .unionByName(found, allowMissingColumns=True)
         .groupBy(id_column)
         .agg(
-            F.max(F.when(confirmed, F.struct(rank, "probability", "family"))).alias("strictest"),
+            F.max(F.when(confirmed, precedence)).alias("strictest"),
             F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
             F.count_if(~confirmed).alias("n_unconfirmed"),
         )

@@ -1,6 +1,7 @@
 """Licence scans on made-up notices that are worded unlike the training paragraphs."""
 
 import re
+import textwrap
 
 import pytest
 
@@ -47,7 +48,7 @@ def test_held_out_notices_get_their_family_and_other_text_none(spark, license_mo
 
 
 def test_the_strictest_of_several_licences_wins_however_far_down(spark, license_model):
-    text = f"Released under the MIT License.\n{prose(0, 120_000)}\nLicensed under CC BY-NC 4.0."
+    text = ".\n".join(["Released under the MIT License", *prose(0, 120_000).split("\n"), "Licensed under CC BY-NC 4.0"])
     twice = documents(spark, [text, text], ids=[1, 1])
     assert rows_of(license_paragraphs(twice, license_model), "paragraph", "family", "template", "similarity") == [
         (0, "mit", "MIT License", 1.0),
@@ -58,6 +59,15 @@ def test_the_strictest_of_several_licences_wins_however_far_down(spark, license_
     ]
 
 
+def test_wrapped_notices_are_read_as_paragraphs_and_outrank_a_reservation_of_rights(spark, license_model):
+    notices = [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "This library is offered under the terms of the GNU Lesser General Public License.",
+    ]
+    wrapped = [f"Copyright Example Ltd.\nAll rights reserved.\n\n{textwrap.fill(text, 20)}" for text in notices]
+    assert column(scan_licenses(documents(spark, wrapped), license_model), "license") == ["bsd", "lgpl"]
+
+
 def test_a_prediction_that_fits_no_template_is_only_counted(spark, license_model):
     vague = documents(spark, ["This work is licensed under the GNU Affero General terms."])
     assert rows_of(scan_licenses(vague, license_model), "license", "n_unconfirmed") == [("unknown", 1)]
