@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sensorframe.llm import token_store
 from sensorframe.llm.addressable_codes import AddressableIds, encode_ids
 from sensorframe.llm.token_store import read_token_store, stored_token_ids, tokens_at, write_token_store
 from sensorframe.sources.datasets import IncompleteDataset
@@ -68,6 +69,12 @@ def test_the_corpus_is_stored_in_the_order_of_its_ids(spark, corpus, corpus_rows
     ]
 
 
+def test_positions_run_on_across_the_shards_of_thousands_of_tasks(spark):
+    names = [f"{task:08d}-{first:014d}-x.dac" for task in range(0, 3500, 7) for first in (0, 5, 10)]
+    listed = frame(spark, "shard string, n_tokens long", [(name, size) for name in names for size in (2, 3)])
+    assert rows_of(token_store._shard_index(listed)) == [(name, 5 * place, 5) for place, name in enumerate(names)]
+
+
 def test_null_ids_come_last_and_repeated_rows_are_all_stored(spark, byte_tokenizer, tmp_path):
     write_token_store(documents(spark, ["a", "b", "b", None], ids=[None, 5, 5, -3]), str(tmp_path), byte_tokenizer, 7)
     stored = read_token_store(spark, str(tmp_path))
