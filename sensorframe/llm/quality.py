@@ -4,7 +4,6 @@ Each rule's cost and selectivity are measured on a sample, and the rules then ru
 order decides only how soon a text is rejected and which rule gets the credit, never whether it is kept.
 """
 
-import re
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -27,7 +26,6 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _SMALL_LETTERS = _CAPITALS.lower()
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Text:
@@ -79,7 +77,7 @@ class Text:
 
     @cached_property
     def n_letterless_words(self) -> int:
-        return sum(not _LETTER.search(word.decode()) for word in self.words if not word.islower())
+        return sum(not any(map(str.isalpha, word.decode())) for word in self.words if not word.islower())
 
     @cached_property
     def n_top_word(self) -> int:

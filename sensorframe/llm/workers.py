@@ -39,7 +39,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_texts(text: ColumnOrName, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The kernel's value for each text. It gets a few megabytes of whole texts at a time, with null as empty."""
+    """The kernel's value for each text. It gets about a megabyte of whole texts at a time, with null as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in text_slices(texts)])

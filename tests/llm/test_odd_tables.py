@@ -52,6 +52,12 @@ def test_no_rows_give_no_rows(spark, operators, name):
     assert rows_of(operators[name](documents(spark, [])), *OUTPUTS[name][1]) == []
 
 
+@pytest.mark.parametrize("name", OUTPUTS)
+def test_a_table_of_nothing_but_null_and_empty_texts_gets_its_rows(spark, operators, name):
+    blank = documents(spark, [None, ""], [None, None])
+    assert [row[0] for row in rows_of(operators[name](blank), *OUTPUTS[name][1])] == [0, 1]
+
+
 @pytest.mark.parametrize("name", OUTPUTS)
 def test_nulls_and_repeats_get_rows_and_clashing_columns_change_nothing(spark, operators, name):
     n_rows, columns = OUTPUTS[name]

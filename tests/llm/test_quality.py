@@ -4,8 +4,10 @@ import re
 import time
 from collections import Counter
 
+import duckdb
 import pytest
 
+from sensorframe.definitions import sql_definition
 from sensorframe.llm.quality import (
     BASE_MEASURES,
     RULES,
@@ -16,9 +18,10 @@ from sensorframe.llm.quality import (
     judge_quality,
     profile_rules,
 )
-from sensorframe.llm.tables import read_corpus_table
-from tests.compare import plan_of, rows_of
-from tests.llm.corpus import column, documents, prose
+from sensorframe.llm.tables import read_corpus_table, read_documents
+from sensorframe.sources.tables import table_path
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
 
 def measured(text: str | None) -> tuple[int, ...]:
@@ -53,6 +56,15 @@ def test_the_corpus_is_judged_as_by_all_rules_and_as_labelled(spark, corpus, cor
     assert sum(agreed) >= 0.99 * len(agreed) > 0
 
 
+def test_the_query_equals_its_sql(spark, corpus, tmp_path):
+    odd = documents(spark, ODD_TEXTS, ids=range(-len(ODD_TEXTS), 0))
+    read_documents(spark, corpus).union(odd).write.parquet(table_path(str(tmp_path), "documents"))
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/*/*.parquet").create_view("documents")
+        expected = connection.sql(sql_definition("document_quality")).to_arrow_table()
+    assert_same_rows(document_quality(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize(
     ("rule", "text"),
     [
