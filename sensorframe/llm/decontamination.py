@@ -41,15 +41,22 @@ class LeakRules:
         return (matched_words >= self.min_words) | (matched_words / item_words >= self.min_coverage)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Both hashes of every window of each row's ``width``. The windows' words are only computed if a row survives."""
+def _windows(texts: DataFrame, widths: Column) -> DataFrame:
+    """Every window of each of the widths twice: with the ``hash`` of its template, and with that of its plain words.
+
+    Each word is hashed only once. A window's ``words`` are computed only if its row survives the next join.
+    """
+    forms = ["template", "words"]
     place, width = F.col("place"), F.col("width")
     n_windows = F.size("words") - width + 1
-    words, template = F.slice("words", place, width), F.slice("template", place, width)
+    hashes = F.array(*(F.xxhash64(F.slice(f"hashed_{form}", place, width)) for form in forms))
     return (
-        texts.withColumn("place", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
-        .withColumn("hash", F.explode(F.array(F.xxhash64(template), F.xxhash64(words))))
-        .select("key", "place", "hash", words.alias("words"), template.alias("template"))
+        texts.withColumns({f"hashed_{form}": F.transform(form, lambda word: F.xxhash64(word)) for form in forms})
+        .withColumn("width", F.explode(widths))
+        .withColumn("place", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
+        .select("*", F.posexplode(hashes).alias("form", "hash"))
+        .withColumn("is_plain", F.col("form") == forms.index("words"))
+        .select("key", "place", "hash", "is_plain", *(F.slice(form, place, width).alias(form) for form in forms))
     )
 
 
@@ -57,13 +64,13 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows to look for. One of mostly slots would fit any table of figures, so only its words are sought."""
     texts = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
     n_words = F.size("words")
-    items = canonicalise(texts, document_key("item_id", "text"), F.col("text")).withColumns(
-        {"key": F.col("key").withField("n_words", n_words), "width": F.least(n_words, F.lit(rules.window))}
-    )
-    is_specific = 2 * F.size(F.filter("template", is_slot)) <= F.size("template")
+    items = canonicalise(texts, document_key("item_id", "text"), F.col("text"))
+    sized = items.withColumn("key", F.col("key").withField("n_words", n_words))
+    is_specific = 2 * F.size(F.filter("template", is_slot)) <= n_words
     return (
-        _windows(items)
-        .where((n_words >= rules.min_item_words) & (is_specific | (F.col("hash") == F.xxhash64("words"))))
+        _windows(sized, F.array(F.least(n_words, F.lit(rules.window))))
+        .where((n_words >= min(rules.min_item_words, rules.window)) & (is_specific | F.col("is_plain")))
+        .drop("is_plain")
         .distinct()
         .withColumnsRenamed({"key": "item", "place": "item_place", "words": "item_words"})
     )
@@ -141,7 +148,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules, id_colu
     wanted = materialize(_with_stock_phrases(materialize(_item_windows(benchmark, rules)), rules))
     widths = wanted.agg(F.collect_set(F.size("item_words"))).first()[0]
     texts = canonicalise(documents, document_key(id_column, text_column), text_or_empty(text_column))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))).drop("template")
+    windows = _windows(texts, F.lit(widths).cast("array<int>")).drop("template", "is_plain")
     runs = _runs(_matches(materialize(_might_match(windows, wanted, rules.filter_bits)), wanted), rules)
     found = runs.groupBy("key", "item").agg(*named({"n_words": _n_places("places"), "n_same": _n_places("verbatim")}))
     n_words = F.col("n_words")
