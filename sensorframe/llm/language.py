@@ -118,8 +118,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that score at least `min_score` in one of `languages`, by default any learned one, columns unchanged.
 
-    The default score asks that half of a text be in one language. That rejects gibberish, unknown scripts and even
-    mixtures, but not quotations. A model that learned nothing rejects only the texts without a letter.
+    The default score asks that half of a text be in one language. That rejects gibberish, unknown scripts and texts
+    with no main language, but not quotations. A model that learned nothing rejects only the texts without a letter.
     """
     if model.network is None:
         return documents.where(_has_letter(text_column))
