@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.sources.scratch import materialize
 
 EXTENSIONS = {LOG: "json", VIBRATION: "csv"}
 FILE_KEY = ["folder_date", "file_name"]
@@ -37,8 +36,10 @@ def current_files(files: DataFrame, for_parsing: bool = True) -> DataFrame:
     Which files were replaced is worked out from names and ids alone. Unless they are too many to broadcast, the
     contents stay where they were read.
     """
-    replaced = materialize(files.select("file_id").join(latest_ids(files), "file_id", "left_anti"))
-    strategy = "broadcast" if replaced.count() <= BROADCAST_IDS else "shuffle_hash"
+    replaced = files.select("file_id").join(latest_ids(files), "file_id", "left_anti")
+    # Counting all files reads no column, and mostly settles it.
+    are_few = files.count() <= BROADCAST_IDS or replaced.count() <= BROADCAST_IDS
+    strategy = "broadcast" if are_few else "shuffle_hash"
     return (on_all_cores(files) if for_parsing else files).join(replaced.hint(strategy), "file_id", "left_anti")
 
 

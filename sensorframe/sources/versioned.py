@@ -218,7 +218,10 @@ class VersionedTable:
 
     def _expire(self) -> None:
         """Remove what this run wrote and no kept version uses. Manifests can only spare a folder, never name one."""
-        kept = range(max(self.version() - KEEP_VERSIONS, 0) + 1, self.version() + 1)
+        current = self.version()
+        if current <= KEEP_VERSIONS:
+            return
+        kept = range(current - KEEP_VERSIONS + 1, current + 1)
         in_use = {folder for number in kept for folder in self._load(number).folders}
         own = _written_by_this_run[self.root]
         for data, folders in list(own.items()):
