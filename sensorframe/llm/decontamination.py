@@ -2,7 +2,7 @@
 
 Items and documents are reduced to templates, and every window of a few words is hashed and joined, once as template and
 once as plain words. Windows that match at one offset form a run. A run counts only if its slots are consistent: what
-was one name or number in the item must be one name or number in the document.
+was one name or number in the item must be one name or number in the document, of however many words.
 
 Only built-in functions touch the corpus, and no text is shuffled. A Bloom filter of fixed greatest size turns away the
 windows that no item has where they are read.
@@ -29,7 +29,7 @@ class LeakRules:
     window: int = 8
     # Shorter items, such as a bare answer, can't be told from chance and match nothing.
     min_item_words: int = 5
-    # A document leaks an item if it has so many of its words, or this share of them.
+    # A document leaks an item if it has so many of its words, or this share of them. A refilled slot is one word.
     min_words: int = 13
     min_coverage: float = 0.8
     # The share of a run's slot values that must not contradict another. Two equal numbers may differ in a variant.
@@ -37,42 +37,56 @@ class LeakRules:
     # The Bloom filter has at most 2 ** filter_bits rows of 64 bits; 20 serves some ten million windows well.
     filter_bits: int = 20
 
-    def is_leak(self, matched_words: Column, item_words: Column) -> Column:
-        return (matched_words >= self.min_words) | (matched_words / item_words >= self.min_coverage)
+    def is_leak(self, matched_words: Column, coverage: Column) -> Column:
+        return (matched_words >= self.min_words) | (coverage >= self.min_coverage)
 
 
 def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """Every window of each of the widths twice: with the ``hash`` of its template, and with that of its plain words.
+    """The ``hash`` of every window of each of the widths, over the template and over the plain words.
 
-    Each word is hashed only once. A window's ``words`` are computed only if its row survives the next join.
+    A window also has its ``template``, its ``words``, and the ``bounds`` of its terms in the text's words. Generated
+    code computes these only for rows that survive the next join; a lambda function after the explode would end that.
     """
     forms = ["template", "words"]
-    place, width = F.col("place"), F.col("width")
+    place, width, is_plain = F.col("place"), F.col("width"), F.col("is_plain")
     n_windows = F.size("words") - width + 1
-    hashes = F.array(*(F.xxhash64(F.slice(f"hashed_{form}", place, width)) for form in forms))
+
+    def window_hash(form: str) -> Column:
+        hashed = F.xxhash64(F.lit(forms.index(form)), F.slice(f"hashed_{form}", place, width))
+        return F.when(place + width - 1 <= F.size(form), hashed)
+
+    first, stop = (F.when(is_plain, term).otherwise(F.get("starts", term - 1)) for term in (place, place + width))
+    bounds = F.when(is_plain, F.sequence(place, place + width)).otherwise(F.slice("starts", place, width + 1))
+    contents = {
+        "template": F.when(~is_plain, F.slice("template", place, width)),
+        "words": F.slice("words", first, stop - first),
+        "bounds": bounds,
+    }
     return (
         texts.withColumns({f"hashed_{form}": F.transform(form, lambda word: F.xxhash64(word)) for form in forms})
         .withColumn("width", F.explode(widths))
         .withColumn("place", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
-        .select("*", F.posexplode(hashes).alias("form", "hash"))
+        .select("*", F.posexplode(F.array(*map(window_hash, forms))).alias("form", "hash"))
+        .where(F.isnotnull("hash"))
         .withColumn("is_plain", F.col("form") == forms.index("words"))
-        .select("key", "place", "hash", "is_plain", *(F.slice(form, place, width).alias(form) for form in forms))
+        .select("key", "place", "width", "hash", "is_plain", *named(contents))
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows to look for. One of mostly slots would fit any table of figures, so only its words are sought."""
     texts = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
-    n_words = F.size("words")
     items = canonicalise(texts, document_key("item_id", "text"), F.col("text"))
-    sized = items.withColumn("key", F.col("key").withField("n_words", n_words))
-    is_specific = 2 * F.size(F.filter("template", is_slot)) <= n_words
+    sizes = F.col("key").withField("n_words", F.size("words")).withField("n_terms", F.size("template"))
+    widths = F.array_distinct(F.array(*(F.least(F.size(form), F.lit(rules.window)) for form in ("words", "template"))))
+    width, is_plain = F.col("width"), F.col("is_plain")
+    length = F.when(is_plain, F.col("key.n_words")).otherwise(F.col("key.n_terms"))
+    is_widest = width == F.least(length, F.lit(rules.window))
+    is_specific = is_plain | (2 * F.size(F.filter("template", is_slot)) <= width)
     return (
-        _windows(sized, F.array(F.least(n_words, F.lit(rules.window))))
-        .where((n_words >= min(rules.min_item_words, rules.window)) & (is_specific | F.col("is_plain")))
-        .drop("is_plain")
-        .distinct()
-        .withColumnsRenamed({"key": "item", "place": "item_place", "words": "item_words"})
+        _windows(items.withColumn("key", sizes), widths)
+        .where(is_widest & is_specific & (width >= min(rules.min_item_words, rules.window)))
+        .withColumnsRenamed({"key": "item", **{name: f"item_{name}" for name in ("place", "words", "bounds")}})
     )
 
 
@@ -81,13 +95,23 @@ def _n_places(places: ColumnOrName) -> Column:
     return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(places)))))
 
 
+def _coverage() -> Column:
+    """The share of the ``item`` that ``n_matched`` terms make up, if they stand for ``n_spanned`` of its words."""
+    n_matched = F.col("n_matched")
+    return n_matched / (n_matched + F.col("item.n_words") - F.col("n_spanned"))
+
+
 def _with_stock_phrases(wanted: DataFrame, rules: LeakRules) -> DataFrame:
     """Mark as ``is_stock`` the windows that an item shares with others, if all of those together make no leak of it."""
     shared = join_group_aggregates(wanted, ["hash"], {"is_shared": F.min("item") != F.max("item")})
-    places = F.sequence("item_place", F.col("item_place") + F.size("item_words") - 1)
-    covered = join_group_aggregates(shared, ["item"], {"n_shared": _n_places(F.when(F.col("is_shared"), places))})
-    could_leak = rules.is_leak(F.col("n_shared"), F.col("item.n_words"))
-    return covered.select(*wanted.columns, (F.col("is_shared") & ~could_leak).alias("is_stock"))
+    is_shared, bounds = F.col("is_shared"), F.col("item_bounds")
+    extent = {
+        "n_matched": _n_places(F.when(is_shared, F.slice(bounds, 1, F.col("width")))),
+        "n_spanned": _n_places(F.when(is_shared, F.sequence(bounds[0], bounds[F.col("width")] - 1))),
+    }
+    could_leak = rules.is_leak(F.col("n_matched"), _coverage())
+    covered = join_group_aggregates(shared, ["item"], extent)
+    return covered.select(*wanted.columns, (is_shared & ~could_leak).alias("is_stock"))
 
 
 def _matches(hits: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,42 +146,44 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """For each document, item and offset between them, the item's ``places`` that count as found."""
-    aligned = F.arrays_zip(*named({"type": "template", "was": "item_words", "now": "words"}))
-    words = matches.select(
-        "key",
-        "item",
-        "item_place",
-        (F.col("place") - F.col("item_place")).alias("offset"),
-        (F.col("words") == F.col("item_words")).alias("is_verbatim"),
-        F.posexplode(aligned).alias("step", "binding"),
-    )
-    place, binding = F.col("item_place") + F.col("step"), F.col("binding")
-    runs = words.groupBy("key", "item", "offset").agg(
-        F.collect_set(place).alias("matched"),
-        F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim"),
-        F.collect_set(F.when(is_slot(binding["type"]), binding)).alias("bindings"),
-    )
-    is_consistent = _consistency(F.col("bindings")) >= rules.min_consistency
-    return runs.select(
-        "key", "item", F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")).alias("places"), "verbatim"
+    """The consistent runs, with the item's ``places`` at which their terms start, and all that those have ``spanned``."""
+    step = F.col("step")
+
+    def value(words: str, bounds: Column) -> Column:
+        return F.xxhash64(F.slice(words, bounds[step] - bounds[0] + 1, bounds[step + 1] - bounds[step]))
+
+    term, item_bounds = F.col("template")[step], F.col("item_bounds")
+    binding = {"type": term, "was": value("item_words", item_bounds), "now": value("words", F.col("bounds"))}
+    return (
+        matches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .groupBy("key", "item", "is_plain", (F.col("place") - F.col("item_place")).alias("offset"))
+        .agg(
+            F.collect_set(item_bounds[step]).alias("places"),
+            F.flatten(F.collect_set(F.sequence(item_bounds[step], item_bounds[step + 1] - 1))).alias("spanned"),
+            F.collect_set(F.when(is_slot(term), F.struct(*named(binding)))).alias("bindings"),
+        )
+        .where(_consistency(F.col("bindings")) >= rules.min_consistency)
     )
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules, id_column: str, text_column: str) -> DataFrame:
     wanted = materialize(_with_stock_phrases(materialize(_item_windows(benchmark, rules)), rules))
-    widths = wanted.agg(F.collect_set(F.size("item_words"))).first()[0]
+    widths = wanted.agg(F.collect_set("width")).first()[0]
     texts = canonicalise(documents, document_key(id_column, text_column), text_or_empty(text_column))
-    windows = _windows(texts, F.lit(widths).cast("array<int>")).drop("template", "is_plain")
+    windows = _windows(texts, F.lit(widths).cast("array<int>")).drop("width", "is_plain", "template")
     runs = _runs(_matches(materialize(_might_match(windows, wanted, rules.filter_bits)), wanted), rules)
-    found = runs.groupBy("key", "item").agg(*named({"n_words": _n_places("places"), "n_same": _n_places("verbatim")}))
-    n_words = F.col("n_words")
-    return found.where(rules.is_leak(n_words, F.col("item.n_words"))).select(
+    found = runs.groupBy("key", "item").agg(
+        _n_places("places").alias("n_matched"),
+        _n_places("spanned").alias("n_spanned"),
+        _n_places(F.when(F.col("is_plain"), F.col("places"))).alias("n_verbatim"),
+    )
+    n_matched = F.col("n_matched")
+    return found.where(rules.is_leak(n_matched, _coverage())).select(
         "key",
         F.col("item.id").alias("item_id"),
-        n_words.alias("matched_words"),
-        (n_words / F.col("item.n_words")).alias("coverage"),
-        (F.col("n_same") < n_words).alias("reparameterised"),
+        n_matched.alias("matched_words"),
+        _coverage().alias("coverage"),
+        (F.col("n_verbatim") < n_matched).alias("reparameterised"),
     )
 
 

@@ -1,7 +1,7 @@
 """The template of a text: its words, with every number, name and unit replaced by a placeholder of that type.
 
-"Maria walks 12 miles" and "Ken walks seven km" both become ``<name> walks <number> <unit>``. Case, punctuation and
-spacing play no part in the other words.
+"Maria walks 12 miles" and "Ken Ito walks twenty-five km" both become ``<name> walks <number> <unit>``, since neighbours
+of one type fill one slot. Case, punctuation and spacing play no part in the other words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,12 @@ PLACEHOLDERS = [NUMBER, NAME, UNIT]
 
 # Kana and Chinese characters, which are written without spaces and so count as a word each.
 _UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
+_CURRENCY_SIGNS = "$€£¥"
 # A run of other letters, a number with its separators, the sign of a unit, or one such character.
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°{_UNSPACED}]"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|{_DIGITS}|[%°{_CURRENCY_SIGNS}{_UNSPACED}]"
+# "$5" is read as "5 $", the order of "five dollars".
+_PRICE = rf"([{_CURRENCY_SIGNS}])\s*+({_DIGITS})"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -34,6 +38,7 @@ _COUNTED_UNITS = """
 """.split()
 _OTHER_UNITS = """
     mm cm m km inch inches foot feet ft mg g kg oz ml l sec min hr mph kph yen $ € £ ¥ percent % ° celsius fahrenheit
+    per square cubic
 """.split()
 _UNITS = [*_COUNTED_UNITS, *(f"{unit}s" for unit in _COUNTED_UNITS), *_OTHER_UNITS]
 
@@ -59,7 +64,23 @@ def is_slot(template_word: Column) -> Column:
 
 
 def canonicalise(rows: DataFrame, key: Column, text: Column) -> DataFrame:
-    """Each row's ``key``, its lower-cased ``words``, and their ``template``, an array of the same length."""
-    tokens = rows.select(key.alias("key"), F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"))
-    words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return words.select("key", "words", F.zip_with("tokens", "words", _template_word).alias("template"))
+    """Each row's ``key``, its lower-cased ``words``, and their ``template``, whose terms are words and slots.
+
+    ``starts`` has the place of each term's first word, counted from 1, and then the place after the last word.
+    """
+
+    def typed_word(place: Column) -> Column:
+        return F.get("typed", place - 1)
+
+    def starts_term(place: Column) -> Column:
+        return ~typed_word(place).eqNullSafe(typed_word(place - 1)) | ~is_slot(typed_word(place)) | (place == 1)
+
+    found = F.regexp_extract_all(F.regexp_replace(text, _PRICE, " $2$1"), F.lit(_TOKEN), 0)
+    return (
+        rows.select(key.alias("key"), found.alias("tokens"))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("typed", F.zip_with("tokens", "words", _template_word))
+        .withColumn("starts", F.filter(F.sequence(F.lit(1), F.size("typed") + 1), starts_term))
+        .withColumn("template", F.transform(F.slice("starts", 1, F.size("starts") - 1), typed_word))
+        .select("key", "words", "template", "starts")
+    )

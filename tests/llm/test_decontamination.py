@@ -29,10 +29,42 @@ def within_prose(passage: str, seed: int = 0, n_words: int = 60) -> str:
 def test_templates_replace_numbers_names_and_units(spark):
     text = documents(spark, ["If Zoë pays $4.50 for two KG, what's left?"])
     assert rows_of(canonicalise(text, F.col("doc_id"), F.col("text")), "template") == [
-        (["if", "<name>", "pays", "<unit>", "<number>", "for", "<number>", "<unit>", "what", "s", "left"],)
+        (["if", "<name>", "pays", "<number>", "<unit>", "for", "<number>", "<unit>", "what", "s", "left"],)
     ]
 
 
+def test_neighbours_of_one_type_fill_one_slot_but_equal_words_stay_apart(spark):
+    texts = documents(spark, ["Ann Lee had had twenty-five square feet", "", None])
+    assert rows_of(canonicalise(texts.fillna(""), F.col("doc_id"), F.col("text")), "key", "template", "starts") == [
+        (0, ["<name>", "had", "had", "<number>", "<unit>"], [1, 3, 4, 5, 7, 9]),
+        (1, [], [1]),
+        (2, [], [1]),
+    ]
+
+
+def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
+    ann = "Ann Marie Lee"
+    wordy = FORM.format(ann, "Dr. Bo", ann, "twenty-five", "two hundred", "square km", "square km", ann)
+    muddled = FORM.format(ann, "Dr. Bo", "Ann Ito", "twenty-five", 9, "square km", "cubic km", "Marie Lee")
+    leaks = find_leaks(documents(spark, map(within_prose, [wordy, muddled])), benchmark(spark, [QUESTION]))
+    assert rows_of(leaks) == [(0, 0, 27, 1.0, True)]
+    leaks = find_leaks(documents(spark, map(within_prose, [QUESTION, INCONSISTENT, wordy])), benchmark(spark, [wordy]))
+    assert rows_of(leaks) == [(0, 0, 27, 1.0, True), (2, 0, 38, 1.0, False)]
+
+
+def test_a_price_matches_whichever_side_its_unit_is_on(spark):
+    form = "A pen costs {} and a book costs {}, so what do both cost?"
+    texts = documents(spark, [within_prose(form.format("two euros", "9 euros"))])
+    assert rows_of(find_leaks(texts, benchmark(spark, [form.format("$1.50", "$ 12")]))) == [(0, 0, 16, 1.0, True)]
+
+
+def test_a_long_list_in_an_item_lends_no_weight_to_the_phrase_before_it(spark):
+    form = "Take a look at the following numbers: {}. Which of them is the largest prime?"
+    passages = ["take a look at the following numbers: 7", form.format("4, 5, 6")]
+    leaks = find_leaks(documents(spark, map(within_prose, passages)), benchmark(spark, [form.format([*range(60)])]))
+    assert rows_of(leaks) == [(1, 0, 15, 1.0, True)]
+
+
 @pytest.mark.parametrize("filter_bits", [1, 20])
 def test_variants_are_found_only_if_their_slots_are_consistent(spark, filter_bits):
     passages = [QUESTION, QUESTION.lower(), QUESTION.upper().replace(" ", " ,\n"), VARIANT, INCONSISTENT, ""]
