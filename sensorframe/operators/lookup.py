@@ -4,6 +4,7 @@ A window over the key would do the same, but in one task per key, and one key ma
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,18 @@ class Lookup:
         row_bytes = _row_bytes()
         self.size, self._bytes, self._widest = table.agg(F.count("*"), sum_or_zero(row_bytes), F.max(row_bytes)).first()
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """The inner join of the rows with the table."""
+    def attach_to(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The join of the rows with the table. A hot key isn't shuffled even if it is null or missing from the table."""
         if self._bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self._table), self._keys)
-        heavy = materialize(self._table.join(self._heavy_keys(rows), self._keys, "left_semi"))
-        light_rows = rows.join(F.broadcast(heavy.select(self._keys)), self._keys, "left_anti")
-        return rows.join(F.broadcast(heavy), self._keys).unionByName(
-            light_rows.join(self._table.hint("shuffle_hash"), self._keys)
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        heavy_keys = materialize(self._heavy_keys(rows))
+        heavy_table = materialize(self._table.join(heavy_keys, self._keys, "left_semi"))
+        # Unlike bare keys, structs with the same null fields are equal.
+        key = F.struct(*self._keys)
+        marks = broadcast_if_small(heavy_keys).select(key.alias("_heavy"))
+        heavy, light = (rows.join(marks, key == F.col("_heavy"), side) for side in ("left_semi", "left_anti"))
+        return heavy.join(F.broadcast(heavy_table), self._keys, how).unionByName(
+            light.join(self._table.hint("shuffle_hash"), self._keys, how)
         )
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ class Lookup:
         capacity = BROADCAST_BYTES // self._widest
         counts = materialize(rows.groupBy(self._keys).agg(F.count("*").alias("_rows")))
         total = counts.agg(sum_or_zero("_rows")).first()[0]
-        return counts.where(F.col("_rows") > total / max(capacity, 1))
+        return counts.where(F.col("_rows") > total / max(capacity, 1)).drop("_rows")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

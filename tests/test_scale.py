@@ -70,6 +70,17 @@ def test_a_lookup_beyond_its_budget_shuffles_no_row_of_a_hot_key(spark, many_tas
     assert "ShuffledHashJoin" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_left_lookup_keeps_and_spreads_a_hot_key_that_the_table_lacks(spark, many_tasks, small_broadcasts, hot_key):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key)
+    rows = spark.range(9000, numPartitions=9).withColumn("key", key)
+    doubles = spark.range(9000).select(F.col("id").cast("int").alias("key"), (2 * F.col("id")).alias("double"))
+    joined = Lookup(doubles, ["key"]).attach_to(rows, "left").withColumn("task", F.spark_partition_id())
+    found = rows_of(joined, "id", "double", "task")
+    assert [row[:2] for row in found] == [(number, 2 * number if number % 3 else None) for number in range(9000)]
+    assert len({task for _, double, task in found if double is None}) == 9
+
+
 @pytest.mark.parametrize(
     "name", ["maintenance_effect", "peer_group_scores", "stream_latest_machine_state", "stream_running_zscore"]
 )
