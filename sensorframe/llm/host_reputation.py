@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import sum_or_zero
 from sensorframe.functions.numbers import EPSILON
+from sensorframe.llm.beta_quantiles import beta_bounds
 from sensorframe.operators.lookup import Lookup
 from sensorframe.sources.scratch import materialize
 
@@ -29,6 +30,8 @@ MIN_STRENGTH = 2.0
 MAX_STRENGTH = 200.0
 DEFAULT_STRENGTH = 10.0
 
+CREDIBILITY = 0.95
+
 _FULL_WEIGHT_LABELS = 20.0
 _LEVELS = ["site", "domain", "suffix", "web"]
 
@@ -38,18 +41,33 @@ def site_of(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
 
 
-def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """An IP address is its own domain, and all addresses share the empty suffix."""
-    is_address = F.col("site").rlike(r"\A(\[|[0-9.]*\z)")
-    one, two, three = (F.substring_index("site", ".", -labels) for labels in (1, 2, 3))
-    is_long = two.isin(list(suffixes))
-    return sites.withColumns(
-        {
-            "domain": F.when(is_address, F.col("site")).when(is_long, three).otherwise(two),
-            "suffix": F.when(is_address, "").when(is_long, two).otherwise(one),
-            "web": F.lit(""),
-        }
-    )
+def _suffix_labels(site: Column, suffixes: Sequence[str]) -> Column:
+    """How many labels the site's public suffix has: one less than a fitting exception, or else the longest rule."""
+    wildcards = [rule.removeprefix("*.") for rule in suffixes if rule.startswith("*.")]
+    exceptions = [rule.removeprefix("!") for rule in suffixes if rule.startswith("!")]
+    n_labels = F.size(F.split(site, r"\."))
+    excepted, listed = [], []
+    for size in range(max((rule.count(".") + 1 for rule in suffixes), default=1), 1, -1):
+        tail, rest = (F.when(n_labels >= size, F.substring_index(site, ".", -kept)) for kept in (size, size - 1))
+        excepted.append(F.when(tail.isin(exceptions), size - 1))
+        listed.append(F.when(tail.isin(list(suffixes)) | rest.isin(wildcards), size))
+    return F.coalesce(*excepted, *listed, F.lit(1))
+
+
+def with_ancestors(sites: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """Add each ``site``'s registered ``domain``, its public ``suffix``, and the ``web`` that all belong to.
+
+    `suffixes` are rules as in the Public Suffix List: ``co.uk``, ``*.ck`` or ``!www.ck``. An IP address is its own
+    domain, and all addresses share the empty suffix.
+    """
+    site = F.col("site")
+    is_address = site.rlike(r"\A(\[|[0-9.]*\z)")
+    ancestors = {
+        "domain": F.when(is_address, site).otherwise(F.expr("substring_index(site, '.', -labels - 1)")),
+        "suffix": F.when(is_address, "").otherwise(F.expr("substring_index(site, '.', -labels)")),
+        "web": F.lit(""),
+    }
+    return sites.withColumn("labels", _suffix_labels(site, suffixes)).withColumns(ancestors).drop("labels")
 
 
 def prior_strength(members: DataFrame, parent: str) -> float:
@@ -91,25 +109,23 @@ def _posteriors(members: DataFrame, levels: list[str]) -> DataFrame:
 
 
 def host_reputation(
-    outcomes: DataFrame, deviations: float = 1.645, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
+    outcomes: DataFrame, credibility: float = CREDIBILITY, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 ) -> DataFrame:
     """From pages' non-null ``site`` and ``is_bad``, null if unlabelled, a stored table of one row per site.
 
-    It has ``n_labelled``, the posterior mean ``bad_rate``, and ``bad_rate_low`` and ``bad_rate_high``, which lie
-    `deviations` posterior standard deviations from it, within 0 and 1. The default gives roughly 95% one-sided bounds.
+    It has ``n_labelled``, the posterior mean ``bad_rate``, and the posterior quantiles ``bad_rate_low`` and
+    ``bad_rate_high``, each of which bounds the rate with the probability `credibility`.
     """
     counts = outcomes.groupBy("site").agg(
         F.count("is_bad").cast("double").alias("n"), F.count_if("is_bad").cast("double").alias("bad")
     )
-    total = F.col("alpha") + F.col("beta")
-    mean = F.col("alpha") / total
-    margin = deviations * F.sqrt(mean * (1 - mean) / (total + 1))
+    bounds = beta_bounds("alpha", "beta", credibility)
     return materialize(
-        _posteriors(_with_ancestors(counts, suffixes), _LEVELS).select(
+        _posteriors(with_ancestors(counts, suffixes), _LEVELS).select(
             "site",
             F.col("n").cast("long").alias("n_labelled"),
-            mean.alias("bad_rate"),
-            F.greatest(mean - margin, F.lit(0.0)).alias("bad_rate_low"),
-            F.least(mean + margin, F.lit(1.0)).alias("bad_rate_high"),
+            (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("bad_rate"),
+            bounds["low"].alias("bad_rate_low"),
+            bounds["high"].alias("bad_rate_high"),
         )
     )

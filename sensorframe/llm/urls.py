@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.host_reputation import host_reputation, site_of
+from sensorframe.llm.host_reputation import CREDIBILITY, TWO_LABEL_SUFFIXES, host_reputation, site_of
 from sensorframe.llm.rows import text_or_empty
 from sensorframe.llm.tables import read_corpus_table
 from sensorframe.operators.lookup import Lookup
@@ -58,12 +58,14 @@ def judge_urls(
     id_column: str = "page_id",
     url_column: str = "url",
     outcome_column: str = "is_bad",
+    credibility: float = CREDIBILITY,
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """Each page's id, ``host``, ``path``, fitting ``rule``, ``verdict`` and host reputation.
 
     `outcome_column` says whether a page was found bad, and is null for those that nobody judged. A page that no rule
-    fits is blocked if even the lower posterior bound of its host's share of bad pages exceeds `max_bad_rate`. With no
-    labels at all, nothing is blocked by reputation.
+    fits is blocked if its host's share of bad pages exceeds `max_bad_rate` with a posterior probability of more than
+    `credibility`. With no labels at all, nothing is blocked by reputation. `suffixes` are public suffix rules.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path on to ``?`` or
     ``#``, however long. Both are empty for a null or empty URL or one without ``://``. Every row gets a verdict and
@@ -77,7 +79,7 @@ def judge_urls(
         path.alias("path"),
         F.col(outcome_column).cast("boolean").alias("is_bad"),
     ).withColumn("site", site_of(F.col("host")))
-    reputation = host_reputation(parsed)
+    reputation = host_reputation(parsed, credibility, suffixes)
     winner = _winning_rule(rules, F.col("host"), F.col("path"))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     judged = Lookup(reputation, ["site"]).attach_to(parsed)
@@ -96,6 +98,7 @@ def with_page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame
 
     The main text is what follows the headline in the ``article`` element, compared without markup and white space. A
     page is bad if any such document is toxic or of low quality, and ``is_bad`` is null if no label says either way.
+    The pages of one very common text, such as an error message, stay in the tasks that read them.
     """
 
     def content(text: Column) -> Column:
@@ -107,7 +110,7 @@ def with_page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame
     labelled = texts.join(labels.select("doc_id", is_bad.alias("is_bad")), "doc_id")
     outcomes = materialize(labelled.groupBy("content").agg(F.bool_or("is_bad").alias("is_bad")))
     shown = pages.select("page_id", "url", content(F.regexp_replace(article, _MARKUP, "")).alias("content"))
-    return shown.join(outcomes, "content", "left").drop("content")
+    return Lookup(outcomes, ["content"]).attach_to(materialize(shown), "left").drop("content")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

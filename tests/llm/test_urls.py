@@ -1,17 +1,20 @@
 """URL rules against brute force, and host reputation on made-up hosts with planted outcomes."""
 
+import math
 import re
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sensorframe.llm.host_reputation import prior_strength
+from sensorframe.llm.beta_quantiles import beta_quantiles
+from sensorframe.llm.host_reputation import prior_strength, with_ancestors
 from sensorframe.llm.tables import CORPUS_TABLES
 from sensorframe.llm.urls import ALLOW, BLOCK, SITE_RULES, UrlRule, judge_urls, page_url_verdicts, with_page_outcomes
 from sensorframe.sources.tables import table_path
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import column, documents
 from tests.tables import frame
 
@@ -65,6 +68,53 @@ def test_a_page_takes_the_labels_of_the_documents_with_its_main_text(spark):
     assert column(with_page_outcomes(given, texts, labels), "is_bad", "page_id") == [False, True, None, None, None]
 
 
+def test_pages_are_not_shuffled_by_their_text_to_get_their_labels(spark, many_tasks):
+    given = frame(spark, CORPUS_TABLES["pages"], [(number, None, "Not found") for number in range(100)])
+    labels = frame(spark, CORPUS_TABLES["labels"], [(0, 0, 0)])
+    assert "hashpartitioning" not in plan_of(with_page_outcomes(given, documents(spark, ["spam"]), labels))
+
+
+def test_suffix_rules_may_be_long_wildcards_or_exceptions(spark):
+    expected = [
+        ("", "", ""),
+        ("10.0.0.1", "10.0.0.1", ""),
+        ("a.b.c.ck", "b.c.ck", "c.ck"),
+        ("a.b.co.uk", "b.co.uk", "co.uk"),
+        ("a.b.k12.ca.us", "b.k12.ca.us", "k12.ca.us"),
+        ("a.b.org", "b.org", "org"),
+        ("a.town.ca.us", "town.ca.us", "ca.us"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("co.uk", "co.uk", "co.uk"),
+    ]
+    sites = frame(spark, "site string", [row[:1] for row in expected])
+    placed = with_ancestors(sites, ["co.uk", "ca.us", "k12.ca.us", "*.ck", "!www.ck"])
+    assert rows_of(placed, "site", "domain", "suffix") == expected
+    assert rows_of(with_ancestors(sites.where("site = 'a.b.co.uk'"), []), "domain", "suffix") == [("co.uk", "uk")]
+
+
+@pytest.mark.parametrize(
+    ("alpha", "beta", "mass_below"),
+    [
+        (0.01, 1.0, lambda rate: rate**0.01),
+        (1.0, 0.2, lambda rate: 1 - (1 - rate) ** 0.2),
+        (1.0, 1e9, lambda rate: -math.expm1(1e9 * math.log1p(-rate))),
+        (0.5, 0.5, lambda rate: 2 / math.pi * math.asin(math.sqrt(rate))),
+        (3.0, 18.0, lambda rate: sum(math.comb(20, k) * rate**k * (1 - rate) ** (20 - k) for k in range(3, 21))),
+        (1e10, 1e10, NormalDist(0.5, math.sqrt(0.25 / 2e10)).cdf),
+    ],
+)
+def test_beta_quantiles_agree_with_closed_forms(alpha, beta, mass_below):
+    levels = [0.01, 0.05, 0.5, 0.95, 0.99]
+    [quantiles] = beta_quantiles(np.array([alpha]), np.array([beta]), levels)
+    assert list(map(mass_below, quantiles)) == pytest.approx(levels, abs=1e-4)
+
+
+def test_a_host_with_few_labels_is_blocked_only_if_less_certainty_will_do(spark):
+    few = pages(spark, labelled("a.org", 4, 1))
+    verdicts = [judge_urls(few, credibility=credibility).first().verdict for credibility in (0.95, 0.6)]
+    assert verdicts == [ALLOW, BLOCK]
+
+
 def test_reputation_flows_from_suffix_to_domain_to_host_until_a_host_earns_its_own(spark):
     rows = [row for number in range(30) for row in labelled(f"h{number % 3}.good{number // 3}.org", 1, 19)]
     rows += [row for number in range(60) for row in labelled(f"h{number}.spam.co.uk", 19, 1)]
