@@ -5,6 +5,7 @@ before, by shared-prefix Viterbi. The ``sentencepiece`` library only reads the m
 """
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.llm.piece_models import model_traits
 from sensorframe.llm.pre_tokens import (
     ID_BYTES,
     TEXT_START,
@@ -52,12 +54,14 @@ class PieceCodec:
         scores = {piece: model.get_score(piece_id) for piece, (piece_id,) in self._ids.items()}
         if any(re.search("[^ ] ", piece) for piece in scores):
             raise ValueError("This model has pieces that span words")
-        # Of learned pieces, only the first merge of a BPE model has the score 0.
-        if any(score == 0 and len(piece) > 2 for piece, score in scores.items()):
-            raise ValueError("This model has user-defined symbols, which take no part in segmentation")
+        traits = model_traits(model_file)
+        symbols = {symbol.replace(WORD_MARK, " "): score for symbol, score in traits.symbols.items()}
+        self._symbols = set(symbols) if traits.is_bpe else set()
+        longest_first = "|".join(map(re.escape, sorted(self._symbols, key=len, reverse=True)))
+        self._split_at_symbols = re.compile(f"({longest_first})").split
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._added_prefix = b" " if model.normalize("a").startswith(WORD_MARK) else b""
-        self._viterbi = SharedPrefixViterbi(scores, is_bpe=not self._is_unigram())
+        self._viterbi = SharedPrefixViterbi(scores | symbols, traits.is_bpe)
         self._cache = EncodingCache(self._encode_words, separable_marks(self._ids), capacity=300_000)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,18 +78,19 @@ class PieceCodec:
         texts = [text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
-    def _is_unigram(self) -> bool:
-        """Only a unigram model can list alternative segmentations."""
-        try:
-            return bool(self._model.nbest_encode("a", nbest_size=2))
-        except RuntimeError:
-            return False
+    def _segment(self, words: list[str]) -> Iterable[tuple[str, list[str]]]:
+        """Each word with its pieces. BPE cuts user-defined symbols out first; in a unigram model they compete."""
+        if not self._symbols:
+            return self._viterbi.segment(words)
+        parts = {word: self._split_at_symbols(word) for word in words}
+        pieces = dict(self._viterbi.segment(set().union(*parts.values()) - self._symbols))
+        return ((word, [piece for part in own for piece in pieces.get(part, [part])]) for word, own in parts.items())
 
     def _encode_words(self, pre_tokens: list[bytes]) -> list[list[int]]:
         words = [pre_token.removeprefix(TEXT_START).decode() for pre_token in pre_tokens]
         encoded = {
             word: [piece_id for piece in pieces for piece_id in self._ids.get(piece) or self._unknown_ids(piece)]
-            for word, pieces in self._viterbi.segment(words)
+            for word, pieces in self._segment(words)
         }
         return [encoded[word] if self._byte_ids else self._fuse_unknown(encoded[word]) for word in words]
 

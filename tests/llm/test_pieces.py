@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,15 @@ from tests.compare import plan_of, rows_of
 from tests.llm.corpus import column, documents, prose
 from tests.tables import frame
 
+UNIGRAM, BPE, WHOLE_WORDS = 1, 2, 3
+USER_DEFINED = 4
+
+
+@pytest.fixture
+def model_content(piece_model) -> bytes:
+    """The model file, with the score -1e9 of blank pieces raised, as it would swamp the library's 32-bit unigram sums."""
+    return Path(piece_model).read_bytes().replace(*(b"\x15" + struct.pack("<f", score) for score in (-1e9, -4e4)))
+
 
 def segmentations(word: str, pieces) -> list[list[str]]:
     if not word:
@@ -23,6 +33,18 @@ def segmentations(word: str, pieces) -> list[list[str]]:
     return [[piece, *rest] for piece in fitting for rest in segmentations(word[len(piece) :], pieces)]
 
 
+def piece_field(piece: str, score: float, kind: int) -> bytes:
+    """One piece as a field of a model's protocol buffer."""
+    entry = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+    return b"\x0a%c%s" % (len(entry), entry)
+
+
+def amended(content: bytes, model_type: int, *symbols: str) -> bytes:
+    """The model with fields appended that set its type and add user-defined symbols."""
+    added = (piece_field(symbol, 0, USER_DEFINED) for symbol in symbols)
+    return b"".join([content, b"\x12\x02\x18%c" % model_type, *added])
+
+
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, hard_texts, piece_model):
     texts = [text or "" for text in hard_texts]
     expected = SentencePieceProcessor(model_file=piece_model).encode(texts)
@@ -64,20 +86,31 @@ def test_each_node_of_the_trie_is_computed_once():
 
 
 def test_a_unigram_model_is_encoded_as_the_library_does(piece_model):
-    # The same pieces, with a protobuf field appended that sets the model's type to unigram.
-    content = Path(piece_model).read_bytes() + b"\x12\x02\x18\x01"
+    content = amended(Path(piece_model).read_bytes(), UNIGRAM)
     words = prose(0, 500, "de").split()
     expected = SentencePieceProcessor(model_proto=content).encode(words)
     assert expected != SentencePieceProcessor(model_file=piece_model).encode(words)
     assert PieceCodec(content).encode(pa.array(words)).to_pylist() == expected
 
 
-@pytest.mark.parametrize(("piece", "problem"), [(f"of{WORD_MARK}the", "span words"), ("<tool>", "user-defined")])
-def test_a_model_whose_results_would_differ_from_the_librarys_is_refused(piece_model, piece, problem):
-    # A protobuf field that adds the piece as a user-defined symbol.
-    entry = b"\x0a%c%s\x18\x04" % (len(piece.encode()), piece.encode())
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_user_defined_symbols_are_encoded_as_the_library_does(model_content, model_type):
+    symbols = ["<tool>", "<tool>>", "</tool>", "\n\n", "zq"]
+    content, draw = amended(model_content, model_type, *symbols), random.Random(0)
+    parts = [*symbols, " ", " the", "<", "tool", "ing", "é", "😀"]
+    texts = ["".join(draw.sample(parts, draw.randint(0, 8))) for _ in range(1000)]
+    codec = PieceCodec(content)
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+    assert codec.decode(ids).to_pylist() == texts
+
+
+@pytest.mark.parametrize(
+    ("model_type", "symbol", "problem"), [(BPE, f"of{WORD_MARK}the", "span words"), (WHOLE_WORDS, "<tool>", "neither")]
+)
+def test_a_model_whose_results_would_differ_from_the_librarys_is_refused(model_content, model_type, symbol, problem):
     with pytest.raises(ValueError, match=problem):
-        PieceCodec(Path(piece_model).read_bytes() + b"\x0a%c%s" % (len(entry), entry))
+        PieceCodec(amended(model_content, model_type, symbol))
 
 
 def test_odd_ids_decode_to_something_defined(spark, piece_model):
