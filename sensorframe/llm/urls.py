@@ -33,6 +33,9 @@ SITE_RULES = [
     UrlRule(BLOCK, "net", "/fr/"),
 ]
 
+# The pages of one very common text, such as an error message, are spread over so many tasks.
+_SALTS = 256
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"<[^<>]*+>|&#?\w++;"
 _SPACE_AND_ESCAPED = r"[\s&<>\"']++"
@@ -98,7 +101,6 @@ def with_page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame
 
     The main text is what follows the headline in the ``article`` element, compared without markup and white space. A
     page is bad if any such document is toxic or of low quality, and ``is_bad`` is null if no label says either way.
-    The pages of one very common text, such as an error message, stay in the tasks that read them.
     """
 
     def content(text: Column) -> Column:
@@ -108,9 +110,11 @@ def with_page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     texts = documents.where(F.col("text").rlike(r"\S")).select("doc_id", content(F.col("text")).alias("content"))
     labelled = texts.join(labels.select("doc_id", is_bad.alias("is_bad")), "doc_id")
-    outcomes = materialize(labelled.groupBy("content").agg(F.bool_or("is_bad").alias("is_bad")))
+    outcomes = labelled.groupBy("content").agg(F.bool_or("is_bad").alias("is_bad"))
     shown = pages.select("page_id", "url", content(F.regexp_replace(article, _MARKUP, "")).alias("content"))
-    return Lookup(outcomes, ["content"]).attach_to(materialize(shown), "left").drop("content")
+    salted = materialize(shown.withColumn("salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SALTS))))
+    keys = ["content", "salt"]
+    return salted.join(salted.select(keys).distinct().join(outcomes, "content"), keys, "left").drop(*keys)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

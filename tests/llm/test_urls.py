@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from statistics import NormalDist
 
 import numpy as np
@@ -14,7 +15,7 @@ from sensorframe.llm.host_reputation import prior_strength, with_ancestors
 from sensorframe.llm.tables import CORPUS_TABLES
 from sensorframe.llm.urls import ALLOW, BLOCK, SITE_RULES, UrlRule, judge_urls, page_url_verdicts, with_page_outcomes
 from sensorframe.sources.tables import table_path
-from tests.compare import plan_of, rows_of
+from tests.compare import rows_of
 from tests.llm.corpus import column, documents
 from tests.tables import frame
 
@@ -68,10 +69,12 @@ def test_a_page_takes_the_labels_of_the_documents_with_its_main_text(spark):
     assert column(with_page_outcomes(given, texts, labels), "is_bad", "page_id") == [False, True, None, None, None]
 
 
-def test_pages_are_not_shuffled_by_their_text_to_get_their_labels(spark, many_tasks):
-    given = frame(spark, CORPUS_TABLES["pages"], [(number, None, "Not found") for number in range(100)])
+def test_the_pages_of_one_text_get_their_label_in_many_tasks(spark, many_tasks):
+    given = frame(spark, CORPUS_TABLES["pages"], [(None, None, "Not found")] * 2000)
     labels = frame(spark, CORPUS_TABLES["labels"], [(0, 0, 0)])
-    assert "hashpartitioning" not in plan_of(with_page_outcomes(given, documents(spark, ["spam"]), labels))
+    found = with_page_outcomes(given, documents(spark, ["Not found"]), labels).withColumn("task", F.spark_partition_id())
+    assert rows_of(found, "is_bad") == [(True,)] * 2000
+    assert max(Counter(rows_of(found, "is_bad", "task")).values()) < 500
 
 
 def test_suffix_rules_may_be_long_wildcards_or_exceptions(spark):
