@@ -52,8 +52,9 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
     n_windows = F.size("words") - width + 1
 
     def window_hash(form: str) -> Column:
-        hashed = F.xxhash64(F.lit(forms.index(form)), F.slice(f"hashed_{form}", place, width))
-        return F.when(place + width - 1 <= F.size(form), hashed)
+        terms = F.col(f"hashed_{form}")
+        hashed = F.xxhash64(F.lit(forms.index(form)), F.slice(terms, place, width))
+        return F.when(place + width - 1 <= F.size(terms), hashed)
 
     first, stop = (F.when(is_plain, term).otherwise(F.get("starts", term - 1)) for term in (place, place + width))
     bounds = F.when(is_plain, F.sequence(place, place + width)).otherwise(F.slice("starts", place, width + 1))

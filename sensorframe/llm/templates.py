@@ -14,10 +14,12 @@ PLACEHOLDERS = [NUMBER, NAME, UNIT]
 
 # Kana and Chinese characters, which are written without spaces and so count as a word each.
 _UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
+# Any other letter. Naming a-z first halves the time of matching.
+_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
 _CURRENCY_SIGNS = "$€£¥"
-# A run of other letters, a number with its separators, the sign of a unit, or one such character.
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|{_DIGITS}|[%°{_CURRENCY_SIGNS}{_UNSPACED}]"
+# A run of letters, a number with its separators, the sign of a unit, or one unspaced character.
+_TOKEN = rf"{_LETTER}+|{_DIGITS}|[%°{_CURRENCY_SIGNS}{_UNSPACED}]"
 # "$5" is read as "5 $", the order of "five dollars".
 _PRICE = rf"([{_CURRENCY_SIGNS}])\s*+({_DIGITS})"
 
