@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself runs in any session and changes no setting."""
+"""The Spark session of the command line. The library itself runs in any session."""
 
 from collections.abc import Mapping
 
