@@ -147,7 +147,7 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """The consistent runs, with the item's ``places`` at which their terms start, and all that those have ``spanned``."""
+    """The consistent runs, with the item's ``places`` at which their terms start, and all places ``spanned``."""
     step = F.col("step")
 
     def value(words: str, bounds: Column) -> Column:

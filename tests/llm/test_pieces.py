@@ -22,7 +22,7 @@ USER_DEFINED = 4
 
 @pytest.fixture
 def model_content(piece_model) -> bytes:
-    """The model file, with the score -1e9 of blank pieces raised, as it would swamp the library's 32-bit unigram sums."""
+    """The model file, with the score -1e9 of blank pieces raised, as it would swamp 32-bit sums of unigram scores."""
     return Path(piece_model).read_bytes().replace(*(b"\x15" + struct.pack("<f", score) for score in (-1e9, -4e4)))
 
 

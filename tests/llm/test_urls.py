@@ -72,7 +72,8 @@ def test_a_page_takes_the_labels_of_the_documents_with_its_main_text(spark):
 def test_the_pages_of_one_text_get_their_label_in_many_tasks(spark, many_tasks):
     given = frame(spark, CORPUS_TABLES["pages"], [(None, None, "Not found")] * 2000)
     labels = frame(spark, CORPUS_TABLES["labels"], [(0, 0, 0)])
-    found = with_page_outcomes(given, documents(spark, ["Not found"]), labels).withColumn("task", F.spark_partition_id())
+    texts = documents(spark, ["Not found"])
+    found = with_page_outcomes(given, texts, labels).withColumn("task", F.spark_partition_id())
     assert rows_of(found, "is_bad") == [(True,)] * 2000
     assert max(Counter(rows_of(found, "is_bad", "task")).values()) < 500
 
