@@ -39,7 +39,7 @@ class Lookup:
         self.size, self._bytes, self._widest = table.agg(F.count("*"), sum_or_zero(row_bytes), F.max(row_bytes)).first()
 
     def attach_to(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
-        """The join of the rows with the table. A hot key isn't shuffled even if it is null or missing from the table."""
+        """The join of the rows with the table. A hot key isn't shuffled even if it is null or not in the table."""
         if self._bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self._table), self._keys, how)
         heavy_keys = materialize(self._heavy_keys(rows))
