@@ -75,7 +75,7 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows to look for. One of mostly slots would fit any table of figures, so only its words are sought."""
+    """The windows to look for, with the number of slots in each as ``n_slots``."""
     texts = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
     items = canonicalise(texts, document_key("item_id", "text"), F.col("text"))
     sizes = F.col("key").withField("n_words", F.size("words")).withField("n_terms", F.size("template"))
@@ -83,10 +83,10 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     width, is_plain = F.col("width"), F.col("is_plain")
     length = F.when(is_plain, F.col("key.n_words")).otherwise(F.col("key.n_terms"))
     is_widest = width == F.least(length, F.lit(rules.window))
-    is_specific = is_plain | (2 * F.size(F.filter("template", is_slot)) <= width)
     return (
         _windows(items.withColumn("key", sizes), widths)
-        .where(is_widest & is_specific & (width >= min(rules.min_item_words, rules.window)))
+        .where(is_widest & (width >= min(rules.min_item_words, rules.window)))
+        .withColumn("n_slots", F.when(is_plain, 0).otherwise(F.size(F.filter("template", is_slot))))
         .withColumnsRenamed({"key": "item", **{name: f"item_{name}" for name in ("place", "words", "bounds")}})
     )
 
@@ -103,16 +103,20 @@ def _coverage() -> Column:
 
 
 def _with_stock_phrases(wanted: DataFrame, rules: LeakRules) -> DataFrame:
-    """Mark as ``is_stock`` the windows that an item shares with others, if all of those together make no leak of it."""
+    """Mark as ``is_stock`` the windows that an item shares with others, if all of those together make no leak of it.
+
+    A window of slots alone counts among them, and is always stock, since no leak consists of such windows only.
+    """
     shared = join_group_aggregates(wanted, ["hash"], {"is_shared": F.min("item") != F.max("item")})
-    is_shared, bounds = F.col("is_shared"), F.col("item_bounds")
+    is_all_slots = F.col("n_slots") == F.col("width")
+    is_shared, bounds = F.col("is_shared") | is_all_slots, F.col("item_bounds")
     extent = {
         "n_matched": _n_places(F.when(is_shared, F.slice(bounds, 1, F.col("width")))),
         "n_spanned": _n_places(F.when(is_shared, F.sequence(bounds[0], bounds[F.col("width")] - 1))),
     }
     could_leak = rules.is_leak(F.col("n_matched"), _coverage())
     covered = join_group_aggregates(shared, ["item"], extent)
-    return covered.select(*wanted.columns, (is_shared & ~could_leak).alias("is_stock"))
+    return covered.select(*wanted.columns, (is_all_slots | (is_shared & ~could_leak)).alias("is_stock"))
 
 
 def _matches(hits: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -147,8 +151,15 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """The consistent runs, with the item's ``places`` at which their terms start, and all places ``spanned``."""
-    step = F.col("step")
+    """The consistent runs, with the item's ``places`` at which their terms start, and all places ``spanned``.
+
+    ``item_fixed`` and ``fixed`` have the places, in item and document, of a template's terms that are no slots. A run
+    with none fits any table of figures, and doesn't count. Each run is also judged without its windows of mostly slots,
+    so that conflicts there don't hide the rest.
+    """
+    step, is_plain = F.col("step"), F.col("is_plain")
+    is_dense = 2 * F.col("n_slots") > F.col("width")
+    with_dense = F.when(is_plain | is_dense, F.lit([True])).otherwise(F.lit([True, False]))
 
     def value(words: str, bounds: Column) -> Column:
         return F.xxhash64(F.slice(words, bounds[step] - bounds[0] + 1, bounds[step + 1] - bounds[step]))
@@ -156,13 +167,17 @@ def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
     term, item_bounds = F.col("template")[step], F.col("item_bounds")
     binding = {"type": term, "was": value("item_words", item_bounds), "now": value("words", F.col("bounds"))}
     return (
-        matches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        .groupBy("key", "item", "is_plain", (F.col("place") - F.col("item_place")).alias("offset"))
+        matches.withColumn("with_dense", F.explode(with_dense))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .groupBy("key", "item", "is_plain", "with_dense", (F.col("place") - F.col("item_place")).alias("offset"))
         .agg(
             F.collect_set(item_bounds[step]).alias("places"),
+            F.collect_set(F.when(~is_slot(term), item_bounds[step])).alias("item_fixed"),
+            F.collect_set(F.when(~is_slot(term), F.col("bounds")[step])).alias("fixed"),
             F.flatten(F.collect_set(F.sequence(item_bounds[step], item_bounds[step + 1] - 1))).alias("spanned"),
             F.collect_set(F.when(is_slot(term), F.struct(*named(binding)))).alias("bindings"),
         )
+        .where(is_plain | (F.size("fixed") > 0))
         .where(_consistency(F.col("bindings")) >= rules.min_consistency)
     )
 
@@ -176,10 +191,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules, id_colu
     found = runs.groupBy("key", "item").agg(
         _n_places("places").alias("n_matched"),
         _n_places("spanned").alias("n_spanned"),
+        F.least(_n_places("item_fixed"), _n_places("fixed")).alias("n_fixed"),
         _n_places(F.when(F.col("is_plain"), F.col("places"))).alias("n_verbatim"),
     )
     n_matched = F.col("n_matched")
-    return found.where(rules.is_leak(n_matched, _coverage())).select(
+    # Slots prove little by themselves, so the match as a whole needs half a window of other words, or a verbatim part.
+    width = F.least("item.n_terms", F.lit(rules.window))
+    is_specific = (2 * F.col("n_fixed") >= width) | (F.col("n_verbatim") > 0)
+    return found.where(is_specific & rules.is_leak(n_matched, _coverage())).select(
         "key",
         F.col("item.id").alias("item_id"),
         n_matched.alias("matched_words"),

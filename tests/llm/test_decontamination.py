@@ -73,6 +73,42 @@ def test_variants_are_found_only_if_their_slots_are_consistent(spark, filter_bit
     assert rows_of(leaks) == [(number, 1, 27, 1.0, number == 3) for number in range(4)]
 
 
+def test_variants_of_questions_that_are_mostly_slots_are_found(spark):
+    race = "{} runs {} in {} minutes and {} runs {} in {} minutes. Who is faster?"
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg, {} has {} kg."
+    debt = "{} owes {} {} euros, so {} pays {} {} euros in {} days."
+    items = [
+        race.format("Tom", "5 km", 30, "Ann", "8 km", 40),
+        loads.format("Tom", 1, "Ann", 2, "Ken", 3, "Eva", 4),
+        debt.format("Tom", "Ann", 5, "Tom", "Ann", 5, 3),
+    ]
+    passages = [
+        race.format("Omar", "3 miles", 25, "Li", "7 miles", 50),
+        race.format("Omar", "3 miles", 25, "then Li", "7 miles", 50),
+        loads.format("Omar", 5, "Li", 6, "Ada", 7, "Bo", 8),
+        debt.format("Omar", "Li", 7, "Omar", "Li", 7, 2),
+        debt.format("Omar", "Li", 7, "Ada", "Bo", 9, 2),
+        "Omar has 5 kg, Li has 6 kg.",
+    ]
+    leaks = find_leaks(documents(spark, map(within_prose, passages)), benchmark(spark, items))
+    assert rows_of(leaks) == [(*leak, 1.0, True) for leak in [(0, 0, 18), (1, 0, 18), (2, 1, 16), (3, 2, 14)]]
+
+
+def test_a_table_of_figures_counts_only_with_its_question_and_does_not_hide_it(spark):
+    table, other, equal = (" ".join(f"{n} kg" for n in numbers) for numbers in (range(9), range(20, 29), [5] * 9))
+    opening = "add up all the weights in this list:"
+    story = "{} and {} weigh the {} boxes that {} left at the door and note down {}"
+    items = [f"{opening} {table}", f"{opening} none", f"total {table}", story.format("Tom", "Ann", 9, "Ken", equal)]
+    passages = [
+        f"{opening} {other}",
+        f"{opening} {prose(3, 40)} {other}",
+        f"total {other}",
+        story.format("Omar", "Li", 11, "Bo", other),
+    ]
+    leaks = find_leaks(documents(spark, passages), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id", "matched_words") == [(0, 0, 26), (0, 1, 8), (1, 1, 8), (3, 3, 20)]
+
+
 def test_two_variants_in_one_text_do_not_contradict_each_other(spark):
     other = FORM.format("Ada", "Bo", "Ada", 1, 2, "feet", "feet", "Ada")
     leaks = find_leaks(documents(spark, [f"{VARIANT} {other}"]), benchmark(spark, [QUESTION]))
