@@ -139,6 +139,35 @@ def _might_match(windows: DataFrame, wanted: DataFrame, filter_bits: int) -> Dat
     return windows.join(F.broadcast(blocks), is_marked, "left_semi")
 
 
+def _binding(slot: Column) -> Column:
+    return F.struct(slot["type"].alias("type"), *(F.xxhash64(slot[side]).alias(side) for side in ("was", "now")))
+
+
+def _without_repeats_at_ends(slots: Column, first: Column, last: Column) -> Column:
+    """A run's slots, less those at its `first` and `last` place that repeat another slot but for their outer words.
+
+    Such a slot takes in its neighbours outside the passage, as in "Question: Omar has" or "left for Omar? Answer:".
+    """
+
+    def inner_words(slot: Column, side: str, n: Column) -> Column:
+        words, place = slot[side], slot["place"]
+        return F.when(place == first, F.slice(words, -n, n)).when(place == last, F.slice(words, 1, n)).otherwise(words)
+
+    def agree(slot: Column, other: Column, side: str) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.size(slot[side]), F.size(other[side])))
+        return F.exists(lengths, lambda n: inner_words(slot, side, n) == inner_words(other, side, n))
+
+    def repeats(slot: Column, other: Column) -> Column:
+        # Of two ends that repeat only each other, the last stays.
+        is_peer = ~other["place"].isin(slot["place"], first) & (other["type"] == slot["type"])
+        return is_peer & agree(slot, other, "was") & agree(slot, other, "now")
+
+    def stays(slot: Column) -> Column:
+        return ~slot["place"].isin(first, last) | ~F.exists(slots, lambda other: repeats(slot, other))
+
+    return F.filter(slots, stays)
+
+
 def _consistency(bindings: Column) -> Column:
     """The share of distinct (type, item's value, document's value) that neither split a value nor merge two names."""
 
@@ -162,10 +191,16 @@ def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
     with_dense = F.when(is_plain | is_dense, F.lit([True])).otherwise(F.lit([True, False]))
 
     def value(words: str, bounds: Column) -> Column:
-        return F.xxhash64(F.slice(words, bounds[step] - bounds[0] + 1, bounds[step + 1] - bounds[step]))
+        return F.slice(words, bounds[step] - bounds[0] + 1, bounds[step + 1] - bounds[step])
 
     term, item_bounds = F.col("template")[step], F.col("item_bounds")
-    binding = {"type": term, "was": value("item_words", item_bounds), "now": value("words", F.col("bounds"))}
+    values = {"was": value("item_words", item_bounds), "now": value("words", F.col("bounds"))}
+    slot = F.struct(*named({"place": item_bounds[step], "type": term, **values}))
+    inner_slots = _without_repeats_at_ends(F.col("slots"), F.col("first_place"), F.col("last_place"))
+    is_consistent, is_consistent_inside = (
+        _consistency(bindings) >= rules.min_consistency
+        for bindings in (F.col("bindings"), F.array_distinct(F.transform(inner_slots, _binding)))
+    )
     return (
         matches.withColumn("with_dense", F.explode(with_dense))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
@@ -175,10 +210,13 @@ def _runs(matches: DataFrame, rules: LeakRules) -> DataFrame:
             F.collect_set(F.when(~is_slot(term), item_bounds[step])).alias("item_fixed"),
             F.collect_set(F.when(~is_slot(term), F.col("bounds")[step])).alias("fixed"),
             F.flatten(F.collect_set(F.sequence(item_bounds[step], item_bounds[step + 1] - 1))).alias("spanned"),
-            F.collect_set(F.when(is_slot(term), F.struct(*named(binding)))).alias("bindings"),
+            F.collect_set(F.when(is_slot(term), _binding(slot))).alias("bindings"),
+            F.collect_set(F.when(is_slot(term), slot)).alias("slots"),
+            F.min(item_bounds[step]).alias("first_place"),
+            F.max(item_bounds[step]).alias("last_place"),
         )
         .where(is_plain | (F.size("fixed") > 0))
-        .where(_consistency(F.col("bindings")) >= rules.min_consistency)
+        .where(is_consistent | is_consistent_inside)
     )
 
 

@@ -109,6 +109,26 @@ def test_a_table_of_figures_counts_only_with_its_question_and_does_not_hide_it(s
     assert rows_of(leaks, "doc_id", "item_id", "matched_words") == [(0, 0, 26), (0, 1, 8), (1, 1, 8), (3, 3, 20)]
 
 
+def test_words_around_a_variant_do_not_make_its_slots_contradict(spark):
+    apples = "{} has {} apples and gives some of them away. How many apples does {} have left?"
+    pears = "{} picks {} pears and sells most at the fair. How many remain for {}?"
+    eggs = "{} eggs lie in a box that {} drops, so how many of the {} are whole?"
+    items = [apples.format("Maria", 12, "Maria"), pears.format("Task: Eva", 9, "Eva"), eggs.format(12, "Ken", 12)]
+    passages = [
+        f"Question: {apples.format('Omar', 7, 'Omar')}",
+        f"It was set in New York.\n{apples.format('Ann Lee', 7, 'Ann Lee')}",
+        pears.format("Omar", 7, "Omar"),
+        f"exercise 3. {eggs.format(20, 'Li', 20)}",
+        f"Question: {apples.format('Omar', 7, 'Omar? Answer: none')}",
+        f"Question: {apples.format('Omar', 7, 'Li')}",
+        f"Question: {apples.format('Omar', 7, 'Mar')}",
+        apples.format("Ann Lee", 7, "Bo Lee"),
+    ]
+    leaks = find_leaks(documents(spark, passages), benchmark(spark, items))
+    expected = [(0, 0, 17), (1, 0, 17), (2, 1, 15), (3, 2, 17), (4, 0, 15)]
+    assert rows_of(leaks, "doc_id", "item_id", "matched_words") == expected
+
+
 def test_two_variants_in_one_text_do_not_contradict_each_other(spark):
     other = FORM.format("Ada", "Bo", "Ada", 1, 2, "feet", "feet", "Ada")
     leaks = find_leaks(documents(spark, [f"{VARIANT} {other}"]), benchmark(spark, [QUESTION]))
