@@ -1,4 +1,4 @@
-"""Exact token counts without shuffling a text or a pre-token.
+"""Exact token counts without shuffling a text.
 
 Each task looks the lengths of its pre-tokens up in two tiers. The first is a compact hash table of the corpus's
 frequent pre-tokens, broadcast once and probed for a whole batch at a time. What it misses goes through the worker's own
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm.pre_tokens import binary_parts, split_pre_tokens
-from sensorframe.llm.rows import sample_about, text_or_empty
+from sensorframe.llm.rows import text_or_empty
 from sensorframe.llm.tables import read_documents
 from sensorframe.llm.vocabularies import LibraryTokenizer, read_tokenizer_file, tokenizer_path
-from sensorframe.llm.workers import PerWorker, map_texts, text_slices
+from sensorframe.llm.workers import PerWorker, map_texts, text_slices, use_small_batches
 
 KEY_BYTES = 16
 MISSING = -1
@@ -99,21 +99,33 @@ class _TwoTierCounter:
         return pa.array(np.add.reduceat(lengths, pre_tokens.offsets.to_numpy()[:-1]))
 
 
-def frequent_pre_tokens(documents: DataFrame, text_column: str, marks: bytes, size: int, sample_size: int) -> pa.Array:
-    """Up to `size` of the commonest short pre-tokens in a sample of at most `sample_size` documents."""
+def frequent_pre_tokens(documents: DataFrame, text_column: str, marks: bytes, size: int) -> pa.Array:
+    """Up to `size` of the commonest short pre-tokens of all documents, with ties in byte order.
 
-    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A task hands its counts on to be summed whenever its counter is full, so memory is bounded and no count is lost.
+    """
+
+    def as_batch(counts: Counter) -> pa.RecordBatch:
+        pre_tokens, numbers = pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())
+        return pa.record_batch({"pre_token": pre_tokens, "n": numbers})
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for texts in (texts for batch in batches for texts in text_slices(batch[0])):
             pre_tokens = split_pre_tokens(texts, marks).values
             short = pre_tokens.filter(pc.less(pc.binary_length(pre_tokens), KEY_BYTES))
-            counts.update(short.to_numpy(zero_copy_only=False).tolist())
+            distinct, numbers = (part.to_numpy(zero_copy_only=False) for part in short.value_counts().flatten())
+            counts.update(dict(zip(distinct.tolist(), numbers.tolist(), strict=True)))
             if len(counts) > 4 * size:
-                counts = Counter(dict(counts.most_common(2 * size)))
-        yield pa.record_batch({"pre_token": pa.array([key for key, _ in counts.most_common(size)], pa.binary())})
+                yield as_batch(counts)
+                counts.clear()
+        yield as_batch(counts)
 
-    sample = sample_about(documents, sample_size).select(text_or_empty(text_column).alias("text")).limit(sample_size)
-    return sample.coalesce(1).mapInArrow(commonest, "pre_token binary").toArrow()["pre_token"].combine_chunks()
+    use_small_batches(documents.sparkSession)
+    texts = documents.select(text_or_empty(text_column).alias("text"))
+    totals = texts.mapInArrow(partial_counts, "pre_token binary, n long").groupBy("pre_token")
+    commonest = totals.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pre_token").limit(size)
+    return commonest.toArrow()["pre_token"].combine_chunks()
 
 
 def count_tokens(
@@ -121,17 +133,16 @@ def count_tokens(
     tokenizer_file: str,
     text_column: str = "text",
     table_size: int = 1 << 17,
-    sample_size: int = 4000,
 ) -> DataFrame:
     """Add ``n_tokens``: how many ids the library of `tokenizer_file` gives for the whole text, however long.
 
-    No begin or end token is counted. The broadcast table holds at most `table_size` pre-tokens, chosen on at most
-    `sample_size` documents. Null and empty texts count 0. Each row is counted by itself, so repeated rows and null ids
-    stay, and no rows give no rows. Other columns pass through; one already named ``n_tokens`` is replaced.
+    No begin or end token is counted. The broadcast table holds at most `table_size` pre-tokens, the commonest of all
+    documents. Null and empty texts count 0. Each row is counted by itself, so repeated rows and null ids stay, and no
+    rows give no rows. Other columns pass through; one already named ``n_tokens`` is replaced.
     """
     content = read_tokenizer_file(tokenizer_file)
     tokenizer = LibraryTokenizer(content)
-    frequent = frequent_pre_tokens(documents, text_column, tokenizer.marks, table_size, sample_size)
+    frequent = frequent_pre_tokens(documents, text_column, tokenizer.marks, table_size)
     table = LengthTable.build(frequent, [len(ids) for ids in tokenizer.encode_pre_tokens(frequent.to_pylist())])
     counter = PerWorker(documents.sparkSession, _TwoTierCounter, content, table.keys, table.lengths)
     return documents.withColumn("n_tokens", map_texts(text_column, lambda texts: counter.get().count(texts), "long"))
