@@ -22,16 +22,19 @@ def asof_join(
     """Give each left row the key's latest right row at or before it, or nulls if that is older than the tolerance.
 
     The right side must have one row per key and time. The sides are interleaved in time order and the last right row
-    is carried along, so no candidate pairs are formed.
+    is carried along, so no candidate pairs are formed. A left side that is partitioned by block and key already, as
+    `per_instant` leaves it, isn't shuffled again.
     """
+
+    def by_block(rows: DataFrame, time: str, look_back: int = 0) -> DataFrame:
+        # A union keeps its sides' partitioning only if each has just one, so the column that blocks derive from goes.
+        blocked = in_blocks(rows, time, block_seconds, look_back).withColumn(time, F.unix_micros(time))
+        return blocked.withColumnRenamed(time, "_time").repartition(BLOCK, *keys)
+
     payload = [column for column in right.columns if column not in keys]
-    offered = right.select(*keys, F.col(right_time).alias("_time"), F.struct(*payload).alias("_right"))
-    both = stack(
-        [
-            in_blocks(left.withColumnRenamed(left_time, "_time"), "_time", block_seconds),
-            in_blocks(offered, "_time", block_seconds, look_back=tolerance_seconds),
-        ]
-    ).withColumn("_is_left", F.isnull("_right"))
+    offered = right.select(*keys, right_time, F.struct(*payload).alias("_right"))
+    sides = [by_block(left, left_time), by_block(offered, right_time, tolerance_seconds)]
+    both = stack(sides).withColumn("_is_left", F.isnull("_right"))
     so_far = (
         Window.partitionBy(BLOCK, *keys)
         .orderBy("_time", "_is_left")
@@ -42,7 +45,7 @@ def asof_join(
     return (
         both.withColumn("_right", F.last("_right", ignorenulls=True).over(so_far))
         .where("_is_left")
-        .withColumnRenamed("_time", left_time)
+        .withColumn(left_time, F.timestamp_micros("_time"))
         .select(*left.columns, *(F.when(fresh, match[column]).alias(column) for column in payload))
     )
 

@@ -7,7 +7,7 @@ neighbours is either copied into it or passed on through a table with one row pe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import ColumnOrName
@@ -31,6 +31,16 @@ def across_blocks(rows: DataFrame, start: ColumnOrName, end: ColumnOrName, secon
     return rows.withColumn(BLOCK, F.explode(F.sequence(slot_number(start, seconds), slot_number(end, seconds))))
 
 
+def per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
+    """One row per key and time, with aggregates of the rows that repeat it, partitioned by block and key.
+
+    Most instants have a single row, so aggregating before the shuffle would save little and spill much. Shuffling by
+    block instead lets a window over the same blocks follow without a second shuffle.
+    """
+    by_block = rows.repartition(slot_number(time, BLOCK_SECONDS), *keys)
+    return in_blocks(by_block, time).groupBy(BLOCK, *keys, time).agg(*aggregates).drop(BLOCK)
+
+
 def with_next_time(
     rows: DataFrame, keys: Sequence[str], time: str, name: str, block_seconds: int = BLOCK_SECONDS
 ) -> DataFrame:

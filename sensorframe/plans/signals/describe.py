@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.numbers import EPSILON
 from sensorframe.functions.times import HOUR, hours_between, slot_number, utc_date
 from sensorframe.measures import MEASURES, VIB
+from sensorframe.operators.blocks import BLOCK, in_blocks
 from sensorframe.operators.ranks import running_totals
 from sensorframe.operators.records import unpivot_groups
 from sensorframe.operators.resample import assign_windows, resample
@@ -45,9 +46,10 @@ def dominant_cycles(vibration: DataFrame, max_cycles: int = 30, min_instants: in
     The sums run over the actual instants, so nothing has to be filled. Hours that are sparse or constant give no row.
     """
     value, count = F.col(VIB.column), F.count("*")
-    instants = assign_windows(instant_means(readings_of(vibration, VIB), [VIB]), EVENT_TIME).withColumns(
+    means = in_blocks(instant_means(readings_of(vibration, VIB), [VIB]), EVENT_TIME, HOUR)
+    instants = assign_windows(means, EVENT_TIME).withColumns(
         {
-            "swing": value - F.avg(value).over(Window.partitionBy(WINDOW_START, MACHINE)),
+            "swing": value - F.avg(value).over(Window.partitionBy(BLOCK, MACHINE)),
             "angle": 2 * math.pi * hours_between(WINDOW_START, EVENT_TIME),
         }
     )
@@ -56,7 +58,7 @@ def dominant_cycles(vibration: DataFrame, max_cycles: int = 30, min_instants: in
         angle = F.col("angle") * cycles
         return F.hypot(F.sum(F.col("swing") * F.cos(angle)), F.sum(F.col("swing") * F.sin(angle))) * 2 / count
 
-    spectra = instants.groupBy(MACHINE, WINDOW_START).agg(
+    spectra = instants.groupBy(BLOCK, MACHINE, WINDOW_START).agg(
         count.alias("instant_count"),
         (F.max(value) - F.min(value)).alias("spread"),
         F.array(*map(amplitude, range(1, max_cycles + 1))).alias("spectrum"),

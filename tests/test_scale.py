@@ -13,6 +13,7 @@ from sensorframe.operators.overlaps import overlapping_sets
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.fleet.common_causes import group_by_common_anomalies
 from sensorframe.plans.quality.completeness import feed_completeness
+from sensorframe.plans.signals.describe import dominant_cycles
 from sensorframe.plans.signals.repair import despike, fill_log, forward_fill_readings
 from sensorframe.plans.signals.timeline import with_engine_state
 from sensorframe.sources.tables import read_feeds
@@ -51,6 +52,25 @@ def test_one_machines_readings_are_spread_over_the_tasks(spark, many_tasks, job)
     assert rows.task.value_counts().max() < len(times) / 4
 
 
+def test_alignment_shuffles_the_vibration_feed_once(spark):
+    log = [log_row("A", at(1, -60), temp) for temp in (80.0, 90.0)] + [log_row("B", at(1, 1), 70.0)]
+    vibration = [vibration_row("A", at(1, seconds), hz) for seconds in (240, 241) for hz in (40.0, 40.0, 70.0)]
+    aligned = with_engine_state(table(spark, "sensor_log", log), table(spark, "vibration_feed", vibration))
+    assert rows_of(aligned, "event_time", "vibration_hz", "log_time", "engine_temp") == [
+        (at(1, 240), 50.0, at(1, -60), 85.0),
+        (at(1, 241), 50.0, None, None),
+    ]
+    down_to_vibration, _ = re.split(r"Scan .*vibration_hz", plan_of(aligned, executed=True))
+    assert down_to_vibration.count("Exchange") == 1
+
+
+def test_cycles_are_found_in_the_tasks_that_average_the_instants(spark):
+    vibration = table(spark, "vibration_feed", [vibration_row("A", at(0, 60 * step), step % 20) for step in range(60)])
+    cycles = dominant_cycles(vibration)
+    assert rows_of(cycles, "window_start", "instant_count", "cycles_per_hour") == [(at(0), 60, 3)]
+    assert plan_of(cycles, executed=True).count("Exchange") == 1
+
+
 def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, configure):
     configure(
         {
