@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 from sensorframe.measures import LOG, VIBRATION
 from sensorframe.operators.records import stack
 from sensorframe.schemas import LOG_RECORD, VIBRATION_RECORD, record
-from sensorframe.sources.datasets import replacing_writer
+from sensorframe.sources.datasets import open_files_per_task, replacing_writer
 from sensorframe.sources.deliveries import EXTENSIONS, current_files, feed_of_file
 from sensorframe.sources.files import Location
 from sensorframe.sources.lines import good_readings, parse_lines
@@ -34,6 +34,9 @@ _FORMAT_OPTIONS = {
     VIBRATION: {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 _RENAME_THREADS = 16
+_OPEN_FILES = 128
+# CSV that may hold quoted line breaks can't be split, so each file is read by a single task.
+_RECORDS_PER_FILE = 2_000_000
 
 
 def read_lake_records(
@@ -101,10 +104,15 @@ def write_lake_records(records: DataFrame, lake: str, feed: str) -> None:
     """Replace a feed's files under ``<lake>/<feed>`` with records, each in the folder of its ``folder_date``.
 
     JSON keeps null fields and every CSV file has a header. The other feed's files are never touched.
+
+    Records that come from files are written by the tasks that hold them, which Spark has sized by their bytes, so the
+    text is all that reaches the disk. Others may be spread in any way, and are rebalanced first.
     """
     dated = records.select(*_RECORDS[feed].names, F.col("folder_date").alias("date"))
     root = posixpath.join(lake, feed)
-    replacing_writer(dated, root, "date").format(EXTENSIONS[feed]).options(**_FORMAT_OPTIONS[feed]).save(root)
+    writer = replacing_writer(dated, root, "date", rebalance=not records.inputFiles()).format(EXTENSIONS[feed])
+    with open_files_per_task(records.sparkSession, _OPEN_FILES):
+        writer.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_FORMAT_OPTIONS[feed]).save(root)
 
 
 def land_deliveries(files: DataFrame, lake: str) -> None:

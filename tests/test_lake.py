@@ -11,10 +11,11 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.plans.lake.export import export_feed, flatten_sensor_log
+from sensorframe.plans.lake.export import export_feed, export_vibration_csv, flatten_sensor_log
 from sensorframe.plans.lake.inferred import hourly_field_means, inferred_schema_ingest, ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.lake.scan import scan_lake_date_range
@@ -24,9 +25,10 @@ from sensorframe.sources.lake import land_deliveries, read_lake_readings, read_l
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.streaming.aggregates import LiveFeatures
 from tests.compare import assert_close_rows, assert_same_rows, defined_rows, plan_of, rows_of, select
-from tests.tables import at, file_row, log_row, table, vibration_row
+from tests.tables import at, file_row, log_row, table, vibration_row, write_tables
 
 FIRST, SECOND = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def log_line(time: dt.datetime, temp: float | None, machine: str | None = "A") -> str:
@@ -256,6 +258,40 @@ def test_a_second_export_replaces_its_own_feed_only(spark, tmp_path):
     assert texts(tmp_path, "*.json") == log_files
 
 
+@pytest.fixture
+def writes(spark, monkeypatch) -> list[dict[str, bool]]:
+    """For each partitioned write: whether it shuffles its rows, and whether it must sort them to fill its files."""
+    noted, save = [], DataFrameWriter.save
+
+    def note_and_save(writer: DataFrameWriter, path: str) -> None:
+        one_file_at_a_time = spark.conf.get(OPEN_FILES_SETTING) == "0"
+        noted.append({"shuffles": "Exchange" in plan_of(writer._df), "sorts": one_file_at_a_time})
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return noted
+
+
+def test_a_stored_feed_is_exported_without_a_shuffle_or_a_sort(spark, tmp_path, writes):
+    rows = [vibration_row("A", at(hour), 50.0) for hour in (0, 24, 1, 24)]
+    exported = export_vibration_csv(spark, write_tables(tmp_path, vibration_feed=rows))
+    assert writes == [{"shuffles": False, "sorts": False}]
+    assert rows_of(exported) == [(at(hour).date(), at(hour), "A", 50.0) for hour in (0, 1, 24, 24)]
+    assert len(exported.inputFiles()) == 2
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_an_export_of_more_dates_than_open_files_is_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorframe.sources.lake._OPEN_FILES", 2)
+    monkeypatch.setattr("sensorframe.sources.lake._RECORDS_PER_FILE", 2)
+    times = [at(24 * day + hour) for hour in range(3) for day in range(5)]
+    data_dir = write_tables(tmp_path, vibration_feed=[vibration_row("A", time, 50.0) for time in times])
+    exported = export_vibration_csv(spark, data_dir)
+    assert rows_of(exported) == [(time.date(), time, "A", 50.0) for time in sorted(times)]
+    files = [Path(urlparse(name).path).read_text().splitlines() for name in exported.inputFiles()]
+    assert sorted((lines[0], len(lines) - 1) for lines in files) == [(CSV_HEADER, 1)] * 5 + [(CSV_HEADER, 2)] * 5
+
+
 def test_strict_flattening_fails_on_invalid_time_text(spark, awkward_fleet):
     with pytest.raises(PySparkException, match="Invalid time text"):
         flatten_sensor_log(spark, awkward_fleet, strict=True).collect()
