@@ -17,12 +17,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return target.join(source.select(*keys), list(keys), "left_anti").unionByName(source).select(target.columns)
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_rows(rows: DataFrame, seen: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """The distinct rows that aren't among those seen, with null equal to null.
 
     One aggregation does both, so copies collapse before the shuffle; an anti join would send them all to one task.
+    Where most rows are distinct that saves little and spills much. With `ranges_of`, the rows are shuffled first, into
+    ranges of those columns, and the result stays partitioned so.
     """
     both = rows.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+    if ranges_of:
+        both = both.repartitionByRange(*ranges_of)
     return both.groupBy(rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
 
 

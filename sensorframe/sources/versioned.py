@@ -132,15 +132,25 @@ class VersionedTable:
         found = self._summarise(StructType.fromJson(version.schema), missing) if missing else {}
         return [(_date_of(folder), value) for folder, value in (version.summaries | found).items()]
 
-    def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None, batch: Batch | None = None) -> None:
-        """Store the rows in place of the whole table, or in place of some dates; rows of other dates are added."""
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Collection[dt.date] | None = None,
+        batch: Batch | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """Store the rows in place of the whole table, or in place of some dates; rows of other dates are added.
+
+        `rebalance` shuffles the rows by date, to keep files from being tiny. Rows in ranges of time don't need that.
+        """
         base = self._current()
         if base.holds(batch):
             return
         data = OwnFolder(self.spark, self.root, "data")
         manifest = self._manifest(base.number + 1)
         try:
-            kept, added = [folder for folder in base.folders if not _covers(dates, folder)], self._write(rows, data)
+            kept = [folder for folder in base.folders if not _covers(dates, folder)]
+            added = self._write(rows, data, rebalance)
             summaries = {folder: base.summaries[folder] for folder in kept if folder in base.summaries}
             if self._summary is not None and added:
                 summaries |= self._summarise(rows.schema, added)
@@ -157,8 +167,8 @@ class VersionedTable:
         _written_by_this_run[self.root][data] = set(added)
         self._expire()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.replace(rows, dates=(), batch=batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+        self.replace(rows, dates=(), batch=batch, rebalance=rebalance)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Replace stored rows by those with the same key and add the others. The key must determine the date."""
@@ -248,11 +258,13 @@ class VersionedTable:
         dates = self.dates_of(rows) if self.exists() else None
         self.replace(change(self.read_or_empty(rows, dates)), dates, batch)
 
-    def _write(self, rows: DataFrame, data: OwnFolder) -> list[str]:
+    def _write(self, rows: DataFrame, data: OwnFolder, rebalance: bool) -> list[str]:
         if self._date is None:
             self._check(rows).write.parquet(data.path)
             return [data.name]
-        dated = rows.withColumn("date", self._date).hint("rebalance", "date")
+        dated = rows.withColumn("date", self._date)
+        if rebalance:
+            dated = dated.hint("rebalance", "date")
         self._check(dated).write.partitionBy("date").parquet(data.path)
         return [f"{data.name}/{name}" for name in data.names() if name.startswith("date=")]
 

@@ -93,7 +93,8 @@ class VibrationDedupe(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         seen = self._stored_in_same_hours(rows) if self.readings.exists() else rows.limit(0)
-        self.readings.append(unseen_rows(rows, seen), batch)
+        new = unseen_rows(rows, seen, ranges_of=[EVENT_TIME, MACHINE, VIB.column])
+        self.readings.append(new, batch, rebalance=False)
 
     def _stored_in_same_hours(self, rows: DataFrame) -> DataFrame:
         """A few late rows touch whole days, of which only their own machines' hours are worth shuffling."""

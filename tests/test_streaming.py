@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorframe.catalog import STREAM_JOBS
+from sensorframe.functions.times import utc_date
 from sensorframe.sources.files import Location
 from sensorframe.sources.lines import CSV_HEADER
 from sensorframe.sources.tables import table_path
@@ -18,7 +19,7 @@ from sensorframe.streaming.alerts import SilenceAlerts
 from sensorframe.streaming.events import JointSpikes, OverheatSpells
 from sensorframe.streaming.ingest import LakeIngest, VibrationDedupe
 from tests.awkward import awkward_tables
-from tests.compare import assert_same_rows, defined_rows, rows_of
+from tests.compare import assert_same_rows, defined_rows, plan_of, rows_of
 from tests.tables import arrow_table, at, file_row, log_row, vibration_row
 
 
@@ -159,6 +160,23 @@ def test_a_stream_merges_the_files_that_it_appends(spark, tmp_path, monkeypatch)
     assert rows_of(results[-1]) == [("A", at(hour), 50.0) for hour in range(3)]
 
 
+def test_new_readings_are_deduplicated_and_stored_with_one_shuffle(spark, tmp_path):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    readings = [("A", at(hour), hz) for hour in (0, 24) for hz in (None, 0.0, 50.0)]
+    inbox = Inbox(spark, VibrationDedupe, tmp_path)
+    inbox.job.readings = VersionedTable(spark, inbox.job.readings.root, utc_date("event_time"), check=note_plan)
+    inbox.deliver([vibration_row(*reading) for reading in [*readings, *readings, ("A", at(0), -0.0)]])
+    inbox.job.follow(str(tmp_path)).awaitTermination()
+    assert rows_of(inbox.job.result()) == readings
+    assert inbox.job.readings.dates() == [at(0).date(), at(24).date()]
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
     inbox = Inbox(spark, VibrationDedupe, tmp_path)
     inbox.deliver([vibration_row("A", at(0), 50.0)]).catch_up()
