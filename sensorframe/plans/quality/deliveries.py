@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.columns import sum_or_zero
 from sensorframe.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
 from sensorframe.measures import LOG_MEASURES
+from sensorframe.operators.blocks import per_instant
 from sensorframe.operators.ranks import order_statistics
 from sensorframe.operators.runs import value_runs
 from sensorframe.operators.upsert import keep_greatest
@@ -83,12 +84,8 @@ def dedupe_log_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firmware_history(log: DataFrame) -> DataFrame:
     """Each stretch of a machine's instants with one firmware. Of several at one instant, the greatest counts."""
-    instants = (
-        readings(log)
-        .where(F.isnotnull("firmware"))
-        .groupBy(EVENT_TIME, MACHINE)
-        .agg(F.max("firmware").alias("firmware"))
-    )
+    known = readings(log).where(F.isnotnull("firmware"))
+    instants = per_instant(known, [MACHINE], EVENT_TIME, F.max("firmware").alias("firmware"))
     return value_runs(instants, [MACHINE], EVENT_TIME, "firmware").select(
         MACHINE,
         F.col("run_start").alias("valid_from"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import named
 from sensorframe.measures import Measure
+from sensorframe.operators.blocks import per_instant
 from sensorframe.operators.records import unpivot_groups
 from sensorframe.operators.runs import value_runs
 from sensorframe.schemas import EVENT_TIME, MACHINE
@@ -48,13 +49,13 @@ def sensor_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_stuck_runs(log: DataFrame, vibration: DataFrame, min_instants: int = 10) -> DataFrame:
     """Runs of consecutive instants at which a sensor's greatest value was exactly the same."""
 
-    def greatest_values(rows: DataFrame, _, measures: Sequence[Measure]) -> DataFrame:
+    def runs(rows: DataFrame, _, measures: Sequence[Measure]) -> DataFrame:
         greatest = {measure.column: F.max(measure.column) for measure in measures}
-        wide = readings(rows).groupBy(MACHINE, EVENT_TIME).agg(*named(greatest))
-        return one_row_per_value(wide, [MACHINE, EVENT_TIME], measures)
+        wide = per_instant(readings(rows), [MACHINE], EVENT_TIME, *named(greatest))
+        instants = one_row_per_value(wide, [MACHINE, EVENT_TIME], measures).withColumnRenamed("value", "stuck_value")
+        return value_runs(instants, [MACHINE, "measure"], EVENT_TIME, "stuck_value", min_instants)
 
-    instants = per_feed(log, vibration, greatest_values).withColumnRenamed("value", "stuck_value")
-    return value_runs(instants, [MACHINE, "measure"], EVENT_TIME, "stuck_value", min_instants).select(
+    return per_feed(log, vibration, runs).select(
         MACHINE, "measure", "run_start", "run_end", F.col("run_length").alias("instant_count"), "stuck_value"
     )
 

@@ -13,6 +13,8 @@ from sensorframe.operators.overlaps import overlapping_sets
 from sensorframe.plans.features.hourly import build_features
 from sensorframe.plans.fleet.common_causes import group_by_common_anomalies
 from sensorframe.plans.quality.completeness import feed_completeness
+from sensorframe.plans.quality.deliveries import firmware_history
+from sensorframe.plans.quality.sensors import find_stuck_runs
 from sensorframe.plans.signals.describe import dominant_cycles
 from sensorframe.plans.signals.repair import despike, fill_log, forward_fill_readings
 from sensorframe.plans.signals.timeline import with_engine_state
@@ -71,6 +73,27 @@ def test_cycles_are_found_in_the_tasks_that_average_the_instants(spark):
     assert plan_of(cycles, executed=True).count("Exchange") == 1
 
 
+def shuffles_by_time(rows) -> int:
+    """How many shuffles move readings, as opposed to the few runs that are left of each block."""
+    return len(re.findall(r"Exchange .*\b(?:event_time|_block)#", plan_of(rows, executed=True)))
+
+
+def test_stuck_runs_shuffle_each_feed_once(spark):
+    times = [at(1, 10 * step) for step in range(-5, 5)]
+    log = [log_row("A", time, temp) for time in times for temp in (80.0, 85.0)]
+    vibration = [vibration_row("A", time, 50.0) for time in times * 2]
+    runs = find_stuck_runs(table(spark, "sensor_log", log), table(spark, "vibration_feed", vibration))
+    assert rows_of(runs) == [("A", "temp", times[0], times[-1], 10, 85.0), ("A", "vib", times[0], times[-1], 10, 50.0)]
+    assert shuffles_by_time(runs) == 2
+
+
+def test_firmware_history_shuffles_the_log_once(spark):
+    log = [log_row("A", at(hour), firmware=name) for hour, name in [(0, "v1"), (1, "v1"), (2, "v1"), (2, "v2")]]
+    periods = firmware_history(table(spark, "sensor_log", log))
+    assert rows_of(periods, "firmware", "valid_from", "valid_to") == [("v1", at(0), at(2)), ("v2", at(2), None)]
+    assert shuffles_by_time(periods) == 1
+
+
 def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, configure):
     configure(
         {
