@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.plans.lake.export import export_feed, export_vibration_csv, flatten_sensor_log
+from sensorframe.plans.lake.export import export_feed, export_vibration_csv, flatten_sensor_log, sink_csv_partitioned
 from sensorframe.plans.lake.inferred import hourly_field_means, inferred_schema_ingest, ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.lake.scan import scan_lake_date_range
@@ -292,6 +292,14 @@ def test_an_export_of_more_dates_than_open_files_is_whole(spark, tmp_path, monke
     assert sorted((lines[0], len(lines) - 1) for lines in files) == [(CSV_HEADER, 1)] * 5 + [(CSV_HEADER, 2)] * 5
 
 
+def test_an_export_with_a_receipt_shuffles_only_the_counts(spark, tmp_path, writes):
+    rows = [vibration_row(machine, at(hour)) for machine, hour in [("A", 0), (None, 24), ("A", 0), ("B", 25)]]
+    receipt = sink_csv_partitioned(spark, write_tables(tmp_path, vibration_feed=rows))
+    assert writes == [{"shuffles": False, "sorts": False}]
+    assert re.findall("Exchange|HashAggregate", plan_of(receipt)) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert rows_of(receipt) == [(FIRST, 2, 0), (SECOND, 2, 1)]
+
+
 def test_strict_flattening_fails_on_invalid_time_text(spark, awkward_fleet):
     with pytest.raises(PySparkException, match="Invalid time text"):
         flatten_sensor_log(spark, awkward_fleet, strict=True).collect()
