@@ -37,6 +37,7 @@ _OPTIONS = {
     "publish": {"action": "store_true", "help": "let SQL users read both tables by their names from now on"},
     "view": {"help": "a further name for SQL users, which shows the target table with flat window columns"},
     "feed": {"required": True, "choices": list(FEED_TABLES)},
+    "compress": {"action": "store_true", "help": "write gzip files instead of plain text"},
     "output": {"required": True, "help": "folder to write to"},
     "run-id": {"required": True, "help": "names the run, such as its date; the same id resumes it"},
     "retries": {"type": int, "default": RETRIES, "help": "further attempts per stage (default: %(default)s)"},
@@ -100,7 +101,7 @@ def _infer(spark, args):
 
 def _export(spark, args):
     """Replace a feed's files in a raw lake with the rows of its table."""
-    export_feed(read_table(spark, args.data, FEED_TABLES[args.feed]), args.feed, args.lake)
+    export_feed(read_table(spark, args.data, FEED_TABLES[args.feed]), args.feed, args.lake, args.compress)
 
 
 def _stream(spark, args):
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_land, "data", "lake")
     command(_ingest, "data", "feed", "output")
     command(_infer, "lake", "feed", "output")
-    command(_export, "data", "feed", "lake")
+    command(_export, "data", "feed", "lake", "compress")
 
     stream = command(_stream, "data", "output")
     stream.add_argument("job", choices=list(STREAM_JOBS))

@@ -39,16 +39,16 @@ def vibration_records(vibration: DataFrame) -> DataFrame:
     return _addressed(timed_rows(vibration), VIB.field)
 
 
-def export_feed(rows: DataFrame, feed: str, lake: str) -> DataFrame:
-    """Replace a feed's files in the lake with its timed rows, and return the records as read back."""
-    write_lake_records({LOG: log_records, VIBRATION: vibration_records}[feed](rows), lake, feed)
+def export_feed(rows: DataFrame, feed: str, lake: str, compress: bool = False) -> DataFrame:
+    """Replace a feed's files in the lake with its timed rows, as gzip if `compress`, and return them as read back."""
+    write_lake_records({LOG: log_records, VIBRATION: vibration_records}[feed](rows), lake, feed, compress)
     # A quoted CSV field may hold a line break.
     return read_lake_records(rows.sparkSession, lake, feed, multiLine=feed == VIBRATION)
 
 
 def export_logs_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log written as nested JSON Lines under date folders, with explicit nulls, and read back."""
-    records = export_feed(read_table(spark, data_dir, "sensor_log"), LOG, new_folder(spark, "lake"))
+    """The log written as nested, gzipped JSON Lines under date folders, with explicit nulls, and read back."""
+    records = export_feed(read_table(spark, data_dir, "sensor_log"), LOG, new_folder(spark, "lake"), compress=True)
     flat = flatten(records.select("folder_date", "timestamp", MACHINE, *LOG_STRUCTS), LOG_STRUCTS)
     return flat.withColumnsRenamed({"folder_date": "partition_date", "timestamp": "timestamp_text"})
 
@@ -60,19 +60,19 @@ def export_vibration_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_receipt(rows: DataFrame, feed: str) -> DataFrame:
-    records = export_feed(rows, feed, new_folder(rows.sparkSession, "lake"))
+    records = export_feed(rows, feed, new_folder(rows.sparkSession, "lake"), compress=True)
     return records.groupBy("folder_date").agg(
         F.count("*").alias("record_count"), F.count_if(F.isnull(MACHINE)).alias("records_without_machine")
     )
 
 
 def sink_jsonl_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt for the export of the log: how many records each date folder holds afterwards."""
+    """A receipt for the gzipped export of the log: how many records each date folder holds afterwards."""
     return _export_receipt(read_table(spark, data_dir, "sensor_log"), LOG)
 
 
 def sink_csv_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt for the export of the vibration feed: how many records each date folder holds afterwards."""
+    """A receipt for the gzipped export of the vibration feed: how many records each date folder holds afterwards."""
     return _export_receipt(read_table(spark, data_dir, "vibration_feed"), VIBRATION)
 
 

@@ -33,9 +33,10 @@ _FORMAT_OPTIONS = {
     LOG: {"ignoreNullFields": False},
     VIBRATION: {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _RENAME_THREADS = 16
 _OPEN_FILES = 128
-# CSV that may hold quoted line breaks can't be split, so each file is read by a single task.
+# Gzip files and CSV that may hold quoted line breaks can't be split, so each file is read by a single task.
 _RECORDS_PER_FILE = 2_000_000
 
 
@@ -70,7 +71,7 @@ def read_lake_readings(spark: SparkSession, lake: str, feed: str, dates: DateRan
 def stream_lake_readings(spark: SparkSession, lake: str, feed: str) -> DataFrame:
     """The typed readings of a feed's good lines as its files land. A file that is overwritten isn't read again."""
     reader = spark.readStream.format("text").schema(_LINES).option("lineSep", "\n")
-    lines = reader.load(posixpath.join(lake, f"{{date=*,{feed}/date=*}}"), pathGlobFilter=f"*.{EXTENSIONS[feed]}")
+    lines = reader.load(posixpath.join(lake, f"{{date=*,{feed}/date=*}}"), pathGlobFilter=_file_pattern(feed))
     return good_readings(parse_lines(lines, feed), feed)
 
 
@@ -82,13 +83,18 @@ def folder_fingerprints(spark: SparkSession, lake: str) -> dict[dt.date, int]:
     return dict(files.groupBy("folder_date").agg(F.bit_xor(F.xxhash64(*status.names))).collect())
 
 
+def _file_pattern(feed: str) -> str:
+    """A feed's plain files and compressed exports. Other gzip files, such as archived deliveries, are strays."""
+    return f"{{*.{EXTENSIONS[feed]},part-*.{EXTENSIONS[feed]}.gz}}"
+
+
 def _read_folders(
     spark: SparkSession, reader: DataFrameReader, schema: StructType, lake: str, feed: str, dates: DateRange | None
 ) -> DataFrame:
     if not Location(spark, lake).exists():
         raise FileNotFoundError(f"No lake at {lake}")
     first, last = (f"date={date}" for date in dates or (dt.date.min, dt.date.max))
-    reader = reader.option("pathGlobFilter", f"*.{EXTENSIONS[feed]}")
+    reader = reader.option("pathGlobFilter", _file_pattern(feed))
     layouts = []
     for root in (lake, posixpath.join(lake, feed)):
         names = [name for name in Location(spark, root).names() if _DATE_FOLDER.fullmatch(name)]
@@ -100,10 +106,11 @@ def _read_folders(
     return rows.withColumn("folder_date", F.col("date").cast("date")).drop("date")
 
 
-def write_lake_records(records: DataFrame, lake: str, feed: str) -> None:
+def write_lake_records(records: DataFrame, lake: str, feed: str, compress: bool = False) -> None:
     """Replace a feed's files under ``<lake>/<feed>`` with records, each in the folder of its ``folder_date``.
 
-    JSON keeps null fields and every CSV file has a header. The other feed's files are never touched.
+    JSON keeps null fields and every CSV file has a header. The other feed's files are never touched. With `compress`
+    the same text is stored as gzip, in a fraction of the space; the lake's readers take either form.
 
     Records that come from files are written by the tasks that hold them, which Spark has sized by their bytes, so the
     text is all that reaches the disk. Others may be spread in any way, and are rebalanced first.
@@ -111,6 +118,8 @@ def write_lake_records(records: DataFrame, lake: str, feed: str) -> None:
     dated = records.select(*_RECORDS[feed].names, F.col("folder_date").alias("date"))
     root = posixpath.join(lake, feed)
     writer = replacing_writer(dated, root, "date", rebalance=not records.inputFiles()).format(EXTENSIONS[feed])
+    if compress:
+        writer = writer.options(**_GZIP_OPTIONS)
     with open_files_per_task(records.sparkSession, _OPEN_FILES):
         writer.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_FORMAT_OPTIONS[feed]).save(root)
 

@@ -48,6 +48,11 @@ def test_exported_feeds_transform_to_the_same_features(spark, run, small_fleet,
     assert_same_rows(curated, defined_rows(small_fleet, "equipment_features"))
 
 
+def test_a_feed_is_exported_compressed_on_request(run, small_fleet, tmp_path):
+    assert run("export", "--compress", data=small_fleet, feed="vibration", lake=tmp_path) == (0, "")
+    assert {tuple(file.suffixes[-2:]) for file in tmp_path.rglob("part-*")} == {(".csv", ".gz")}
+
+
 def test_a_refused_load_sets_the_exit_status(spark, run, tmp_path):
     write_curated(table(spark, "feature_target", [feature_row("A", 0)] * 2), str(tmp_path / "curated"))
     status, output = run("load", curated=tmp_path / "curated", warehouse=tmp_path / "warehouse")

@@ -1,6 +1,7 @@
 """Reading, ingesting and writing raw files. The records are made up, and some lines are corrupted on purpose."""
 
 import datetime as dt
+import gzip
 import json
 import math
 import re
@@ -15,7 +16,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.measures import LOG, VIBRATION
-from sensorframe.plans.lake.export import export_feed, export_vibration_csv, flatten_sensor_log, sink_csv_partitioned
+from sensorframe.plans.lake.export import (
+    export_feed,
+    export_logs_jsonl,
+    export_vibration_csv,
+    flatten_sensor_log,
+    sink_csv_partitioned,
+    sink_jsonl_partitioned,
+)
 from sensorframe.plans.lake.inferred import hourly_field_means, inferred_schema_ingest, ingest_inferred
 from sensorframe.plans.lake.ingest import ingest_feed
 from sensorframe.plans.lake.scan import scan_lake_date_range
@@ -300,6 +308,52 @@ def test_an_export_with_a_receipt_shuffles_only_the_counts(spark, tmp_path, writ
     assert rows_of(receipt) == [(FIRST, 2, 0), (SECOND, 2, 1)]
 
 
+def test_an_export_with_a_receipt_stores_all_its_text_in_a_fraction_of_the_bytes(spark, tmp_path):
+    readings = [(at(0, 60 * minute), f"M-{minute % 7}", 40 + minute * 37 % 2000 / 100) for minute in range(2 * 1440)]
+    rows = [vibration_row(machine, time, value) for time, machine, value in readings]
+    receipt = sink_csv_partitioned(spark, write_tables(tmp_path, vibration_feed=rows))
+    assert rows_of(receipt) == [(FIRST, 1440, 0), (SECOND, 1440, 0)]
+    files = sorted(Path(urlparse(name).path) for name in receipt.inputFiles())
+    lines = [f"{time:%FT%TZ},{machine},{value}" for time, machine, value in readings]
+    assert sum(file.stat().st_size for file in files) < sum(map(len, lines)) / 2
+    assert [(file.parent.name, gzip.decompress(file.read_bytes()).decode().splitlines()) for file in files] == [
+        ("date=2026-03-01", [CSV_HEADER, *lines[:1440]]),
+        ("date=2026-03-02", [CSV_HEADER, *lines[1440:]]),
+    ]
+
+
+@pytest.mark.parametrize("query", [export_logs_jsonl, sink_jsonl_partitioned])
+def test_exports_of_the_log_are_compressed_and_keep_their_nulls(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, sensor_log=[log_row(None, at(0), 80.0, firmware=None, protocol=None)])
+    [name] = query(spark, data_dir).inputFiles()
+    assert json.loads(gzip.decompress(Path(urlparse(name).path).read_bytes())) == {
+        "timestamp": "2026-03-01T00:00:00Z",
+        "equipment_id": None,
+        "metadata": {"firmware": None, "protocol": None},
+        "metrics": {"engine_temp_c": 80.0, "hydraulic_psi": None, "rpm": None},
+    }
+
+
+def test_compressed_and_plain_exports_replace_each_other_with_the_same_records(spark, tmp_path):
+    machines = [" a ", 'b,"c"', "d\ne", "é"]
+    feed = table(spark, "vibration_feed", [vibration_row(machine, at(0), 50.0) for machine in machines])
+    for compress, suffix in [(False, ".csv"), (True, ".gz"), (False, ".csv")]:
+        exported = export_feed(feed, VIBRATION, str(tmp_path), compress)
+        assert rows_of(exported) == [("2026-03-01T00:00:00Z", machine, 50.0, FIRST) for machine in machines]
+        assert {file.suffix for file in tmp_path.rglob("part-*")} == {suffix}
+
+
+def test_readers_take_compressed_exports_but_not_archived_deliveries(spark, lake, tmp_path):
+    delivered = Path(lake, "date=2026-03-01", "A_vibration_0000.csv")
+    delivered.with_suffix(".csv.gz").write_bytes(gzip.compress(delivered.read_bytes()))
+    export_feed(table(spark, "vibration_feed", [vibration_row("A", at(0, 20), 60.5)]), VIBRATION, lake, compress=True)
+    export_feed(table(spark, "sensor_log", [log_row("A", at(24), 70.0)]), LOG, lake, compress=True)
+    job = LiveFeatures(spark, str(tmp_path / "live"))
+    job.start(*(stream_lake_readings(spark, lake, feed) for feed in (LOG, VIBRATION))).awaitTermination()
+    for features in (lake_features(spark, lake), lake_features(spark, lake, str(tmp_path / "cache")), job.result()):
+        assert rows_of(features, "window_start", "avg_temp", "avg_vib") == [(at(0), 85.0, 55.5), (at(24), 70.0, 55.5)]
+
+
 def test_strict_flattening_fails_on_invalid_time_text(spark, awkward_fleet):
     with pytest.raises(PySparkException, match="Invalid time text"):
         flatten_sensor_log(spark, awkward_fleet, strict=True).collect()
